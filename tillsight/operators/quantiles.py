@@ -27,7 +27,7 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     values = values.withColumn("cell", (F.signum("value") * F.ceil(magnitude)).cast("int"))
     group = [*by, "metric"]
 
-    wanted = [*group, "edge_no", "weight", "place"]
+    wanted = [*group, "cell", "edge_no", "weight", "place"]
     tallies = values.join(_wanted_places(values, group, bins), [*group, "cell"]).groupBy(*wanted, "value").count()
     through = F.sum("count").over(Window.partitionBy(*wanted).orderBy("value"))
     found = tallies.withColumn("through", through).where(

@@ -19,7 +19,8 @@ FROM fact_sales f LEFT JOIN {_STAGED_SALES} USING ({_SALE})"""
 BACKFILL_COLLISIONS = f"""
 SELECT {_SALE}, invoice_count, kept_invoice, count(load_date) AS fact_rows,
     count(*) FILTER (invoice <> kept_invoice) AS overwritten_rows
-FROM {_STAGED_SALES} LEFT JOIN fact_sales USING ({_SALE}) WHERE invoice_count > 1 GROUP BY ALL"""
+FROM {_STAGED_SALES} LEFT JOIN fact_sales USING ({_SALE})
+WHERE invoice_count > 1 AND date_key NOT NULL AND is_return NOT NULL GROUP BY ALL"""
 
 INVOICE_COUNTS = """
 SELECT customer_id, count(DISTINCT invoice) AS fact_invoice_count,
