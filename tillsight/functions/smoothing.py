@@ -27,24 +27,28 @@ ship_with_tasks(__name__)
 # The coarse grid that the search starts from, and the box in which it then refines the best candidate.
 ALPHAS, BETAS, GAMMAS, PHIS = (0.05, 0.1, 0.2, 0.4, 0.7), (0.01, 0.1, 0.3), (0.01, 0.1, 0.3), (0.8, 0.9, 0.98)
 LOWEST, HIGHEST = (0.01, 0.0, 0.0, 0.8), (1.0, 1.0, 1.0, 0.98)
-REFINING_FACTORS = (2.0, 1.4, 1.2, 1.1)
+REFINING_FACTORS, STEP_SCALES = (2.0, 1.4, 1.2, 1.1), (1, 1, 1, 0.1)
 
 STARTING_WEEKS = 10
 SERIES_PER_CHUNK = 256
 FIELDS = ("alpha", "beta", "gamma", "phi", "sse", "level", "trend")
 
+# Level and trend per series, and the season per week of the cycle and series.
+State = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def fit_smoothing(units: Column | str, period: int | None) -> Column:
+
+def fit_smoothing(units: Column | str, period: int | None, denoise: bool = True) -> Column:
     """Fit a non-empty series for least one-step squared error.
 
     A series with two full cycles of ``period`` weeks gets a season; a shorter one, or any without a period,
-    gets the trend only. The result holds the parameters, ``sse`` and the final ``level``, ``trend`` and
-    ``season``, the last starting with the week after the series.
+    gets the trend only. The season starts as what the first two cycles agree on or, without ``denoise``, as the
+    first cycle itself. The result holds the parameters, ``sse`` and the final ``level``, ``trend`` and
+    ``season``, the last beginning with the week after the series.
     """
     schema = f"struct<{', '.join(f'{name}: double' for name in FIELDS)}, season: array<double>>"
 
     def fit(column: pa.Array) -> pa.Array:
-        return fit_batch(column, period)
+        return fit_batch(column, period, denoise)
 
     return F.arrow_udf(fit, schema)(units)
 
@@ -56,7 +60,7 @@ def predict(model: Column, weeks_ahead: Column) -> Column:
     return model["level"] + damped_weeks * model["trend"] + season[(weeks_ahead - 1) % F.size(season)]
 
 
-def fit_batch(column: pa.Array, period: int | None) -> pa.StructArray:
+def fit_batch(column: pa.Array, period: int | None, denoise: bool = True) -> pa.StructArray:
     """Fit each series of an Arrow list array. A series' result doesn't depend on the others."""
     lengths = column.value_lengths().to_numpy()
     values, starts = column.flatten().to_numpy().astype(float), np.cumsum(lengths) - lengths
@@ -68,41 +72,61 @@ def fit_batch(column: pa.Array, period: int | None) -> pa.StructArray:
         for rows in np.array_split(alike, -(-len(alike) // SERIES_PER_CHUNK)):
             weeks = np.arange(lengths[rows[0]])
             table = np.where(weeks < lengths[rows, None], values.take(starts[rows, None] + weeks, mode="clip"), 0)
-            figures[:, rows], seasons[rows, :cycle] = _search(table, lengths[rows], cycle)
+            start = _seasonal_start(table, cycle, denoise) if cycle > 1 else _level_start(table, lengths[rows])
+            figures[:, rows], seasons[rows, :cycle] = _search(table, lengths[rows], start)
     offsets = pa.array(np.append(0, np.cumsum(cycles)), pa.int32())
     season = pa.ListArray.from_arrays(offsets, seasons[np.arange(period or 1) < cycles[:, None]])
     return pa.StructArray.from_arrays([*figures, season], [*FIELDS, "season"])
 
 
-def _search(table: np.ndarray, lengths: np.ndarray, cycle: int) -> tuple[np.ndarray, np.ndarray]:
+def _level_start(table: np.ndarray, lengths: np.ndarray) -> State:
+    level = table[:, :STARTING_WEEKS].sum(axis=1) / np.minimum(lengths, STARTING_WEEKS)
+    return level, np.zeros(len(table)), np.zeros((1, len(table)))
+
+
+def _seasonal_start(table: np.ndarray, cycle: int, denoise: bool) -> State:
+    years = np.stack([table[:, :cycle], table[:, cycle : 2 * cycle]])
+    means = years.mean(axis=2)
+    swings = years - means[:, :, None]
+    season = swings[0]
+    if denoise:
+        broad = np.mean([np.roll(swings, shift, axis=2) for shift in range(-(cycle // 12), cycle // 12 + 1)], axis=0)
+        season = _agreed(*broad) + _agreed(*(swings - broad))
+    return means[0], (means[1] - means[0]) / cycle, season.T
+
+
+def _agreed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The mean of two cycles, shrunk to the share of its variance that they have in common.
+
+    One bulk order is then not taken for a season, while a pattern that repeats exactly is kept whole.
+    """
+    mean = (first + second) / 2
+    common, variance = (first * second).sum(axis=1), (mean * mean).sum(axis=1)
+    return mean * np.divide(common, variance, out=np.zeros(len(mean)), where=common > 0)[:, None]
+
+
+def _search(table: np.ndarray, lengths: np.ndarray, start: State) -> tuple[np.ndarray, np.ndarray]:
     """Best of the grid, then of its neighbours at shrinking distances. Arrays are parameter, series, candidate."""
+    cycle, each = len(start[2]), np.arange(len(table))
     grid = np.array(list(product(ALPHAS, BETAS, GAMMAS if cycle > 1 else (0.0,), PHIS))).T
-    each = np.arange(len(table))
 
     def best_of(candidates: np.ndarray) -> np.ndarray:
-        return candidates[:, each, _smooth(table, lengths, cycle, candidates)[0].argmin(axis=1), None]
+        return candidates[:, each, _smooth(table, lengths, start, candidates)[0].argmin(axis=1), None]
 
     best = best_of(np.repeat(grid[:, None, :], len(table), axis=1))
-    moves = np.hstack([np.zeros((4, 1)), np.diag([1, 1, 1, 0.1]), -np.diag([1, 1, 1, 0.1])])[:, None, :]
+    moves = np.hstack([np.zeros((4, 1)), np.diag(STEP_SCALES), -np.diag(STEP_SCALES)])[:, None, :]
     for factor in REFINING_FACTORS:
         best = best_of(np.clip(best * factor**moves, np.reshape(LOWEST, (4, 1, 1)), np.reshape(HIGHEST, (4, 1, 1))))
-    sse, level, trend, season = _smooth(table, lengths, cycle, best)
+    sse, level, trend, season = _smooth(table, lengths, start, best)
     upcoming = (lengths[:, None] + np.arange(cycle)) % cycle
     return np.vstack([best[:, :, 0], sse.T, level.T, trend.T]), season[upcoming, each[:, None], 0]
 
 
-def _smooth(table: np.ndarray, lengths: np.ndarray, cycle: int, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+def _smooth(table: np.ndarray, lengths: np.ndarray, start: State, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
     """Run the recursion. Series come longest first, so those still running are always the leading rows."""
     alpha, beta, gamma, phi = candidates
-    sse, level, trend = np.zeros((3, *alpha.shape))
-    season = np.zeros((cycle, *alpha.shape))
-    if cycle > 1:
-        first, second = (table[:, start : start + cycle].mean(axis=1, keepdims=True) for start in (0, cycle))
-        level += first
-        trend += (second - first) / cycle
-        season += (table[:, :cycle] - first).T[:, :, None]
-    else:
-        level += (table[:, :STARTING_WEEKS].sum(axis=1) / np.minimum(lengths, STARTING_WEEKS))[:, None]
+    level, trend, season = (np.repeat(part[..., None], alpha.shape[1], axis=-1) for part in start)
+    sse, cycle = np.zeros(alpha.shape), len(season)
     for week in range(table.shape[1]):
         live = slice(np.count_nonzero(lengths > week))
         trend[live] *= phi[live]

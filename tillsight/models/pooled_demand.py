@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import floor_at_zero
+from tillsight.functions.numbers import floor_at_zero, ratio
 from tillsight.models.regression import fit_and_predict
 from tillsight.operators.joins import with_summary
 from tillsight.sources.scratch import materialize
@@ -16,37 +16,41 @@ MIN_HISTORY_WEEKS = 8
 TRAILING_SPANS = (4, 13, 52)
 
 
-def _features() -> dict[str, Column]:
-    """Trailing means of earlier weeks. Means of square roots, squared again, discount one-off bulk orders."""
+def _with_trailing_means(series: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add means of the earlier weeks, and name them. Squared means of square roots discount bulk orders.
+
+    Each is the difference of two running sums, since a sliding frame would be added up afresh for every week.
+    """
     timeline = Window.partitionBy("product_key").orderBy("week_start")
-    demand = floor_at_zero("net_units")
-    features = {}
-    for span in TRAILING_SPANS:
-        earlier = timeline.rowsBetween(-span, -1)
-        features[f"mean_{span}w"] = F.avg(demand).over(earlier)
-        features[f"typical_{span}w"] = F.avg(F.sqrt(demand)).over(earlier) ** 2
-    return features
+    earlier, demand = timeline.rowsBetween(Window.unboundedPreceding, -1), floor_at_zero("net_units")
+    running = series.withColumns({
+        "naive_units": F.lag("net_units").over(timeline),
+        "weeks_before": F.count("*").over(earlier),
+        "units_before": F.sum(demand).over(earlier),
+        "roots_before": F.sum(F.sqrt(demand)).over(earlier),
+    })
+
+    def mean(running_sum: str, span: int) -> Column:
+        older = F.coalesce(F.lag(running_sum, span).over(timeline), F.lit(0))
+        return ratio(F.col(running_sum) - older, F.least("weeks_before", F.lit(span)))
+
+    features = {f"mean_{span}w": mean("units_before", span) for span in TRAILING_SPANS}
+    features |= {f"typical_{span}w": mean("roots_before", span) ** 2 for span in TRAILING_SPANS}
+    return running.withColumns(features).drop("units_before", "roots_before"), list(features)
 
 
 def predict_next_week(series: DataFrame, store: StoredModel) -> DataFrame:
     """Train on the gap-filled weekly series before the latest weeks, and predict each of those one week ahead."""
-    timeline = Window.partitionBy("product_key").orderBy("week_start")
-    features = _features()
-    weeks = materialize(
-        series.withColumns({
-            **features,
-            "naive_units": F.lag("net_units").over(timeline),
-            "weeks_before": F.row_number().over(timeline) - 1,
-        })
-    )
+    described, features = _with_trailing_means(series)
+    weeks = materialize(described)
     last_training_week = weeks.agg(F.date_sub(F.max("week_start"), 7 * TEST_WEEKS).alias("last_training_week"))
     usable = with_summary(weeks, last_training_week).where(F.col("weeks_before") >= MIN_HISTORY_WEEKS)
     is_test = F.col("week_start") > F.col("last_training_week")
     training = usable.where(~is_test).withColumn("label", F.col("net_units").cast("double"))
-    return fit_and_predict(training, usable.where(is_test), list(features), "gaussian", store).select(
+    return fit_and_predict(training, usable.where(is_test), features, "gaussian", store).select(
         "product_key",
         "week_start",
         F.col("net_units").alias("actual_units"),
         "naive_units",
-        floor_at_zero(F.coalesce("prediction", f"mean_{TRAILING_SPANS[0]}w")).alias("predicted_units"),
+        floor_at_zero(F.coalesce("prediction", features[0])).alias("predicted_units"),
     )

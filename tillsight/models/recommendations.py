@@ -1,7 +1,8 @@
 """Product recommendations from an item-to-item model (Linden, Smith and York, 2003).
 
 A factor model would have to score every customer against every product. Here the work follows the purchases:
-each product a customer owns votes for its closest companions, and best sellers fill what is left of the list.
+each product a customer owns votes for its closest companions, votes count more for products that have lately
+been finding new buyers, and best sellers fill what is left of the list.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.models.customer_outlook import with_cutoff
 from tillsight.operators.baskets import build_baskets, directed_rules, pair_metrics
+from tillsight.operators.joins import star_inner
 from tillsight.operators.ranking import numbered, top_per_group
 from tillsight.sources.scratch import materialize, spread
 
@@ -17,10 +20,23 @@ LIST_LENGTH = 10
 COMPANIONS = 10
 MIN_SHARED_BASKETS = 3
 BEST_SELLERS = 100
+MOMENTUM_DAYS = 120
 
 OWNED = ["customer_key", "product_key"]
 
 
+def purchase_history(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each listed customer and product with their ``first_bought`` and latest ``date_key``, and the ``cutoff``."""
+    spans = purchases.groupBy(*OWNED).agg(F.min("date_key").alias("first_bought"), F.max("date_key").alias("date_key"))
+    return with_cutoff(materialize(star_inner(spans, customers, products)))
+
+
+def owned_at_cutoff(history: DataFrame) -> DataFrame:
+    """What each customer had bought by the cutoff, and whether they had only ``lately`` begun to."""
+    lately = F.datediff("cutoff", "first_bought") < MOMENTUM_DAYS
+    return history.where(F.col("first_bought") <= F.col("cutoff")).select(*OWNED, lately.alias("lately"))
+
+
 def popular_products(owned: DataFrame, n: int = LIST_LENGTH, head: int = BEST_SELLERS) -> DataFrame:
     """For each customer, the ``n`` products with most buyers that they don't own, with ``list_rank``.
 
@@ -46,29 +62,31 @@ def product_companions(sales: DataFrame, products: DataFrame, n: int = COMPANION
     rules = directed_rules(pair_metrics(baskets, MIN_SHARED_BASKETS)).select(
         F.col("item_id_a").alias("product_key"),
         F.col("item_id_b").alias("companion"),
-        F.sqrt(F.col("support") * F.col("lift")).cast("decimal(10,9)").alias("affinity"),
+        F.sqrt(F.col("support") * F.col("lift")).alias("affinity"),
     )
     return materialize(top_per_group(rules, ["product_key"], [F.desc("affinity"), "companion"], n, "place").drop("place"))
 
 
 def recommend(owned: DataFrame, companions: DataFrame, popular: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Each customer's ``n`` best unowned products, with ``list_rank``."""
-    votes = spread(owned).join(companions, "product_key").select(
-        "customer_key", F.col("companion").alias("product_key"), "affinity"
-    )
+    momentum = owned.groupBy(F.col("product_key").alias("companion")).agg(F.count_if("lately").alias("new_buyers"))
+    # Whole numbers add up to the same score in any order, which keeps the lists repeatable.
+    vote = (F.col("affinity") * (F.col("new_buyers") + 0.5) * 1e6).cast("long").alias("vote")
+    ballots = materialize(companions.join(momentum, "companion").select("product_key", "companion", vote))
+    votes = spread(owned).join(ballots, "product_key").select("customer_key", "companion", "vote").toDF(*OWNED, "vote")
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)
         .groupBy(*OWNED)
-        .agg(F.sum("affinity").alias("score"), F.min("list_rank").alias("popular_rank"))
+        .agg(F.sum("vote").alias("score"), F.min("list_rank").alias("popular_rank"))
         .join(owned, OWNED, "left_anti")
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popular_rank"), "product_key"]
     return top_per_group(candidates, ["customer_key"], best_first, n, "list_rank").select(*OWNED, "list_rank")
 
 
-def with_outcomes(lists: DataFrame, later_sales: DataFrame) -> DataFrame:
-    """Add ``bought_later`` to recommendations: the customer has a later line for that product."""
-    bought = later_sales.select(*OWNED, F.lit(True).alias("bought")).distinct()
+def with_outcomes(lists: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``bought_later`` to recommendations: the customer bought that product after the cutoff."""
+    bought = history.where(F.col("date_key") > F.col("cutoff")).select(*OWNED, F.lit(True).alias("bought"))
     return lists.join(bought, OWNED, "left").select(
         "customer_key", "list_rank", "product_key", F.col("bought").isNotNull().alias("bought_later")
     )

@@ -28,13 +28,16 @@ def _usual_description(lines: DataFrame, *by: Column | str) -> DataFrame:
     return votes.groupBy(*votes.columns[: len(by)]).agg(F.min(unpopularity)["description"].alias("description"))
 
 
-def dimension_members(lines: DataFrame) -> dict[str, DataFrame]:
-    """The distinct customers, products, stores and days of clean staged lines, by dimension name."""
+def dimension_members(delivered: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
+    """The distinct customers, products, stores and days of complete staged lines, by dimension name.
+
+    Redeliveries bring no new member, so only the vote on descriptions needs the ``kept`` lines, which lack them.
+    """
     return {
-        "dim_customer": staged_customers(lines),
-        "dim_product": _usual_description(lines, "stock_code"),
-        "dim_store": lines.select("country").dropna().distinct(),
-        "dim_date": lines.select(F.to_date("invoice_date").alias("date_key")).distinct(),
+        "dim_customer": staged_customers(delivered),
+        "dim_product": _usual_description(kept, "stock_code"),
+        "dim_store": delivered.select("country").dropna().distinct(),
+        "dim_date": delivered.select(F.to_date("invoice_date").alias("date_key")).distinct(),
     }
 
 

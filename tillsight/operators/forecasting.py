@@ -24,14 +24,14 @@ def top_products_by_units(sales: DataFrame, products: DataFrame, n: int = 20) ->
     return ordered_sample(star_inner(units, products), [F.desc("net_units"), "product_key"], n)
 
 
-def fit_models(series: DataFrame, period: int | None = SEASON_WEEKS) -> DataFrame:
+def fit_models(series: DataFrame, period: int | None = SEASON_WEEKS, denoise: bool = True) -> DataFrame:
     """Add ``model``, ``model_used`` and ``history_weeks`` for the ``units`` of each row.
 
     A series gets the seasonal model from two full cycles on, and the trend-only model before that or when
     ``period`` is None. The series are stored first: they are few bytes for much work, so a shuffle would leave
     them in too few tasks.
     """
-    fitted = spread(materialize(series)).withColumn("model", fit_smoothing("units", period))
+    fitted = spread(materialize(series)).withColumn("model", fit_smoothing("units", period, denoise))
     return fitted.withColumns({
         "history_weeks": F.size("units"),
         "model_used": F.when(F.size("model.season") > 1, SEASONAL_MODEL).otherwise(TREND_MODEL),
@@ -65,8 +65,8 @@ def demand_forecast(series: DataFrame, horizon: int = HORIZON, period: int | Non
 
 
 def seasonal_models(series: DataFrame, period: int = SEASON_WEEKS) -> DataFrame:
-    """The seasonal model of every series that is long enough; all that ``future_weeks`` needs later on."""
-    return fit_models(series.where(F.size("units") >= 2 * period), period).drop("units")
+    """The textbook seasonal model of every series that is long enough, with all that ``future_weeks`` needs."""
+    return fit_models(series.where(F.size("units") >= 2 * period), period, denoise=False).drop("units")
 
 
 def trend_models(series: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources.scratch import materialize
+
 
 def non_returns(sales: DataFrame) -> DataFrame:
     """Lines flagged as sales. A line without a flag is neither a sale nor a return."""
@@ -67,8 +69,9 @@ def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
     """Put a summary's columns on the rows of its group.
 
     Without ``by`` the summary is one row. It travels as a scalar subquery, so the rows aren't joined at all.
+    Otherwise it is stored first, which shows the planner that it is the side to broadcast.
     """
     if by:
-        return rows.join(summary, list(by))
+        return rows.join(materialize(summary), list(by))
     packed = rows.withColumn("summary", summary.select(F.struct("*")).scalar())
     return packed.select(*rows.columns, "summary.*")

@@ -69,9 +69,9 @@ def approximate_edges(column: str, bins: int = 5, accuracy: int = 10_000) -> Col
     return F.array_distinct(F.concat(F.array(F.min(column)), inner, F.array(F.max(column))))
 
 
-def quantile_bin(value: Column, edges: Column) -> Column:
+def quantile_bin(value: Column, edges: Column, bins: int = 5) -> Column:
     """A value's bin, from 0. Bins are closed on the right, and the first also holds the least value."""
-    return F.greatest(F.size(F.filter(edges, lambda edge: edge < value)) - 1, F.lit(0))
+    return sum((F.when(F.get(edges, inner) < value, 1).otherwise(0) for inner in range(1, bins)), F.lit(0))
 
 
 def last_bin(edges: Column) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import plain_customer_id
@@ -18,6 +18,8 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse, check_row_count
 
+REQUIRED_FIELDS = ("stock_code", "quantity", "invoice_date", "price")
+
 # The natural and the surrogate key of each dimension that has both.
 DIMENSION_KEYS = {
     "dim_customer": ("customer_id", "customer_key"),
@@ -61,11 +63,15 @@ def _build_dimension(name: str, members: DataFrame) -> DataFrame:
     return materialize(dimensions.with_new_keys(members, *DIMENSION_KEYS[name]) if name in DIMENSION_KEYS else members)
 
 
-def _check_star(star: Star, expected_rows: int) -> None:
-    check_row_count("fact_sales", expected_rows, star.sales.count())
-    orphans = orphan_counts(star.sales, star.dimensions).agg(F.sum("failed_rows")).first()[0]
-    if orphans:
-        raise LoadError(f"fact_sales: {orphans} keys are missing from their dimensions")
+def _check_star(stored: dict[str, DataFrame], staged: DataFrame, redelivered: DataFrame) -> None:
+    """Fail unless all staged lines are accounted for and the dimensions list every stored key."""
+    star = Star.of(stored)
+    orphans = orphan_counts(star.sales, star.dimensions).agg(F.sum("failed_rows"))
+    counts = (rows.count for rows in (staged, redelivered, stored["quarantine"], star.sales))
+    (orphan_keys,), lines, dropped, quarantined, facts = run_together(staged.sparkSession, orphans.first, *counts)
+    check_row_count("fact_sales", lines - dropped - quarantined, facts)
+    if orphan_keys:
+        raise LoadError(f"fact_sales: {orphan_keys} keys are missing from their dimensions")
 
 
 def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -75,30 +81,21 @@ def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None
     are checked and then replace the warehouse's ``star`` together. That folder can be any job's source.
     """
     staged = open_star(spark, source).staging
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("stock_code", "quantity", "invoice_date", "price")))
+    is_complete = reduce(Column.__and__, map(F.isnotnull, REQUIRED_FIELDS))
     marked = staging.mark_redeliveries(staged.where(is_complete))
     kept = marked.where(~F.col("is_redelivery"))
 
-    members = dimensions.dimension_members(kept)
-    *built, staged_rows, redelivered_rows = run_together(
-        spark,
-        *(partial(_build_dimension, *dimension) for dimension in members.items()),
-        staged.count,
-        marked.where("is_redelivery").count,
-    )
-    tables = dict(zip(members, built))
+    members = dimensions.dimension_members(staged.where(is_complete), kept)
+    tables = dict(zip(members, run_together(spark, *(partial(_build_dimension, *one) for one in members.items()))))
     lookups = staging.KeyLookups(*(tables[name].select(*keys) for name, keys in DIMENSION_KEYS.items()))
-    tables["fact_sales"] = conform(lookups.resolve(kept.withColumn("customer_id", plain_customer_id("customer_id"))), FACT_SALES)
-    tables["quarantine"] = staged.where(~is_complete)
-
-    def check(stored: dict[str, DataFrame]) -> None:
-        _check_star(Star.of(stored), staged_rows - redelivered_rows - stored["quarantine"].count())
+    facts = lookups.resolve(kept.withColumn("customer_id", plain_customer_id("customer_id")))
+    tables |= {"fact_sales": conform(facts, FACT_SALES), "quarantine": staged.where(~is_complete)}
 
+    check = partial(_check_star, staged=staged, redelivered=marked.where("is_redelivery"))
     star = Star.of(Warehouse(spark, warehouse).group("star").publish(tables, check).read())
     resolved = star.sales.join(star.stores, "store_key", "left").join(star.customers, "customer_key", "left")
-    return attach_product_labels(resolved, star.products).select(
-        "invoice", "customer_id", "stock_code", "description", "country", "date_key", "quantity", "unit_price", "is_return"
-    )
+    identity = ("invoice", "customer_id", "stock_code", "description", "country", "date_key")
+    return attach_product_labels(resolved, star.products).select(*identity, "quantity", "unit_price", "is_return")
 
 
 def _upsert_dimension(spark: SparkSession, source: Source, warehouse: str | None, name: str, merge) -> DataFrame:

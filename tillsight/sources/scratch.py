@@ -38,16 +38,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillsight-{spark.conf.get('spark.app.id')}/{label}-{uuid4().hex}"
 
 
+def _store(rows: DataFrame) -> tuple[str, DataFrame]:
+    """Write rows to a new folder; return that folder and the rows as read from it."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return path, rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
     This cuts the lineage and lets several branches share the work. It also gives the planner the true size,
     so a later join broadcasts these rows only while they are small, and can split hot keys when they aren't.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    path, stored = _store(rows)
     _materialized.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind with each micro-batch."""
+    path, stored = _store(rows)
+    try:
+        yield stored
+    finally:
+        Folder(rows.sparkSession, path).remove()
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.staging import LINE_COLUMNS, KeyLookups
 from tillsight.schemas import FACT_SALES, conform
-from tillsight.sources.scratch import cached
+from tillsight.sources.scratch import cached, materialized
 from tillsight.sources.star import Source
 from tillsight.streaming.job import SALES, STAGING, StreamJob, latest_load_day
 
@@ -53,13 +53,15 @@ class StagingDedup(StreamJob):
     def updates(self, lines: DataFrame) -> DataFrame:
         exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
         keyed = lines.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS), exact_times), 256)))
-        first_arrivals = keyed.groupBy("digest").agg(F.min("loaded_at").alias("first_loaded_at"))
-        return keyed.unionByName(first_arrivals, allowMissingColumns=True)
+        arrivals = keyed.groupBy("digest").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        redelivered = arrivals.where(F.col("first") < F.col("last")).select(F.col("digest").alias("seen"), "first")
+        return keyed.unionByName(redelivered, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            firsts = rows.select("digest", F.col("first_loaded_at").alias("loaded_at"))
-            passed = rows.join(firsts, ["digest", "loaded_at"], "left_semi").select(*LINE_COLUMNS, "loaded_at")
+        with cached(rows), materialized(rows.select("seen", "first").dropna()) as redelivered:
+            is_later_copy = (F.col("digest") == F.col("seen")) & (F.col("loaded_at") > F.col("first"))
+            lines = rows.drop("seen", "first").dropna(subset="digest")
+            passed = lines.join(redelivered, is_later_copy, "left_anti").drop("digest")
             self.warehouse.table("staging_deduplicated").append(passed, batch)
 
     def result(self) -> DataFrame:
