@@ -144,7 +144,7 @@ def test_database_settings_come_from_the_environment_or_fail_clearly(spark, smal
     monkeypatch.setenv(URL_VARIABLE, "jdbc:postgresql://example.invalid/shop")
     monkeypatch.setenv("TILLSIGHT_JDBC_PASSWORD", "made-up")
     settings = Database.from_environment()
-    assert settings.login == {"password": "made-up"} and "made-up" not in repr(settings)
+    assert settings.properties == {"password": "made-up"} and "made-up" not in repr(settings)
 
 
 def test_jobs_read_from_and_publish_to_a_database(spark, small, database, warehouse):

@@ -29,10 +29,13 @@ from tillsight.session import build_session
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.database import Database
 from tillsight.sources.scratch import scratch_scope
-from tillsight.streaming import intake, pairs, running_totals, weekly
+from tillsight.streaming import intake, live, pairs, running_totals, weekly
 
-BATCH_MODULES = (loading, incremental, quality, segments, retention, sales, catalogue, affinity, demand, stock)
-JOB_MODULES = (refresh, *BATCH_MODULES, estimates, learning, publishing, intake, running_totals, weekly, pairs)
+JOB_MODULES = (
+    *(refresh, loading, incremental, quality, publishing),
+    *(segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning),
+    *(intake, running_totals, weekly, pairs, live),
+)
 
 DATABASE_SOURCE = "database"
 _HELP = {

@@ -113,10 +113,15 @@ def merge_rfm(warehouse: Warehouse, star: Star, through: date) -> None:
 
 
 def rfm_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Merge the latest 28 load days into ``fact_rfm`` and return the customers who are new or rescored."""
+    """Merge the new loads into ``fact_rfm`` and return the customers who are new or rescored.
+
+    A warehouse without that table first gets it as it stood 28 load days ago.
+    """
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
-    for through in _batch_ends(star.sales, batches=1):
-        merge_rfm(store, star, through)
+    earlier, latest = _batch_ends(star.sales, batches=1)
+    if store.table("fact_rfm").last_load is None:
+        merge_rfm(store, star, earlier)
+    merge_rfm(store, star, latest)
     return store.table("fact_rfm_changes").read()
 
 

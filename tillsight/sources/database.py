@@ -16,7 +16,11 @@ from tillsight.sources.scratch import materialize, runs_in_one_process
 from tillsight.sources.warehouse import check_row_count
 
 URL_VARIABLE = "TILLSIGHT_JDBC_URL"
-LOGIN_VARIABLES = {"user": "TILLSIGHT_JDBC_USER", "password": "TILLSIGHT_JDBC_PASSWORD"}
+PROPERTY_VARIABLES = {
+    "user": "TILLSIGHT_JDBC_USER",
+    "password": "TILLSIGHT_JDBC_PASSWORD",
+    "driver": "TILLSIGHT_JDBC_CLASS",
+}
 
 
 def _checked_name(table: str) -> str:
@@ -30,17 +34,17 @@ class Database:
     """Connection settings. ``connections`` caps how many tasks talk to the database at once."""
 
     url: str = field(repr=False)
-    login: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 10_000
 
     @classmethod
     def from_environment(cls) -> Database:
-        """Settings from ``TILLSIGHT_JDBC_URL`` and, where set, the matching user and password variables."""
+        """Settings from ``TILLSIGHT_JDBC_URL`` and, where set, the variables for user, password and class."""
         if not os.environ.get(URL_VARIABLE):
             raise ValueError(f"No database was given and {URL_VARIABLE} is not set")
-        login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-        return cls(os.environ[URL_VARIABLE], login)
+        properties = {key: os.environ[name] for key, name in PROPERTY_VARIABLES.items() if name in os.environ}
+        return cls(os.environ[URL_VARIABLE], properties)
 
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "tillsight") -> Database:
@@ -51,7 +55,7 @@ class Database:
         return cls(f"jdbc:derby:memory:{name};create=true", connections=2)
 
     def _options(self) -> dict[str, str]:
-        return {"url": self.url, "preferTimestampNTZ": "true", **self.login}
+        return {"url": self.url, "preferTimestampNTZ": "true", **self.properties}
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs itself, over one connection."""
@@ -109,9 +113,9 @@ class Database:
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:
-        login = spark._jvm.java.util.Properties()
-        login.putAll(dict(self.login))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()

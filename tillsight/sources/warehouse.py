@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from typing import Self
 from uuid import uuid4
 
 from pyspark.ml.util import MLReadable, MLWritable
@@ -49,6 +50,13 @@ def _new_folder() -> str:
     return f"data-{uuid4().hex}"
 
 
+def _counting(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run a write and return the number of rows that went into it, without computing them twice."""
+    produced = Observation()
+    write(rows.observe(produced, F.count("*").alias("rows")))
+    return produced.get["rows"]
+
+
 @dataclass(frozen=True)
 class Load:
     """The record of one finished write: ``rows`` were written, and ``folders`` now make up the table."""
@@ -90,10 +98,21 @@ class _LoadedFolder:
         current = set(self.locations()) if self.last_load else set()
         return sorted({f"{self.path}/{name}" for name in self._folder.names("data-*")} - current)
 
-    def _record(self, previous: Load | None, **fields) -> None:
-        load = Load(number=previous.number + 1 if previous else 1, **fields)
+    def _record(
+        self,
+        previous: Load | None,
+        folders: list[str],
+        schema: dict,
+        rows: int,
+        batch: int | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
+        """Publish a write as the successor of ``previous``. This fails if another writer got there first."""
+        if previous and batch is None:
+            batch = previous.batch
+        load = Load(previous.number + 1 if previous else 1, folders, schema, rows, batch, dict(notes or {}))
         self._folder.create_text(f"_loads/{load.number:010d}.json", json.dumps(asdict(load)))
-        log.info("%s: stored %d rows", self.path, load.rows)
+        log.info("%s: stored %d rows", self.path, rows)
 
 
 class Table(_LoadedFolder):
@@ -121,36 +140,29 @@ class Table(_LoadedFolder):
         load = None if batch is None else self.last_load
         return load is not None and load.batch is not None and batch <= load.batch
 
-    def replace(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> Table:
-        """Create the table if absent and make these its only rows."""
+    def replace(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> Self:
+        """Create the table if absent and make these its only rows, provided that all of them can be read back."""
         if not self.has_batch(batch):
-            self._add(rows, self.last_load, [], batch, notes)
+            previous = self.last_load
+            folder, produced = self._write_folder(rows)
+            check_row_count(self.path, produced, self._scan([folder], rows.schema).count())
+            self._record(previous, [folder], rows.schema.jsonValue(), produced, batch, notes)
         return self
 
-    def append(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> Table:
+    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Create the table if absent and add these rows to it."""
         if not self.has_batch(batch):
-            previous = self.last_load
-            self._add(rows, previous, previous.folders if previous else [], batch, notes)
+            previous, schema = self.last_load, rows.schema
+            if previous and StructType.fromJson(previous.schema).simpleString() != schema.simpleString():
+                raise LoadError(f"{self.path}: can't add rows of another schema, {schema.simpleString()}")
+            folder, produced = self._write_folder(rows)
+            kept = previous.folders if previous else []
+            self._record(previous, kept if kept and not produced else [*kept, folder], schema.jsonValue(), produced, batch)
         return self
 
-    def _add(
-        self, rows: DataFrame, previous: Load | None, kept: list[str], batch: int | None, notes: Mapping | None
-    ) -> None:
-        if kept and StructType.fromJson(previous.schema).simpleString() != rows.schema.simpleString():
-            raise LoadError(f"{self.path}: can't add rows of another schema, {rows.schema.simpleString()}")
-        folder, produced = _new_folder(), Observation()
-        self._write(rows.observe(produced, F.count("*").alias("rows")), f"{self.path}/{folder}")
-        stored = self._scan([folder], rows.schema).count()
-        check_row_count(self.path, produced.get["rows"], stored)
-        self._record(
-            previous,
-            folders=[*kept, folder] if stored or not kept else kept,
-            schema=rows.schema.jsonValue(),
-            rows=produced.get["rows"],
-            batch=previous.batch if batch is None and previous else batch,
-            notes=dict(notes or {}),
-        )
+    def _write_folder(self, rows: DataFrame) -> tuple[str, int]:
+        folder = _new_folder()
+        return folder, _counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(self.partition_by).parquet(path)
@@ -186,7 +198,7 @@ class KeyedTable(Table):
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> KeyedTable:
+    def merge(self, changes: DataFrame, batch: int | None = None) -> Self:
         """Apply changes that hold one row per key."""
         self.append(changes, batch)
         if len(self.last_load.folders) > MERGES_BETWEEN_COMPACTIONS:
@@ -219,21 +231,18 @@ class TableGroup(_LoadedFolder):
 
     def publish(
         self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], None] | None = None
-    ) -> TableGroup:
+    ) -> Self:
         """Write all tables and, unless ``check`` raises on seeing them as stored, make them the current ones."""
         previous, folder = self.last_load, _new_folder()
 
         def write(name: str) -> int:
-            produced = Observation()
-            rows = tables[name].observe(produced, F.count("*").alias("rows"))
-            rows.write.parquet(f"{self.path}/{folder}/{name}")
-            return produced.get["rows"]
+            return _counting(tables[name], lambda rows: rows.write.parquet(f"{self.path}/{folder}/{name}"))
 
         counts = run_together(self.spark, *(partial(write, name) for name in tables))
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         if check:
             check(self._scan(folder, schemas))
-        self._record(previous, folders=[folder], schema=schemas, rows=sum(counts), batch=None, notes={})
+        self._record(previous, [folder], schemas, sum(counts))
         return self
 
     def read(self) -> dict[str, DataFrame]:
@@ -251,11 +260,11 @@ class TableGroup(_LoadedFolder):
 class StoredModel(_LoadedFolder):
     """A trained Spark ML model that is replaced in one step, like a table."""
 
-    def save(self, model: MLWritable) -> StoredModel:
+    def save(self, model: MLWritable) -> Self:
         """Make this the current model."""
         previous, folder = self.last_load, _new_folder()
         model.save(f"{self.path}/{folder}")
-        self._record(previous, folders=[folder], schema={}, rows=0, batch=None, notes={})
+        self._record(previous, [folder], schema={}, rows=0)
         return self
 
     def load(self, model_class: type[MLReadable]):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
+from datetime import date
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.schemas import INPUT_TABLES
 from tillsight.sources.files import Folder
 from tillsight.sources.star import Source, open_star
-from tillsight.sources.warehouse import Table, Warehouse
+from tillsight.sources.warehouse import LoadError, Table, Warehouse
 
 SALES, STAGING = "fact_sales", "staging_transactions"
 ARRIVAL_COLUMNS = {SALES: "load_date", STAGING: "loaded_at"}
 
+_LONG_AGO = date(1900, 1, 1)
+
 
 class StreamJob(ABC):
     """A streaming query that keeps tables of the warehouse current.
@@ -51,7 +54,7 @@ class StreamJob(ABC):
     def start(self, *folders: str, **trigger) -> StreamingQuery:
         """Start or resume the query on a folder per feed. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         feeds = (
-            self.spark.readStream.schema(INPUT_TABLES[table]).parquet(folder)
+            self.spark.readStream.schema(INPUT_TABLES[table]).parquet(folder, recursiveFileLookup=True)
             for table, folder in zip(self.feeds, folders, strict=True)
         )
         return (
@@ -68,22 +71,30 @@ class StreamJob(ABC):
         self.start(*folders, availableNow=True).awaitTermination()
 
     def replay(self, deliveries: int = 3) -> Self:
-        """Feed the source's whole history to a new job in arrival order, resuming it for each delivery."""
-        if Folder(self.spark, self.checkpoint).has("offsets"):
-            raise FileExistsError(f"{self.checkpoint} shows that this job has already read a feed")
-        folders = [self.warehouse.path(f"feeds/{self.name}/{table}") for table in self.feeds]
-        day = _arrival_day(self.feeds[0])
-        first, last = self.star.table(self.feeds[0]).agg(F.min(day), F.max(day)).first()
-        cuts = [] if first is None else [first + (last - first) * n / deliveries for n in range(1, deliveries)]
-        for after, through in pairwise([None, *cuts, None]):
+        """Feed the job the source's history in arrival order, stopping and resuming it between deliveries.
+
+        A delivery is a folder named after its last day. A later replay goes on from the newest of them.
+        """
+        folders = [Folder(self.spark, self.warehouse.path(f"feeds/{self.name}/{table}")) for table in self.feeds]
+        days = reduce(DataFrame.union, (self.star.table(table).select(_arrival_day(table)) for table in self.feeds))
+        first, last = days.toDF("day").agg(F.min("day"), F.max("day")).first()
+        ends = {first + (last - first) * (n + 1) / deliveries for n in range(deliveries)} if first else {_LONG_AGO}
+        for through in sorted(ends):
             for table, folder in zip(self.feeds, folders):
-                rows = self.star.table(table)
-                rows = rows.where(_arrival_day(table) > after) if after else rows
-                rows = rows.where(_arrival_day(table) <= through) if through else rows
-                rows.write.mode("append").parquet(folder)
-            self.catch_up(*folders)
+                self._deliver(table, folder, through)
+            self.catch_up(*(folder.path for folder in folders))
         return self
 
+    def _deliver(self, table: str, folder: Folder, through: date) -> None:
+        rows = self.star.table(table).where(_arrival_day(table) <= through)
+        for newest in folder.names("????-??-??")[-1:]:
+            if not folder.has(f"{newest}/_SUCCESS"):
+                raise LoadError(f"{folder.path}/{newest} was only partly delivered; remove it to go on")
+            if through <= date.fromisoformat(newest):
+                return
+            rows = rows.where(_arrival_day(table) > date.fromisoformat(newest))
+        rows.write.parquet(f"{folder.path}/{through}")
+
 
 def _arrival_day(table: str) -> Column:
     return F.col(ARRIVAL_COLUMNS[table]).cast("date")
