@@ -21,7 +21,7 @@ PRODUCTS = [
     (11, "10008", None),
     (12, None, None),
     (13, None, ""),
-    (14, " 10002 ", "\tRED TEA POT "),
+    (14, " 10002\u00a0", "\tRED TEA POT\u2003"),
     (15, "10002", "BOX PINE SMALL"),
     (16, "00420", ' 7" DISH, "BEST" \\ \nCRÈME '),
     (17, "A - B", "C"),

@@ -60,7 +60,8 @@ def staged(invoice="1", code="10001", customer="1.0", sold="2021-01-04 10:00", l
 def arrow_table(name, rows):
     """An input table from rows given as dicts or tuples."""
     schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, name, rows):

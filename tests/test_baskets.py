@@ -90,7 +90,9 @@ def test_counts_do_not_depend_on_which_baskets_are_oversized(spark, contents, ma
 
 def test_a_basket_of_the_whole_catalogue_is_counted_without_its_five_billion_pairs(spark):
     products = spark.range(100_000).select(
-        F.col("id").alias("product_key"), F.col("id").cast("string").alias("stock_code"), F.lit("X").alias("description")
+        F.col("id").alias("product_key"),
+        F.col("id").cast("string").alias("stock_code"),
+        F.lit("X").alias("description"),
     )
     giant = products.select(F.lit("giant").alias("invoice"), "product_key", F.lit(False).alias("is_return"))
     sales = star_of(spark, sales_of([[1, 2]] * 9 + [[3, 4]] * 8)).sales.select(giant.columns).union(giant)

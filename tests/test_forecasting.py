@@ -20,12 +20,14 @@ from tillsight.plans.common_sql import PAIR_WEEKS
 
 def weekly_sales(spark, *series):
     """A star in which product 0, 1, ... sells these units in consecutive weeks."""
-    lines = [sale(week(n), product=key, quantity=units) for key, values in enumerate(series) for n, units in enumerate(values)]
+    entries = ((key, number, units) for key, values in enumerate(series) for number, units in enumerate(values))
+    lines = [sale(week(number), product=key, quantity=units) for key, number, units in entries]
     return star_of(spark, lines)
 
 
 def series_in(folder):
-    lists = f"SELECT product_key, list(net_units ORDER BY week_start) AS units FROM ({demand_sql.WEEKLY_SERIES}) GROUP BY 1"
+    lists = f"""SELECT product_key, list(net_units ORDER BY week_start) AS units
+        FROM ({demand_sql.WEEKLY_SERIES}) GROUP BY 1"""
     return {row["product_key"]: row["units"] for row in run_sql(folder, lists).to_pylist()}
 
 
@@ -99,7 +101,8 @@ def test_store_fits_follow_from_their_parameters_and_beat_the_grid(spark, reques
     for fit in fits:
         values = [sold[fit[:2]].get(back, 0) for back in range(max(sold[fit[:2]]), -1, -1)]
         sse, forecasts = smooth(values, fit.alpha, fit.beta, fit.phi)
-        assert (fit.history_weeks, fit.sse, fit.forecast_8w) == pytest.approx((len(values), sse, sum(forecasts)), abs=1e-8)
+        assert fit.history_weeks == len(values)
+        assert (fit.sse, fit.forecast_8w) == pytest.approx((sse, sum(forecasts)), abs=1e-8)
         grid = product(smoothing.ALPHAS, smoothing.BETAS, smoothing.PHIS)
         assert fit.sse <= min(smooth(values, *candidate)[0] for candidate in grid) * (1 + 1e-12)
 
@@ -108,7 +111,8 @@ def test_stored_models_forecast_without_refitting(spark, small, warehouse):
     fits, series = demand.seasonal_model_fit(spark, small, warehouse.root).collect(), series_in(small)
     future = forecasting.future_weeks(warehouse.table("seasonal_models").read())
     found = [float(units) for _, _, units in tuples(future, "product_key", "week_start", "forecast_units")]
-    expected = [units for f in sorted(fits) for units in smooth(series[f.product_key], f.alpha, f.beta, f.phi, f.gamma)[1]]
+    forecasts = (smooth(series[fit.product_key], fit.alpha, fit.beta, fit.phi, fit.gamma)[1] for fit in sorted(fits))
+    expected = [units for forecast in forecasts for units in forecast]
     assert found == pytest.approx(expected, abs=0.00501)
 
 
@@ -151,7 +155,7 @@ def test_held_out_weeks_never_affect_their_forecasts(spark):
     first, second = tuples(oldest_fold, "forecast_1", "forecast_2")
     assert first == second
     star = weekly_sales(spark, history + [1] * 8, history + [900] * 8)
-    ranges = tuples(demand.forecast_intervals(spark, star), "week_start", "forecast_units", "lower_units", "upper_units")
+    ranges = tuples(demand.forecast_intervals(spark, star).drop("product_key", "actual_units"))
     assert ranges[::2] == ranges[1::2]
 
 

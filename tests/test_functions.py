@@ -55,12 +55,13 @@ def test_months_are_counted_by_the_calendar(spark):
 
 
 def test_cleaning_strips_all_kinds_of_outer_space(spark):
-    cases = {" \t A  B\n ": "A  B", "": "", " ": "", None: "UNKNOWN", "x" + " " * 50_000 + "y ": "x" + " " * 50_000 + "y"}
+    spacious = "x" + " " * 50_000 + "y"
+    cases = {"\u00a0\t A  B\n\u2003": "A  B", "": "", " ": "", None: "UNKNOWN", f"{spacious} ": spacious}
     check(spark, "t string", text.clean_item("t"), cases)
 
 
 def test_stems_lose_at_most_two_final_letters(spark):
-    cases = {"10001a": "10001", "10001BL": "10001", "10001": "10001", "SHIP": "SH", "AB": "A", "A": "A", "12-AB": "12-AB"}
+    cases = {"101a": "101", "101BL": "101", "101": "101", "SHIP": "SH", "AB": "A", "A": "A", "12-AB": "12-AB"}
     check(spark, "t string", text.code_stem("t"), cases)
 
 

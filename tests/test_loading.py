@@ -31,7 +31,8 @@ def test_export_lines_are_judged_strictly(spark):
         ],
         "bad_price": [record(price=text) for text in ("1.", ".5", "1.2345", "1234567890", "1e3")],
     }
-    lines = spark.createDataFrame([(text, status) for status in cases for text in cases[status]], ["raw_text", "wanted"])
+    rows = [(text, status) for status in cases for text in cases[status]]
+    lines = spark.createDataFrame(rows, ["raw_text", "wanted"])
     assert parse_export_lines(lines).where("status IS DISTINCT FROM wanted").collect() == []
 
 
@@ -62,7 +63,8 @@ def test_a_built_star_replaces_the_last_and_feeds_other_jobs(spark, small, wareh
     lines = [staged(), staged(), staged(loaded="2021-02-01 00:00"), staged(customer=" 1"), staged(code=None)]
     loading.star_schema_build(spark, star_of(spark, staging_transactions=lines), warehouse.root)
     sizes = {name: rows.count() for name, rows in warehouse.group("star").read().items()}
-    assert sizes == {"dim_customer": 1, "dim_product": 1, "dim_store": 1, "dim_date": 1, "fact_sales": 3, "quarantine": 1}
+    assert sizes.pop("fact_sales") == 3
+    assert sizes == {"dim_customer": 1, "dim_product": 1, "dim_store": 1, "dim_date": 1, "quarantine": 1}
     assert tuples(segments.rfm_load(spark, warehouse.path("star")), "frequency", "monetary") == [(1, 3)]
 
 
@@ -90,7 +92,8 @@ def test_the_backfill_takes_the_greatest_invoice_as_text(spark, warehouse):
 
 def test_lines_are_appended_once_and_held_ones_when_their_product_arrives(spark, warehouse):
     later = "2021-01-05 09:00"
-    lines = [staged(), *[staged("2", loaded=later)] * 2, staged("3", "NEW", loaded=later), staged("4", loaded=later, country="Far")]
+    lines = [staged(), staged("2", loaded=later), staged("2", loaded=later)]
+    lines += [staged("3", code="NEW", loaded=later), staged("4", country="Far", loaded=later)]
     for _ in range(2):
         incremental.fact_sales_append(spark, star_of(spark, [sale()], staging_transactions=lines), warehouse.root)
         assert tuples(warehouse.table("fact_sales").read(), "invoice") == [("1",), ("2",), ("2",), ("4",)]
@@ -98,7 +101,8 @@ def test_lines_are_appended_once_and_held_ones_when_their_product_arrives(spark,
 
     caught_up = {"dim_product": [(1, "10001"), (2, "NEW")], "dim_store": [(1, "Land 1"), (2, "Far")]}
     lines.append(staged("5", loaded="2021-01-05 18:00"))
-    incremental.fact_sales_append(spark, star_of(spark, [sale()], staging_transactions=lines, **caught_up), warehouse.root)
+    star = star_of(spark, [sale()], staging_transactions=lines, **caught_up)
+    incremental.fact_sales_append(spark, star, warehouse.root)
     assert [invoice for (invoice,) in tuples(warehouse.table("fact_sales").read(), "invoice")] == list("122345")
     assert warehouse.table("held_transactions").read().collect() == []
 

@@ -54,7 +54,8 @@ def test_the_pooled_model_beats_repeating_last_week(spark, medium):
         WINDOW w AS (PARTITION BY product_key ORDER BY week_start)
         QUALIFY row_number() OVER w > 8 AND week_start > max(week_start) OVER () - 56 ORDER BY 1, 2"""
     assert rows.iloc[:, :4].values.tolist() == run_sql(medium, tested).to_pandas().values.tolist()
-    model, naive, zero = (((rows.actual_units - guess) ** 2).sum() for guess in (rows.predicted_units, rows.naive_units, 0))
+    guesses = (rows.predicted_units, rows.naive_units, 0)
+    model, naive, zero = (((rows.actual_units - guess) ** 2).sum() for guess in guesses)
     assert model < 0.8 * min(naive, zero)
 
 
@@ -70,7 +71,8 @@ def test_rows_after_the_cutoff_never_affect_predictions(spark, small, job, colum
     star = open_star(spark, small)
     cutoff = run_sql(small, f"SELECT max(cutoff) FROM {SPLIT_LINES}")[0][0].as_py()
     thinned = star.sales.where(~F.col("date_key").between(cutoff + timedelta(days=1), cutoff + timedelta(days=179)))
-    np.testing.assert_allclose(tuples(job(spark, star.with_sales(thinned)), *columns), tuples(job(spark, star), *columns))
+    with_all_rows, without_later_rows = (tuples(job(spark, one), *columns) for one in (star, star.with_sales(thinned)))
+    np.testing.assert_allclose(without_later_rows, with_all_rows)
 
 
 @pytest.mark.parametrize("folder", ["medium", "awkward"])

@@ -34,7 +34,7 @@ def test_running_totals_equal_a_window(lopsided, by):
 
 def test_ties_share_a_rank(lopsided):
     expected = lopsided.withColumn("rank", F.rank().over(Window.partitionBy("team").orderBy(F.desc("value"))))
-    assert tuples(ranked_by_value(lopsided, ["team"], "value", "rank"), "key", "rank") == tuples(expected, "key", "rank")
+    assert tuples(ranked_by_value(lopsided, ["team"], "value", "rank"), *expected.columns) == tuples(expected)
 
 
 def test_ordered_sample_filters_sorts_and_limits(spark):

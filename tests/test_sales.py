@@ -16,7 +16,8 @@ def test_growth_compares_with_the_previous_row_and_is_null_from_zero(spark):
 
 def test_growth_is_taken_before_revenue_is_rounded_half_to_even(spark):
     star = star_of(spark, [sale("2021-01-09", price="0.005"), sale("2021-02-09", price="0.015")])
-    assert tuples(sales.sales_monthly_load(spark, star), "revenue", "mom_change_pct") == [(0, None), (Decimal("0.02"), 200)]
+    months = tuples(sales.sales_monthly_load(spark, star), "revenue", "mom_change_pct")
+    assert months == [(0, None), (Decimal("0.02"), 200)]
 
 
 def test_sales_without_a_country_stay_in_the_total(spark):

@@ -1,12 +1,12 @@
 """Storage: loads that replace, append and merge in one step, CSV and JDBC round trips, and input sources."""
 
 import os
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import frame, sale, staged, star_of, tuples
 from tillsight import Database, Star, open_star
@@ -21,7 +21,7 @@ from tillsight.sources.warehouse import LoadError
 
 
 def failing_half_way(spark):
-    return spark.range(0, 8, 1, 8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(0, 8, 1, 8).selectExpr("if(id < 7, id, raise_error('lost')) AS id")
 
 
 def test_a_failed_load_keeps_the_earlier_rows(spark, warehouse):
@@ -83,7 +83,8 @@ def test_a_group_is_replaced_whole_or_not_at_all(spark, warehouse):
 
 def test_csv_keeps_every_value_but_empty_text(spark, warehouse):
     # Made-up texts that trouble CSV writers and readers.
-    texts = ["007", " a ", "\tb ", "a,b", '7"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#c", "null", "é手" * 40_000]
+    texts = ["007", " a ", "\tb\u00a0", "a,b", '7"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#c", "null"]
+    texts.append("é手" * 40_000)
     rows = spark.createDataFrame([(text, n) for n, text in enumerate([*texts, None, ""])], "text string, n int")
     stored = warehouse.export("texts").replace(rows).read()
     assert [text for _, text in tuples(stored, "n", "text")] == [*texts, None, None]
@@ -104,7 +105,7 @@ def test_a_missing_or_broken_handoff_leaves_the_forecast_table(spark, warehouse,
 
 @pytest.fixture
 def database(spark, request):
-    return Database.embedded(spark, request.node.name)
+    return replace(Database.embedded(spark, request.node.name), connections=3)
 
 
 @pytest.fixture
@@ -161,7 +162,8 @@ def test_tables_are_found_in_a_catalog_and_in_a_warehouse(spark, warehouse):
     spark.sql("CREATE DATABASE shop")
     sales.write.saveAsTable("shop.fact_sales")
     warehouse.table("fact_sales").replace(sales)
-    assert tuples(open_star(spark, "catalog:shop").sales) == tuples(open_star(spark, warehouse.root).sales) == tuples(sales)
+    for source in ("catalog:shop", warehouse.root):
+        assert tuples(open_star(spark, source).sales) == tuples(sales)
     with pytest.raises(MissingInputError, match="dim_date"):
         open_star(spark, warehouse.root).table("dim_date")
 

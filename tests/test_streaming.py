@@ -6,7 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_table, run_sql, sale, staged, star_of, stop_before_loading, tuples, week
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    run_sql,
+    sale,
+    staged,
+    star_of,
+    stop_before_loading,
+    tuples,
+    week,
+)
 from tillsight.plans import affinity_sql
 from tillsight.streaming import results_sql
 from tillsight.streaming.intake import FactLoad, MissingInvoices, StagingDedup
@@ -67,7 +77,9 @@ def pieces(folder, table, shares):
     ],
     ids=lambda value: "" if " " in str(value) else value,
 )
-def test_a_stream_survives_dying_in_its_second_batch(spark, awkward, warehouse, inbox, job_class, interrupted_table, statement):
+def test_a_stream_survives_dying_in_its_second_batch(
+    spark, awkward, warehouse, inbox, job_class, interrupted_table, statement
+):
     deliveries = {SALES: pieces(awkward, SALES, [0.2, 0.85]), STAGING: pieces(awkward, STAGING, [0.45, 0.6])}
     for number in range(3):
         for table, rows in deliveries.items():
@@ -90,7 +102,8 @@ def test_copies_that_arrive_together_both_pass_across_a_restart(spark, warehouse
 
 
 def test_quarantined_lines_carry_their_reason(spark, warehouse, inbox):
-    lines = [staged(), staged("2", code="NEW"), staged("3", quantity=None), staged("4", price=None), staged("5", sold=None)]
+    faults = [{}, {"code": "NEW"}, {"quantity": None}, {"price": None}, {"sold": None}]
+    lines = [staged(str(number), **fault) for number, fault in enumerate(faults, start=1)]
     inbox.deliver(STAGING, lines).run(FactLoad(spark, star_of(spark, [sale()]), warehouse.root))
     reasons = tuples(warehouse.table("streamed_quarantine").read(), "invoice", "reason")
     assert reasons == [("2", "unknown_product"), ("3", "no_quantity"), ("4", "no_price"), ("5", "no_date")]
@@ -131,3 +144,10 @@ def test_a_running_query_picks_up_files_as_they_arrive(spark, warehouse, inbox):
             assert tuples(job.result(), "line_count", "late_lines") == [(lines, late)]
     finally:
         query.stop()
+
+
+def test_a_later_replay_delivers_only_what_is_new(spark, warehouse):
+    sales = [sale(), sale(load_date=week(1))]
+    for history in (sales[:1], sales, sales):
+        job = DailySales(spark, star_of(spark, history), warehouse.root).replay(deliveries=1)
+        assert tuples(job.result(), "line_count") == [(len(history),)]

@@ -64,7 +64,8 @@ def product_companions(sales: DataFrame, products: DataFrame, n: int = COMPANION
         F.col("item_id_b").alias("companion"),
         F.sqrt(F.col("support") * F.col("lift")).alias("affinity"),
     )
-    return materialize(top_per_group(rules, ["product_key"], [F.desc("affinity"), "companion"], n, "place").drop("place"))
+    closest = top_per_group(rules, ["product_key"], [F.desc("affinity"), "companion"], n, "place")
+    return materialize(closest.drop("place"))
 
 
 def recommend(owned: DataFrame, companions: DataFrame, popular: DataFrame, n: int = LIST_LENGTH) -> DataFrame:

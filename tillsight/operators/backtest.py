@@ -27,7 +27,8 @@ def rolling_origin_folds(
     return (
         series.withColumn("fold_offset", F.explode(F.lit(list(offsets))))
         .where(train_weeks >= min_train_weeks)
-        .withColumns({"units": F.slice("units", 1, train_weeks), "actuals": F.slice("units", train_weeks + 1, test_weeks)})
+        .withColumn("actuals", F.slice("units", train_weeks + 1, test_weeks))
+        .withColumn("units", F.slice("units", 1, train_weeks))
     )
 
 

@@ -68,7 +68,8 @@ def merge_customers(customers: DataFrame, staging: DataFrame) -> DataFrame:
 def merge_products(products: DataFrame, staging: DataFrame) -> DataFrame:
     """The dimension with the newest descriptions and unseen codes, and each row's ``previous_key`` and ``action``."""
     sold_at = F.when((F.col("quantity") > 0) & F.col("description").isNotNull(), F.col("invoice_date"))
-    wordings = staging.dropna(subset="stock_code").groupBy("stock_code", "description").agg(F.max(sold_at).alias("sold_at"))
+    coded = staging.dropna(subset="stock_code")
+    wordings = coded.groupBy("stock_code", "description").agg(F.max(sold_at).alias("sold_at"))
     latest = F.max(F.when(F.col("sold_at").isNotNull(), F.struct("sold_at", "description")))
     newest = materialize(wordings.groupBy("stock_code").agg(latest["description"].alias("newest")))
 

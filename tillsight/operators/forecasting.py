@@ -97,7 +97,7 @@ def croston_rates(history: DataFrame, weight: float = 0.1, min_mean_gap: float =
     Croston (2005).
     """
     weeks, count = F.col("weeks.week_start"), F.size("weeks")
-    gaps = F.transform(F.slice(weeks, 2, count), lambda week, previous: week_index(week, F.col("weeks")[previous]["week_start"]))
+    gaps = F.transform(F.slice(weeks, 2, count), lambda week, previous: week_index(week, weeks[previous]))
     mean_gap = F.try_divide(week_index(F.array_max(weeks), F.array_min(weeks)), count - 1)
 
     def smoothed(values: Column) -> Column:

@@ -60,7 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _turn(node: str, passes: int) -> Column:
     """A node's place in a pass. The first goes by key, which at once collapses stars around their least key."""
-    return F.struct((F.xxhash64(node, F.lit(passes)) if passes else F.col(node)).alias("turn"), F.col(node).alias("node"))
+    turn = F.xxhash64(node, F.lit(passes)) if passes else F.col(node)
+    return F.struct(turn.alias("turn"), F.col(node).alias("node"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

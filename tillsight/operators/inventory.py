@@ -117,7 +117,8 @@ def dense_week_grid(policy: DataFrame) -> DataFrame:
     """Net units of every stocked pair in every calendar week, 0 where it has no line."""
     sold = active_combos(policy).withColumn("sold", F.map_from_entries("weeks"))
     units = F.coalesce(F.try_element_at("sold", F.col("date_key")), F.lit(0))
-    return sold.withColumn("date_key", F.explode("calendar")).select(*PRODUCT_STORE, "date_key", units.alias("net_units"))
+    grid = sold.withColumn("date_key", F.explode("calendar"))
+    return grid.select(*PRODUCT_STORE, "date_key", units.alias("net_units"))
 
 
 def stockouts(policy: DataFrame) -> DataFrame:

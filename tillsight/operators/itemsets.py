@@ -33,6 +33,12 @@ def _common_baskets(baskets: Baskets, threshold: Fraction | int) -> Baskets:
     return baskets.only(item_counts(baskets).where(F.col("baskets") >= ceil(threshold)))
 
 
+def _followers(level: DataFrame) -> DataFrame:
+    """The items that are frequent after each ``prefix``. It takes two of them to make a longer set."""
+    followers = level.groupBy("prefix").agg(F.collect_list("item_id").alias("followers"))
+    return materialize(followers.where(F.size("followers") > 1))
+
+
 def _extended(holders: DataFrame) -> DataFrame:
     """Move each of a row's ``items`` onto its ``prefix`` in turn, keeping the items that come after it."""
     moved = holders.select("*", F.posexplode("items").alias("place", "item_id"))
@@ -57,9 +63,7 @@ def frequent_bundles(
     pairs = pair_counts(common, threshold).select(F.array("item_id_a"), "item_id_b", COUNT)
     levels = [materialize(pairs.toDF("prefix", "item_id", "count"))]
     holders = common.all_as_arrays().select(F.array().cast("array<bigint>").alias("prefix"), "items")
-    while not levels[-1].isEmpty():
-        followers = levels[-1].groupBy("prefix").agg(F.collect_list("item_id").alias("followers"))
-        followers = materialize(followers.where(F.size("followers") > 1))
+    while not (followers := _followers(levels[-1])).isEmpty():
         narrowed = _extended(spread(holders)).join(followers, "prefix").select(
             "prefix", F.array_intersect("items", "followers").alias("items")
         )
@@ -81,7 +85,9 @@ def frequent_bundles(
     )
 
 
-def heavy_pairs(baskets: Baskets, min_count: int = MIN_SHARED_BASKETS, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
+def heavy_pairs(
+    baskets: Baskets, min_count: int = MIN_SHARED_BASKETS, min_support: Fraction = MIN_SUPPORT
+) -> DataFrame:
     """Every pair that reaches the threshold, with a count that is short by at most a quarter of it.
 
     Each task runs lossy counting (Manku and Motwani, 2002): it lowers all its counters at a fixed rate per

@@ -1,8 +1,9 @@
 """Filters and joins that take invoice lines through the star schema.
 
-Only the date dimension carries a broadcast hint: it has one row per day, so the calendar bounds it. Customers,
-products and stores have no such bound. Spark broadcasts them while their size allows and otherwise shuffles,
-splitting the partitions of hot keys; callers aggregate first wherever the result allows it.
+The date dimension is always broadcast: it has one row per day, so the calendar bounds it. Stores are broadcast
+behind a check of their size. Customers and products grow with the business, so Spark broadcasts them only while
+their size allows and otherwise shuffles, splitting the partitions of hot keys. Callers aggregate first wherever the
+result allows it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,17 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.scratch import materialize
 
+SMALL_TABLE_BYTES = 4 * 2**20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Hint a broadcast for a stored table whose files are small, and leave any other to the planner.
+
+    Most lines belong to the home store, and a stateful stream has no adaptive execution that could split it.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if int(str(size)) <= SMALL_TABLE_BYTES else table
+
 
 def non_returns(sales: DataFrame) -> DataFrame:
     """Lines flagged as sales. A line without a flag is neither a sale nor a return."""
@@ -56,8 +68,12 @@ def blank_unlisted_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
 
 def star_left(sales: DataFrame, dates: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Every line with its listed date, product and country; orphans stay, with nulls."""
-    with_country = blank_unlisted_dates(sales, dates).join(stores, "store_key", "left")
-    return attach_product_labels(with_country, products)
+    return attach_product_labels(attach_country(blank_unlisted_dates(sales, dates), stores), products)
+
+
+def attach_country(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the ``country`` of each row's store."""
+    return rows.join(broadcast_if_small(stores.select("store_key", "country")), "store_key", "left")
 
 
 def attach_product_labels(rows: DataFrame, products: DataFrame) -> DataFrame:

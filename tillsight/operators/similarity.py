@@ -100,7 +100,7 @@ def _verified(candidates: DataFrame, members: DataFrame, ranges: DataFrame, min_
 def _customer_pairs(matches: DataFrame, holders: DataFrame, ranges: DataFrame) -> DataFrame:
     """Replace each range by its customers. Many copies of a range are salted into blocks."""
     blocks = F.ceil(F.col("copies") / TILE_SIDE)
-    salts = ranges.select(F.col("range_id").alias("range_id_b"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("salt"))
+    salts = ranges.select("range_id", F.explode(F.sequence(F.lit(0), blocks - 1))).toDF("range_id_b", "salt")
     ones = holders.select(F.col("range_id").alias("range_id_a"), F.col("customer_key").alias("one"))
     others = holders.select(
         F.col("range_id").alias("range_id_b"),

@@ -4,36 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_range, period_start
 from tillsight.functions.numbers import line_revenue, total
 from tillsight.operators.joins import with_summary
 
-# 2^14 registers or entries give either sketch a standard error under 1%.
+# A sketch keeps its 2^14 least hashes: it is exact up to that many buyers, with an error under 1% beyond.
 SKETCH_BITS = 14
 
 
+def buyer_sketches(purchases: DataFrame, *by: Column | str) -> DataFrame:
+    """A theta sketch of each group's ``buyers``, 256 KiB at most.
+
+    Unlike HyperLogLog sketches these can be intersected, and their estimates don't depend on the order of rows.
+    """
+    return purchases.groupBy(*by).agg(F.theta_sketch_agg("customer_key", SKETCH_BITS).alias("buyers"))
+
+
 def daily_buyer_sketches(purchases: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch of the buyers of each store and day, 16 KiB at most."""
-    return purchases.groupBy("store_key", "date_key").agg(F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("buyers"))
+    """A sketch of the buyers of each store and day."""
+    return buyer_sketches(purchases, "store_key", "date_key")
+
+
+def monthly_buyer_sketches(purchases: DataFrame) -> DataFrame:
+    """A sketch of the buyers of each ``year_month``."""
+    return buyer_sketches(purchases, period_start("date_key", "month").alias("year_month"))
 
 
 def trailing_buyers(sketches: DataFrame, spans: Sequence[int] = (7, 28, 365)) -> DataFrame:
     """Distinct buyers over each span of days ending on a store's trading day, from its daily sketches."""
     days = Window.partitionBy("store_key").orderBy(F.unix_date("date_key"))
-    merged = {span: F.hll_union_agg("buyers").over(days.rangeBetween(1 - span, 0)) for span in spans}
-    estimates = (F.hll_sketch_estimate(sketch).alias(f"buyers_{span}d") for span, sketch in merged.items())
+    merged = {span: F.theta_union_agg("buyers", SKETCH_BITS).over(days.rangeBetween(1 - span, 0)) for span in spans}
+    estimates = (F.theta_sketch_estimate(sketch).alias(f"buyers_{span}d") for span, sketch in merged.items())
     return sketches.select("store_key", "date_key", *estimates)
 
 
-def monthly_buyer_sketches(purchases: DataFrame) -> DataFrame:
-    """A theta sketch of each month's buyers, 256 KiB at most. Unlike HyperLogLog it can be intersected."""
-    month = period_start("date_key", "month").alias("year_month")
-    return purchases.groupBy(month).agg(F.theta_sketch_agg("customer_key", SKETCH_BITS).alias("buyers"))
-
-
 def monthly_overlap(sketches: DataFrame) -> DataFrame:
     """Buyers of any two months and those they share. Each month looks up the months after it by key."""
     bounded = with_summary(sketches, sketches.agg(F.max("year_month").alias("last_month")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import staging_customer_id
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.schemas import EXPORT_HEADINGS
 from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
@@ -111,7 +112,7 @@ class KeyLookups:
     def resolve(self, lines: DataFrame) -> DataFrame:
         """Staged lines, batch or streaming, with the fact columns added. A key without a match is null."""
         return (
-            lines.join(self.stores, "country", "left")
+            lines.join(broadcast_if_small(self.stores), "country", "left")
             .join(self.products, "stock_code", "left")
             .join(self.customers, "customer_id", "left")
             .withColumns(fact_values())

@@ -23,7 +23,7 @@ from tillsight.functions.numbers import (
     total,
 )
 from tillsight.functions.text import or_unknown, product_label
-from tillsight.operators.joins import attach_product_labels, blank_unlisted_dates, star_left, with_summary
+from tillsight.operators.joins import attach_country, attach_product_labels, blank_unlisted_dates, star_left
 from tillsight.operators.ranking import top_rows
 from tillsight.schemas import MONEY
 from tillsight.sources.scratch import materialize
@@ -139,7 +139,7 @@ def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def country_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue, units and share per country. Sales without a country have no row but count in the total."""
-    by_store = sales.groupBy("store_key").agg(*_line_sums()).join(stores, "store_key", "left")
+    by_store = attach_country(sales.groupBy("store_key").agg(*_line_sums()), stores)
     countries = materialize(by_store.groupBy("country").agg(*_rolled_up_sums()))
     all_revenue = countries.agg(F.sum("revenue")).scalar()
     named = countries.where(F.col("country").isNotNull())
@@ -201,7 +201,7 @@ def sales_cube(dated_sales: DataFrame, stores: DataFrame) -> DataFrame:
     """
     month = period_start("date_key", "month").alias("month_start")
     orders = dated_sales.groupBy(month, "store_key", "invoice", "customer_key").agg(*_line_sums())
-    labelled = orders.join(stores, "store_key", "left").withColumns({
+    labelled = attach_country(orders, stores).withColumns({
         "country": or_unknown("country"),
         "quarter_start": period_start("month_start", "quarter"),
         "year_start": period_start("month_start", "year"),

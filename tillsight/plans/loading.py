@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.text import plain_customer_id
 from tillsight.operators import dimensions, staging
 from tillsight.operators.audits import orphan_counts
-from tillsight.operators.joins import attach_product_labels
+from tillsight.operators.joins import attach_country, attach_product_labels
 from tillsight.schemas import FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.export_files import read_export_folder
@@ -93,7 +93,7 @@ def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None
 
     check = partial(_check_star, staged=staged, redelivered=marked.where("is_redelivery"))
     star = Star.of(Warehouse(spark, warehouse).group("star").publish(tables, check).read())
-    resolved = star.sales.join(star.stores, "store_key", "left").join(star.customers, "customer_key", "left")
+    resolved = attach_country(star.sales, star.stores).join(star.customers, "customer_key", "left")
     identity = ("invoice", "customer_id", "stock_code", "description", "country", "date_key")
     return attach_product_labels(resolved, star.products).select(*identity, "quantity", "unit_price", "is_return")
 

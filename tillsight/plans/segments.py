@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import rfm
-from tillsight.operators.joins import purchases
+from tillsight.operators.joins import attach_country, purchases
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -65,7 +65,7 @@ def rfm_scores_approx(spark: SparkSession, source: Source) -> DataFrame:
 def rfm_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Score customers within each country, so that small markets aren't judged by the home market."""
     star = open_star(spark, source)
-    located = purchases(star.sales, star.dates).join(star.stores.dropna(subset="country"), "store_key")
+    located = attach_country(purchases(star.sales, star.dates), star.stores).dropna(subset="country")
     return _profiles(rfm.segment_customers(located, star.customers, by=["country"]), "country")
 
 

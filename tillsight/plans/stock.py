@@ -57,7 +57,7 @@ def stock_timeline_lookup(
 
 
 def stockout_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge the reorder rule for every stocked pair: restocks, weeks of unmet demand, lost units and mean stock."""
+    """Assess the reorder rule for every stocked pair: restocks, weeks of unmet demand, lost units and mean stock."""
     return inventory.stockouts(stock_policy(open_star(spark, source)))
 
 

@@ -22,6 +22,8 @@ PROPERTY_VARIABLES = {
     "driver": "TILLSIGHT_JDBC_CLASS",
 }
 
+_CAN_ROLL_BACK_TRUNCATE = ("jdbc:postgresql:", "jdbc:sqlserver:", "jdbc:derby:")
+
 
 def _checked_name(table: str) -> str:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", table):
@@ -52,7 +54,8 @@ class Database:
         if not runs_in_one_process(spark):
             raise ValueError(f"Executors can't share an embedded database; set {URL_VARIABLE}")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(f"jdbc:derby:memory:{name};create=true", connections=2)
+        spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
+        return cls(f"jdbc:derby:memory:{name};create=true", connections=1)
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "preferTimestampNTZ": "true", **self.properties}
@@ -87,14 +90,15 @@ class Database:
         produced = numbered.count()
         landing = f"{_checked_name(table)}_{uuid4().hex[:8]}"
         columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        clear = "TRUNCATE TABLE" if self.url.startswith(_CAN_ROLL_BACK_TRUNCATE) else "DELETE FROM"
         self._insert(table, rows.limit(0), column_types)
         self._insert(landing, numbered.limit(0), column_types)
         try:
-            self._insert(landing, numbered.repartition(self.connections, "row_no"), column_types)
+            self._insert(landing, numbered.coalesce(self.connections), column_types)
             with self._transaction(spark) as statement:
                 repeated = _count(statement, landing) > produced
                 source = f"(SELECT DISTINCT * FROM {landing}) landed" if repeated else landing
-                statement.executeUpdate(f"DELETE FROM {table}")
+                statement.executeUpdate(f"{clear} {table}")
                 statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source}")
                 check_row_count(table, produced, _count(statement, table))
         finally:

@@ -157,7 +157,8 @@ class Table(_LoadedFolder):
                 raise LoadError(f"{self.path}: can't add rows of another schema, {schema.simpleString()}")
             folder, produced = self._write_folder(rows)
             kept = previous.folders if previous else []
-            self._record(previous, kept if kept and not produced else [*kept, folder], schema.jsonValue(), produced, batch)
+            folders = [*kept, folder] if produced or not kept else kept
+            self._record(previous, folders, schema.jsonValue(), produced, batch)
         return self
 
     def _write_folder(self, rows: DataFrame) -> tuple[str, int]:

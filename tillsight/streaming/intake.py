@@ -15,6 +15,9 @@ from tillsight.streaming.job import SALES, STAGING, StreamJob, latest_load_day
 
 GRACE_DAYS = 2
 
+# What a fact row can't do without, and the reason given for a line that lacks it.
+NEEDED = {"product_key": "unknown_product", "quantity": "no_quantity", "price": "no_price", "date_key": "no_date"}
+
 
 class FactLoad(StreamJob):
     """Appends staged lines to ``streamed_sales`` with their keys, or to ``streamed_quarantine`` with a reason."""
@@ -26,8 +29,7 @@ class FactLoad(StreamJob):
         return KeyLookups.of(self.star.customers, self.star.products, self.star.stores)
 
     def updates(self, lines: DataFrame) -> DataFrame:
-        needed = {"product_key": "unknown_product", "quantity": "no_quantity", "price": "no_price", "date_key": "no_date"}
-        reason = F.coalesce(*(F.when(F.col(column).isNull(), reason) for column, reason in needed.items()))
+        reason = F.coalesce(*(F.when(F.col(column).isNull(), reason) for column, reason in NEEDED.items()))
         return self.lookups.resolve(lines).withColumn("reason", reason)
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -93,10 +95,12 @@ class MissingInvoices(StreamJob):
         deadline = F.date_add("staged_on", GRACE_DAYS)
         with cached(rows):
             today = latest_load_day(rows, awaited)
-            unseen = rows.where(deadline < F.coalesce("first_loaded", F.date_add(deadline, 1))).select("invoice", "staged_on")
+            is_unseen = F.col("first_loaded").isNull() | (F.col("first_loaded") > deadline)
+            unseen = rows.where(is_unseen).select("invoice", "staged_on")
             waiting = awaited.read_or_empty(unseen.schema).join(rows, "invoice", "left_anti").union(unseen)
             is_due = F.coalesce(deadline < F.lit(today).cast("date"), F.lit(False))
-            alerts.append(waiting.where(is_due).join(alerts.read_or_empty(unseen.schema), "invoice", "left_anti"), batch)
+            raised = alerts.read_or_empty(unseen.schema)
+            alerts.append(waiting.where(is_due).join(raised, "invoice", "left_anti"), batch)
             awaited.replace(waiting.where(~is_due), batch, notes={"today": today})
 
     def result(self) -> DataFrame:

@@ -42,7 +42,8 @@ class BasketPairs(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.members.has_batch(batch):
             return
-        earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), rows.select("invoice").distinct(), "invoice")
+        touched = rows.select("invoice").distinct()
+        earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
         sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
         with cached(sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))) as members:
             sizes = members.groupBy("invoice").agg(

@@ -9,7 +9,7 @@ from tillsight.functions.dates import month_index, period_start
 from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.functions.text import or_unknown
 from tillsight.operators.cohorts import CELL, cohort_retention
-from tillsight.operators.joins import dated, non_returns, purchases, star_inner
+from tillsight.operators.joins import attach_country, dated, non_returns, purchases, star_inner
 from tillsight.operators.rfm import METRICS, rfm_metrics
 from tillsight.sources.star import Source
 from tillsight.sources.warehouse import KeyedTable
@@ -26,7 +26,7 @@ class DailySales(StreamJob):
         return self.warehouse.keyed_table("daily_country_sales", ["date_key", "country"])
 
     def updates(self, sales: DataFrame) -> DataFrame:
-        lines = dated(non_returns(sales), self.star.dates).join(self.star.stores, "store_key", "left")
+        lines = attach_country(dated(non_returns(sales), self.star.dates), self.star.stores)
         return lines.groupBy("date_key", or_unknown("country").alias("country")).agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("load_date") > F.col("date_key")).alias("late_lines"),

@@ -55,7 +55,8 @@ class WeekClosingJob(StreamJob):
             *self.keys, "week_start", F.col("quantity").alias("net_units"), F.lit(1).alias("line_count")
         )
         sums = (total(name).alias(name) for name in ("net_units", "line_count"))
-        weeks = self.open_weeks.read_or_empty(counted.schema).union(counted).groupBy(*self.keys, "week_start").agg(*sums)
+        waiting = self.open_weeks.read_or_empty(counted.schema)
+        weeks = waiting.union(counted).groupBy(*self.keys, "week_start").agg(*sums)
         today, _ = run_together(
             self.spark,
             lambda: latest_load_day(rows, self.open_weeks),
