@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -110,14 +110,20 @@ def database(spark, request):
 
 @pytest.fixture
 def extremes(spark):
-    rows = [(2**63 - 1, date(1999, 12, 31), Decimal("9" * 25 + ".999")), (-5, date(2024, 2, 29), None), (0, None, None)]
-    return spark.createDataFrame([*rows, rows[0]], "key long, day date, amount decimal(28,3)")
+    rows = [
+        (2**63 - 1, date(1999, 12, 31), datetime(2024, 3, 31, 2, 30), Decimal("9" * 25 + ".999")),
+        (-5, date(2024, 2, 29), datetime(2024, 3, 10, 2, 30, 1), None),
+        (0, None, None, None),
+    ]
+    return spark.createDataFrame([*rows, rows[0]], "key long, day date, time timestamp_ntz, amount decimal(28,3)")
 
 
 def test_database_loads_replace_rows_and_keep_values(spark, database, extremes):
     database.replace("sample", extremes.limit(1))
     assert database.replace("sample", extremes) == 4
-    assert tuples(database.read(spark, "sample", split_by="day")) == tuples(extremes)
+    for column in ("key", "day", "time"):
+        stored = database.read(spark, "sample", split_by=["absent", column])
+        assert (tuples(stored), stored.rdd.getNumPartitions()) == (tuples(extremes), 3)
     assert tuples(database.query(spark, 'SELECT MIN("key") AS least FROM sample')) == [(-5,)]
 
 

@@ -14,7 +14,7 @@ from tillsight.models.customer_outlook import with_cutoff
 from tillsight.operators.baskets import build_baskets, directed_rules, pair_metrics
 from tillsight.operators.joins import star_inner
 from tillsight.operators.ranking import numbered, top_per_group
-from tillsight.sources.scratch import materialize, spread
+from tillsight.sources.scratch import clustered, materialize
 
 LIST_LENGTH = 10
 COMPANIONS = 10
@@ -74,7 +74,8 @@ def recommend(owned: DataFrame, companions: DataFrame, popular: DataFrame, n: in
     # Whole numbers add up to the same score in any order, which keeps the lists repeatable.
     vote = (F.col("affinity") * (F.col("new_buyers") + 0.5) * 1e6).cast("long").alias("vote")
     ballots = materialize(companions.join(momentum, "companion").select("product_key", "companion", vote))
-    votes = spread(owned).join(ballots, "product_key").select("customer_key", "companion", "vote").toDF(*OWNED, "vote")
+    voters = clustered(owned, "customer_key")
+    votes = voters.join(ballots, "product_key").select("customer_key", "companion", "vote").toDF(*OWNED, "vote")
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)
         .groupBy(*OWNED)

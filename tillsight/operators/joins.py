@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, stored_bytes
 
 SMALL_TABLE_BYTES = 4 * 2**20
 
@@ -23,8 +23,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Most lines belong to the home store, and a stateful stream has no adaptive execution that could split it.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= SMALL_TABLE_BYTES else table
+    return F.broadcast(table) if stored_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
 def non_returns(sales: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import whole_division
 from tillsight.schemas import MONEY
+from tillsight.sources.scratch import materialize
 
 # A histogram cell spans about a thousandth of its values' magnitude.
 _CELLS_PER_E_FOLD = 1024
@@ -28,7 +29,9 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     group = [*by, "metric"]
 
     wanted = [*group, "cell", "edge_no", "weight", "place"]
-    tallies = values.join(_wanted_places(values, group, bins), [*group, "cell"]).groupBy(*wanted, "value").count()
+    # There are two places per edge and group, so only the number of groups could make them many.
+    places = (materialize if by else F.broadcast)(_wanted_places(values, group, bins))
+    tallies = values.join(places, [*group, "cell"]).groupBy(*wanted, "value").count()
     through = F.sum("count").over(Window.partitionBy(*wanted).orderBy("value"))
     found = tallies.withColumn("through", through).where(
         F.col("place").between(F.col("through") - F.col("count"), F.col("through") - 1)

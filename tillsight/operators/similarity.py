@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import TILE_SIDE, array_pairs, tiled_pairs
 from tillsight.operators.ranking import numbered
-from tillsight.sources.scratch import materialize, spread
+from tillsight.sources.scratch import clustered, materialize, spread
 
 # Two ranges with a similarity of one half share at least one band 98.6% of the time.
 BANDS, HASHES_PER_BAND = 32, 3
@@ -48,7 +48,7 @@ def _range_holders(owned: DataFrame, min_products: int) -> DataFrame:
 
 def _candidates(members: DataFrame, min_similarity: float, crowded: int) -> DataFrame:
     """Distinct pairs of ranges that agree on a whole band of least hashes."""
-    per_band = spread(members).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    per_band = clustered(members, "range_id").withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
     least = (F.min(F.xxhash64(F.lit(seed), "band", "product_key")) for seed in range(HASHES_PER_BAND))
     buckets = materialize(per_band.groupBy("range_id", "band").agg(F.xxhash64(*least).alias("bucket")).drop("band"))
     crowds = materialize(buckets.groupBy("bucket").count().where(F.col("count") > crowded))

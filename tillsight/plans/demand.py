@@ -47,8 +47,9 @@ def fact_forecast(star: Star, top_n: int = BEST_SELLERS, horizon: int = forecast
 
 
 def write_handoff(warehouse: Warehouse, rows: DataFrame) -> CsvExport:
-    """Replace the forecast hand-off CSV."""
-    return warehouse.export("forecast_handoff").replace(conform(rows, HANDOFF_SCHEMA))
+    """Replace the forecast hand-off CSV. It is one sorted file, unless it is too large for that."""
+    by_product = conform(rows, HANDOFF_SCHEMA).hint("rebalance", "product_key")
+    return warehouse.export("forecast_handoff").replace(by_product.sortWithinPartitions("product_key", "week_start"))
 
 
 def read_handoff(spark: SparkSession, handoff: str) -> DataFrame:

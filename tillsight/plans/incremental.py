@@ -51,7 +51,8 @@ def merge_monthly_sales(table: KeyedTable, sales: DataFrame, dates: DataFrame, t
         table.merge(batch.withColumn("action", F.lit("unchanged")), through.toordinal())
         return
     batch = materialize(batch)
-    touched = table.read().join(batch, MONTH_PRODUCT, "left_semi")
+    months = F.broadcast(batch.select("year_month").distinct())
+    touched = table.read().join(months, "year_month", "left_semi").join(batch, MONTH_PRODUCT, "left_semi")
     was_in_first_load = F.bool_or(F.col("action") != "inserted")
     changes = touched.union(batch.withColumn("action", F.lit("inserted"))).groupBy(*MONTH_PRODUCT).agg(
         total("line_count").alias("line_count"),

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import audits, invoices
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def repair_invoices(star: Star) -> DataFrame:
     """The fact rows with invoices from staging, and whether each was ``matched``."""
@@ -19,10 +15,13 @@ def repair_invoices(star: Star) -> DataFrame:
 
 
 def invoice_backfill(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Fill the invoice column from the staged lines and store the result as the warehouse's ``fact_sales``."""
-    repaired = Warehouse(spark, warehouse).table("fact_sales").replace(repair_invoices(open_star(spark, source))).read()
-    log.info("Matched %d fact rows to a staged invoice", repaired.where("matched").count())
-    return repaired
+    """Fill the invoice column from the staged lines and store the result as the warehouse's ``fact_sales``.
+
+    The load notes how many rows were matched.
+    """
+    table = Warehouse(spark, warehouse).table("fact_sales").replace(repair_invoices(open_star(spark, source)))
+    table.annotate(matched_rows=table.read().where("matched").count())
+    return table.read()
 
 
 def invoice_reconciliation(spark: SparkSession, source: Source, customer_ids: list[str] | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def stock_policy(star: Star) -> DataFrame:
     """Every product-store pair with its weekly history, the calendar and its stock levels."""
@@ -38,7 +34,6 @@ def stock_ledger_load(spark: SparkSession, source: Source, warehouse: str | None
     """Derive weekly stock on hand and load ``fact_inventory_v2``. The load notes how many pairs were left out."""
     policy = stock_policy(open_star(spark, source))
     excluded = policy.where(~F.col("is_active")).count()
-    log.info("Left out %d product-store pairs without positive net sales", excluded)
     ledger = inventory.stock_ledger(policy)
     return Warehouse(spark, warehouse).load("fact_inventory_v2", ledger, notes={"pairs_excluded": excluded})
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,18 +65,24 @@ class Database:
         """The result of a query that the database runs itself, over one connection."""
         return spark.read.format("jdbc").options(**self._options(), query=sql, fetchsize=self.batch_size).load()
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in parallel ranges of the numeric or date column ``split_by`` if it has one."""
-        options = {**self._options(), "dbtable": _checked_name(table), "fetchsize": self.batch_size}
-        whole = spark.read.format("jdbc").options(**options).load()
-        if split_by not in whole.columns:
+    def read(self, spark: SparkSession, table: str, split_by: Sequence[str] = ()) -> DataFrame:
+        """A table, read in parallel ranges of the first integer, date or time column in ``split_by`` that it has."""
+        options = {**self._options(), "fetchsize": str(self.batch_size)}
+        whole = spark.read.jdbc(self.url, _checked_name(table), properties=options)
+        column = next((self._quoted(spark, name) for name in split_by if name in whole.columns), None)
+        if column is None or self.connections == 1:
             return whole
-        column = self._quoted(spark, split_by)
         low, high = self.query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
-        if low is None:
+        if low == high:
             return whole
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return spark.read.format("jdbc").options(**options, **ranges, numPartitions=self.connections).load()
+        values = (low + (high - low) * part // self.connections for part in range(1, self.connections))
+        cuts = [value if isinstance(value, int) else f"'{value}'" for value in values]
+        ranges = [
+            f"{column} IS NULL OR {column} < {cuts[0]}",
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
+        ]
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
     def replace(self, table: str, rows: DataFrame, column_types: str | None = None) -> int:
         """Create the table if absent, replace its rows in one transaction and return their number.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_BYTES = 16 * 2**20
 
 _materialized: list[str] = []
 
@@ -66,12 +67,27 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, path).remove()
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The planner's size of some rows. For a stored table it follows from the size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of stored rows that are few but costly, such as those about to be exploded."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Bring a key's stored rows together, so that what they explode into is combined before it is shuffled.
+
+    Rebalancing splits a key that is too large for one task. Rows that would all fit in one go to every core.
+    """
+    if stored_bytes(rows) > TASK_BYTES:
+        return rows.hint("rebalance", key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the intermediate tables that ``materialize`` wrote meanwhile in this process.

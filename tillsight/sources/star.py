@@ -17,13 +17,8 @@ from tillsight.sources.warehouse import Table, TableGroup
 
 CATALOG_PREFIX = "catalog:"
 
-# The column by whose ranges a large table is read from a database.
-_SPLIT_COLUMNS = {
-    "fact_sales": "date_key",
-    "dim_customer": "customer_key",
-    "dim_product": "product_key",
-    "export_lines": "line_id",
-}
+# A database table is read in parallel ranges of the first of these columns that it has.
+_SPLIT_COLUMNS = ("date_key", "customer_key", "product_key", "line_id", "invoice_date", "InvoiceDate")
 
 
 class MissingInputError(LookupError):
@@ -46,7 +41,7 @@ class Star:
         """One input table. A declared column that it lacks stays absent, rather than reading as null."""
         if name not in self._tables:
             rows = self._read(name).withColumnsRenamed(EXPORT_HEADINGS)
-            present = [f for f in StructType.fromDDL(INPUT_TABLES[name]) if f.name in rows.columns]
+            present = [f for f in StructType.fromDDL(INPUT_TABLES[name]) if f.name in map(str.lower, rows.columns)]
             self._tables[name] = rows.select(*(F.col(f.name).cast(f.dataType) for f in present))
         return self._tables[name]
 
@@ -109,7 +104,7 @@ def read_table(spark: SparkSession, source: str | Database, name: str) -> DataFr
     In a folder the table is ``<name>.parquet``, or ``<name>`` holding Parquet files or a warehouse table.
     """
     if isinstance(source, Database):
-        return source.read(spark, name, _SPLIT_COLUMNS.get(name))
+        return source.read(spark, name, _SPLIT_COLUMNS)
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     folder = Folder(spark, source)

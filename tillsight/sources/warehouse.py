@@ -98,6 +98,11 @@ class _LoadedFolder:
         current = set(self.locations()) if self.last_load else set()
         return sorted({f"{self.path}/{name}" for name in self._folder.names("data-*")} - current)
 
+    def annotate(self, **notes) -> None:
+        """Add figures that are only known once the rows are stored to the notes of the current load."""
+        load = self._require_load()
+        self._record(load, load.folders, load.schema, load.rows, notes={**load.notes, **notes})
+
     def _record(
         self,
         previous: Load | None,
@@ -112,7 +117,7 @@ class _LoadedFolder:
             batch = previous.batch
         load = Load(previous.number + 1 if previous else 1, folders, schema, rows, batch, dict(notes or {}))
         self._folder.create_text(f"_loads/{load.number:010d}.json", json.dumps(asdict(load)))
-        log.info("%s: stored %d rows", self.path, rows)
+        log.info("%s: stored %d rows %s", self.path, rows, load.notes or "")
 
 
 class Table(_LoadedFolder):
@@ -161,6 +166,10 @@ class Table(_LoadedFolder):
             self._record(previous, folders, schema.jsonValue(), produced, batch)
         return self
 
+    def compact(self) -> Self:
+        """Fold the folders that many small writes have left into one, of evenly sized files."""
+        return self.replace(self.read().hint("rebalance", *self.partition_by), notes=self._require_load().notes)
+
     def _write_folder(self, rows: DataFrame) -> tuple[str, int]:
         folder = _new_folder()
         return folder, _counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
@@ -203,7 +212,7 @@ class KeyedTable(Table):
         """Apply changes that hold one row per key."""
         self.append(changes, batch)
         if len(self.last_load.folders) > MERGES_BETWEEN_COMPACTIONS:
-            self.replace(self.read())
+            self.compact()
         return self
 
     def _contents(self, load: Load) -> DataFrame:

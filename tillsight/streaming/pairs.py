@@ -11,7 +11,7 @@ from tillsight.operators.baskets import MAX_ARRAY_LINES, MIN_SHARED_BASKETS, bas
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
 from tillsight.session import run_together
-from tillsight.sources.scratch import cached, materialize
+from tillsight.sources.scratch import cached, materialize, materialized
 from tillsight.sources.star import Source
 from tillsight.streaming.job import StreamJob
 
@@ -42,20 +42,24 @@ class BasketPairs(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         if self.members.has_batch(batch):
             return
-        touched = rows.select("invoice").distinct()
-        earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
-        sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-        with cached(sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))) as members:
-            sizes = members.groupBy("invoice").agg(
-                F.count("*").alias("size"), (F.count_if(~F.col("is_new")) <= self.max_items).alias("outgrows")
-            )
-            large = sizes.where(F.col("size") > self.max_items)
+        with materialized(rows.select("invoice").distinct()) as touched:
+            earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
+            sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
+            with cached(sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))) as members:
+                self._apply(members, batch)
+
+    def _apply(self, members: DataFrame, batch: int) -> None:
+        """Store what the touched invoices' items change. The items go last, since a retry reads them again."""
+        sizes = members.groupBy("invoice").agg(
+            F.count("*").alias("size"), (F.count_if(~F.col("is_new")) <= self.max_items).alias("outgrows")
+        )
+        with materialized(sizes.where(F.col("size") > self.max_items)) as large:
             run_together(
                 self.spark,
                 lambda: self.counts.merge(_count_changes(members.join(large, "invoice", "left")), batch),
                 lambda: self.oversized.append(large.where("outgrows").select("invoice"), batch),
             )
-            self.members.append(members.where("is_new").drop("is_new"), batch)
+        self.members.append(members.where("is_new").drop("is_new"), batch)
 
     def result(self, min_count: int = MIN_SHARED_BASKETS) -> DataFrame:
         invoices, oversized = self.oversized.read(), None

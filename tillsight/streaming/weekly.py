@@ -105,7 +105,9 @@ class ReorderAlerts(WeekClosingJob):
         return table.read()
 
     def settle(self, weeks: DataFrame, step: int) -> None:
-        levels = self.warehouse.keyed_table("stock_levels", self.keys)
+        alerts, levels = self.warehouse.table(self.name), self.warehouse.keyed_table("stock_levels", self.keys)
+        if alerts.last_load and weeks.isEmpty():
+            return
         moves = F.filter("weeks", lambda week: week["week_start"] > F.col("opening_week"))
         paths = (
             histories(weeks, self.keys)
@@ -120,7 +122,7 @@ class ReorderAlerts(WeekClosingJob):
             steps = paths.select("*", F.posexplode("moves").alias("place", "move")).select(
                 *self.keys, "move.week_start", left.alias("stock_left"), "reorder_point", "restock_qty"
             )
-            self.warehouse.table(self.name).append(steps.where(F.col("stock_left") < F.col("reorder_point")), step)
+            alerts.append(steps.where(F.col("stock_left") < F.col("reorder_point")), step)
             levels.merge(paths.select(*self.keys, F.element_at("levels", -1).alias("stock")), step)
 
     def result(self) -> DataFrame:
