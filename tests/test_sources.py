@@ -65,10 +65,11 @@ def test_a_batch_is_appended_once(spark, warehouse):
 
 def test_merges_give_the_same_rows_before_and_after_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "MERGES_BETWEEN_COMPACTIONS", 2)
-    latest, sums = warehouse.keyed_table("latest", ["key"]), warehouse.counter_table("sums", ["key"])
+    latest, sums = warehouse.table("latest"), warehouse.table("sums")
     for batch, changes in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", None), ("c", 5)]]):
+        rows = spark.createDataFrame(changes, "key string, value long")
         for table in (latest, sums, latest, sums):
-            table.merge(spark.createDataFrame(changes, "key string, value long"), batch)
+            table.merge(rows, ["key"], batch, additive=table is sums)
     assert tuples(latest.read()) == [("a", 3), ("b", None), ("c", 5)]
     assert tuples(sums.read()) == [("a", 4), ("b", 2), ("c", 9)]
     assert len(latest.locations()) == 2

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    Stopped,
     arrow_table,
     assert_same_table,
     run_sql,
@@ -18,7 +19,7 @@ from tests.support import (
     week,
 )
 from tillsight.plans import affinity_sql
-from tillsight.streaming import results_sql
+from tillsight.streaming import live, results_sql
 from tillsight.streaming.intake import FactLoad, MissingInvoices, StagingDedup
 from tillsight.streaming.job import ARRIVAL_COLUMNS, SALES, STAGING
 from tillsight.streaming.pairs import BasketPairs
@@ -64,7 +65,7 @@ def pieces(folder, table, shares):
 @pytest.mark.parametrize(
     ("job_class", "interrupted_table", "statement"),
     [
-        (FactLoad, "streamed_quarantine", results_sql.LOADED_FACTS),
+        (FactLoad, "streamed_sales", results_sql.LOADED_FACTS),
         (StagingDedup, "staging_deduplicated", results_sql.FIRST_DELIVERIES),
         (MissingInvoices, "awaited_invoices", results_sql.MISSING_INVOICES),
         (DailySales, "daily_country_sales", results_sql.DAILY_COUNTRY_SALES),
@@ -95,6 +96,23 @@ def test_a_stream_survives_dying_in_its_second_batch(
     assert_same_table(job.result().toArrow(), run_sql(awkward, statement))
 
 
+@pytest.mark.parametrize("job_class", live.STREAMS.values())
+def test_a_batch_that_was_stored_but_not_checkpointed_is_replayed_harmlessly(spark, warehouse, inbox, job_class):
+    class DiesAfterStoring(job_class):
+        def store(self, rows, batch):
+            super().store(rows, batch)
+            raise Stopped
+
+    sales = [sale(week(number), product=key, invoice=str(number)) for number in range(12) for key in (1, 2)]
+    star = star_of(spark, sales)
+    inbox.deliver(SALES, sales).deliver(STAGING, [staged("lost")])
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        inbox.run(DiesAfterStoring(spark, star, warehouse.root))
+    job = job_class(spark, star, warehouse.root)
+    stored = tuples(job.result())
+    assert stored and tuples(inbox.run(job).result()) == stored
+
+
 def test_copies_that_arrive_together_both_pass_across_a_restart(spark, warehouse, inbox):
     for rows in ([staged()], [staged(), staged(loaded="2021-01-04 13:00")], [staged(loaded="2031-01-01 00:00")]):
         job = inbox.deliver(STAGING, rows).run(StagingDedup(spark, star_of(spark), warehouse.root))

@@ -37,15 +37,16 @@ def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with a neighbour, by randomised contraction.
 
-    Each pass renames every node to the neighbour that comes first in a fresh pseudo-random order. That removes
-    a constant share of the nodes, so even a long chain takes logarithmically many passes over ever fewer edges
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node picks the neighbour, or itself, that comes first in a fresh pseudo-random order, and is
+    renamed to that one's pick. This removes a constant share of the nodes, so even a long chain takes
+    logarithmically many passes over ever fewer edges (Bögeholz, Brand and Todor, 2020).
     """
     renamings: list[DataFrame] = []
     edges = materialize(edges.where(F.col("a") != F.col("b")))
     while not renamings or not edges.isEmpty():
         first = F.min(F.least(*(_turn(end, len(renamings)) for end in "ab")))["node"]
-        names = materialize(_both_ways(edges).groupBy(F.col("a").alias("node")).agg(first.alias("component")))
+        picks = materialize(_both_ways(edges).groupBy("a").agg(first.alias("pick")))
+        names = picks.toDF("node", "via").join(picks.toDF("via", "component"), "via").drop("via")
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
         merged = renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -42,9 +42,10 @@ def _cleaned(column: str) -> str:
 ITEMS = rf"""(
     SELECT *, {_cleaned("stock_code")} AS item_code, {_cleaned("description")} AS item_description,
         item_code || ' - ' || item_description AS item,
-        CASE WHEN regexp_full_match(upper(item_code), '[A-Z0-9]+[A-Z][A-Z]') THEN upper(item_code)[:-3]
-             WHEN regexp_full_match(upper(item_code), '[A-Z0-9]+[A-Z]') THEN upper(item_code)[:-2]
-             ELSE upper(item_code) END AS stem,
+        upper(replace(item_code, 'ß', 'SS')) AS capitals,
+        CASE WHEN regexp_full_match(capitals, '[A-Z0-9]+[A-Z][A-Z]') THEN capitals[:-3]
+             WHEN regexp_full_match(capitals, '[A-Z0-9]+[A-Z]') THEN capitals[:-2]
+             ELSE capitals END AS stem,
         coalesce(array_to_string(list_sort(list_distinct([
             word FOR word IN regexp_extract_all(upper(replace(item_description, 'ß', 'SS')), '[\pL\pN_]+')
             IF word NOT IN {MODIFIER_WORDS}

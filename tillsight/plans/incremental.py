@@ -19,7 +19,7 @@ from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
-from tillsight.sources.warehouse import KeyedTable, Table, Warehouse
+from tillsight.sources.warehouse import Table, Warehouse
 
 BATCH_DAYS = 28
 MONTH_PRODUCT = ["year_month", "product_key"]
@@ -42,13 +42,13 @@ def _is_new_to(table: Table, through: date) -> Column:
     return is_due if load is None else is_due & (F.col("load_date") > date.fromordinal(load.batch))
 
 
-def merge_monthly_sales(table: KeyedTable, sales: DataFrame, dates: DataFrame, through: date) -> None:
+def merge_monthly_sales(table: Table, sales: DataFrame, dates: DataFrame, through: date) -> None:
     """Add the sales loaded up to ``through`` to the monthly product table, writing only the rows they touch."""
     if table.has_batch(through.toordinal()):
         return
     batch = monthly_product_sales(dated(non_returns(sales.where(_is_new_to(table, through))), dates))
     if table.last_load is None:
-        table.merge(batch.withColumn("action", F.lit("unchanged")), through.toordinal())
+        table.merge(batch.withColumn("action", F.lit("unchanged")), MONTH_PRODUCT, through.toordinal())
         return
     batch = materialize(batch)
     months = F.broadcast(batch.select("year_month").distinct())
@@ -60,7 +60,7 @@ def merge_monthly_sales(table: KeyedTable, sales: DataFrame, dates: DataFrame, t
         money_total("revenue").alias("revenue"),
         F.when(was_in_first_load, "updated").otherwise("inserted").alias("action"),
     )
-    table.merge(changes, through.toordinal())
+    table.merge(changes, MONTH_PRODUCT, through.toordinal())
 
 
 def monthly_product_sales_merge(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def monthly_product_sales_merge(spark: SparkSession, source: Source, warehouse:
     batches did to a row of that first load. The last batch is offered once more, which must change nothing.
     """
     star = open_star(spark, source)
-    table = Warehouse(spark, warehouse).keyed_table("monthly_product_sales", MONTH_PRODUCT)
+    table = Warehouse(spark, warehouse).table("monthly_product_sales")
     ends = _batch_ends(star.sales, batches=2)
     for through in [*ends, ends[-1]]:
         merge_monthly_sales(table, star.sales, star.dates, through)

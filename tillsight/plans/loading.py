@@ -14,7 +14,7 @@ from tillsight.operators.joins import attach_country, attach_product_labels
 from tillsight.schemas import FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.export_files import read_export_folder
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, spread
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse, check_row_count
 
@@ -37,7 +37,7 @@ def _append_new_files(table: Table, rows: DataFrame) -> None:
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stage the good export lines, quarantine the broken ones with the reason, and return every line's status."""
-    parsed = materialize(staging.parse_export_lines(lines))
+    parsed = materialize(staging.parse_export_lines(spread(lines)))
     good = parsed.where(F.col("status") == "ok").withColumn("loaded_at", F.localtimestamp())
     broken = parsed.where(~F.col("status").isin("ok", "header", "blank")).withColumnRenamed("status", "reason")
     tables = {

@@ -56,7 +56,7 @@ class Database:
             raise ValueError(f"Executors can't share an embedded database; set {URL_VARIABLE}")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
-        return cls(f"jdbc:derby:memory:{name};create=true", connections=1)
+        return cls(f"jdbc:derby:memory:{name};create=true", connections=4)
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "preferTimestampNTZ": "true", **self.properties}

@@ -25,8 +25,12 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob; none if the folder doesn't exist."""
-        entries = self._system.globStatus(self._locate(pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [entry.getPath().getName() for entry in self._system.globStatus(self._locate(pattern)) or []]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        entries = self._system.globStatus(self._locate(pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""

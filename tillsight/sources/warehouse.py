@@ -12,14 +12,15 @@ at a time. Nothing is deleted here; ``superseded_folders`` tells a retention job
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Self
 from uuid import uuid4
 
+from pyspark.ml import Model
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,22 @@ def _counting(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return produced.get["rows"]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Load:
-    """The record of one finished write: ``rows`` were written, and ``folders`` now make up the table."""
+    """The record of one finished write: ``rows`` were written, and ``folders`` now make up the table.
+
+    With ``keys``, the folders are merges whose rows are combined per key: added up if ``additive``, and otherwise
+    replaced by the newest.
+    """
 
-    number: int
     folders: list[str]
-    schema: dict
-    rows: int
-    batch: int | None
-    notes: dict
+    schema: dict = dataclasses.field(default_factory=dict)
+    rows: int = 0
+    batch: int | None = None
+    notes: dict = dataclasses.field(default_factory=dict)
+    keys: Sequence[str] = ()
+    additive: bool = False
+    number: int = 1
 
 
 class _LoadedFolder:
@@ -80,14 +87,8 @@ class _LoadedFolder:
     @property
     def last_load(self) -> Load | None:
         """The newest finished write, if there was one."""
-        records = self._folder.names("_loads/*.json")
-        return Load(**json.loads(self._folder.read_text(f"_loads/{records[-1]}"))) if records else None
-
-    def _require_load(self) -> Load:
-        load = self.last_load
-        if load is None:
-            raise FileNotFoundError(f"{self.path} has not been loaded yet")
-        return load
+        record = self._folder.last_name("_loads/*.json")
+        return Load(**json.loads(self._folder.read_text(f"_loads/{record}"))) if record else None
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
@@ -101,27 +102,25 @@ class _LoadedFolder:
     def annotate(self, **notes) -> None:
         """Add figures that are only known once the rows are stored to the notes of the current load."""
         load = self._require_load()
-        self._record(load, load.folders, load.schema, load.rows, notes={**load.notes, **notes})
-
-    def _record(
-        self,
-        previous: Load | None,
-        folders: list[str],
-        schema: dict,
-        rows: int,
-        batch: int | None = None,
-        notes: Mapping | None = None,
-    ) -> None:
-        """Publish a write as the successor of ``previous``. This fails if another writer got there first."""
-        if previous and batch is None:
-            batch = previous.batch
-        load = Load(previous.number + 1 if previous else 1, folders, schema, rows, batch, dict(notes or {}))
-        self._folder.create_text(f"_loads/{load.number:010d}.json", json.dumps(asdict(load)))
-        log.info("%s: stored %d rows %s", self.path, rows, load.notes or "")
+        self._record(dataclasses.replace(load, notes=load.notes | notes), after=load)
+
+    def _require_load(self) -> Load:
+        load = self.last_load
+        if load is None:
+            raise FileNotFoundError(f"{self.path} has not been loaded yet")
+        return load
+
+    def _record(self, load: Load, after: Load | None) -> None:
+        """Publish a write as the successor of ``after``. This fails if another writer got there first."""
+        if after:
+            batch = after.batch if load.batch is None else load.batch
+            load = dataclasses.replace(load, number=after.number + 1, batch=batch)
+        self._folder.create_text(f"_loads/{load.number:010d}.json", json.dumps(dataclasses.asdict(load)))
+        log.info("%s: stored %d rows %s", self.path, load.rows, load.notes or "")
 
 
 class Table(_LoadedFolder):
-    """A Parquet table that is replaced or appended to.
+    """A Parquet table that is replaced, appended to or merged into.
 
     A write may carry a rising ``batch`` number. One whose number was already reached is skipped, which makes
     a retried job or micro-batch harmless.
@@ -133,12 +132,22 @@ class Table(_LoadedFolder):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._contents(self._require_load())
+        load = self._require_load()
+        schema = StructType.fromJson(load.schema)
+        if not load.keys or len(load.folders) == 1:
+            return self._scan(load.folders, schema)
+
+        def combined(name: str) -> Column:
+            return (F.sum(name) if load.additive else F.max_by(name, "merge_no")).alias(name)
+
+        merges = (self._scan([name], schema).withColumn("merge_no", F.lit(n)) for n, name in enumerate(load.folders))
+        values = (combined(name) for name in schema.names if name not in load.keys)
+        rows = reduce(DataFrame.union, merges).groupBy(*load.keys).agg(*values)
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or no rows of that schema before the first load."""
-        load = self.last_load
-        return self._contents(load) if load else self.spark.createDataFrame([], schema).limit(0)
+        return self.read() if self.last_load else self.spark.createDataFrame([], schema).limit(0)
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether a write with this batch number, or a later one, has finished."""
@@ -148,31 +157,43 @@ class Table(_LoadedFolder):
     def replace(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> Self:
         """Create the table if absent and make these its only rows, provided that all of them can be read back."""
         if not self.has_batch(batch):
-            previous = self.last_load
-            folder, produced = self._write_folder(rows)
-            check_row_count(self.path, produced, self._scan([folder], rows.schema).count())
-            self._record(previous, [folder], rows.schema.jsonValue(), produced, batch, notes)
+            previous, load = self.last_load, self._write_folder(rows, batch=batch, notes=dict(notes or {}))
+            check_row_count(self.path, load.rows, self._scan(load.folders, rows.schema).count())
+            self._record(load, after=previous)
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Create the table if absent and add these rows to it."""
-        if not self.has_batch(batch):
-            previous, schema = self.last_load, rows.schema
-            if previous and StructType.fromJson(previous.schema).simpleString() != schema.simpleString():
-                raise LoadError(f"{self.path}: can't add rows of another schema, {schema.simpleString()}")
-            folder, produced = self._write_folder(rows)
-            kept = previous.folders if previous else []
-            folders = [*kept, folder] if produced or not kept else kept
-            self._record(previous, folders, schema.jsonValue(), produced, batch)
-        return self
+        return self._extend(rows, batch)
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None, additive: bool = False) -> Self:
+        """Apply changes that hold one row per key: in place of the stored row or, if ``additive``, on top of it.
+
+        Only the changes are written. Every few merges the table is compacted, so that reads stay cheap.
+        """
+        self._extend(changes, batch, keys=list(keys), additive=additive)
+        return self.compact() if len(self.locations()) > MERGES_BETWEEN_COMPACTIONS else self
 
     def compact(self) -> Self:
         """Fold the folders that many small writes have left into one, of evenly sized files."""
         return self.replace(self.read().hint("rebalance", *self.partition_by), notes=self._require_load().notes)
 
-    def _write_folder(self, rows: DataFrame) -> tuple[str, int]:
+    def _extend(self, rows: DataFrame, batch: int | None, **details) -> Self:
+        if self.has_batch(batch):
+            return self
+        previous = self.last_load
+        if previous and StructType.fromJson(previous.schema).simpleString() != rows.schema.simpleString():
+            raise LoadError(f"{self.path}: can't add rows of another schema, {rows.schema.simpleString()}")
+        load = self._write_folder(rows, batch=batch, **details)
+        if previous:
+            load = dataclasses.replace(load, folders=previous.folders + (load.folders if load.rows else []))
+        self._record(load, after=previous)
+        return self
+
+    def _write_folder(self, rows: DataFrame, **details) -> Load:
         folder = _new_folder()
-        return folder, _counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
+        produced = _counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
+        return Load([folder], rows.schema.jsonValue(), produced, **details)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(self.partition_by).parquet(path)
@@ -183,9 +204,6 @@ class Table(_LoadedFolder):
         rows = reduce(DataFrame.union, map(read, paths)) if self.partition_by else read(*paths)
         return rows.select(*schema.names)
 
-    def _contents(self, load: Load) -> DataFrame:
-        return self._scan(load.folders, StructType.fromJson(load.schema))
-
 
 class CsvExport(Table):
     """A table kept as headed CSV, for hand-offs to other tools."""
@@ -197,45 +215,6 @@ class CsvExport(Table):
         return read_csv(self.spark, [f"{self.path}/{folder}" for folder in folders], schema)
 
 
-class KeyedTable(Table):
-    """A table with one row per key, where a merge writes only the rows that it changes.
-
-    Reading combines the merges: the newest row of each key wins. They are folded back into one folder every
-    few merges, so reads stay cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def merge(self, changes: DataFrame, batch: int | None = None) -> Self:
-        """Apply changes that hold one row per key."""
-        self.append(changes, batch)
-        if len(self.last_load.folders) > MERGES_BETWEEN_COMPACTIONS:
-            self.compact()
-        return self
-
-    def _contents(self, load: Load) -> DataFrame:
-        schema = StructType.fromJson(load.schema)
-        merges = [self._scan([folder], schema) for folder in load.folders]
-        if len(merges) == 1:
-            return merges[0]
-        numbered = (rows.withColumn("merge_no", F.lit(number)) for number, rows in enumerate(merges))
-        values = [name for name in schema.names if name not in self.keys]
-        combined = reduce(DataFrame.union, numbered).groupBy(*self.keys).agg(*map(self._combine, values))
-        return combined.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-
-    def _combine(self, name: str) -> Column:
-        return F.max_by(name, "merge_no").alias(name)
-
-
-class CounterTable(KeyedTable):
-    """A keyed table whose merges are added to the stored figures, so that writing never has to read it."""
-
-    def _combine(self, name: str) -> Column:
-        return F.sum(name).alias(name)
-
-
 class TableGroup(_LoadedFolder):
     """Parquet tables under one folder that only make sense together, such as those of a report."""
 
@@ -252,7 +231,7 @@ class TableGroup(_LoadedFolder):
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         if check:
             check(self._scan(folder, schemas))
-        self._record(previous, [folder], schemas, sum(counts))
+        self._record(Load([folder], schemas, sum(counts)), after=previous)
         return self
 
     def read(self) -> dict[str, DataFrame]:
@@ -274,10 +253,10 @@ class StoredModel(_LoadedFolder):
         """Make this the current model."""
         previous, folder = self.last_load, _new_folder()
         model.save(f"{self.path}/{folder}")
-        self._record(previous, [folder], schema={}, rows=0)
+        self._record(Load([folder]), after=previous)
         return self
 
-    def load(self, model_class: type[MLReadable]):
+    def load(self, model_class: type[MLReadable]) -> Model:
         """The current model."""
         return model_class.load(self.locations()[0])
 
@@ -297,14 +276,6 @@ class Warehouse:
         """The Parquet table of that name."""
         return Table(self.spark, self.path(name), partition_by)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """The table of that name whose merges replace rows by key."""
-        return KeyedTable(self.spark, self.path(name), keys)
-
-    def counter_table(self, name: str, keys: Sequence[str]) -> CounterTable:
-        """The table of that name whose merges add to rows by key."""
-        return CounterTable(self.spark, self.path(name), keys)
-
     def export(self, name: str) -> CsvExport:
         """The CSV data set of that name."""
         return CsvExport(self.spark, self.path(name))

@@ -11,6 +11,7 @@ from tillsight.operators.staging import LINE_COLUMNS, KeyLookups
 from tillsight.schemas import FACT_SALES, conform
 from tillsight.sources.scratch import cached, materialized
 from tillsight.sources.star import Source
+from tillsight.sources.warehouse import Table
 from tillsight.streaming.job import SALES, STAGING, StreamJob, latest_load_day
 
 GRACE_DAYS = 2
@@ -22,7 +23,7 @@ NEEDED = {"product_key": "unknown_product", "quantity": "no_quantity", "price":
 class FactLoad(StreamJob):
     """Appends staged lines to ``streamed_sales`` with their keys, or to ``streamed_quarantine`` with a reason."""
 
-    name, feeds = "fact_load", (STAGING,)
+    name, output, feeds = "fact_load", "streamed_sales", (STAGING,)
 
     @cached_property
     def lookups(self) -> KeyLookups:
@@ -33,14 +34,9 @@ class FactLoad(StreamJob):
         return self.lookups.resolve(lines).withColumn("reason", reason)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            placed = conform(rows.where(F.col("reason").isNull()), FACT_SALES)
-            refused = rows.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "loaded_at", "reason")
-            self.warehouse.table("streamed_sales").append(placed, batch)
-            self.warehouse.table("streamed_quarantine").append(refused, batch)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table("streamed_sales").read()
+        refused = rows.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "loaded_at", "reason")
+        self.warehouse.table("streamed_quarantine").append(refused, batch)
+        self.table.append(conform(rows.where(F.col("reason").isNull()), FACT_SALES), batch)
 
 
 class StagingDedup(StreamJob):
@@ -50,7 +46,7 @@ class StagingDedup(StreamJob):
     line's first arrival under a SHA-256 digest, and a micro-batch carries those times along with its lines.
     """
 
-    name, feeds = "staging_dedup", (STAGING,)
+    name, output, feeds = "staging_dedup", "staging_deduplicated", (STAGING,)
 
     def updates(self, lines: DataFrame) -> DataFrame:
         exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -64,10 +60,7 @@ class StagingDedup(StreamJob):
             is_later_copy = (F.col("digest") == F.col("seen")) & (F.col("loaded_at") > F.col("first"))
             lines = rows.drop("seen", "first").dropna(subset="digest")
             passed = lines.join(redelivered, is_later_copy, "left_anti").drop("digest")
-            self.warehouse.table("staging_deduplicated").append(passed, batch)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table("staging_deduplicated").read()
+            self.table.append(passed, batch)
 
 
 class MissingInvoices(StreamJob):
@@ -77,7 +70,14 @@ class MissingInvoices(StreamJob):
     deadline pass, so it doesn't matter which feed runs ahead.
     """
 
-    name, feeds = "missing_invoices", (STAGING, SALES)
+    name, output, feeds = "missing_invoices", "missing_invoices", (STAGING, SALES)
+
+    @cached_property
+    def awaited(self) -> Table:
+        return self.warehouse.table("awaited_invoices")
+
+    def has_stored(self, batch: int) -> bool:
+        return self.awaited.has_batch(batch)
 
     def updates(self, staged: DataFrame, sales: DataFrame) -> DataFrame:
         expected = staged.where(F.col("invoice").isNotNull() & (F.col("customer_id") != ""))
@@ -91,20 +91,16 @@ class MissingInvoices(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        alerts, awaited = self.warehouse.table("missing_invoices"), self.warehouse.table("awaited_invoices")
         deadline = F.date_add("staged_on", GRACE_DAYS)
         with cached(rows):
-            today = latest_load_day(rows, awaited)
+            today = latest_load_day(rows, self.awaited)
             is_unseen = F.col("first_loaded").isNull() | (F.col("first_loaded") > deadline)
             unseen = rows.where(is_unseen).select("invoice", "staged_on")
-            waiting = awaited.read_or_empty(unseen.schema).join(rows, "invoice", "left_anti").union(unseen)
+            waiting = self.awaited.read_or_empty(unseen.schema).join(rows, "invoice", "left_anti").union(unseen)
             is_due = F.coalesce(deadline < F.lit(today).cast("date"), F.lit(False))
-            raised = alerts.read_or_empty(unseen.schema)
-            alerts.append(waiting.where(is_due).join(raised, "invoice", "left_anti"), batch)
-            awaited.replace(waiting.where(~is_due), batch, notes={"today": today})
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table("missing_invoices").read()
+            raised = self.table.read_or_empty(unseen.schema)
+            self.table.append(waiting.where(is_due).join(raised, "invoice", "left_anti"), batch)
+            self.awaited.replace(waiting.where(~is_due), batch, notes={"today": today})
 
 
 def stream_fact_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

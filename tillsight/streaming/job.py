@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.schemas import INPUT_TABLES
 from tillsight.sources.files import Folder
+from tillsight.sources.scratch import spread
 from tillsight.sources.star import Source, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse
 
@@ -23,7 +24,7 @@ _LONG_AGO = date(1900, 1, 1)
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps tables of the warehouse current.
+    """A streaming query that keeps the warehouse's ``output`` table current.
 
     Its ``feeds`` are folders in which Parquet files arrive, in the order of their arrival column. Spark's
     checkpoint replays an unfinished micro-batch after a stop, and each table skips a batch number that it
@@ -31,13 +32,14 @@ class StreamJob(ABC):
     """
 
     name: str
+    output: str
     feeds: tuple[str, ...] = (SALES,)
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
         self.spark = spark
         self.star = open_star(spark, source)
         self.warehouse = Warehouse(spark, warehouse)
-        self.checkpoint = self.warehouse.path(f"_checkpoints/{self.name}")
+        self.table = self.warehouse.table(self.output)
 
     @abstractmethod
     def updates(self, *feeds: DataFrame) -> DataFrame:
@@ -45,11 +47,15 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Write one micro-batch of ``updates``. Running it again for the same batch must change nothing."""
+        """Write one micro-batch of ``updates``. If it stops half way, running it again must finish the work."""
+
+    def has_stored(self, batch: int) -> bool:
+        """Whether ``store`` has finished this batch: the table that it writes last holds it."""
+        return self.table.has_batch(batch)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's rows as stored so far."""
+        return self.table.read()
 
     def start(self, *folders: str, **trigger) -> StreamingQuery:
         """Start or resume the query on a folder per feed. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
@@ -60,12 +66,19 @@ class StreamJob(ABC):
         return (
             self.updates(*feeds)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
-            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self._process)
+            .option("checkpointLocation", self.warehouse.path(f"_checkpoints/{self.name}"))
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        if self.has_stored(batch):
+            # Spark only checkpoints a batch whose state has been computed, even if its rows aren't wanted.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.store(rows, batch)
+
     def catch_up(self, *folders: str) -> None:
         """Process the files that have arrived since the last run, then stop."""
         self.start(*folders, availableNow=True).awaitTermination()
@@ -77,9 +90,9 @@ class StreamJob(ABC):
         """
         folders = [Folder(self.spark, self.warehouse.path(f"feeds/{self.name}/{table}")) for table in self.feeds]
         days = reduce(DataFrame.union, (self.star.table(table).select(_arrival_day(table)) for table in self.feeds))
-        first, last = days.toDF("day").agg(F.min("day"), F.max("day")).first()
-        ends = {first + (last - first) * (n + 1) / deliveries for n in range(deliveries)} if first else {_LONG_AGO}
-        for through in sorted(ends):
+        shares = [(number + 1) / deliveries for number in range(deliveries)]
+        ends = days.toDF("day").agg(F.percentile_approx("day", shares)).first()[0] or [_LONG_AGO]
+        for through in sorted(set(ends)):
             for table, folder in zip(self.feeds, folders):
                 self._deliver(table, folder, through)
             self.catch_up(*(folder.path for folder in folders))
@@ -87,13 +100,13 @@ class StreamJob(ABC):
 
     def _deliver(self, table: str, folder: Folder, through: date) -> None:
         rows = self.star.table(table).where(_arrival_day(table) <= through)
-        for newest in folder.names("????-??-??")[-1:]:
+        if newest := folder.last_name("????-??-??"):
             if not folder.has(f"{newest}/_SUCCESS"):
                 raise LoadError(f"{folder.path}/{newest} was only partly delivered; remove it to go on")
             if through <= date.fromisoformat(newest):
                 return
             rows = rows.where(_arrival_day(table) > date.fromisoformat(newest))
-        rows.write.parquet(f"{folder.path}/{through}")
+        spread(rows).write.parquet(f"{folder.path}/{through}")
 
 
 def _arrival_day(table: str) -> Column:

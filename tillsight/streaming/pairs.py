@@ -23,14 +23,13 @@ class BasketPairs(StreamJob):
     ``result`` accounts for those exactly, by lookup, as the batch jobs do.
     """
 
-    name = "basket_pairs"
+    name, output = "basket_pairs", "pair_counts"
     max_items = MAX_ARRAY_LINES
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
         super().__init__(spark, source, warehouse)
         self.members = self.warehouse.table("basket_items")
         self.oversized = self.warehouse.table("oversized_invoices")
-        self.counts = self.warehouse.counter_table("pair_counts", PAIR)
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -39,9 +38,10 @@ class BasketPairs(StreamJob):
     def updates(self, sales: DataFrame) -> DataFrame:
         return basket_lines(sales).join(self.catalogue, "product_key").select("invoice", "item_id")
 
+    def has_stored(self, batch: int) -> bool:
+        return self.members.has_batch(batch)
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.members.has_batch(batch):
-            return
         with materialized(rows.select("invoice").distinct()) as touched:
             earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
             sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
@@ -54,9 +54,10 @@ class BasketPairs(StreamJob):
             F.count("*").alias("size"), (F.count_if(~F.col("is_new")) <= self.max_items).alias("outgrows")
         )
         with materialized(sizes.where(F.col("size") > self.max_items)) as large:
+            changes = _count_changes(members.join(large, "invoice", "left"))
             run_together(
                 self.spark,
-                lambda: self.counts.merge(_count_changes(members.join(large, "invoice", "left")), batch),
+                lambda: self.table.merge(changes, PAIR, batch, additive=True),
                 lambda: self.oversized.append(large.where("outgrows").select("invoice"), batch),
             )
         self.members.append(members.where("is_new").drop("is_new"), batch)
@@ -65,7 +66,7 @@ class BasketPairs(StreamJob):
         invoices, oversized = self.oversized.read(), None
         if not invoices.isEmpty():
             oversized = materialize(restrict_to_keys(self.members.read(), invoices, "invoice"))
-        return label_pairs(frequent_pairs(self.counts.read(), min_count, oversized), self.catalogue)
+        return label_pairs(frequent_pairs(self.table.read(), min_count, oversized), self.catalogue)
 
 
 def _count_changes(members: DataFrame) -> DataFrame:

@@ -12,18 +12,13 @@ from tillsight.operators.cohorts import CELL, cohort_retention
 from tillsight.operators.joins import attach_country, dated, non_returns, purchases, star_inner
 from tillsight.operators.rfm import METRICS, rfm_metrics
 from tillsight.sources.star import Source
-from tillsight.sources.warehouse import KeyedTable
 from tillsight.streaming.job import StreamJob
 
 
 class DailySales(StreamJob):
     """Merges into ``daily_country_sales`` the days and countries that a micro-batch changes."""
 
-    name = "daily_sales"
-
-    @property
-    def table(self) -> KeyedTable:
-        return self.warehouse.keyed_table("daily_country_sales", ["date_key", "country"])
+    name, output = "daily_sales", "daily_country_sales"
 
     def updates(self, sales: DataFrame) -> DataFrame:
         lines = attach_country(dated(non_returns(sales), self.star.dates), self.star.stores)
@@ -35,24 +30,17 @@ class DailySales(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        self.table.merge(rows, ["date_key", "country"], batch)
 
 
 class CustomerMetrics(StreamJob):
     """Merges into ``customer_metrics`` the customers that a micro-batch changes.
 
     Seen invoices are state of their own, keyed by customer and invoice, so no customer's state grows. Recency
-    changes for everyone with every day and is therefore derived on reading.
+    changes for everyone with every day, so it is derived on reading, among the customers that the dimension lists.
     """
 
-    name = "customer_metrics"
-
-    @property
-    def table(self) -> KeyedTable:
-        return self.warehouse.keyed_table("customer_metrics", ["customer_key"])
+    name = output = "customer_metrics"
 
     def updates(self, sales: DataFrame) -> DataFrame:
         lines = purchases(sales, self.star.dates)
@@ -65,10 +53,11 @@ class CustomerMetrics(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(star_inner(rows, self.star.customers), batch)
+        self.table.merge(rows, ["customer_key"], batch)
 
     def result(self) -> DataFrame:
-        return rfm_metrics(self.table.read()).select("customer_key", "last_purchase_date", *METRICS)
+        listed = star_inner(self.table.read(), self.star.customers)
+        return rfm_metrics(listed).select("customer_key", "last_purchase_date", *METRICS)
 
 
 class CohortActivity(StreamJob):
@@ -78,7 +67,7 @@ class CohortActivity(StreamJob):
     and enters those of all their months, so a batch costs what its own customers cost.
     """
 
-    name = "cohort_activity"
+    name = output = "cohort_activity"
 
     def updates(self, sales: DataFrame) -> DataFrame:
         month = period_start("date_key", "month").alias("new_month")
@@ -96,13 +85,9 @@ class CohortActivity(StreamJob):
         )
         moves = F.concat(cells(F.col("months"), 1), cells(F.array_except("months", "new_months"), -1))
         changes = customers.select(F.inline(moves)).toDF(*CELL, "customers_active")
-        table = self.warehouse.table("cohort_activity")
-        counts = table.read_or_empty(changes.schema).select(changes.columns).union(changes).groupBy(*CELL)
+        counts = self.table.read_or_empty(changes.schema).select(changes.columns).union(changes).groupBy(*CELL)
         activity = counts.agg(F.sum("customers_active").alias("customers_active")).where("customers_active > 0")
-        table.replace(cohort_retention(activity).drop("retention_pct"), batch)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table("cohort_activity").read()
+        self.table.replace(cohort_retention(activity).drop("retention_pct"), batch)
 
 
 def stream_daily_sales(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

@@ -28,12 +28,17 @@ from tillsight.streaming.job import StreamJob, latest_load_day, noted_day
 WAITING_DAYS = 20
 
 
+def _step_of(batch: int) -> int:
+    """Micro-batches write under the even numbers, which leaves the odd ones for closing the weeks at the end."""
+    return 2 * batch
+
+
 class WeekClosingJob(StreamJob):
     """Sums demand per ``keys`` and week, and settles a week once the feed is over 20 days past its Monday."""
 
     keys: list[str]
 
-    @property
+    @cached_property
     def open_weeks(self) -> Table:
         return self.warehouse.table(f"{self.name}_open_weeks")
 
@@ -45,11 +50,11 @@ class WeekClosingJob(StreamJob):
         lines = dated(sales.dropna(subset=self.keys), self.star.dates).select(sales.columns)
         return lines.withColumn("week_start", period_start("date_key", "week"))
 
+    def has_stored(self, batch: int) -> bool:
+        return self.open_weeks.has_batch(_step_of(batch))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Micro-batches take the even steps, which leaves the odd ones for ``close_open_weeks``.
-        step = 2 * batch
-        if self.open_weeks.has_batch(step):
-            return
+        step = _step_of(batch)
         is_late = F.datediff(F.greatest("load_date", noted_day(self.open_weeks)), "week_start") > WAITING_DAYS
         counted = rows.where(~is_late).select(
             *self.keys, "week_start", F.col("quantity").alias("net_units"), F.lit(1).alias("line_count")
@@ -81,19 +86,18 @@ class WeekClosingJob(StreamJob):
 class WeeklyDemand(WeekClosingJob):
     """Appends each product's closed weeks to ``weekly_demand``, where they never change."""
 
-    name, keys = "weekly_demand", PRODUCT
+    name = output = "weekly_demand"
+    keys = PRODUCT
 
     def settle(self, weeks: DataFrame, step: int) -> None:
-        self.warehouse.table(self.name).append(weeks, step)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table(self.name).read()
+        self.table.append(weeks, step)
 
 
 class ReorderAlerts(WeekClosingJob):
     """Takes closed weeks from ``stock_levels`` and appends to ``reorder_alerts`` whenever a restock is due."""
 
-    name, keys = "reorder_alerts", PRODUCT_STORE
+    name = output = "reorder_alerts"
+    keys = PRODUCT_STORE
 
     @cached_property
     def policy(self) -> DataFrame:
@@ -105,8 +109,8 @@ class ReorderAlerts(WeekClosingJob):
         return table.read()
 
     def settle(self, weeks: DataFrame, step: int) -> None:
-        alerts, levels = self.warehouse.table(self.name), self.warehouse.keyed_table("stock_levels", self.keys)
-        if alerts.last_load and weeks.isEmpty():
+        levels = self.warehouse.table("stock_levels")
+        if self.table.last_load and weeks.isEmpty():
             return
         moves = F.filter("weeks", lambda week: week["week_start"] > F.col("opening_week"))
         paths = (
@@ -122,11 +126,8 @@ class ReorderAlerts(WeekClosingJob):
             steps = paths.select("*", F.posexplode("moves").alias("place", "move")).select(
                 *self.keys, "move.week_start", left.alias("stock_left"), "reorder_point", "restock_qty"
             )
-            alerts.append(steps.where(F.col("stock_left") < F.col("reorder_point")), step)
-            levels.merge(paths.select(*self.keys, F.element_at("levels", -1).alias("stock")), step)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.table(self.name).read()
+            self.table.append(steps.where(F.col("stock_left") < F.col("reorder_point")), step)
+            levels.merge(paths.select(*self.keys, F.element_at("levels", -1).alias("stock")), self.keys, step)
 
 
 def stream_weekly_demand(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
