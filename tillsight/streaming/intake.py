@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.staging import LINE_COLUMNS, KeyLookups
 from tillsight.schemas import FACT_SALES, conform
-from tillsight.sources.scratch import cached, materialized
+from tillsight.sources.scratch import materialized
 from tillsight.sources.star import Source
 from tillsight.sources.warehouse import Table
 from tillsight.streaming.job import SALES, STAGING, StreamJob, latest_load_day
@@ -42,25 +42,31 @@ class FactLoad(StreamJob):
 class StagingDedup(StreamJob):
     """Appends to ``staging_deduplicated`` the copies of a line that came with its first delivery.
 
-    ``dropDuplicates`` would also drop a line that was really keyed in twice. So the state store keeps each
-    line's first arrival under a SHA-256 digest, and a micro-batch carries those times along with its lines.
+    ``dropDuplicates`` would also drop a line that was really keyed in twice. So the state store keeps each line's
+    first arrival under its digest. A micro-batch holds the arrived lines and, in rows of their own, the first
+    arrivals of those that have come again.
     """
 
     name, output, feeds = "staging_dedup", "staging_deduplicated", (STAGING,)
 
     def updates(self, lines: DataFrame) -> DataFrame:
-        exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        keyed = lines.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS), exact_times), 256)))
-        arrivals = keyed.groupBy("digest").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
-        redelivered = arrivals.where(F.col("first") < F.col("last")).select(F.col("digest").alias("seen"), "first")
-        return keyed.unionByName(redelivered, allowMissingColumns=True)
+        arrivals = lines.groupBy(_line_digest().alias("digest")).agg(
+            F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+        )
+        redelivered = arrivals.where(F.col("first") < F.col("last")).drop("last")
+        return lines.unionByName(redelivered, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows), materialized(rows.select("seen", "first").dropna()) as redelivered:
-            is_later_copy = (F.col("digest") == F.col("seen")) & (F.col("loaded_at") > F.col("first"))
-            lines = rows.drop("seen", "first").dropna(subset="digest")
-            passed = lines.join(redelivered, is_later_copy, "left_anti").drop("digest")
-            self.table.append(passed, batch)
+        is_later_copy = (_line_digest() == F.col("digest")) & (F.col("loaded_at") > F.col("first"))
+        with materialized(rows) as both, materialized(both.select("digest", "first").dropna()) as redelivered:
+            lines = both.where(F.col("digest").isNull()).drop("digest", "first")
+            self.table.append(lines.join(redelivered, is_later_copy, "left_anti"), batch)
+
+
+def _line_digest() -> Column:
+    """SHA-256 of a line's values, so that its state takes 32 bytes however long its description is."""
+    text = F.to_json(F.struct(*LINE_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
 
 
 class MissingInvoices(StreamJob):
@@ -92,11 +98,11 @@ class MissingInvoices(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         deadline = F.date_add("staged_on", GRACE_DAYS)
-        with cached(rows):
-            today = latest_load_day(rows, self.awaited)
+        with materialized(rows) as changed:
+            today = latest_load_day(changed, self.awaited)
             is_unseen = F.col("first_loaded").isNull() | (F.col("first_loaded") > deadline)
-            unseen = rows.where(is_unseen).select("invoice", "staged_on")
-            waiting = self.awaited.read_or_empty(unseen.schema).join(rows, "invoice", "left_anti").union(unseen)
+            unseen = changed.where(is_unseen).select("invoice", "staged_on")
+            waiting = self.awaited.read_or_empty(unseen.schema).join(changed, "invoice", "left_anti").union(unseen)
             is_due = F.coalesce(deadline < F.lit(today).cast("date"), F.lit(False))
             raised = self.table.read_or_empty(unseen.schema)
             self.table.append(waiting.where(is_due).join(raised, "invoice", "left_anti"), batch)

@@ -11,7 +11,7 @@ from tillsight.operators.baskets import MAX_ARRAY_LINES, MIN_SHARED_BASKETS, bas
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
 from tillsight.session import run_together
-from tillsight.sources.scratch import cached, materialize, materialized
+from tillsight.sources.scratch import materialize, materialized
 from tillsight.sources.star import Source
 from tillsight.streaming.job import StreamJob
 
@@ -45,7 +45,8 @@ class BasketPairs(StreamJob):
         with materialized(rows.select("invoice").distinct()) as touched:
             earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
             sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-            with cached(sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))) as members:
+            items = sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))
+            with materialized(items) as members:
                 self._apply(members, batch)
 
     def _apply(self, members: DataFrame, batch: int) -> None:

@@ -20,7 +20,7 @@ from tillsight.operators.joins import dated
 from tillsight.operators.series import PRODUCT, PRODUCT_STORE, histories
 from tillsight.plans.stock import stock_policy
 from tillsight.session import run_together
-from tillsight.sources.scratch import cached
+from tillsight.sources.scratch import materialized
 from tillsight.sources.star import Source
 from tillsight.sources.warehouse import Table
 from tillsight.streaming.job import StreamJob, latest_load_day, noted_day
@@ -78,9 +78,9 @@ class WeekClosingJob(StreamJob):
 
     def _advance(self, weeks: DataFrame, today: str | None, step: int) -> None:
         is_closed = F.datediff(F.lit(today).cast("date"), "week_start") > WAITING_DAYS
-        with cached(weeks):
-            self.settle(weeks.where(is_closed), step)
-            self.open_weeks.replace(weeks.where(~is_closed), step, notes={"today": today})
+        with materialized(weeks) as stored:
+            self.settle(stored.where(is_closed), step)
+            self.open_weeks.replace(stored.where(~is_closed), step, notes={"today": today})
 
 
 class WeeklyDemand(WeekClosingJob):
@@ -122,12 +122,12 @@ class ReorderAlerts(WeekClosingJob):
             .select(*self.keys, "moves", "levels", "reorder_point", "restock_qty")
         )
         left = inventory.stock_left(F.col("levels")[F.col("place")], F.col("move.net_units"))
-        with cached(paths):
-            steps = paths.select("*", F.posexplode("moves").alias("place", "move")).select(
+        with materialized(paths) as stored:
+            steps = stored.select("*", F.posexplode("moves").alias("place", "move")).select(
                 *self.keys, "move.week_start", left.alias("stock_left"), "reorder_point", "restock_qty"
             )
             self.table.append(steps.where(F.col("stock_left") < F.col("reorder_point")), step)
-            levels.merge(paths.select(*self.keys, F.element_at("levels", -1).alias("stock")), self.keys, step)
+            levels.merge(stored.select(*self.keys, F.element_at("levels", -1).alias("stock")), self.keys, step)
 
 
 def stream_weekly_demand(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
