@@ -31,11 +31,9 @@ from tillsight.sources.database import Database
 from tillsight.sources.scratch import scratch_scope
 from tillsight.streaming import intake, live, pairs, running_totals, weekly
 
-JOB_MODULES = (
-    *(refresh, loading, incremental, quality, publishing),
-    *(segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning),
-    *(intake, running_totals, weekly, pairs, live),
-)
+_LOADS = (refresh, loading, incremental, quality, publishing)
+_ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning)
+_STREAMS = (intake, running_totals, weekly, pairs, live)
 
 DATABASE_SOURCE = "database"
 _HELP = {
@@ -48,7 +46,7 @@ def jobs() -> dict[str, Callable]:
     """The public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in (*_LOADS, *_ANALYSES, *_STREAMS)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_index, month_range
 from tillsight.functions.numbers import ratio, sorted_median, total
-from tillsight.operators.joins import star_inner
+from tillsight.operators.joins import star_inner, with_summary
 from tillsight.operators.rfm import rfm_metrics
 from tillsight.sources.scratch import materialize
 
@@ -61,3 +61,27 @@ def growth_accounting(months: DataFrame) -> DataFrame:
     )
     last_month_buyers = F.lag("buyers", default=0).over(Window.orderBy("year_month"))
     return calendar.withColumn("lapsed_customers", last_month_buyers - F.col("retained_customers")).drop("buyers")
+
+
+def second_purchase_curve(purchases: DataFrame) -> DataFrame:
+    """The share of customers who buy on a second day within so many ``days`` of their first (Kaplan and Meier, 1958).
+
+    A recent customer who hasn't come back yet counts as waiting for as long as they could be seen, and not as lost.
+    """
+    visits = purchases.select("customer_key", "date_key").distinct()
+    days = F.sort_array(F.collect_list("date_key"))
+    customers = materialize(
+        visits.groupBy("customer_key").agg(
+            F.min("date_key").alias("first"), F.get(days, 1).alias("second"), F.max("date_key").alias("last")
+        )
+    )
+    waited = F.datediff(F.coalesce("second", "latest"), "first").alias("days")
+    outcomes = with_summary(customers, customers.agg(F.max("last").alias("latest"))).groupBy(waited).agg(
+        F.count("*").alias("ended"), F.count("second").alias("customers_returning")
+    )
+
+    # From here on there is one row per length of wait.
+    waiting = F.sum("ended").over(Window.orderBy(F.desc("days"))).alias("customers_waiting")
+    still_away = F.product(1 - ratio("customers_returning", "customers_waiting")).over(Window.orderBy("days"))
+    steps = outcomes.select("days", waiting, "customers_returning").where(F.col("customers_returning") > 0)
+    return steps.withColumn("returned_share", 1 - still_away)

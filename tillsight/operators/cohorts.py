@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_index, period_start
@@ -102,7 +102,7 @@ def wholesale_concentration(purchases: DataFrame, one_in: int = 10) -> DataFrame
     sizes = accounts.groupBy("cohort_month").agg(F.count("*").alias("customers"))
     is_top = (F.col("place") - 1) * one_in < F.col("customers")
 
-    def top_share(figure: str):
+    def top_share(figure: str) -> Column:
         return percent_of(F.sum(F.when(is_top, F.col(figure))), F.sum(figure))
 
     # One row per calendar month bounds the broadcast.

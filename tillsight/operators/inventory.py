@@ -19,6 +19,8 @@ from tillsight.operators.joins import with_summary
 from tillsight.operators.series import PRODUCT_STORE, histories, weekly_demand
 from tillsight.sources.scratch import materialize, spread
 
+RECENT_WEEKS = 13
+
 
 def pair_histories(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """The weekly history of every product-store pair with a dated line."""
@@ -197,15 +199,30 @@ def bulk_weeks(history: DataFrame, min_units: int = 100, median_factor: int = 10
     )
 
 
-def recent_positions(policy: DataFrame, recent_weeks: int = 13) -> DataFrame:
-    """Closing stock and recent demand of the stocked pairs that still sell."""
+def closing_positions(policy: DataFrame, recent_weeks: int = RECENT_WEEKS) -> DataFrame:
+    """Each stocked pair's net demand over the last calendar weeks, and its stock at the end of them."""
     since = F.get("calendar", floor_at_zero(F.size("calendar") - recent_weeks))
     recent = F.filter("weeks", lambda week: week["week_start"] >= since)
     closing = F.aggregate(_later_weeks()["net_units"], "opening_stock", _closing_stock)
-    positions = active_combos(policy).select(
+    return active_combos(policy).select(
         *PRODUCT_STORE, array_total(recent["net_units"]).alias("recent_units"), closing.alias("stock_on_hand")
     )
-    return positions.where(F.col("recent_units") > 0)
+
+
+def idle_stock(positions: DataFrame) -> DataFrame:
+    """Per product, the stock in stores that no longer sell it, and how much of it other stores could use.
+
+    A store that still sells could use as much as would bring its stock up to its recent demand.
+    """
+    stock, demand = F.col("stock_on_hand"), F.col("recent_units")
+    is_idle = (stock > 0) & (demand <= 0)
+    products = positions.groupBy("product_key").agg(
+        F.count_if(is_idle).alias("idle_stores"),
+        F.sum(F.when(is_idle, stock)).alias("idle_units"),
+        F.sum(floor_at_zero(demand - stock)).alias("units_wanted_elsewhere"),
+    )
+    movable = F.least("idle_units", "units_wanted_elsewhere")
+    return products.where(F.col("idle_stores") > 0).withColumn("units_to_move", movable)
 
 
 def order_quantities(positions: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -6,12 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import days_since, month_range, period_start
-from tillsight.functions.numbers import line_revenue, money_total, percent_change, percent_of, ratio, total
+from tillsight.functions.numbers import (
+    divide_half_even,
+    line_revenue,
+    money_total,
+    percent_change,
+    percent_of,
+    ratio,
+    total,
+)
 from tillsight.operators.joins import star_inner, with_summary
 from tillsight.operators.ranking import ranked_by_value, running_totals
 from tillsight.schemas import MONEY
 from tillsight.sources.scratch import materialize
 
+MONTH_PRODUCT = ["year_month", "product_key"]
+
 
 def _revenue_by(sales: DataFrame, products: DataFrame, *columns: Column) -> DataFrame:
     revenue = sales.groupBy("product_key", *columns).agg(money_total(line_revenue()).alias("revenue"))
@@ -166,3 +176,28 @@ def monthly_product_sales(dated_sales: DataFrame) -> DataFrame:
             money_total(line_revenue()).alias("revenue"),
         )
     )
+
+
+def revenue_bridge(monthly: DataFrame) -> DataFrame:
+    """Split each month's change in revenue on the year before, from ``monthly_product_sales``.
+
+    A product with units in both months adds a volume effect, its extra units at last year's mean price, and a
+    price effect, the rest of its change. Any other product's change comes from the range: it has sold only now, or
+    no longer does. The four parts add up to the change exactly. The first year has nothing to compare with.
+    """
+    monthly = materialize(monthly)
+    year_ago = monthly.select(F.add_months("year_month", 12), "product_key", "units", "revenue")
+    both = monthly.join(year_ago.toDF(*MONTH_PRODUCT, "old_units", "old_revenue"), MONTH_PRODUCT, "full").fillna(0)
+    span = monthly.agg(F.add_months(F.min("year_month"), 12).alias("first"), F.max("year_month").alias("last"))
+    compared = with_summary(both, span).where(F.col("year_month").between(F.col("first"), F.col("last")))
+
+    sells, sold, change = F.col("units") > 0, F.col("old_units") > 0, F.col("revenue") - F.col("old_revenue")
+    extra_units = (F.col("units") - F.col("old_units")).cast("decimal(13,0)")
+    volume = divide_half_even(extra_units * F.col("old_revenue").cast("decimal(19,3)"), "old_units", 3)
+    return compared.groupBy("year_month").agg(
+        money_total(change).alias("revenue_change"),
+        money_total(F.when(sells & sold, volume)).alias("volume_effect"),
+        money_total(F.when(sells & sold, change - volume)).alias("price_effect"),
+        money_total(F.when(~sold, change)).alias("gained_products_effect"),
+        money_total(F.when(sold & ~sells, change)).alias("lost_products_effect"),
+    )

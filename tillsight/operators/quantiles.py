@@ -29,8 +29,9 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     group = [*by, "metric"]
 
     wanted = [*group, "cell", "edge_no", "weight", "place"]
+    places = _wanted_places(values, group, bins)
     # There are two places per edge and group, so only the number of groups could make them many.
-    places = (materialize if by else F.broadcast)(_wanted_places(values, group, bins))
+    places = materialize(places) if by else F.broadcast(places)
     tallies = values.join(places, [*group, "cell"]).groupBy(*wanted, "value").count()
     through = F.sum("count").over(Window.partitionBy(*wanted).orderBy("value"))
     found = tallies.withColumn("through", through).where(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,17 +98,13 @@ class KeyLookups:
     @classmethod
     def of(cls, customers: DataFrame, products: DataFrame, stores: DataFrame) -> KeyLookups:
         """Build and store the lookups, so that every batch of a load can use them."""
-
-        def least_key(dimension: DataFrame, natural_key: Column | str, key: str):
-            return lambda: materialize(dimension.groupBy(natural_key).agg(F.min(key).alias(key)))
-
-        lookups = run_together(
-            customers.sparkSession,
-            least_key(customers, staging_customer_id("customer_id").alias("customer_id"), "customer_key"),
-            least_key(products, "stock_code", "product_key"),
-            least_key(stores, "country", "store_key"),
+        staged_ids = customers.withColumn("customer_id", staging_customer_id("customer_id"))
+        lookups = (
+            staged_ids.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key")),
+            products.groupBy("stock_code").agg(F.min("product_key").alias("product_key")),
+            stores.groupBy("country").agg(F.min("store_key").alias("store_key")),
         )
-        return cls(*lookups)
+        return cls(*run_together(customers.sparkSession, *(partial(materialize, lookup) for lookup in lookups)))
 
     def resolve(self, lines: DataFrame) -> DataFrame:
         """Staged lines, batch or streaming, with the fact columns added. A key without a match is null."""

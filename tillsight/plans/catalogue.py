@@ -53,3 +53,9 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate for every product with enough lines and prices how the quantity ordered responds to price."""
     star = open_star(spark, source)
     return products.elasticities(non_returns(star.sales), star.products)
+
+
+def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain each month's growth on the year before by volume, price, and products gained and lost."""
+    star = open_star(spark, source)
+    return products.revenue_bridge(products.monthly_product_sales(dated(non_returns(star.sales), star.dates)))

@@ -1,6 +1,16 @@
 """The per-product results in DuckDB SQL."""
 
-from tillsight.plans.common_sql import DATED_SALES, ITEMS, LINE_REVENUE, LISTED_PRODUCT, MONTH, REVENUE, percent
+from tillsight.plans.common_sql import (
+    DATED_SALES,
+    ITEMS,
+    LINE_REVENUE,
+    LISTED_PRODUCT,
+    MONTH,
+    REVENUE,
+    UNITS,
+    half_even,
+    percent,
+)
 
 VARIANT_KEYS = f"SELECT product_key, item_code, item_description, stem, base_words FROM {ITEMS}"
 
@@ -85,3 +95,22 @@ SELECT product_key, count(*) AS line_count, count(DISTINCT unit_price) AS price_
     if(min(quantity) = max(quantity), NULL, corr(ln(quantity), ln(unit_price)) ** 2) AS r_squared
 FROM fact_sales WHERE NOT is_return AND quantity > 0 AND unit_price > 0 AND {LISTED_PRODUCT}
 GROUP BY ALL HAVING line_count >= 30 AND price_points >= 3"""
+
+REVENUE_BRIDGE = f"""
+WITH sold AS (
+    SELECT product_key, {MONTH} AS year_month, {UNITS} AS units, {REVENUE} AS revenue
+    FROM {DATED_SALES} WHERE product_key NOT NULL GROUP BY ALL
+), year_ago (product_key, year_month, old_units, old_revenue) AS (
+    SELECT * REPLACE ((year_month + INTERVAL 1 YEAR)::DATE AS year_month) FROM sold
+), changes AS (
+    SELECT year_month, coalesce(revenue, 0) - coalesce(old_revenue, 0) AS change,
+        CASE WHEN old_units > 0 AND units > 0 THEN 'kept' WHEN old_units > 0 THEN 'lost' ELSE 'gained' END AS kind,
+        if(kind = 'kept', {half_even("(units - old_units) * old_revenue", "old_units", 3)}, 0) AS volume
+    FROM sold NATURAL FULL JOIN year_ago
+    WHERE year_month BETWEEN (SELECT min(year_month) FROM year_ago) AND (SELECT max(year_month) FROM sold)
+)
+SELECT year_month, sum(change)::DECIMAL(28,3) AS revenue_change, sum(volume)::DECIMAL(28,3) AS volume_effect,
+    sum(if(kind = 'kept', change - volume, 0))::DECIMAL(28,3) AS price_effect,
+    sum(if(kind = 'gained', change, 0))::DECIMAL(28,3) AS gained_products_effect,
+    sum(if(kind = 'lost', change, 0))::DECIMAL(28,3) AS lost_products_effect
+FROM changes GROUP BY year_month"""

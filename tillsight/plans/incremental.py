@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.numbers import money_total, total
 from tillsight.operators import rfm, staging
 from tillsight.operators.joins import dated, non_returns, purchases, star_inner
-from tillsight.operators.products import monthly_product_sales
+from tillsight.operators.products import MONTH_PRODUCT, monthly_product_sales
 from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
@@ -22,7 +22,6 @@ from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Table, Warehouse
 
 BATCH_DAYS = 28
-MONTH_PRODUCT = ["year_month", "product_key"]
 ORDER = ["customer_key", "invoice"]
 
 
@@ -149,10 +148,9 @@ def fact_sales_append(spark: SparkSession, source: Source, warehouse: str | None
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
     facts, latest = store.table("fact_sales"), _latest_load_date(star.sales)
     is_pending = F.lit(True) if latest is None else F.col("load_date") > latest
-    pending, _ = run_together(
-        spark, lambda: _pending_lines(star, is_pending), lambda: facts.last_load or facts.replace(star.sales)
-    )
-    stored = facts.read()
+    if facts.last_load is None:
+        facts.replace(star.sales)
+    pending, stored = _pending_lines(star, is_pending), facts.read()
     placed = conform(pending.where(F.col("status") == "appended"), FACT_SALES)
     missing = _copies_missing(placed, conform(stored.where(is_pending), FACT_SALES))
     held = pending.where(F.col("status") == "held").select(star.staging.columns)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import plain_customer_id
@@ -81,7 +83,7 @@ def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None
     are checked and then replace the warehouse's ``star`` together. That folder can be any job's source.
     """
     staged = open_star(spark, source).staging
-    is_complete = reduce(Column.__and__, map(F.isnotnull, REQUIRED_FIELDS))
+    is_complete = reduce(operator.and_, map(F.isnotnull, REQUIRED_FIELDS))
     marked = staging.mark_redeliveries(staged.where(is_complete))
     kept = marked.where(~F.col("is_redelivery"))
 
@@ -98,7 +100,9 @@ def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None
     return attach_product_labels(resolved, star.products).select(*identity, "quantity", "unit_price", "is_return")
 
 
-def _upsert_dimension(spark: SparkSession, source: Source, warehouse: str | None, name: str, merge) -> DataFrame:
+def _upsert_dimension(
+    spark: SparkSession, source: Source, warehouse: str | None, name: str, merge: Callable[..., DataFrame]
+) -> DataFrame:
     """Merge staging into the stored dimension, or on the first run into the source's, and store the result."""
     star, table = open_star(spark, source), Warehouse(spark, warehouse).table(name)
     merged = materialize(merge(table.read() if table.last_load else star.table(name), star.staging))

@@ -66,3 +66,9 @@ def customer_order_rhythm(spark: SparkSession, source: Source) -> DataFrame:
 def customer_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Split each month's buyers into new, retained and reactivated customers, and count those who lapsed."""
     return buying_habits.growth_accounting(_customer_months(open_star(spark, source)))
+
+
+def second_purchase_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """Estimate how soon new customers buy again, allowing for those who haven't had the time to yet."""
+    star = open_star(spark, source)
+    return buying_habits.second_purchase_curve(purchases(star.sales, star.dates))

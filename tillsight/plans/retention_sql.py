@@ -79,3 +79,13 @@ SELECT year_month,
     count(*) FILTER (joined IS NULL AND was_active) AS lapsed_customers
 FROM months LEFT JOIN (FROM active FULL JOIN active_before USING (customer_key, year_month)) USING (year_month)
 GROUP BY year_month"""
+
+SECOND_PURCHASE_CURVE = f"""
+WITH customers AS (SELECT list(DISTINCT date_key ORDER BY date_key) AS d FROM {PURCHASES} GROUP BY customer_key),
+waits AS (SELECT d[2] NOT NULL AS came, (coalesce(d[2], max(d[-1]) OVER ()) - d[1])::INT AS days FROM customers),
+steps AS (
+    SELECT days, (SELECT count(*) FROM waits other WHERE other.days >= waits.days) AS customers_waiting,
+        count(*) AS customers_returning
+    FROM waits WHERE came GROUP BY days
+)
+SELECT *, 1 - product(1 - customers_returning / customers_waiting) OVER (ORDER BY days) AS returned_share FROM steps"""

@@ -70,6 +70,11 @@ def bulk_order_weeks(spark: SparkSession, source: Source) -> DataFrame:
 def replenishment_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Split each product's eight-week forecast over its stores and say how much each has to order."""
     star = open_star(spark, source)
-    positions = materialize(inventory.recent_positions(stock_policy(star)))
+    positions = materialize(inventory.closing_positions(stock_policy(star)).where(F.col("recent_units") > 0))
     series = restrict_to_keys(product_series(star.sales, star.dates, star.products), positions, "product_key")
     return inventory.order_quantities(positions, demand_forecast(series))
+
+
+def idle_stock_transfers(spark: SparkSession, source: Source) -> DataFrame:
+    """Find stock in stores that haven't sold it for 13 weeks, and how much could move to stores that do."""
+    return inventory.idle_stock(inventory.closing_positions(stock_policy(open_star(spark, source))))

@@ -68,8 +68,18 @@ SELECT product_key, store_key, week_start, net_units, (count(*) OVER w)::INT AS
 FROM {PAIR_WEEKS} WHERE net_units > 0 WINDOW w AS (PARTITION BY product_key, store_key)
 QUALIFY net_units >= 100 AND (selling_weeks = 1 OR net_units >= 10 * median_units)"""
 
-RECENT_POSITIONS = f"""{with_ledger()}
+_CLOSING_POSITIONS = f"""({with_ledger()}
 SELECT product_key, store_key, (sum(net_units) FILTER (week_no > weeks - 13))::BIGINT AS recent_units,
-    arg_max(stock_on_hand, week_no) AS stock_on_hand,
-    recent_units / sum(recent_units) OVER (PARTITION BY product_key) AS store_share
-FROM ledger SEMI JOIN dim_product USING (product_key) GROUP BY product_key, store_key HAVING recent_units > 0"""
+    arg_max(stock_on_hand, week_no) AS stock_on_hand
+FROM ledger GROUP BY ALL)"""
+
+RECENT_POSITIONS = f"""
+SELECT *, recent_units / sum(recent_units) OVER (PARTITION BY product_key) AS store_share
+FROM {_CLOSING_POSITIONS} SEMI JOIN dim_product USING (product_key) WHERE recent_units > 0"""
+
+IDLE_STOCK = f"""
+SELECT product_key, count(*) FILTER (stock_on_hand > 0 AND recent_units <= 0) AS idle_stores,
+    (sum(stock_on_hand) FILTER (recent_units <= 0))::BIGINT AS idle_units,
+    sum(greatest(recent_units - stock_on_hand, 0))::BIGINT AS units_wanted_elsewhere,
+    least(idle_units, units_wanted_elsewhere) AS units_to_move
+FROM {_CLOSING_POSITIONS} GROUP BY product_key HAVING idle_stores > 0"""

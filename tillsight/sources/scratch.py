@@ -39,11 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillsight-{spark.conf.get('spark.app.id')}/{label}-{uuid4().hex}"
 
 
-def _store(rows: DataFrame) -> tuple[str, DataFrame]:
-    """Write rows to a new folder; return that folder and the rows as read from it."""
-    path = scratch_path(rows.sparkSession, "rows")
+def _store(rows: DataFrame, spark: SparkSession) -> tuple[str, DataFrame]:
+    """Write rows to a new folder; return that folder and the rows as the session reads them from it."""
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return path, rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return path, spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,15 +52,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and lets several branches share the work. It also gives the planner the true size,
     so a later join broadcasts these rows only while they are small, and can split hot keys when they aren't.
     """
-    path, stored = _store(rows)
+    path, stored = _store(rows, rows.sparkSession)
     _materialized.append(path)
     return stored
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a stream leaves nothing behind with each micro-batch."""
-    path, stored = _store(rows)
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind with each micro-batch.
+
+    The rows are read back in ``spark``. A stateful stream's own session has adaptive execution switched off, and
+    couldn't split a hot key.
+    """
+    path, stored = _store(rows, spark)
     try:
         yield stored
     finally:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.staging import LINE_COLUMNS, KeyLookups
 from tillsight.schemas import FACT_SALES, conform
-from tillsight.sources.scratch import materialized
+from tillsight.sources.scratch import temporary_table
 from tillsight.sources.star import Source
 from tillsight.sources.warehouse import Table
 from tillsight.streaming.job import SALES, STAGING, StreamJob, latest_load_day
@@ -58,7 +58,10 @@ class StagingDedup(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         is_later_copy = (_line_digest() == F.col("digest")) & (F.col("loaded_at") > F.col("first"))
-        with materialized(rows) as both, materialized(both.select("digest", "first").dropna()) as redelivered:
+        with (
+            temporary_table(self.spark, rows) as both,
+            temporary_table(self.spark, both.select("digest", "first").dropna()) as redelivered,
+        ):
             lines = both.where(F.col("digest").isNull()).drop("digest", "first")
             self.table.append(lines.join(redelivered, is_later_copy, "left_anti"), batch)
 
@@ -98,7 +101,7 @@ class MissingInvoices(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         deadline = F.date_add("staged_on", GRACE_DAYS)
-        with materialized(rows) as changed:
+        with temporary_table(self.spark, rows) as changed:
             today = latest_load_day(changed, self.awaited)
             is_unseen = F.col("first_loaded").isNull() | (F.col("first_loaded") > deadline)
             unseen = changed.where(is_unseen).select("invoice", "staged_on")

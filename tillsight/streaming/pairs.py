@@ -11,7 +11,7 @@ from tillsight.operators.baskets import MAX_ARRAY_LINES, MIN_SHARED_BASKETS, bas
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
 from tillsight.session import run_together
-from tillsight.sources.scratch import materialize, materialized
+from tillsight.sources.scratch import materialize, temporary_table
 from tillsight.sources.star import Source
 from tillsight.streaming.job import StreamJob
 
@@ -42,11 +42,11 @@ class BasketPairs(StreamJob):
         return self.members.has_batch(batch)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with materialized(rows.select("invoice").distinct()) as touched:
+        with temporary_table(self.spark, rows.select("invoice").distinct()) as touched:
             earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
             sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
             items = sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))
-            with materialized(items) as members:
+            with temporary_table(self.spark, items) as members:
                 self._apply(members, batch)
 
     def _apply(self, members: DataFrame, batch: int) -> None:
@@ -54,7 +54,7 @@ class BasketPairs(StreamJob):
         sizes = members.groupBy("invoice").agg(
             F.count("*").alias("size"), (F.count_if(~F.col("is_new")) <= self.max_items).alias("outgrows")
         )
-        with materialized(sizes.where(F.col("size") > self.max_items)) as large:
+        with temporary_table(self.spark, sizes.where(F.col("size") > self.max_items)) as large:
             changes = _count_changes(members.join(large, "invoice", "left"))
             run_together(
                 self.spark,

@@ -20,7 +20,7 @@ from tillsight.operators.joins import dated
 from tillsight.operators.series import PRODUCT, PRODUCT_STORE, histories
 from tillsight.plans.stock import stock_policy
 from tillsight.session import run_together
-from tillsight.sources.scratch import materialized
+from tillsight.sources.scratch import temporary_table
 from tillsight.sources.star import Source
 from tillsight.sources.warehouse import Table
 from tillsight.streaming.job import StreamJob, latest_load_day, noted_day
@@ -78,7 +78,7 @@ class WeekClosingJob(StreamJob):
 
     def _advance(self, weeks: DataFrame, today: str | None, step: int) -> None:
         is_closed = F.datediff(F.lit(today).cast("date"), "week_start") > WAITING_DAYS
-        with materialized(weeks) as stored:
+        with temporary_table(self.spark, weeks) as stored:
             self.settle(stored.where(is_closed), step)
             self.open_weeks.replace(stored.where(~is_closed), step, notes={"today": today})
 
@@ -122,7 +122,7 @@ class ReorderAlerts(WeekClosingJob):
             .select(*self.keys, "moves", "levels", "reorder_point", "restock_qty")
         )
         left = inventory.stock_left(F.col("levels")[F.col("place")], F.col("move.net_units"))
-        with materialized(paths) as stored:
+        with temporary_table(self.spark, paths) as stored:
             steps = stored.select("*", F.posexplode("moves").alias("place", "move")).select(
                 *self.keys, "move.week_start", left.alias("stock_left"), "reorder_point", "restock_qty"
             )
