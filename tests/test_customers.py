@@ -90,3 +90,10 @@ def test_the_matrix_has_a_column_per_period_found(spark, three_customers, wareho
     assert tuples(report["cohort_sizes"]) == [(date(2020, 12, 1), 2), (date(2021, 1, 1), 1)]
     buyers = tuples(retention.cohort_buyer_matrix(spark, three_customers))
     assert [row[2:] for row in buyers] == [(2, 1, 1), (1, None, None)]
+
+
+def test_a_customer_seen_only_briefly_does_not_count_as_lost(spark):
+    visits = {1: [0, 10, 12], 2: [0, 30], 3: [0], 4: [15]}
+    sales = [sale(MONDAY + timedelta(days=day), customer) for customer, days in visits.items() for day in days]
+    curve = retention.second_purchase_curve(spark, star_of(spark, sales))
+    assert tuples(curve) == [(10, 4, 1, 0.25), (30, 2, 1, 0.625)]

@@ -108,6 +108,15 @@ def test_lines_are_appended_once_and_held_ones_when_their_product_arrives(spark,
     assert warehouse.table("held_transactions").read().collect() == []
 
 
+def test_held_lines_keep_waiting_after_the_fact_table_has_moved_on(spark, warehouse):
+    lines = [staged("2", code="NEW", loaded="2021-01-05"), staged("3", loaded="2021-01-06")]
+    facts = warehouse.table("fact_sales").replace(star_of(spark, [sale()]).sales)
+    for codes, invoices in [(["10001"], "13"), (["10001"], "13"), (["10001", "NEW"], "123"), (["10001", "NEW"], "123")]:
+        star = star_of(spark, [sale()], staging_transactions=lines, dim_product=list(enumerate(codes, start=1)))
+        incremental.fact_sales_append(spark, star.with_sales(facts.read()), warehouse.root)
+        assert [invoice for (invoice,) in tuples(facts.read(), "invoice")] == list(invoices)
+
+
 def test_later_loads_restate_the_months_they_touch(spark, warehouse):
     sales = [sale(week(0), quantity=5), sale(week(20), quantity=7)]
     incremental.monthly_product_sales_merge(spark, star_of(spark, sales), warehouse.root)

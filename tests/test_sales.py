@@ -4,7 +4,7 @@ import os
 from decimal import Decimal
 
 from tests.support import sale, star_of, tuples
-from tillsight.plans import sales
+from tillsight.plans import catalogue, sales
 
 
 def test_growth_compares_with_the_previous_row_and_is_null_from_zero(spark):
@@ -43,3 +43,10 @@ def test_the_detail_table_has_a_folder_per_month_and_one_for_undated_lines(spark
     (folder,) = warehouse.table("sales_detail").locations()
     assert len([name for name in os.listdir(folder) if name.startswith("year_month=")]) == 3
     assert spark.read.parquet(f"{folder}/year_month=2021-02-01").count() == 1
+
+
+def test_the_bridge_tells_volume_from_price_and_range(spark):
+    before = [sale("2021-01-09", quantity=10, price="2"), sale("2021-01-09", product=2, quantity=7)]
+    after = [sale("2022-01-09", quantity=15, price="3"), sale("2022-01-09", product=3, quantity=4)]
+    (month,) = catalogue.price_volume_bridge(spark, star_of(spark, before + after)).collect()
+    assert month[1:] == (22, 10, 15, 4, -7)

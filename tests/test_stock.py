@@ -63,3 +63,8 @@ def test_orders_split_the_catalogue_forecast_over_stores(spark, request, folder)
     assert list(plan.product_forecast) == [float(forecasts[key]) for key in plan.product_key]
     assert list(plan.store_forecast) == list(plan.product_forecast * plan.store_share)
     assert list(plan.order_units) == list(np.ceil(plan.store_forecast - plan.stock_on_hand).clip(lower=0))
+
+
+def test_idle_stock_moves_as_far_as_other_stores_can_use_it(spark):
+    star = star_of(spark, [*weekly([2] * 14), sale(store=2, quantity=70)])
+    assert tuples(stock.idle_stock_transfers(spark, star)) == [(1, 1, 30, 16, 16)]

@@ -101,8 +101,7 @@ def heavy_pairs(
     survivors = spread(common.compact).select("items").mapInArrow(
         lambda batches: lossy_pair_counts(batches, loss_per_basket), f"item_id_a long, item_id_b long, {COUNT} long"
     )
-    counts = survivors.groupBy(*PAIR).agg(F.sum(COUNT).alias(COUNT))
-    return frequent_pairs(counts, ceil(threshold - slack), common.oversized)
+    return frequent_pairs(survivors, ceil(threshold - slack), common.oversized)
 
 
 def lossy_pair_counts(

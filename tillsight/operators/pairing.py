@@ -56,13 +56,17 @@ def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, side: int
     )
 
 
-def count_pairs(pairs: DataFrame) -> DataFrame:
-    """How often each pair occurs."""
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias(COUNT))
+def counted_once(pairs: DataFrame) -> DataFrame:
+    """Pairs as tallies of one basket each."""
+    return pairs.select(*PAIR, F.lit(1).alias(COUNT))
 
 
-def frequent_pairs(counts: DataFrame, min_count: int, oversized: DataFrame | None = None) -> DataFrame:
-    """The pairs in at least ``min_count`` baskets, given their ``counts`` in all but the oversized ones.
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*PAIR).agg(F.sum(COUNT).alias(COUNT))
+
+
+def frequent_pairs(tallies: DataFrame, min_count: int, oversized: DataFrame | None = None) -> DataFrame:
+    """The pairs in at least ``min_count`` baskets, from ``tallies`` that add up to all but the oversized ones.
 
     ``oversized`` holds stored, distinct ``(invoice, item_id)`` rows. Each item sets aside its ``min_count - 1``
     largest baskets there. A frequent pair must also share a basket that neither item set aside, so it is found
@@ -75,22 +79,25 @@ def frequent_pairs(counts: DataFrame, min_count: int, oversized: DataFrame | Non
         aside = materialize(aside.select("invoice", "item_id"))
         rest = materialize(oversized.join(aside, ["invoice", "item_id"], "left_anti"))
         if not rest.isEmpty():
-            counts = _added(counts, tiled_pairs(rest, ["invoice"], "item_id"))
-        counts = _with_baskets_set_aside(counts, aside, rest, min_count)
-    return counts.where(F.col(COUNT) >= min_count)
-
-
-def _added(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    both = counts.unionByName(pairs.select(*PAIR, F.lit(1).alias(COUNT)))
-    return both.groupBy(*PAIR).agg(F.sum(COUNT).alias(COUNT))
+            tallies = tallies.unionByName(counted_once(tiled_pairs(rest, ["invoice"], "item_id")))
+        tallies = _with_baskets_set_aside(_summed(tallies), aside, rest, min_count)
+    return _summed(tallies).where(F.col(COUNT) >= min_count)
 
 
 def _with_baskets_set_aside(counts: DataFrame, aside: DataFrame, rest: DataFrame, min_count: int) -> DataFrame:
+    """Complete tallies for the pairs that the baskets set aside could lift to the threshold.
+
+    An item that set aside fewer than it might has no other oversized basket, so it can't gain more than those.
+    """
     lists = materialize(aside.groupBy("item_id").agg(F.collect_list("invoice").alias("aside")))
     for side in "ab":
-        counts = counts.join(lists.toDF(f"item_id_{side}", f"aside_{side}"), f"item_id_{side}", "left")
-        counts = counts.withColumn(f"aside_{side}", F.coalesce(f"aside_{side}", F.array()))
-    hopeful = materialize(counts.where(F.col(COUNT) + F.size("aside_a") + F.size("aside_b") >= min_count))
+        item, baskets = f"item_id_{side}", f"aside_{side}"
+        counts = (
+            counts.join(lists.toDF(item, baskets), item, "left")
+            .withColumn(baskets, F.coalesce(baskets, F.array()))
+            .where(F.col(COUNT) + F.size(baskets) >= min_count)
+        )
+    hopeful = materialize(counts)
 
     # A basket that both items set aside holds both. One that only one item set aside may still hold the other.
     certain = hopeful.select(*PAIR, (F.col(COUNT) + F.size(F.array_intersect("aside_a", "aside_b"))).alias(COUNT))
@@ -102,4 +109,4 @@ def _with_baskets_set_aside(counts: DataFrame, aside: DataFrame, rest: DataFrame
         )
         for one, other in ("ab", "ba")
     )
-    return _added(certain, of_a.union(of_b).join(rest, ["invoice", "item_id"], "left_semi"))
+    return certain.union(counted_once(of_a.union(of_b).join(rest, ["invoice", "item_id"], "left_semi")))

@@ -114,3 +114,20 @@ class KeyLookups:
             .join(self.customers, "customer_id", "left")
             .withColumns(fact_values())
         )
+
+
+def with_load_status(resolved: DataFrame) -> DataFrame:
+    """Add ``status`` to resolved lines: ``redelivered``, ``held`` until they can be placed, or ``appended``."""
+    unknown_customer = (F.col("customer_id") != "") & F.col("customer_key").isNull()
+    cannot_be_placed = F.col("product_key").isNull() | F.col("date_key").isNull() | unknown_customer
+    status = F.when(F.col("is_redelivery"), "redelivered").when(cannot_be_placed, "held").otherwise("appended")
+    return resolved.withColumn("status", status)
+
+
+def copies_missing(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The wanted fact rows beyond those stored. A row stored before its country was known counts as stored."""
+    recent = stored.where(F.col("load_date") >= wanted.agg(F.min("load_date")).scalar())
+    others = [name for name in stored.columns if name != "store_key"]
+    storeless = recent.where(F.col("store_key").isNull()).select(F.struct(*others).alias("line")).distinct()
+    is_placed_now = (F.struct(*others) == F.col("line")) & F.col("store_key").isNotNull()
+    return wanted.exceptAll(recent).join(storeless, is_placed_now, "left_anti")

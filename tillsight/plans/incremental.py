@@ -1,7 +1,8 @@
 """Jobs that bring a stored table up to date from the rows loaded since, without starting over.
 
-A table remembers the last load day that it holds, as the batch number of its latest write. Rows up to that day
-are ignored when they are offered again, so any of these jobs can be repeated or restarted.
+A merged table remembers the last load day that it holds, as the batch number of its latest write. Rows up to that
+day are ignored when they are offered again, so a merge can be repeated or restarted, and belongs after the day's
+last load. The fact append goes by the stored rows themselves and may run at any time.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tillsight.functions.numbers import money_total, total
 from tillsight.operators import rfm, staging
 from tillsight.operators.joins import dated, non_returns, purchases, star_inner
 from tillsight.operators.products import MONTH_PRODUCT, monthly_product_sales
-from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, conform
+from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, STAGING, conform
 from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
@@ -125,17 +126,15 @@ def rfm_upsert(spark: SparkSession, source: Source, warehouse: str | None = None
     return store.table("fact_rfm_changes").read()
 
 
-def _pending_lines(star: Star, is_pending: Column) -> DataFrame:
-    """The pending staged lines with their fact columns and ``status``."""
-    lines, lookups = run_together(
+def _placed_lines(star: Star, held_before: DataFrame, is_pending: Column) -> DataFrame:
+    """The pending staged lines, and older ones that are still held, with their fact columns and ``status``."""
+    pending, lookups = run_together(
         star.staging.sparkSession,
-        lambda: staging.mark_recent_redeliveries(star.staging.withColumns(staging.fact_values()), is_pending),
+        lambda: staging.mark_recent_redeliveries(star.staging, is_pending),
         lambda: staging.KeyLookups.of(star.customers, star.products, star.stores),
     )
-    unknown_customer = (F.col("customer_id") != "") & F.col("customer_key").isNull()
-    cannot_be_placed = F.col("product_key").isNull() | F.col("date_key").isNull() | unknown_customer
-    status = F.when(F.col("is_redelivery"), "redelivered").when(cannot_be_placed, "held").otherwise("appended")
-    return materialize(lookups.resolve(lines).withColumn("status", status))
+    retried = held_before.where(~is_pending).withColumn("is_redelivery", F.lit(False))
+    return materialize(staging.with_load_status(lookups.resolve(pending.unionByName(retried))))
 
 
 def fact_sales_append(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -146,25 +145,13 @@ def fact_sales_append(spark: SparkSession, source: Source, warehouse: str | None
     the copies of a line that the stored table still lacks.
     """
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
-    facts, latest = store.table("fact_sales"), _latest_load_date(star.sales)
-    is_pending = F.lit(True) if latest is None else F.col("load_date") > latest
+    facts, held, latest = store.table("fact_sales"), store.table("held_transactions"), _latest_load_date(star.sales)
+    is_pending = F.lit(True) if latest is None else F.col("loaded_at").cast("date") > latest
     if facts.last_load is None:
         facts.replace(star.sales)
-    pending, stored = _pending_lines(star, is_pending), facts.read()
-    placed = conform(pending.where(F.col("status") == "appended"), FACT_SALES)
-    missing = _copies_missing(placed, conform(stored.where(is_pending), FACT_SALES))
-    held = pending.where(F.col("status") == "held").select(star.staging.columns)
-    run_together(
-        spark,
-        lambda: facts.append(stored.limit(0).unionByName(missing, allowMissingColumns=True)),
-        lambda: store.table("held_transactions").replace(held),
-    )
-    return conform(pending, f"{FACT_SALES}, status string")
-
-
-def _copies_missing(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The wanted fact rows beyond those stored. A row stored before its country was known counts as stored."""
-    others = [name for name in stored.columns if name != "store_key"]
-    storeless = stored.where(F.col("store_key").isNull()).select(F.struct(*others).alias("line"))
-    is_placed_now = (F.struct(*others) == F.col("line")) & F.col("store_key").isNotNull()
-    return wanted.exceptAll(stored).join(storeless, is_placed_now, "left_anti")
+    lines, stored = _placed_lines(star, held.read_or_empty(STAGING), is_pending), facts.read()
+    placed = conform(lines.where(F.col("status") == "appended"), FACT_SALES)
+    missing = staging.copies_missing(placed, conform(stored, FACT_SALES))
+    facts.append(stored.limit(0).unionByName(missing, allowMissingColumns=True))
+    held.replace(conform(lines.where(F.col("status") == "held"), STAGING))
+    return conform(lines.where(is_pending), f"{FACT_SALES}, status string")
