@@ -5,8 +5,9 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, staged
+from tests.support import arrow_table, staged, tuples
 from tillsight import cli
+from tillsight.schemas import EXPORT_HEADINGS
 
 
 def test_help_describes_every_job():
@@ -40,3 +41,15 @@ def test_a_stream_catches_up_with_its_feed(spark, small, warehouse, tmp_path):
     places = ["--source", small, "--warehouse", warehouse.root, "--feeds", str(feed)]
     cli.main(["follow_feeds", "--stream", "staging_dedup", *places])
     assert warehouse.table("staging_deduplicated").read().count() == 1
+
+
+def test_exports_go_all_the_way_to_the_analytical_tables(spark, warehouse, tmp_path):
+    exports, shop = tmp_path / "exports", str(tmp_path / "shop")
+    exports.mkdir()
+    records = [f"{n},1000{n % 2},TRAY,{n},2025-0{n}-02 10:37:00,1.5,4{n % 3}.0,Home" for n in range(1, 7)]
+    (exports / "spring.csv").write_text("\n".join([",".join(EXPORT_HEADINGS), *records]))
+    cli.main(["export_folder_ingest", "--folder", str(exports), "--warehouse", shop])
+    cli.main(["star_schema_build", "--source", shop, "--warehouse", shop])
+    cli.main(["refresh", "--source", f"{shop}/star", shop, "--warehouse", warehouse.root])
+    assert tuples(warehouse.table("fact_rfm").read(), "frequency", "monetary") == [(2, 7.5), (2, 10.5), (2, 13.5)]
+    assert tuples(warehouse.table("fact_sales_monthly").read(), "units") == [(n,) for n in range(1, 7)]

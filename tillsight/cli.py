@@ -37,7 +37,7 @@ _STREAMS = (intake, running_totals, weekly, pairs, live)
 
 DATABASE_SOURCE = "database"
 _HELP = {
-    "source": f"a folder of tables, catalog:<schema>, or '{DATABASE_SOURCE}' for the one that the environment names",
+    "source": f"where to look for tables, in order: folders, catalog:<schema>, or last '{DATABASE_SOURCE}' for JDBC",
     "warehouse": "the folder that holds the stored tables",
 }
 
@@ -61,7 +61,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         required=parameter.default is parameter.empty or parameter.name == "warehouse",
         default=argparse.SUPPRESS,
         type={"int": int, "float": float}.get(parameter.annotation.removesuffix(" | None"), str),
-        nargs="+" if parameter.annotation.startswith("list") else None,
+        nargs="+" if parameter.annotation.startswith(("list", "Source")) else None,
         help=_HELP.get(parameter.name),
     )
 
@@ -81,12 +81,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _place(text: str) -> str | Database:
+    return Database.from_environment() if text == DATABASE_SOURCE else text
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, csv_folder, shown = (options.pop(option) for option in ("job", "csv", "show"))
-    if options.get("source") == DATABASE_SOURCE:
-        options["source"] = Database.from_environment()
+    if "source" in options:
+        options["source"] = [_place(text) for text in options["source"]]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
 

@@ -53,8 +53,9 @@ def write_handoff(warehouse: Warehouse, rows: DataFrame) -> CsvExport:
 
 
 def read_handoff(spark: SparkSession, handoff: str) -> DataFrame:
-    """The rows of a hand-off CSV file or folder, with their declared types."""
-    return read_csv(spark, handoff, HANDOFF_SCHEMA)
+    """The rows of a hand-off, with their declared types: a CSV file or folder, or a warehouse's current export."""
+    export = CsvExport(spark, handoff)
+    return read_csv(spark, export.locations() if export.last_load else handoff, HANDOFF_SCHEMA)
 
 
 def forecast_csv_load(spark: SparkSession, handoff: str, warehouse: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def _producers(star: Star, warehouse: Warehouse) -> dict[str, Callable[[], DataF
 
     def forecast() -> DataFrame:
         handoff = demand.write_handoff(warehouse, demand.fact_forecast(star))
-        return demand.read_handoff(warehouse.spark, handoff.locations()[0])
+        return demand.read_handoff(warehouse.spark, handoff.path)
 
     return {
         "fact_rfm": lambda: segments.fact_rfm(star),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,8 @@ from tillsight.sources.warehouse import Table, TableGroup
 
 CATALOG_PREFIX = "catalog:"
 
+_NOT_FOUND = (AnalysisException, LookupError)
+
 # A database table is read in parallel ranges of the first of these columns that it has.
 _SPLIT_COLUMNS = ("date_key", "customer_key", "product_key", "line_id", "invoice_date", "InvoiceDate")
 
@@ -58,7 +61,7 @@ class Star:
         for name in names:
             try:
                 present = self.table(name).columns
-            except (AnalysisException, LookupError):
+            except _NOT_FOUND:
                 missing.append(name)
                 continue
             declared = StructType.fromDDL(INPUT_TABLES[name]).names
@@ -95,31 +98,41 @@ class Star:
         return {"customer": self.customers, "product": self.products, "store": self.stores, "date": self.dates}
 
 
-Source = str | Database | Star
+Place = str | Database | Star
+Source = Place | list[Place]
 
 
-def read_table(spark: SparkSession, source: str | Database, name: str) -> DataFrame:
+def read_table(spark: SparkSession, place: str | Database, name: str) -> DataFrame:
     """Read one table from a database, from ``catalog:<schema>`` or from a folder.
 
-    In a folder the table is ``<name>.parquet``, or ``<name>`` holding Parquet files or a warehouse table.
+    In a folder the table is ``<name>.parquet``, or ``<name>`` holding Parquet files or a warehouse table. The folder
+    may also be a group of tables that were published together.
     """
-    if isinstance(source, Database):
-        return source.read(spark, name, _SPLIT_COLUMNS)
-    if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    folder = Folder(spark, source)
+    if isinstance(place, Database):
+        return place.read(spark, name, _SPLIT_COLUMNS)
+    if place.startswith(CATALOG_PREFIX):
+        return spark.table(f"{place.removeprefix(CATALOG_PREFIX)}.{name}")
+    folder = Folder(spark, place)
     if folder.has(f"{name}.parquet"):
         return spark.read.parquet(f"{folder.path}/{name}.parquet")
-    if not folder.has(name):
-        raise MissingInputError(f"Missing input: {name} in {source}")
-    table = Table(spark, f"{folder.path}/{name}")
-    return table.read() if table.last_load else spark.read.parquet(table.path)
+    if folder.has(name):
+        table = Table(spark, f"{folder.path}/{name}")
+        return table.read() if table.last_load else spark.read.parquet(table.path)
+    group = TableGroup(spark, folder.path)
+    if group.last_load and name in group.last_load.schema:
+        return group.read()[name]
+    raise MissingInputError(f"Missing input: {name} in {place}")
+
+
+def _first_found(stars: list[Star], name: str) -> DataFrame:
+    for star in stars[:-1]:
+        with suppress(*_NOT_FOUND):
+            return star.table(name)
+    return stars[-1].table(name)
 
 
 def open_star(spark: SparkSession, source: Source) -> Star:
-    """The input tables that a job's ``source`` names: see ``read_table``, or a star that was published whole."""
-    if isinstance(source, Star):
-        return source
-    if isinstance(source, str) and not source.startswith(CATALOG_PREFIX) and TableGroup(spark, source).last_load:
-        return Star.of(TableGroup(spark, source).read())
-    return Star(partial(read_table, spark, source))
+    """The input tables in a job's ``source``. Given several places, each table comes from the first that has it."""
+    if isinstance(source, list):
+        return Star(partial(_first_found, [open_star(spark, place) for place in source]))
+    return source if isinstance(source, Star) else Star(partial(read_table, spark, source))
