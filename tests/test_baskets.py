@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import sale, star_of, tuples
+from tests.support import run_sql, sale, star_of, tuples
 from tillsight.operators import baskets, itemsets
 from tillsight.operators.pairing import tiled_pairs
-from tillsight.plans import affinity
+from tillsight.plans import affinity, affinity_sql
 from tillsight.sources.scratch import materialize
 
 
@@ -126,6 +126,12 @@ def test_heavy_pairs_keep_their_error_bound(spark, contents, max_lines):
     assert all(max(true[a, b] - threshold / 4, 3 * threshold / 4) <= count <= true[a, b] for a, b, count in found)
 
 
+def test_heavy_pairs_of_odd_rows_are_named_and_close(spark, awkward):
+    exact = run_sql(awkward, affinity_sql.PAIR_COUNTS).to_pylist()
+    found = {(a, b): count for a, b, count in affinity.heavy_pairs_approx(spark, awkward).collect()}
+    assert exact and all(0 <= n - found[a, b] <= 2 for a, b, n in map(dict.values, exact))
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.sets(st.integers(0, 7), min_size=2).map(sorted), min_size=1, max_size=60),

@@ -133,6 +133,12 @@ def test_the_handoff_holds_the_best_sellers_history_and_forecast(spark, awkward,
         ]
 
 
+@pytest.mark.parametrize("job", [demand.demand_forecast_export, demand.forecast_backtest])
+def test_an_empty_description_is_returned_as_it_is(spark, job):
+    star = star_of(spark, [sale(week(0)), sale(week(9))], dim_product=[(1, " 007", "")])
+    assert set(tuples(job(spark, star), "stock_code", "description")) == {(" 007", "")}
+
+
 def test_backtest_counts_the_folds_run_and_names_their_models(spark, warehouse):
     star = weekly_sales(spark, *([1] * length for length in (5, 6, 14, 107, 108, 124)), [10, 10, 12, 6, 1, 1])
     scores = demand.forecast_backtest(spark, star, warehouse.root)
@@ -145,7 +151,7 @@ def test_backtest_counts_the_folds_run_and_names_their_models(spark, warehouse):
         (5, "Holt-Winters", 0, 0, 3),
         (6, trend, Decimal(3), 0, 1),
     ]
-    assert tuples(warehouse.table("backtest_summary").read()) == [(6, 0)]
+    assert warehouse.export("backtest_scores").last_load.notes == {"products": 6, "products_beating_naive": 0}
 
 
 def test_held_out_weeks_never_affect_their_forecasts(spark):
@@ -159,8 +165,27 @@ def test_held_out_weeks_never_affect_their_forecasts(spark):
     assert ranges[::2] == ranges[1::2]
 
 
-def test_fold_errors_follow_from_the_series_and_beat_the_naive_forecast(spark, medium):
-    series, folds = series_in(medium), demand.catalogue_backtest(spark, medium).collect()
+def test_backtest_scores_are_the_means_of_their_folds(spark, awkward, warehouse):
+    folds = demand.catalogue_backtest(spark, awkward).toPandas().groupby("product_key")
+    scores = demand.forecast_backtest(spark, awkward, warehouse.root).collect()
+    for score in scores:
+        own = folds.get_group(score.product_key)
+        errors = (float(score.avg_model_mae), float(score.avg_naive_mae))
+        assert errors == pytest.approx((own.model_mae.mean(), own.naive_mae.mean()), abs=0.00501)
+        assert (score.beat_wins, score.beat_total) == ((own.model_mae < own.naive_mae).sum(), len(own))
+    winners = sum(score.avg_model_mae < score.avg_naive_mae for score in scores)
+    assert warehouse.export("backtest_scores").last_load.notes == {"products": 20, "products_beating_naive": winners}
+
+
+def test_the_model_beats_the_naive_forecast_over_the_catalogue(spark, medium):
+    model, naive = demand.catalogue_backtest(spark, medium).groupBy().sum("model_mae", "naive_mae").first()
+    assert model < 0.9 * naive
+
+
+@pytest.mark.parametrize("folder", ["medium", "awkward"])
+def test_fold_errors_follow_from_the_series(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    series, folds = series_in(source), demand.catalogue_backtest(spark, source).collect()
     assert len(folds) == sum(len(values) - offset >= 4 for values in series.values() for offset in (2, 10, 18))
     for fold in folds:
         *training, first, second = series[fold.product_key][: -fold.fold_offset]
@@ -170,7 +195,6 @@ def test_fold_errors_follow_from_the_series_and_beat_the_naive_forecast(spark, m
         assert (fold.model_mae, fold.model_rmse) == pytest.approx((fmean(misses), math.hypot(*misses) / math.sqrt(2)))
         assert fold.model_mape == (pytest.approx(fmean(percents)) if percents else None)
         assert fold.naive_mae == fmean([abs(first - training[-1]), abs(second - training[-1])])
-    assert sum(fold.model_mae for fold in folds) < sum(fold.naive_mae for fold in folds)
 
 
 def test_catalogue_forecasts_are_on_the_scale_of_recent_demand(spark, medium):

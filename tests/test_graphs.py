@@ -61,6 +61,13 @@ def test_product_ranges_have_high_modularity(spark, medium):
     assert share[start == links.consequent.map(community)].sum() - (share.groupby(start).sum() ** 2).sum() > 0.5
 
 
+def test_every_linked_item_of_odd_rows_gets_one_range(spark, awkward):
+    rows = affinity.product_communities(spark, awkward, min_lift=1.2).collect()
+    links = run_sql(awkward, f"FROM ({affinity_sql.ASSOCIATION_RULES}) WHERE lift >= 1.2").to_pandas()
+    assert rows and sorted(row[:2] for row in rows) == sorted(Counter(links.antecedent).items())
+    assert {row.community: row.community_size for row in rows} == Counter(row.community for row in rows)
+
+
 @pytest.mark.parametrize("job", [affinity.product_communities, affinity.heavy_pairs_approx])
 def test_no_baskets_give_no_rows(spark, blank, job):
     assert job(spark, blank).collect() == []

@@ -8,14 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql, sale, star_of, tuples, week
+from tests.support import assert_same_table, run_sql, sale, star_of, tuples, week
 from tillsight import open_star
 from tillsight.models import categories, recommendations
-from tillsight.plans import demand_sql, learning
+from tillsight.plans import learning, learning_sql
 from tillsight.plans.common_sql import LISTED_PRODUCT, LISTED_PURCHASES, REVENUE
 
-SPLIT_LINES = f"""(
-    SELECT *, max(date_key) OVER () - 180 AS cutoff, date_key > cutoff AS is_later FROM {LISTED_PURCHASES})"""
+KNOWN_COLUMNS = {
+    learning.customer_clusters: learning_sql.CUSTOMER_POINTS,
+    learning.churn_scores: learning_sql.CHURN_OUTCOMES,
+    learning.customer_value_forecast: learning_sql.SPEND_OUTCOMES,
+    learning.pooled_demand_model: learning_sql.TESTED_WEEKS,
+}
 
 
 def test_clusters_are_tight(spark, medium):
@@ -28,12 +32,23 @@ def test_clusters_are_tight(spark, medium):
     assert distances[rows.index, rows.cluster_id].sum() < 0.25 * (points**2).sum().sum()
 
 
-def test_churn_scores_are_accurate_and_calibrated(spark, medium, warehouse):
-    rows = learning.churn_scores(spark, medium, warehouse.root).orderBy("customer_key").toPandas()
-    facts = f"""SELECT customer_key, min(cutoff - date_key) FILTER (NOT is_later) AS recency, NOT bool_or(is_later)
-        FROM {SPLIT_LINES} GROUP BY 1 HAVING recency NOT NULL ORDER BY 1"""
-    assert rows.iloc[:, :3].values.tolist() == run_sql(medium, facts).to_pandas().values.tolist()
+def assert_starts_with(rows, folder, statement):
+    """The statement gives the rows' leading columns, and the model fills in the last one on every row."""
+    found = rows.toArrow()
+    assert_same_table(found.drop_columns(rows.columns[-1]), run_sql(folder, statement))
+    predictions = found[rows.columns[-1]].to_numpy()
+    assert np.isfinite(predictions).all() and (predictions >= 0).all()
+
+
+@pytest.mark.parametrize("job", KNOWN_COLUMNS, ids=lambda job: job.__name__)
+def test_odd_rows_give_the_right_facts_and_a_prediction_each(spark, awkward, job):
+    assert_starts_with(job(spark, awkward), awkward, KNOWN_COLUMNS[job])
 
+
+def test_churn_scores_are_accurate_and_calibrated(spark, medium, warehouse):
+    scores = learning.churn_scores(spark, medium, warehouse.root)
+    assert_starts_with(scores, medium, learning_sql.CHURN_OUTCOMES)
+    rows = scores.toPandas()
     left, stayed = (rows.churn_probability[rows.churned == outcome].to_numpy() for outcome in (True, False))
     area = (np.sign(left[:, None] - stayed).mean() + 1) / 2
     assert warehouse.table("churn_accuracy").read().first().area_under_roc == pytest.approx(area)
@@ -49,11 +64,9 @@ def test_predicted_spend_ranks_customers_better_than_past_spend(spark, medium):
 
 
 def test_the_pooled_model_beats_repeating_last_week(spark, medium):
-    rows = learning.pooled_demand_model(spark, medium).orderBy("product_key", "week_start").toPandas()
-    tested = f"""SELECT product_key, week_start, net_units, lag(net_units) OVER w FROM ({demand_sql.WEEKLY_SERIES})
-        WINDOW w AS (PARTITION BY product_key ORDER BY week_start)
-        QUALIFY row_number() OVER w > 8 AND week_start > max(week_start) OVER () - 56 ORDER BY 1, 2"""
-    assert rows.iloc[:, :4].values.tolist() == run_sql(medium, tested).to_pandas().values.tolist()
+    predicted = learning.pooled_demand_model(spark, medium)
+    assert_starts_with(predicted, medium, learning_sql.TESTED_WEEKS)
+    rows = predicted.toPandas()
     guesses = (rows.predicted_units, rows.naive_units, 0)
     model, naive, zero = (((rows.actual_units - guess) ** 2).sum() for guess in guesses)
     assert model < 0.8 * min(naive, zero)
@@ -69,7 +82,7 @@ def test_the_pooled_model_beats_repeating_last_week(spark, medium):
 )
 def test_rows_after_the_cutoff_never_affect_predictions(spark, small, job, columns):
     star = open_star(spark, small)
-    cutoff = run_sql(small, f"SELECT max(cutoff) FROM {SPLIT_LINES}")[0][0].as_py()
+    cutoff = run_sql(small, f"SELECT max(cutoff) FROM {learning_sql.SPLIT_LINES}")[0][0].as_py()
     thinned = star.sales.where(~F.col("date_key").between(cutoff + timedelta(days=1), cutoff + timedelta(days=179)))
     with_all_rows, without_later_rows = (tuples(job(spark, one), *columns) for one in (star, star.with_sales(thinned)))
     np.testing.assert_allclose(without_later_rows, with_all_rows)

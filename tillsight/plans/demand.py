@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import CsvExport, Warehouse
 
-log = logging.getLogger(__name__)
-
 BEST_SELLERS = 20
 HANDOFF_SCHEMA = ANALYTICAL_TABLES["fact_forecast"]
 
@@ -83,7 +79,9 @@ def demand_forecast_export(
     horizon: int = forecasting.HORIZON,
 ) -> DataFrame:
     """Forecast the best sellers and export their history and forecast as the hand-off CSV."""
-    return write_handoff(Warehouse(spark, warehouse), fact_forecast(open_star(spark, source), top_n, horizon)).read()
+    rows = materialize(fact_forecast(open_star(spark, source), top_n, horizon))
+    write_handoff(Warehouse(spark, warehouse), rows)
+    return rows
 
 
 def _fold_errors(series: DataFrame) -> DataFrame:
@@ -93,14 +91,17 @@ def _fold_errors(series: DataFrame) -> DataFrame:
 def forecast_backtest(
     spark: SparkSession, source: Source, warehouse: str | None = None, top_n: int = BEST_SELLERS
 ) -> DataFrame:
-    """Test the best sellers' forecasts on three rolling holdouts, and export the scores and their summary."""
-    star, store = open_star(spark, source), Warehouse(spark, warehouse)
+    """Test the best sellers' forecasts on three rolling holdouts, and export the scores as CSV.
+
+    The export notes how many products beat the naive forecast.
+    """
+    star = open_star(spark, source)
     scores = backtest.backtest_scores(_fold_errors(_best_seller_series(star, top_n)))
-    labelled = attach_product_labels(scores, star.products).select(*star.products.columns, *scores.columns[1:])
-    exported = store.export("backtest_scores").replace(labelled).read()
-    summary = store.table("backtest_summary").replace(backtest.backtest_summary(exported)).read().first()
-    log.info("%d of %d products beat the naive forecast", summary.products_beating_naive, summary.products)
-    return exported
+    columns = [*star.products.columns, *scores.drop("product_key").columns]
+    labelled = materialize(attach_product_labels(scores, star.products).select(columns))
+    summary = backtest.backtest_summary(labelled).first().asDict()
+    Warehouse(spark, warehouse).export("backtest_scores").replace(labelled, notes=summary)
+    return labelled
 
 
 def catalogue_forecast(
