@@ -12,8 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import run_sql, sale, star_of, tuples
-from tillsight.operators import baskets, itemsets
-from tillsight.operators.pairing import tiled_pairs
+from tillsight.operators import baskets, itemsets, pairing
 from tillsight.plans import affinity, affinity_sql
 from tillsight.sources.scratch import materialize
 
@@ -78,8 +77,14 @@ def test_lifts_too_close_for_doubles_are_still_ranked_exactly(spark):
     assert tuples(baskets.rank_pairs(pairs), "lift_rank", "product_a") == [(1, "upper"), (2, "lower")]
 
 
-@pytest.mark.parametrize(("max_lines", "min_count"), [(1000, 10), (8, 10), (20, 4), (1, 3), (5, 1)])
-def test_counts_do_not_depend_on_which_baskets_are_oversized(spark, contents, max_lines, min_count):
+@pytest.mark.parametrize(
+    ("max_lines", "min_count", "max_set_aside"),
+    [(1000, 10, 32), (8, 10, 32), (20, 4, 32), (1, 3, 32), (5, 1, 32), (3, 12, 2)],
+)
+def test_counts_do_not_depend_on_which_baskets_are_oversized(
+    spark, contents, monkeypatch, max_lines, min_count, max_set_aside
+):
+    monkeypatch.setattr(pairing, "MAX_SET_ASIDE", max_set_aside)
     built = baskets_of(spark, contents, max_lines)
     multi_item = [items for items in contents if len(set(items)) > 1]
     expected = sorted((*pair, count) for pair, count in subset_counts(contents).items() if count >= min_count)
@@ -102,7 +107,7 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_its_five_billion_pai
 def test_tiles_cover_every_pair_once(spark):
     members = materialize(spark.range(60).select((F.col("id") >= 57).alias("team"), F.col("id").alias("member")))
     expected = [*combinations(range(57), 2), *combinations(range(57, 60), 2)]
-    assert tuples(tiled_pairs(members, ["team"], "member", side=7)) == expected
+    assert tuples(pairing.tiled_pairs(members, ["team"], "member", side=7)) == expected
 
 
 def test_bundles_include_oversized_baskets(spark, contents):

@@ -1,7 +1,6 @@
 """Storage: loads that replace, append and merge in one step, CSV and JDBC round trips, and input sources."""
 
 import os
-from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -105,8 +104,9 @@ def test_a_missing_or_broken_handoff_leaves_the_forecast_table(spark, warehouse,
 
 
 @pytest.fixture
-def database(spark, request):
-    return replace(Database.embedded(spark, request.node.name), connections=3)
+def database(spark):
+    with Database.embedded(spark) as embedded:
+        yield embedded
 
 
 @pytest.fixture

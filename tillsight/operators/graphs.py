@@ -7,6 +7,7 @@ in one task. Steps are stored in the shared scratch folder, which keeps plans sh
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return _both_ways(edges.select("a", "b", "weight")).join(nodes, "a").unionByName(loops)
 
 
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by their names from ``(node, name)``, the smaller first."""
+    named = edges.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
+    ends = {"a": F.least("name_a", "name_b"), "b": F.greatest("name_a", "name_b")}
+    return named.withColumns(ends).select(edges.columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with a neighbour, by randomised contraction.
 
@@ -48,9 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         picks = materialize(_both_ways(edges).groupBy("a").agg(first.alias("pick")))
         names = picks.toDF("node", "via").join(picks.toDF("via", "component"), "via").drop("via")
         renamings.append(names)
-        renamed = edges.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-        merged = renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        edges = materialize(merged.where(F.col("a") != F.col("b")).distinct())
+        edges = materialize(_renamed(edges, names).where(F.col("a") != F.col("b")).distinct())
 
     components = renamings.pop()
     for names in reversed(renamings):
@@ -104,21 +110,36 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     return state.join(nodes, "a").select(F.col("a").alias("node"), "degree", score.alias("score"))
 
 
-def communities(edges: DataFrame, max_passes: int = 12, settled_share: float = 0.99) -> DataFrame:
+def communities(edges: DataFrame, passes_per_level: Sequence[int] = (6, 4)) -> DataFrame:
     """``(node, degree, community)``: groups with heavier links inside than chance would give.
 
-    Nodes move to the neighbouring community that raises modularity most, as in the first phase of the Louvain
-    method (Blondel et al., 2008). A pseudo-random third sits out each pass so that neighbours don't keep
-    swapping places. It ends when ``settled_share`` of the nodes are where they want to be.
+    This is the Louvain method (Blondel et al., 2008) with a fixed budget of passes. On the first level nodes move
+    between communities; on each further level whole communities do.
+    """
+    first, *further = passes_per_level
+    members = _local_moves(edges, first)
+    for passes in further:
+        names = members.select("node", "community")
+        links = _renamed(edges, names).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        merged = _local_moves(materialize(links), passes).select("node", "community").toDF("community", "merged")
+        followed = members.join(merged, "community").withColumn("community", F.col("merged"))
+        members = materialize(followed.select(members.columns))
+    return members
+
+
+def _local_moves(edges: DataFrame, passes: int) -> DataFrame:
+    """Let nodes move to the neighbouring community that raises modularity most, until none wants to.
+
+    A pseudo-random third sits out each pass, so that neighbours don't keep swapping places.
     """
     nodes = _nodes(edges)
-    arcs = materialize(_arcs(edges, nodes).drop("degree"))
+    arcs = materialize(_arcs(edges.where(F.col("a") != F.col("b")), nodes).drop("degree"))
     all_strength = nodes.agg(F.sum("strength")).first()[0]
     state = nodes.select(F.col("a").alias("b"), F.col("a").alias("community"), "strength")
 
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.round(F.col("pull") / F.col("strength") - others / F.lit(all_strength), 12)
-    for number in range(max_passes):
+    for number in range(passes):
         volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
         offers = arcs.join(state.drop("strength"), "b").groupBy("a", "strength", "community").agg(
             F.sum("weight").alias("pull"), F.max(F.col("a") == F.col("b")).alias("is_own")
@@ -133,10 +154,9 @@ def communities(edges: DataFrame, max_passes: int = 12, settled_share: float = 0
                 F.col("a").alias("b"),
                 F.when(sits_out, F.col("current")).otherwise(F.col("best")).alias("community"),
                 "strength",
-                (F.col("best") == F.col("current")).cast("int").alias("settled"),
+                (F.col("best") != F.col("current")).alias("restless"),
             )
         )
-        settled = state.agg(F.avg("settled")).first()[0]
-        if settled is None or settled >= settled_share:
+        if state.where("restless").isEmpty():
             break
     return state.join(nodes, F.col("a") == F.col("b")).select(F.col("a").alias("node"), "degree", "community")

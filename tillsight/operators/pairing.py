@@ -18,6 +18,7 @@ from tillsight.sources.scratch import materialize
 PAIR = ["item_id_a", "item_id_b"]
 COUNT = "co_occurrence_count"
 TILE_SIDE = 256
+MAX_SET_ASIDE = 32
 
 
 def array_pairs(baskets: DataFrame) -> DataFrame:
@@ -68,14 +69,15 @@ def _summed(tallies: DataFrame) -> DataFrame:
 def frequent_pairs(tallies: DataFrame, min_count: int, oversized: DataFrame | None = None) -> DataFrame:
     """The pairs in at least ``min_count`` baskets, from ``tallies`` that add up to all but the oversized ones.
 
-    ``oversized`` holds stored, distinct ``(invoice, item_id)`` rows. Each item sets aside its ``min_count - 1``
-    largest baskets there. A frequent pair must also share a basket that neither item set aside, so it is found
-    without them, and they are added afterwards by lookup (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006).
+    ``oversized`` holds stored, distinct ``(invoice, item_id)`` rows. Each item sets aside its largest baskets there,
+    fewer than ``min_count`` and few enough to travel as a short list. A frequent pair must also share a basket that
+    neither item set aside, so it is found without them, and they are added afterwards by lookup (prefix filtering:
+    Chaudhuri, Ganti and Kaushik, 2006).
     """
     if oversized is not None:
         sizes = materialize(oversized.groupBy("invoice").agg(F.count("*").alias("size")))
-        largest_first = [F.desc("size"), "invoice"]
-        aside = top_per_group(oversized.join(sizes, "invoice"), ["item_id"], largest_first, min_count - 1, "place")
+        largest_first, how_many = [F.desc("size"), "invoice"], min(min_count - 1, MAX_SET_ASIDE)
+        aside = top_per_group(oversized.join(sizes, "invoice"), ["item_id"], largest_first, how_many, "place")
         aside = materialize(aside.select("invoice", "item_id"))
         rest = materialize(oversized.join(aside, ["invoice", "item_id"], "left_anti"))
         if not rest.isEmpty():
@@ -87,7 +89,7 @@ def frequent_pairs(tallies: DataFrame, min_count: int, oversized: DataFrame | No
 def _with_baskets_set_aside(counts: DataFrame, aside: DataFrame, rest: DataFrame, min_count: int) -> DataFrame:
     """Complete tallies for the pairs that the baskets set aside could lift to the threshold.
 
-    An item that set aside fewer than it might has no other oversized basket, so it can't gain more than those.
+    All items choose in the same order of baskets, so a pair can't gain more than either of its items set aside.
     """
     lists = materialize(aside.groupBy("item_id").agg(F.collect_list("invoice").alias("aside")))
     for side in "ab":

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +51,20 @@ class Database:
         return cls(os.environ[URL_VARIABLE], properties)
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str = "tillsight") -> Database:
-        """An in-memory Derby database for trials. Only this process sees it, so it needs a local session."""
+    @contextmanager
+    def embedded(cls, spark: SparkSession) -> Iterator[Database]:
+        """A new in-memory Derby database for the length of a trial. Only a local session's own process sees it."""
         if not runs_in_one_process(spark):
             raise ValueError(f"Executors can't share an embedded database; set {URL_VARIABLE}")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
-        return cls(f"jdbc:derby:memory:{name};create=true", connections=4)
+        url = f"jdbc:derby:memory:{uuid4().hex}"
+        try:
+            yield cls(f"{url};create=true", connections=3)
+        finally:
+            # Derby confirms a drop by raising an error.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "preferTimestampNTZ": "true", **self.properties}
