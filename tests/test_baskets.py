@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.support import run_sql, sale, star_of, tuples
 from tillsight.operators import baskets, itemsets, pairing
-from tillsight.plans import affinity, affinity_sql
+from tillsight.plans import affinity
 from tillsight.sources.scratch import materialize
+from tillsight.streaming import results_sql
 
 
 def sales_of(contents):
@@ -132,7 +133,7 @@ def test_heavy_pairs_keep_their_error_bound(spark, contents, max_lines):
 
 
 def test_heavy_pairs_of_odd_rows_are_named_and_close(spark, awkward):
-    exact = run_sql(awkward, affinity_sql.PAIR_COUNTS).to_pylist()
+    exact = run_sql(awkward, results_sql.PAIR_COUNTS).to_pylist()
     found = {(a, b): count for a, b, count in affinity.heavy_pairs_approx(spark, awkward).collect()}
     assert exact and all(0 <= n - found[a, b] <= 2 for a, b, n in map(dict.values, exact))
 

@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -188,3 +189,12 @@ def test_a_scratch_scope_removes_only_what_was_written_in_it(spark):
         assert os.path.exists(inside.removeprefix("file://"))
     assert not os.path.exists(inside.removeprefix("file://"))
     assert before.count() == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    settings = {"spark.master": "yarn", "spark.app.id": "app"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(cluster, "rows")
+    settings["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch.scratch_path(cluster, "rows").startswith("hdfs:///shared/tillsight-app/rows-")

@@ -18,7 +18,6 @@ from tests.support import (
     tuples,
     week,
 )
-from tillsight.plans import affinity_sql
 from tillsight.streaming import live, results_sql
 from tillsight.streaming.intake import FactLoad, MissingInvoices, StagingDedup
 from tillsight.streaming.job import ARRIVAL_COLUMNS, SALES, STAGING
@@ -74,7 +73,7 @@ def pieces(folder, table, shares):
         (WeeklyDemand, "weekly_demand_open_weeks", results_sql.CLOSED_WEEKS),
         (ReorderAlerts, "stock_levels", results_sql.REORDER_ALERTS),
         (ReorderAlerts, "reorder_alerts_open_weeks", results_sql.REORDER_ALERTS),
-        (SmallArrayPairs, "basket_items", affinity_sql.PAIR_COUNTS),
+        (SmallArrayPairs, "basket_items", results_sql.PAIR_COUNTS),
     ],
     ids=lambda value: "" if " " in str(value) else value,
 )

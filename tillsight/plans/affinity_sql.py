@@ -37,9 +37,6 @@ FROM ({BASKET_PAIRS}) QUALIFY lift_rank <= 15"""
 
 ITEM_SUPPORT = f"{_BY_LABEL} SELECT item, baskets, baskets / n AS support FROM items"
 
-PAIR_COUNTS = f"""{_BY_LABEL}
-SELECT id_a AS product_a, id_b AS product_b, shared AS co_occurrence_count FROM pairs WHERE id_a < id_b"""
-
 ASSOCIATION_RULES = f"""{_BY_LABEL}
 SELECT id_a AS antecedent, id_b AS consequent, shared AS co_occurrence_count, shared / a.n AS support,
     shared / a.baskets AS confidence, confidence / (b.baskets / a.n) AS lift

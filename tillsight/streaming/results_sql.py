@@ -1,5 +1,6 @@
 """What each stream must arrive at, computed in one go in DuckDB SQL."""
 
+from tillsight.plans.affinity_sql import ASSOCIATION_RULES
 from tillsight.plans.common_sql import DATED, DATED_SALES, LISTED_PURCHASES, REVENUE, UNITS, WEEK
 from tillsight.plans.incremental_sql import FACT_COLUMNS, KEYED_STAGING
 from tillsight.plans.loading_sql import FIRST_DELIVERY
@@ -30,6 +31,10 @@ FROM {LISTED_PURCHASES} GROUP BY customer_key"""
 
 COHORT_ACTIVITY = f"SELECT * EXCLUDE (retention_pct) FROM ({COHORT_RETENTION})"
 
+PAIR_COUNTS = f"""
+SELECT antecedent AS product_a, consequent AS product_b, co_occurrence_count
+FROM ({ASSOCIATION_RULES}) WHERE antecedent < consequent"""
+
 _ON_TIME = f"(FROM fact_sales WHERE product_key NOT NULL AND {DATED} AND load_date - {WEEK} <= 20)"
 _ON_TIME_PAIR_WEEKS = f"""(
     SELECT product_key, store_key, {WEEK} AS week_start, {UNITS} AS net_units FROM {_ON_TIME} GROUP BY ALL
