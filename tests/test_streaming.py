@@ -118,6 +118,11 @@ def test_copies_that_arrive_together_both_pass_across_a_restart(spark, warehouse
     assert [row.asDict() for row in job.result().collect()] == [staged(), staged()]
 
 
+def test_lines_that_differ_only_in_which_value_is_missing_are_not_copies(spark, warehouse, inbox):
+    lines = [staged("7", code=None), staged(None, code="7", loaded="2021-02-01")]
+    assert inbox.deliver(STAGING, lines).run(StagingDedup(spark, star_of(spark), warehouse.root)).result().count() == 2
+
+
 def test_quarantined_lines_carry_their_reason(spark, warehouse, inbox):
     faults = [{}, {"code": "NEW"}, {"quantity": None}, {"price": None}, {"sold": None}]
     lines = [staged(str(number), **fault) for number, fault in enumerate(faults, start=1)]

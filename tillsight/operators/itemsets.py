@@ -62,13 +62,13 @@ def frequent_bundles(
     common = _common_baskets(baskets, threshold)
     pairs = pair_counts(common, threshold).select(F.array("item_id_a"), "item_id_b", COUNT)
     levels = [materialize(pairs.toDF("prefix", "item_id", "count"))]
-    holders = common.all_as_arrays().select(F.array().cast("array<bigint>").alias("prefix"), "items")
+    holders = spread(common.all_as_arrays()).select(F.array().cast("array<bigint>").alias("prefix"), "items")
     while not (followers := _followers(levels[-1])).isEmpty():
-        narrowed = _extended(spread(holders)).join(followers, "prefix").select(
+        narrowed = _extended(holders).join(followers, "prefix").select(
             "prefix", F.array_intersect("items", "followers").alias("items")
         )
         holders = materialize(narrowed.where(F.size("items") > 1))
-        counts = _extended(spread(holders)).select("prefix", F.explode("items").alias("item_id"))
+        counts = _extended(holders).select("prefix", F.explode("items").alias("item_id"))
         levels.append(materialize(counts.groupBy("prefix", "item_id").count().where(F.col("count") >= threshold)))
 
     found = reduce(DataFrame.union, levels).select(F.array_append("prefix", F.col("item_id")).alias("ids"), "count")

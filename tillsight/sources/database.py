@@ -26,6 +26,14 @@ PROPERTY_VARIABLES = {
 
 _CAN_ROLL_BACK_TRUNCATE = ("jdbc:postgresql:", "jdbc:sqlserver:", "jdbc:derby:")
 
+# Embedded Derby without a log file, and with loading tasks taking turns instead of fighting over pages.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
+}
+
 
 def _checked_name(table: str) -> str:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", table):
@@ -56,8 +64,8 @@ class Database:
         """A new in-memory Derby database for the length of a trial. Only a local session's own process sees it."""
         if not runs_in_one_process(spark):
             raise ValueError(f"Executors can't share an embedded database; set {URL_VARIABLE}")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
+        for name, value in _EMBEDDED_SETTINGS.items():
+            spark._jvm.System.setProperty(name, value)
         url = f"jdbc:derby:memory:{uuid4().hex}"
         try:
             yield cls(f"{url};create=true", connections=3)

@@ -67,9 +67,12 @@ class StagingDedup(StreamJob):
 
 
 def _line_digest() -> Column:
-    """SHA-256 of a line's values, so that its state takes 32 bytes however long its description is."""
-    text = F.to_json(F.struct(*LINE_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+    """128 bits of hash of a line, so that its state is small however long its description is.
+
+    The hash passes over nulls, so it is also told which values are missing.
+    """
+    values = [*LINE_COLUMNS, *map(F.isnull, LINE_COLUMNS)]
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
 
 
 class MissingInvoices(StreamJob):
