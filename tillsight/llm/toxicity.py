@@ -4,8 +4,8 @@ In labelled text a group's name often turns up mainly in abuse, and a plain clas
 each labelled sentence that names a group is paired with copies that name other groups, and training pays for every
 difference between their scores. The weight then moves to the abuse, and neutral mentions are left alone.
 
-The model is a logistic regression on the presence of words, word stems and word pairs. Its weights are never
-negative, so abuse can't be hidden by surrounding it with harmless text.
+The model is a logistic regression on terms: words, word stems and word pairs. Each term has one weight for being
+present and another for being repeated. Weights are never negative, so harmless text around it can't hide abuse.
 """
 
 from __future__ import annotations
@@ -47,28 +47,28 @@ IDENTITY_TERMS = (
 # Quotation marks and other punctuation outside ASCII that may cling to a word.
 CLINGING_MARKS = "“”‘’„«»¿¡…–—"
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 KINDS = ("word", *(f"stem{length}" for length in STEM_LENGTHS), "pair")
 MAX_EXAMPLES = 5000
-MAX_FEATURES = 10_000
-# The G statistic that chance exceeds once in 10,000 times.
-MIN_EVIDENCE = 15.1
-LASSO, RIDGE = 0.3, 0.02
+MAX_TERMS = 5000
+# The G statistic that chance exceeds once in a hundred times.
+MIN_EVIDENCE = 6.6
+LASSO, RIDGE = 0.1, 0.2
 PRIOR_TOXIC_SHARE = 0.1
 
 Vocabulary = dict[str, list[str]]
 
 
 class ToxicityModel(NamedTuple):
-    """The terms of each kind of feature, their weights in that order, and the log-odds of a text with none."""
+    """The terms of each kind, the two weights of each term in that order, and the log-odds of a text with none."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
     bias: float
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    """For each kind of feature, all its occurrences in the texts and the number of the text of each."""
+def _terms(texts: pa.Array) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """For each kind of term, all its occurrences in the texts and the number of the text of each."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     spaced = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
     plain = cut_bytes(np.frombuffer(data.tobytes().translate(spaced), np.uint8), offsets).view(pa.large_string())
@@ -83,13 +83,14 @@ def _features(texts: pa.Array) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
 
 
 def _present(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, feature) pairs, as two arrays of numbers in order."""
+    """The (text, feature) pairs as two arrays, in order. Term n is feature 2n, and if repeated also 2n + 1."""
     firsts = offsets_of(np.array([len(vocabulary[kind]) for kind in KINDS]))
     width, cells = firsts[-1] + 1, []
-    for first, (kind, terms, owners) in zip(firsts, _features(texts)):
+    for first, (kind, terms, owners) in zip(firsts, _terms(texts)):
         numbers = pc.index_in(terms, pa.array(vocabulary[kind], terms.type)).fill_null(-1).to_numpy()
         cells.append(owners[numbers >= 0] * width + first + numbers[numbers >= 0])
-    return np.divmod(np.unique(np.concatenate(cells)), width)
+    found, times = np.unique_counts(np.concatenate(cells))
+    return np.divmod(np.sort(np.append(2 * found, 2 * found[times > 1] + 1)), 2 * width)
 
 
 def _feature_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -111,37 +112,36 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Data
     return materialize(one_each.groupBy("text").agg(F.max("toxic").alias("toxic"))), verdicts.agg(share).first()[0]
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of the sample and term: the toxic and clean texts that hold it, and those that hold it twice."""
     for examples in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        toxic = examples["toxic"].to_numpy(zero_copy_only=False)
-        for kind, terms, owners in _features(examples["text"]):
+        labels = examples["toxic"].to_numpy(zero_copy_only=False)
+        for kind, terms, owners in _terms(examples["text"]):
             encoded = terms.dictionary_encode()
-            cells = pc.unique(encoded.indices.to_numpy().astype(np.int64) * len(examples) + owners)
-            numbers, rows = np.divmod(cells.to_numpy(), len(examples))
-            yield pa.record_batch(
-                {
-                    "kind": pa.repeat(kind, len(encoded.dictionary)),
-                    "term": encoded.dictionary.cast(pa.string()),
-                    "toxic": np.bincount(numbers[toxic[rows]], minlength=len(encoded.dictionary)),
-                    "clean": np.bincount(numbers[~toxic[rows]], minlength=len(encoded.dictionary)),
-                }
-            )
-
-
-def _select_features(sample: DataFrame, max_features: int) -> Vocabulary:
-    """The features that are most clearly commoner in toxic texts, by the likelihood-ratio test."""
+            cells, times = np.unique_counts(encoded.indices.to_numpy().astype(np.int64) * len(examples) + owners)
+            numbers, toxic, twice = cells // len(examples), labels[cells % len(examples)], times > 1
+            tallies = {"toxic": toxic, "clean": ~toxic, "toxic_twice": toxic & twice, "clean_twice": ~toxic & twice}
+            names = encoded.dictionary.cast(pa.string())
+            counts = {name: np.bincount(numbers[rows], minlength=len(names)) for name, rows in tallies.items()}
+            yield pa.record_batch({"kind": pa.repeat(kind, len(names)), "term": names, **counts})
+
+
+def _select_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
+    """The terms that toxic texts most clearly hold, or repeat, more often, by the likelihood-ratio test."""
     n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counted = spread(sample).mapInArrow(_count_features, "kind string, term string, toxic long, clean long")
-    toxic, clean = F.sum("toxic"), F.sum("clean")
 
     def likelihood(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(F.try_divide(count, sum(counts)))).otherwise(0) for count in counts)
 
-    apart = likelihood(toxic, clean) + likelihood(n_toxic - toxic, n_clean - clean)
-    evidence = F.when(toxic * n_clean > clean * n_toxic, 2 * (apart - likelihood(F.lit(n_toxic), F.lit(n_clean))))
-    tested = counted.groupBy("kind", "term").agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    chosen = tested.orderBy(F.desc("evidence"), "kind", "term").take(max_features)
-    return {kind: [feature.term for feature in chosen if feature.kind == kind] for kind in KINDS}
+    def evidence(toxic: Column, clean: Column) -> Column:
+        apart = likelihood(toxic, clean) + likelihood(n_toxic - toxic, n_clean - clean)
+        return F.when(toxic * n_clean > clean * n_toxic, 2 * (apart - likelihood(F.lit(n_toxic), F.lit(n_clean))))
+
+    columns = "kind string, term string, toxic long, clean long, toxic_twice long, clean_twice long"
+    best = F.greatest(*(evidence(F.sum(f"toxic{how}"), F.sum(f"clean{how}")) for how in ("", "_twice")))
+    tested = spread(sample).mapInArrow(_count_terms, columns).groupBy("kind", "term").agg(best.alias("evidence"))
+    chosen = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "kind", "term").take(max_terms)
+    return {kind: [row.term for row in chosen if row.kind == kind] for kind in KINDS}
 
 
 def counterfactuals(texts: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -225,13 +225,13 @@ def fit_toxicity_model(
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels``, with ``doc_id`` and ``toxic``, covers.
 
     ``pairing`` is the price of a squared change in log-odds under a swap; 0 gives the plain classifier.
     ``max_examples`` bounds the sample: so many whole texts of each class, and so many distinct effects of a swap.
-    Spark reduces them to at most ``max_features`` features before they are fetched. The bias is corrected to the
+    Spark reduces them to at most ``max_terms`` terms before they are fetched. The bias is corrected to the
     toxic share of all labels.
 
     Labels with a null are passed over, and a document or text with both labels is toxic. Copies of a text count once,
@@ -239,7 +239,7 @@ def fit_toxicity_model(
     toxic share, which is 0.1 for none. Further columns are ignored.
     """
     sample, toxic_share = _sample(docs, labels, max_examples)
-    vocabulary = _select_features(sample, max_features)
+    vocabulary = _select_terms(sample, max_terms)
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
@@ -254,11 +254,10 @@ def fit_toxicity_model(
     counted = effects.groupBy("lost", "gained").count()
     changes = counted.orderBy(F.desc("count"), "lost", "gained").limit(max_examples).toArrow()
 
-    weights, bias = _solve(examples, changes, sum(map(len, vocabulary.values())), pairing)
+    weights, bias = _solve(examples, changes, 2 * sum(map(len, vocabulary.values())), pairing)
     sampled_share = (examples["toxic"].to_numpy().sum() + PRIOR_TOXIC_SHARE) / (len(examples) + 1)
     bias += np.log(toxic_share / (1 - toxic_share) * (1 - sampled_share) / sampled_share)
-    used = iter(weights > 0)
-    return ToxicityModel({kind: [t for t in vocabulary[kind] if next(used)] for kind in KINDS}, weights[weights > 0], bias)
+    return ToxicityModel(vocabulary, weights, bias)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
