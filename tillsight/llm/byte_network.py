@@ -52,10 +52,13 @@ def random_network(classes: int, random: np.random.Generator, filters_per_width:
 
 
 def _convolve(network: Network, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes under the filters and the filters' responses, both by position and then by window."""
+    """The bytes under the filters and the filters' responses, both by position and then by window.
+
+    Each position is a product of its own, small enough that the linear algebra library doesn't start threads for it.
+    """
     patches = sliding_window_view(windows.T, REACH, axis=0)
-    embedded = network.embedding.take(patches, axis=0).reshape(-1, REACH * EMBEDDING_SIZE)
-    return patches, (embedded @ network.filters).reshape(*patches.shape[:2], -1)
+    embedded = network.embedding.take(patches, axis=0).reshape(*patches.shape[:2], -1)
+    return patches, embedded @ network.filters
 
 
 def _classify(network: Network, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
