@@ -20,7 +20,7 @@ EMBEDDING_SIZE = 8
 FILTER_WIDTHS = (2, 3, 5)
 FILTERS_PER_WIDTH = 16
 REACH = max(FILTER_WIDTHS)
-WINDOWS_AT_ONCE = 32
+WINDOWS_AT_ONCE = 64
 
 
 class Network(NamedTuple):
