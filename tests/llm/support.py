@@ -17,14 +17,14 @@ ODD_ROWS = [
     (9003, " \t\n\x0b\x0c\r "),
     (9004, "One"),
     (9005, "TWO words"),
-    (9006, "Ärger İstanbul ΣΊΣΥΦΟΣ no break\x1cfile 😀 漢字\u0085end"),
+    (9006, "Ärger İstanbul ΣΊΣΥΦΟΣ\u00a0no break\x1cfile 😀 漢字\u0085end"),
     (9007, "a row that is there twice, word for word"),
     (9007, "a row that is there twice, word for word"),
     (9008, "one id with a first text"),
     (9008, "and under the same number something else entirely"),
     (None, "a text that has no id"),
     (None, None),
-    (-5, "﻿a negative id\x00and a nul"),
+    (-5, "\ufeffa negative id\x00and a nul"),
 ]
 
 # Names that the operators use for their own working columns and results.

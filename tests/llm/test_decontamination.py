@@ -48,7 +48,7 @@ def test_hits_equal_brute_force_among_common_words_and_odd_rows(spark, monkeypat
     draw = random.Random(10)
 
     def babble(words):
-        return "".join(draw.choice(["a", "A", "a", "b", "é", "É"]) + draw.choice([" ", "_", ",\n"]) for _ in range(words))
+        return "".join(draw.choice("aAabéÉ") + draw.choice([" ", "_", ",\n"]) for _ in range(words))
 
     items = [(n, babble(length)) for n, length in zip(range(5, 15), [6, 7, 9, 10, 10, 11, 14, 25, 25, 40])]
     items += [(20, "one"), (21, None), (22, "?!"), (None, "no id"), items[0], (5, "WORD for word"), (23, "echo " * 12)]
@@ -72,14 +72,16 @@ def test_a_stored_index_gives_exact_and_proximity_matches(spark, tmp_path):
     PositionalIndex.build(corpus(spark, texts.items()), str(tmp_path / "index"))
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
     assert index.rows.dropna(subset="term").count() == sum(len(text.split()) for text in texts.values())
-    matches = find_phrases(index, benchmark_phrases(corpus(spark, [(7, QUESTION)], ITEMS))).join(index.documents(), "doc")
+    phrases = benchmark_phrases(corpus(spark, [(7, QUESTION)], ITEMS))
+    matches = find_phrases(index, phrases).join(index.documents(), "doc")
     assert tuples(matches, "key.doc_id", "exact") == [(1, True), (2, False), (3, False)]
     assert tuples(matches.where("exact"), "start", "length") == [(60, 10)]
 
 
 def test_only_leaking_rows_are_dropped_even_where_ids_repeat_or_are_null(spark):
     near = QUESTION.replace("copper", "old copper")
-    clean, leaking = [*ODD_ROWS, (1, near)], [(9008, QUESTION), (None, f"Quiz: {QUESTION}?"), (2, QUESTION), (2, QUESTION)]
+    clean = [*ODD_ROWS, (1, near)]
+    leaking = [(9008, QUESTION), (None, f"Quiz: {QUESTION}?"), (2, QUESTION), (2, QUESTION)]
     docs, benchmark = corpus(spark, clean + leaking), corpus(spark, [(7, QUESTION)], ITEMS)
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(corpus(spark, clean))
     report = contamination_report(docs, benchmark).where("doc_id IN (1, 2)")
@@ -87,7 +89,8 @@ def test_only_leaking_rows_are_dropped_even_where_ids_repeat_or_are_null(spark):
 
 
 def test_the_report_equals_brute_force(spark, medium):
-    rows, items = stored_rows(medium, "documents", "doc_id", "text"), stored_rows(medium, "benchmark", "item_id", "text")
+    rows = stored_rows(medium, "documents", "doc_id", "text")
+    items = stored_rows(medium, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, found in brute_force(rows, items)

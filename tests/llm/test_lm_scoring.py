@@ -64,7 +64,8 @@ def test_many_blocks_and_shards_give_the_recursive_scores(spark, order):
     draw = random.Random(9)
     rows = [(n, " ".join(draw.choices("aaaabbCcd", k=n % 9))) for n in range(200)] + ODD_ROWS
     rows += [(n, prose(n % 25, 150)) for n in range(200, 240)] + [(301, prose(301, 20_000))]
-    scored = score_documents(corpus(spark, rows), F.col("doc_id") % 3 > 0, order, block_bytes=2000, entries_per_shard=3000)
+    training = F.col("doc_id") % 3 > 0
+    scored = score_documents(corpus(spark, rows), training, order, block_bytes=2000, entries_per_shard=3000)
     assert_same_scores(scored, brute_force(rows, lambda doc_id: (doc_id or 0) > 0 and doc_id % 3, order))
 
 

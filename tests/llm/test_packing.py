@@ -17,7 +17,7 @@ from tillsight.llm import jobs, tokenizing
 from tillsight.llm.packing import bucket_sequences, decompose, write_buckets
 from tillsight.llm.tokenizing import BatchEncoder
 
-TRICKY = [" ", "  ", "\n", "\t", "\r\n", " ", "\u0085", "　", "'s", "'", "é", "a", "7", ".", "<|endoftext|>"]
+TRICKY = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u0085", "\u3000", "'s", "'", "é", "a", "7", ".", "<|endoftext|>"]
 
 
 def definition(name="byte_bpe_50k.json"):

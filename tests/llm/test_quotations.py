@@ -23,7 +23,7 @@ def mail(spark):
     rows = [
         ("ask", 1, "user", "My kettle leaks at the base. Can it be mended?\nIt is two years old."),
         ("other", 2, "user", "Where is my parcel?"),
-        ("answer", 3, "assistant", "On Monday, Sam wrote:\r\n\r\n> my KETTLE leaks\r\n> at the base.\r\n\r\nTry a seal."),
+        ("answer", 3, "assistant", "Today, Sam wrote:\r\n\r\n> my KETTLE leaks\r\n> at the base.\r\n\r\nTry a seal."),
         ("thanks", 5, "user", "That worked.\n\n> Try a seal.\n> Sam wrote:\n >> My kettle leaks at the base."),
         ("inline", 6, "assistant", "> Can it be mended?\nNo.\n> It is two years old.\n  Buy anew, as 2 > 1."),
         ("gap", 7, None, "Agreed.\n> This message was lost.\n> > Where is my parcel?"),

@@ -128,8 +128,8 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = SLOP) -
     """
     plans = _rarest_first(index, phrases)
     steps = F.col("steps")
-    second = F.coalesce(F.get(steps, 1), steps[0])
-    anchors = plans.select("phrase", steps[0]["term"].alias("term"), steps[0]["offset"].alias("at"), second.alias("step"))
+    rarest, second = steps[0], F.coalesce(F.get(steps, 1), steps[0])
+    anchors = plans.select("phrase", rarest["term"].alias("term"), rarest["offset"].alias("at"), second.alias("step"))
     start = F.col("position") - F.col("at")
     candidates = index.rows.join(anchors, "term").select("doc", "phrase", start.alias("start"), "step")
     paired = _intersect(candidates, index.postings(anchors.select("step.term")), slop, "left_semi")

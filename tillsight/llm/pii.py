@@ -66,7 +66,7 @@ def fit_span_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, preci
         return 2 * shared >= candidate["end"] - candidate["start"]
 
     texts = _with_matches(annotated.select(text_or_empty().alias("text"), "spans"))
-    described = texts.select(F.xxhash64("text").alias("turn"), "spans", F.explode("candidates").alias("candidate")).select(
+    described = texts.withColumn("turn", F.xxhash64("text")).withColumn("candidate", F.explode("candidates")).select(
         "turn",
         "candidate.generator",
         features(candidate).alias("features"),

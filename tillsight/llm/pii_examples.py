@@ -83,10 +83,11 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
         return _pick(F.split(F.coalesce(F.try_element_at(alphabets, mark), mark), ""), place)
 
     rows = spark.range(count).select("id", _pick(families).alias("family"))
+    shape = _pick(F.col("family.shapes"), F.lit("shape"))
     drawn = rows.select(
         "family.personal",
         F.split(_pick(F.col("family.frames"), F.lit("frame")), r"\{\}").alias("frame"),
-        F.array_join(F.transform(F.split(_pick(F.col("family.shapes"), F.lit("shape")), ""), character), "").alias("value"),
+        F.array_join(F.transform(F.split(shape, ""), character), "").alias("value"),
     )
     start = F.length(F.col("frame")[0])
     span = F.struct(start.alias("start"), (start + F.length("value")).alias("end"))
