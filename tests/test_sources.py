@@ -1,8 +1,10 @@
 """Storage: loads that replace, append and merge in one step, CSV and JDBC round trips, and input sources."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +15,7 @@ from tillsight import Database, Star, open_star
 from tillsight.operators.audits import load_audit
 from tillsight.plans import demand, publishing, segments
 from tillsight.schemas import EXPORT_HEADINGS
+from tillsight.session import SCALE_SETTINGS, SETTINGS, run_together
 from tillsight.sources import scratch
 from tillsight.sources import warehouse as storage
 from tillsight.sources.database import URL_VARIABLE
@@ -64,7 +67,7 @@ def test_a_batch_is_appended_once(spark, warehouse):
 
 
 def test_merges_give_the_same_rows_before_and_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MERGES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
     latest, sums = warehouse.table("latest"), warehouse.table("sums")
     for batch, changes in enumerate([[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", None), ("c", 5)]]):
         rows = spark.createDataFrame(changes, "key string, value long")
@@ -75,6 +78,16 @@ def test_merges_give_the_same_rows_before_and_after_compaction(spark, warehouse,
     assert len(latest.locations()) == 2
 
 
+def test_many_appends_leave_few_folders_and_a_large_old_one_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+    (oldest,) = warehouse.table("numbers").append(spark.range(100)).locations()
+    for number in range(100, 112):
+        folders = warehouse.table("numbers").append(spark.range(number, number + 1, 1, 1), number).locations()
+        assert len(folders) <= 3 and folders[0] == oldest
+    assert warehouse.table("numbers").last_load.number == 13
+    assert tuples(warehouse.table("numbers").read()) == [(number,) for number in range(112)]
+
+
 def test_a_group_is_replaced_whole_or_not_at_all(spark, warehouse):
     group = warehouse.group("report").publish({"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(PySparkException):
@@ -191,6 +204,35 @@ def test_a_scratch_scope_removes_only_what_was_written_in_it(spark):
     assert before.count() == 2
 
 
+def test_concurrent_scratch_scopes_leave_each_other_alone(spark):
+    meeting = Barrier(2, timeout=120)
+
+    def leaves_first():
+        with scratch.scratch_scope(spark):
+            meeting.wait()
+            meeting.wait()
+        meeting.wait()
+
+    with ThreadPoolExecutor(1) as pool, scratch.scratch_scope(spark):
+        pool.submit(leaves_first)
+        meeting.wait()
+        (rows,) = run_together(spark, lambda: scratch.materialize(spark.range(0, 2, 1, 1)))
+        meeting.wait()
+        meeting.wait()
+        assert rows.count() == 2
+    assert not os.path.exists(rows.inputFiles()[0].removeprefix("file://"))
+
+
+def test_a_callers_session_gets_the_scale_settings_but_keeps_its_own_choices(spark, small, caplog):
+    own, (chosen, *others) = spark.newSession(), SCALE_SETTINGS
+    own.conf.set(chosen, "false")
+    for name in others:
+        own.conf.unset(name)
+    open_star(own, small)
+    assert [own.conf.get(name) for name in others] == [SETTINGS[name] for name in others]
+    assert own.conf.get(chosen) == "false" and f"{chosen} is false" in caplog.text
+
+
 def test_a_cluster_must_name_its_shared_folder():
     settings = {"spark.master": "yarn", "spark.app.id": "app"}
     cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))

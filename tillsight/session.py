@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -33,6 +38,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The settings that decide whether a job holds up at scale. A running session can still take them on.
+SCALE_SETTINGS = [name for name in SETTINGS if name.startswith(("spark.sql.adaptive.", "spark.sql.streaming."))]
+
+_adopted: WeakSet[SparkSession] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -40,10 +50,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def adopt_session(spark: SparkSession) -> None:
+    """Give a caller's own session, once, the settings that split hot join keys and keep stream state off the heap.
+
+    A value that the caller chose stays, and is reported if it differs.
+    """
+    if spark in _adopted:
+        return
+    for name in SCALE_SETTINGS:
+        chosen = spark.conf.get(name, None)
+        if chosen is None:
+            spark.conf.set(name, SETTINGS[name])
+        elif chosen != SETTINGS[name]:
+            log.warning("%s is %s, but large or skewed inputs need %s", name, chosen, SETTINGS[name])
+    _adopted.add(spark)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that a short one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

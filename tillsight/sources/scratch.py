@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from tillsight.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TASK_BYTES = 16 * 2**20
 
-_materialized: list[str] = []
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -53,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     so a later join broadcasts these rows only while they are small, and can split hot keys when they aren't.
     """
     path, stored = _store(rows, rows.sparkSession)
-    _materialized.append(path)
+    _scope.get([]).append(path)
     return stored
 
 
@@ -94,16 +95,19 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the intermediate tables that ``materialize`` wrote meanwhile in this process.
+    """Remove, on leaving, the intermediate tables that ``materialize`` wrote for the code inside it.
 
-    Use it around a whole job: results that weren't stored or fetched inside can't be computed afterwards.
+    Use it around a whole job: results that weren't stored or fetched inside can't be computed afterwards. Jobs
+    in other threads keep their own tables.
     """
-    first = len(_materialized)
+    written: list[str] = []
+    outer = _scope.set(written)
     try:
         yield
     finally:
-        while len(_materialized) > first:
-            Folder(spark, _materialized.pop()).remove()
+        _scope.reset(outer)
+        for path in written:
+            Folder(spark, path).remove()
 
 
 @contextmanager

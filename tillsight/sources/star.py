@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.schemas import EXPORT_HEADINGS, INPUT_TABLES
+from tillsight.session import adopt_session
 from tillsight.sources.database import Database
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Table, TableGroup
@@ -133,6 +134,7 @@ def _first_found(stars: list[Star], name: str) -> DataFrame:
 
 def open_star(spark: SparkSession, source: Source) -> Star:
     """The input tables in a job's ``source``. Given several places, each table comes from the first that has it."""
+    adopt_session(spark)
     if isinstance(source, list):
         return Star(partial(_first_found, [open_star(spark, place) for place in source]))
     return source if isinstance(source, Star) else Star(partial(read_table, spark, source))

@@ -34,7 +34,7 @@ from tillsight.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-MERGES_BETWEEN_COMPACTIONS = 16
+MAX_FOLDERS = 16
 
 
 class LoadError(RuntimeError):
@@ -51,7 +51,11 @@ def _new_folder() -> str:
     return f"data-{uuid4().hex}"
 
 
-def _counting(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+def _record_name(number: int) -> str:
+    return f"_loads/{number:010d}.json"
+
+
+def counting(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run a write and return the number of rows that went into it, without computing them twice."""
     produced = Observation()
     write(rows.observe(produced, F.count("*").alias("rows")))
@@ -63,7 +67,7 @@ class Load:
     """The record of one finished write: ``rows`` were written, and ``folders`` now make up the table.
 
     With ``keys``, the folders are merges whose rows are combined per key: added up if ``additive``, and otherwise
-    replaced by the newest.
+    replaced by the newest. ``sizes`` has the number of rows in each folder.
     """
 
     folders: list[str]
@@ -74,6 +78,7 @@ class Load:
     keys: Sequence[str] = ()
     additive: bool = False
     number: int = 1
+    sizes: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
 class _LoadedFolder:
@@ -83,12 +88,19 @@ class _LoadedFolder:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
+        self._newest_seen = 0
 
     @property
     def last_load(self) -> Load | None:
-        """The newest finished write, if there was one."""
-        record = self._folder.last_name("_loads/*.json")
-        return Load(**json.loads(self._folder.read_text(f"_loads/{record}"))) if record else None
+        """The newest finished write, if there was one. Records have no gaps, so a few probes replace a listing."""
+        number, stride = self._newest_seen, 1
+        while stride:
+            if self._folder.has(_record_name(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._newest_seen = number
+        return Load(**json.loads(self._folder.read_text(_record_name(number)))) if number else None
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
@@ -115,7 +127,7 @@ class _LoadedFolder:
         if after:
             batch = after.batch if load.batch is None else load.batch
             load = dataclasses.replace(load, number=after.number + 1, batch=batch)
-        self._folder.create_text(f"_loads/{load.number:010d}.json", json.dumps(dataclasses.asdict(load)))
+        self._folder.create_text(_record_name(load.number), json.dumps(dataclasses.asdict(load)))
         log.info("%s: stored %d rows %s", self.path, load.rows, load.notes or "")
 
 
@@ -123,7 +135,7 @@ class Table(_LoadedFolder):
     """A Parquet table that is replaced, appended to or merged into.
 
     A write may carry a rising ``batch`` number. One whose number was already reached is skipped, which makes
-    a retried job or micro-batch harmless.
+    a retried job or micro-batch harmless. However many writes there were, the rows lie in a few folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -132,7 +144,9 @@ class Table(_LoadedFolder):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        load = self._require_load()
+        return self._rows_of(self._require_load())
+
+    def _rows_of(self, load: Load) -> DataFrame:
         schema = StructType.fromJson(load.schema)
         if not load.keys or len(load.folders) == 1:
             return self._scan(load.folders, schema)
@@ -169,10 +183,9 @@ class Table(_LoadedFolder):
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None, additive: bool = False) -> Self:
         """Apply changes that hold one row per key: in place of the stored row or, if ``additive``, on top of it.
 
-        Only the changes are written. Every few merges the table is compacted, so that reads stay cheap.
+        Only the changes are written.
         """
-        self._extend(changes, batch, keys=list(keys), additive=additive)
-        return self.compact() if len(self.locations()) > MERGES_BETWEEN_COMPACTIONS else self
+        return self._extend(changes, batch, keys=list(keys), additive=additive)
 
     def compact(self) -> Self:
         """Fold the folders that many small writes have left into one, of evenly sized files."""
@@ -186,14 +199,24 @@ class Table(_LoadedFolder):
             raise LoadError(f"{self.path}: can't add rows of another schema, {rows.schema.simpleString()}")
         load = self._write_folder(rows, batch=batch, **details)
         if previous:
-            load = dataclasses.replace(load, folders=previous.folders + (load.folders if load.rows else []))
-        self._record(load, after=previous)
+            folders = previous.folders + (load.folders if load.rows else [])
+            load = dataclasses.replace(load, folders=folders, sizes=previous.sizes | (load.sizes if load.rows else {}))
+        self._record(self._fold_newest(load) if len(load.folders) > MAX_FOLDERS else load, after=previous)
         return self
 
+    def _fold_newest(self, load: Load) -> Load:
+        """Fold the newest folders into one. A large old one joins in only once those after it are as large."""
+        sizes = [load.sizes.get(folder, 0) for folder in load.folders]
+        first = next((at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        newest = self._rows_of(dataclasses.replace(load, folders=load.folders[first:]))
+        folded = self._write_folder(newest.hint("rebalance", *self.partition_by))
+        kept = dict(zip(load.folders[:first], sizes)) | folded.sizes
+        return dataclasses.replace(load, folders=list(kept), sizes=kept)
+
     def _write_folder(self, rows: DataFrame, **details) -> Load:
         folder = _new_folder()
-        produced = _counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
-        return Load([folder], rows.schema.jsonValue(), produced, **details)
+        produced = counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
+        return Load([folder], rows.schema.jsonValue(), produced, sizes={folder: produced}, **details)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(self.partition_by).parquet(path)
@@ -225,7 +248,7 @@ class TableGroup(_LoadedFolder):
         previous, folder = self.last_load, _new_folder()
 
         def write(name: str) -> int:
-            return _counting(tables[name], lambda rows: rows.write.parquet(f"{self.path}/{folder}/{name}"))
+            return counting(tables[name], lambda rows: rows.write.parquet(f"{self.path}/{folder}/{name}"))
 
         counts = run_together(self.spark, *(partial(write, name) for name in tables))
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
