@@ -3,9 +3,11 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from string import ascii_uppercase
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, run_sql, sale, star_of, tuples, week
@@ -116,6 +118,49 @@ def test_best_seller_lists_reach_past_what_a_wholesaler_owns(spark):
     assert tuples(lists) == [(1, 25, 1), (1, 26, 2), (2, 1, 1), (2, 2, 2)]
 
 
+def test_lists_equal_those_from_every_link_however_far_down(spark):
+    draw = random.Random(8)
+    links = {(a, b): draw.randint(1, 30) / 30 for a in range(40) for b in range(40) if a != b}
+    closest = sorted(range(1, 40), key=lambda other: (-links[0, other], other))
+    links |= {(a, b): 0.01 for a in closest[:10] for b in range(40) if a != b}
+    owners = {0: {0, *closest[:10]}, **{size: set(draw.sample(range(40), size)) for size in (1, 5, 20, 38, 40)}}
+    owned = spark.createDataFrame(
+        [(customer, product, False) for customer, products in owners.items() for product in products],
+        "customer_key long, product_key long, lately boolean",
+    )
+    rows = [(*ends, affinity) for ends, affinity in links.items()]
+    companions = spark.createDataFrame(rows, ["product_key", "companion", "affinity"])
+    no_best_sellers = owned.limit(0).select("customer_key", "product_key", F.lit(1).alias("list_rank"))
+    lists = recommendations.recommend(owned, companions, no_best_sellers, n=3)
+    found = tuples(lists, "customer_key", "list_rank", "product_key")
+
+    def best(products):
+        return sorted(set(range(40)) - products, key=lambda new: (-max(links[own, new] for own in products), new))[:3]
+
+    assert found == [(customer, *entry) for customer, own in owners.items() for entry in enumerate(best(own), start=1)]
+    assert found[0] == (0, 1, closest[10])
+
+
+def test_products_with_only_rare_words_are_placed_among_hundreds_of_words(spark):
+    draw = random.Random(7)
+    names = ["".join(draw.choices(ascii_uppercase, k=8)) for _ in range(450)]
+    baskets = [draw.sample(range(start, start + 150), 6) for start in (0, 150, 300) for _ in range(400)]
+    sales = [sale(invoice=str(number), product=key) for number, keys in enumerate(baskets) for key in keys]
+    sold_then_unsold = [f"{draw.choice(['OAK', 'TIN'])} {name}" for name in names] + names
+    star = star_of(spark, sales, dim_product=[(key, str(key), text) for key, text in enumerate(sold_then_unsold)])
+    found = [name for _, name in tuples(categories.categorise_products(star.products, star.sales, k=3))]
+    assert found == [found[start] for start in (0, 150, 300) for _ in range(150)] * 2
+    assert len(set(found)) == 3 and set(" / ".join(found).split(" / ")) < set(names)
+
+
+def test_a_model_with_nothing_to_learn_replaces_the_stored_one_and_says_so(spark, small, warehouse, caplog):
+    learning.churn_scores(spark, small, warehouse.root)
+    learning.churn_scores(spark, star_of(spark, [sale(week(0)), sale(week(30))]), warehouse.root)
+    stored = warehouse.model("churn_model").load(PipelineModel)
+    assert tuples(stored.transform(spark.range(1))) == [(0, None)]
+    assert "churn_model: nothing to learn" in caplog.text
+
+
 def test_categories_follow_articles_and_not_materials(spark):
     draw = random.Random(6)
     kinds = [["TROWEL", "DIBBER", "RAKE", "HOE"], ["LADLE", "SIEVE", "WHISK", "PAN"], ["KITE", "DRUM", "DOLL", "TOP"]]
@@ -124,8 +169,7 @@ def test_categories_follow_articles_and_not_materials(spark):
     sales = [sale(invoice=str(number), product=key) for number, keys in enumerate(baskets) for key in keys]
     never_sold = ["RED GLASS TROWEL", None]
     star = star_of(spark, sales, dim_product=[(key, str(key), text) for key, text in enumerate(texts + never_sold)])
-    companions = recommendations.product_companions(star.sales, star.products)
-    found = [name for _, name in tuples(categories.categorise_products(star.products, companions, k=3))]
+    found = [name for _, name in tuples(categories.categorise_products(star.products, star.sales, k=3))]
     for start, kind in zip((0, 12, 24), kinds):
         (name,) = set(found[start : start + 12])
         assert set(name.split(" / ")) < set(kind)

@@ -1,8 +1,8 @@
 """Product recommendations from an item-to-item model (Linden, Smith and York, 2003).
 
 A factor model would have to score every customer against every product. Here the work follows the purchases:
-each product a customer owns votes for its closest companions, votes count more for products that have lately
-been finding new buyers, and best sellers fill what is left of the list.
+a product scores by its strongest link to one that the customer owns, links count more for products that have
+lately been finding new buyers, and best sellers fill what is left of the list.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tillsight.models.customer_outlook import with_cutoff
 from tillsight.operators.baskets import build_baskets, directed_rules, pair_metrics
 from tillsight.operators.joins import star_inner
+from tillsight.operators.pairing import COUNT
 from tillsight.operators.ranking import numbered, top_per_group
-from tillsight.sources.scratch import clustered, materialize
+from tillsight.sources.scratch import materialize
 
 LIST_LENGTH = 10
-COMPANIONS = 10
-MIN_SHARED_BASKETS = 3
+DEEPENING = 4
 BEST_SELLERS = 100
 MOMENTUM_DAYS = 120
 
@@ -56,31 +56,52 @@ def popular_products(owned: DataFrame, n: int = LIST_LENGTH, head: int = BEST_SE
     return top_per_group(unowned, ["customer_key"], ["place"], n, "list_rank").select(*OWNED, "list_rank")
 
 
-def product_companions(sales: DataFrame, products: DataFrame, n: int = COMPANIONS) -> DataFrame:
-    """Each product's ``n`` closest ``companion`` products, by the cosine ``affinity`` of their baskets."""
+def product_companions(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every ``companion`` with which a product has an ``affinity``.
+
+    That is the cosine of their baskets, with the first shared basket put down to chance.
+    """
     baskets = build_baskets(sales, products, identity=["product_key"])
-    rules = directed_rules(pair_metrics(baskets, MIN_SHARED_BASKETS)).select(
+    return directed_rules(pair_metrics(baskets, min_count=2)).select(
         F.col("item_id_a").alias("product_key"),
         F.col("item_id_b").alias("companion"),
-        F.sqrt(F.col("support") * F.col("lift")).alias("affinity"),
+        (F.sqrt(F.col("support") * F.col("lift")) * (1 - 1 / F.col(COUNT))).alias("affinity"),
     )
-    closest = top_per_group(rules, ["product_key"], [F.desc("affinity"), "companion"], n, "place")
-    return materialize(closest.drop("place"))
+
+
+def _strongest_links(owned: DataFrame, links: DataFrame, n: int) -> DataFrame:
+    """Each customer's ``n`` unowned products with the highest ``score`` on a link from an owned one.
+
+    The result is that of trying every link, which would nearly pair all customers with all products. Instead each
+    owned product's links are read best first, in ever longer stretches, and only for as long as the last one read
+    still beats the customer's n-th best (the threshold algorithm of Fagin, Lotem and Naor, 2003).
+    """
+    ranked = materialize(numbered(links, ["product_key"], [F.desc("score"), "companion"], "place"))
+    best_first = [F.desc("score"), "product_key"]
+    reading, best, first, last = owned.select(*OWNED), None, 1, n
+    while best is None or not reading.isEmpty():
+        stretch = reading.join(ranked.where(F.col("place").between(first, last)), "product_key")
+        offers = stretch.select("customer_key", F.col("companion").alias("product_key"), "score")
+        scored = (offers if best is None else offers.union(best)).groupBy(*OWNED).agg(F.max("score").alias("score"))
+        unowned = scored.join(owned, OWNED, "left_anti")
+        best = materialize(top_per_group(unowned, ["customer_key"], best_first, n, "place").drop("place"))
+        bars = best.groupBy("customer_key").agg(F.when(F.count("*") == n, F.min("score")).alias("bar"))
+        ends = reading.join(ranked.where(F.col("place") == last), "product_key").join(bars, "customer_key", "left")
+        reading = materialize(ends.where(F.col("bar").isNull() | (F.col("score") >= F.col("bar"))).select(*OWNED))
+        first, last = last + 1, last * DEEPENING
+    return best
 
 
 def recommend(owned: DataFrame, companions: DataFrame, popular: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Each customer's ``n`` best unowned products, with ``list_rank``."""
     momentum = owned.groupBy(F.col("product_key").alias("companion")).agg(F.count_if("lately").alias("new_buyers"))
-    # Whole numbers add up to the same score in any order, which keeps the lists repeatable.
-    vote = (F.col("affinity") * (F.col("new_buyers") + 0.5) * 1e6).cast("long").alias("vote")
-    ballots = materialize(companions.join(momentum, "companion").select("product_key", "companion", vote))
-    voters = clustered(owned, "customer_key")
-    votes = voters.join(ballots, "product_key").select("customer_key", "companion", "vote").toDF(*OWNED, "vote")
+    score = (F.col("affinity") * (F.col("new_buyers") + 0.5)).alias("score")
+    links = materialize(companions.join(momentum, "companion").select("product_key", "companion", score))
     candidates = (
-        votes.unionByName(popular, allowMissingColumns=True)
+        _strongest_links(owned, links, n)
+        .unionByName(popular, allowMissingColumns=True)
         .groupBy(*OWNED)
-        .agg(F.sum("vote").alias("score"), F.min("list_rank").alias("popular_rank"))
-        .join(owned, OWNED, "left_anti")
+        .agg(F.max("score").alias("score"), F.min("list_rank").alias("popular_rank"))
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popular_rank"), "product_key"]
     return top_per_group(candidates, ["customer_key"], best_first, n, "list_rank").select(*OWNED, "list_rank")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.sources.scratch import cached
 from tillsight.sources.warehouse import StoredModel
 
+log = logging.getLogger(__name__)
+
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that Spark ML reads."""
@@ -23,11 +27,15 @@ def fit_and_predict(
 ) -> DataFrame:
     """Train on ``label``, store the model, and add the stored model's ``prediction`` to the scoring rows.
 
-    Labels that never vary leave nothing to learn. The prediction is then that label, or null without any.
+    Labels that never vary leave nothing to learn. The stored model then predicts that label, or null without any.
     """
     with cached(with_features(training, features).select("features", "label")) as examples:
         least, greatest = examples.agg(F.min("label"), F.max("label")).first()
         if least == greatest:
-            return scoring.withColumn("prediction", F.lit(least).cast("double"))
-        store.save(GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-4).fit(examples))
-    return store.load(GeneralizedLinearRegressionModel).transform(with_features(scoring, features)).drop("features")
+            log.warning("%s: nothing to learn from, so the model always predicts %s", store.path, least)
+            constant = "NULL" if least is None else least
+            model = SQLTransformer(statement=f"SELECT *, double({constant}) AS prediction FROM __THIS__")
+        else:
+            model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-4).fit(examples)
+    stored = store.save(PipelineModel([model])).load(PipelineModel)
+    return stored.transform(with_features(scoring, features)).drop("features")
