@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import product
 from statistics import fmean, median, pstdev
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -46,7 +47,7 @@ def smooth(values, alpha, beta, phi, gamma=None):
         trend = beta * (level - previous) + (1 - beta) * phi * trend
         season.append(0 if gamma is None else gamma * (value - expected) + (1 - gamma) * season[-52])
     damped = (sum(phi**step for step in range(1, ahead + 2)) for ahead in range(8))
-    return sse, [max(level + steps * trend + season[ahead - 52], 0) for ahead, steps in enumerate(damped)]
+    return sse, [np.maximum(level + steps * trend + season[ahead - 52], 0) for ahead, steps in enumerate(damped)]
 
 
 def test_gaps_are_filled_within_each_series_only(spark):
@@ -107,6 +108,19 @@ def test_store_fits_follow_from_their_parameters_and_beat_the_grid(spark, reques
         assert fit.sse <= min(smooth(values, *candidate)[0] for candidate in grid) * (1 + 1e-12)
 
 
+def test_fits_come_within_half_a_percent_of_a_dense_search(medium):
+    series = list(series_in(medium).values())[::4]
+    for values, fit in zip(series, smoothing.fit_batch(pa.array(series), 52, denoise=False).to_pylist()):
+        axes = [np.geomspace(0.01, 1, 22), np.linspace(0, 1, 9) ** 2, np.linspace(0.8, 0.98, 5)]
+        axes += [np.linspace(0, 1, 6) ** 2] if len(values) >= 104 else []
+        assert fit["sse"] <= 1.005 * np.min(smooth(values, *np.meshgrid(*axes))[0]) + 1e-9
+
+
+def test_ranges_reach_back_to_the_first_training_week(spark):
+    star = weekly_sales(spark, [50] * 60 + [0] * 30 + [0] * 8)
+    assert set(tuples(demand.forecast_intervals(spark, star), "lower_units", "upper_units")) == {(0, 50)}
+
+
 def test_stored_models_forecast_without_refitting(spark, small, warehouse):
     fits, series = demand.seasonal_model_fit(spark, small, warehouse.root).collect(), series_in(small)
     future = forecasting.future_weeks(warehouse.table("seasonal_models").read())

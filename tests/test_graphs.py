@@ -49,6 +49,14 @@ def test_communities_separate_weakly_linked_cliques(spark):
     assert groups_of(found) == set(map(frozenset, cliques))
 
 
+def test_communities_go_on_merging_for_as_many_levels_as_help(spark):
+    ring = [(node, (node + 1) % 900, 1.0) for node in range(900)]
+    groups = groups_of(tuples(graphs.communities(spark.createDataFrame(ring, EDGES), 0.01), "node", "community"))
+    inside = sum(any(a in group and b in group for group in groups) for a, b, _ in ring) / 900
+    best_possible = 1 - 2 / 30
+    assert inside - sum((len(group) / 900) ** 2 for group in groups) > best_possible - 0.02
+
+
 def test_product_ranges_have_high_modularity(spark, medium):
     rows = affinity.product_communities(spark, medium).collect()
     links = run_sql(medium, f"FROM ({affinity_sql.ASSOCIATION_RULES}) WHERE lift >= 2").to_pandas()

@@ -24,10 +24,12 @@ from tillsight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The coarse grid that the search starts from, and the box in which it then refines the best candidate.
-ALPHAS, BETAS, GAMMAS, PHIS = (0.05, 0.1, 0.2, 0.4, 0.7), (0.01, 0.1, 0.3), (0.01, 0.1, 0.3), (0.8, 0.9, 0.98)
+# The coarse grid that the search starts from, and the box in which it then refines the best candidates.
+ALPHAS, BETAS, GAMMAS, PHIS = (0.01, 0.05, 0.1, 0.2, 0.4, 0.7), (0.01, 0.1, 0.3, 1), (0.01, 0.1, 0.3), (0.8, 0.9, 0.98)
 LOWEST, HIGHEST = (0.01, 0.0, 0.0, 0.8), (1.0, 1.0, 1.0, 0.98)
-REFINING_FACTORS, STEP_SCALES = (2.0, 1.4, 1.2, 1.1), (1, 1, 1, 0.1)
+# Refining moves the square roots of the parameters, by these steps at first. It ends when not even a small
+# fraction of a step lowers the error noticeably.
+FIRST_STEPS, SMALLEST_FRACTION, LEAST_GAIN = (0.05, 0.16, 0.1, 0.02), 1 / 16, 1e-5
 
 STARTING_WEEKS = 10
 SERIES_PER_CHUNK = 256
@@ -106,20 +108,42 @@ def _agreed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _search(table: np.ndarray, lengths: np.ndarray, start: State) -> tuple[np.ndarray, np.ndarray]:
-    """Best of the grid, then of its neighbours at shrinking distances. Arrays are parameter, series, candidate."""
+    """Refine the best grid points and keep the winner. Arrays are parameter, series, candidate.
+
+    A steady trend and a lively one often lie in separate valleys, so the best point of either kind is refined.
+    """
     cycle, each = len(start[2]), np.arange(len(table))
     grid = np.array(list(product(ALPHAS, BETAS, GAMMAS if cycle > 1 else (0.0,), PHIS))).T
+    errors = _smooth(table, lengths, start, np.repeat(grid[:, None, :], len(table), axis=1))[0]
+    steady = grid[1] == BETAS[0]
+    origins = np.stack([grid[:, kind][:, errors[:, kind].argmin(axis=1)] for kind in (steady, ~steady)], axis=2)
+    refined = _refine(table, lengths, start, np.repeat(each, 2), origins.reshape(4, -1)).reshape(origins.shape)
 
-    def best_of(candidates: np.ndarray) -> np.ndarray:
-        return candidates[:, each, _smooth(table, lengths, start, candidates)[0].argmin(axis=1), None]
-
-    best = best_of(np.repeat(grid[:, None, :], len(table), axis=1))
-    moves = np.hstack([np.zeros((4, 1)), np.diag(STEP_SCALES), -np.diag(STEP_SCALES)])[:, None, :]
-    for factor in REFINING_FACTORS:
-        best = best_of(np.clip(best * factor**moves, np.reshape(LOWEST, (4, 1, 1)), np.reshape(HIGHEST, (4, 1, 1))))
-    sse, level, trend, season = _smooth(table, lengths, start, best)
+    sse, level, trend, season = _smooth(table, lengths, start, refined)
+    best = each, sse.argmin(axis=1)
     upcoming = (lengths[:, None] + np.arange(cycle)) % cycle
-    return np.vstack([best[:, :, 0], sse.T, level.T, trend.T]), season[upcoming, each[:, None], 0]
+    figures = np.vstack([refined[:, *best], sse[best], level[best], trend[best]])
+    return figures, season[upcoming, each[:, None], best[1][:, None]]
+
+
+def _refine(table: np.ndarray, lengths: np.ndarray, start: State, series: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Pattern search from each point: take the best move while one helps, and halve the step when none does.
+
+    Moves change one parameter, or trade beta against alpha or phi, which is the way the valleys run.
+    """
+    axes = np.eye(4)[:, [0, 1, 2, 3] if len(start[2]) > 1 else [0, 1, 3]]
+    ways = np.column_stack([axes, (-1, 1, 0, 0), (0, 1, 0, -1)]) * np.reshape(FIRST_STEPS, (4, 1))
+    moves = np.hstack([np.zeros((4, 1)), ways, -ways])[:, None, :]
+    lowest, highest = (np.reshape(bound, (4, 1, 1)) for bound in (LOWEST, HIGHEST))
+    points, fractions = points.copy(), np.ones(len(series))
+    while len(active := np.flatnonzero(fractions >= SMALLEST_FRACTION)):
+        roots = np.maximum(np.sqrt(points[:, active, None]) + moves * fractions[active, None], 0)
+        candidates, rows = np.clip(roots**2, lowest, highest), series[active]
+        errors = _smooth(table[rows], lengths[rows], tuple(part[..., rows] for part in start), candidates)[0]
+        helps = errors.min(axis=1) < errors[:, 0] * (1 - LEAST_GAIN)
+        points[:, active[helps]] = candidates[:, helps, errors[helps].argmin(axis=1)]
+        fractions[active[~helps]] /= 2
+    return points
 
 
 def _smooth(table: np.ndarray, lengths: np.ndarray, start: State, candidates: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -16,6 +16,12 @@ FOLD_OFFSETS = (2, 10, 18)
 TEST_WEEKS = 2
 
 
+def check_fold_offsets(offsets: Sequence[int]) -> None:
+    """Fail unless the offsets are one or more different whole numbers of weeks."""
+    if not offsets or len(set(offsets)) < len(offsets) or not all(isinstance(n, int) and n >= 0 for n in offsets):
+        raise ValueError(f"Fold offsets must be different whole numbers from 0, not {offsets!r}")
+
+
 def rolling_origin_folds(
     series: DataFrame, offsets: Sequence[int] = FOLD_OFFSETS, test_weeks: int = TEST_WEEKS, min_train_weeks: int = 2
 ) -> DataFrame:
@@ -82,19 +88,39 @@ def backtest_summary(scores: DataFrame) -> DataFrame:
     )
 
 
+def _tail_value(weighted: Column, share: float) -> Column:
+    """The ``value`` at which the ``weight`` of the sorted entries, added from the first on, passes ``share``."""
+
+    def step(so_far: Column, entry: Column) -> Column:
+        passed = F.struct(entry["value"].alias("value"), (so_far["weight"] + entry["weight"]).alias("weight"))
+        return F.when(so_far["weight"] < share, passed).otherwise(so_far)
+
+    nothing = F.struct(F.lit(None).cast("long").alias("value"), F.lit(0.0).alias("weight"))
+    return F.aggregate(weighted, nothing, step)["value"]
+
+
 def holdout_intervals(
-    series: DataFrame, coverage: float = 0.8, holdout: int = HORIZON, recent_weeks: int = 26
+    series: DataFrame,
+    coverage: float = 0.8,
+    holdout: int = HORIZON,
+    min_train_weeks: int = 26,
+    half_life_weeks: float = 13,
 ) -> DataFrame:
     """Forecast each series' last weeks from its earlier ones, with a range that should hold ``coverage`` of them.
 
-    Weekly demand is mostly zeros with rare bulk orders, so a symmetric normal band fits it badly. The range
-    runs between empirical quantiles of the recent training weeks, stretched to include the trend forecast.
+    Weekly demand is mostly zeros with rare bulk orders, so a symmetric normal band fits it badly. The range runs
+    between quantiles of all training weeks, weighted by their age, and is stretched to include the trend forecast.
     """
-    predictions = backtest_predictions(rolling_origin_folds(series, [0], holdout, recent_weeks), period=None)
-    recent = F.sort_array(F.slice("units", -recent_weeks, recent_weeks))
-    # A new week is equally likely to fall into any of the gaps that the recent weeks leave.
-    outside = max(round((1 - coverage) / 2 * (recent_weeks + 1)), 1)
-    bounded = predictions.withColumns({"low": F.element_at(recent, outside), "high": F.element_at(recent, -outside)})
+    predictions = backtest_predictions(rolling_origin_folds(series, [0], holdout, min_train_weeks), period=None)
+    decay, weeks = F.lit(0.5 ** (1 / half_life_weeks)), F.size("units")
+
+    def weighed(value: Column, place: Column) -> Column:
+        weight = decay ** (weeks - 1 - place) * (1 - decay) / (1 - decay**weeks)
+        return F.struct(value.alias("value"), weight.alias("weight"))
+
+    ordered, tail = F.sort_array(F.transform("units", weighed)), (1 - coverage) / 2
+    ends = {"low": _tail_value(ordered, tail), "high": _tail_value(F.reverse(ordered), tail)}
+    bounded = predictions.withColumns(ends)
     forecast = F.col("forecasts")[F.col("place")]
     return bounded.select("*", F.posexplode("actuals").alias("place", "actual")).select(
         "product_key",

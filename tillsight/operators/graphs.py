@@ -7,7 +7,6 @@ in one task. Steps are stored in the shared scratch folder, which keeps plans sh
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from tillsight.sources.scratch import materialize
 
 EDGES_PER_SALT = 200_000
 STEPS_PER_CHECKPOINT = 6
+PATIENCE = 3
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -110,53 +110,58 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     return state.join(nodes, "a").select(F.col("a").alias("node"), "degree", score.alias("score"))
 
 
-def communities(edges: DataFrame, passes_per_level: Sequence[int] = (6, 4)) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """``(node, degree, community)``: groups with heavier links inside than chance would give.
 
-    This is the Louvain method (Blondel et al., 2008) with a fixed budget of passes. On the first level nodes move
-    between communities; on each further level whole communities do.
+    This is the Louvain method (Blondel et al., 2008). On the first level nodes move between communities; on each
+    further level whole communities do. Passes and levels go on until they raise modularity by under ``tolerance``.
     """
-    first, *further = passes_per_level
-    members = _local_moves(edges, first)
-    for passes in further:
-        names = members.select("node", "community")
-        links = _renamed(edges, names).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        merged = _local_moves(materialize(links), passes).select("node", "community").toDF("community", "merged")
-        followed = members.join(merged, "community").withColumn("community", F.col("merged"))
-        members = materialize(followed.select(members.columns))
+    members, gain = _local_moves(edges, tolerance)
+    level = members
+    while gain >= tolerance:
+        links = _renamed(edges, level.select("node", "community"))
+        edges = materialize(links.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        level, gain = _local_moves(edges, tolerance)
+        followed = members.join(level.select("node", "community").toDF("community", "merged"), "community")
+        members = materialize(followed.withColumn("community", F.col("merged")).select(members.columns))
     return members
 
 
-def _local_moves(edges: DataFrame, passes: int) -> DataFrame:
-    """Let nodes move to the neighbouring community that raises modularity most, until none wants to.
+def _local_moves(edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Let nodes move to the neighbouring community that raises modularity most; return them and the total gain.
 
-    A pseudo-random third sits out each pass, so that neighbours don't keep swapping places.
+    A pseudo-random third sits out each pass, so that neighbours don't keep swapping places. One pass can therefore
+    be unlucky, so the gain is judged over the last few, and the best pass is the one that counts.
     """
     nodes = _nodes(edges)
     arcs = materialize(_arcs(edges.where(F.col("a") != F.col("b")), nodes).drop("degree"))
-    all_strength = nodes.agg(F.sum("strength")).first()[0]
-    state = nodes.select(F.col("a").alias("b"), F.col("a").alias("community"), "strength")
+    all_strength = F.lit(nodes.agg(F.sum("strength")).first()[0])
+    states = [nodes.select(F.col("a").alias("b"), F.col("a").alias("community"), "strength")]
+    modularities: list[float] = []
 
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.round(F.col("pull") / F.col("strength") - others / F.lit(all_strength), 12)
-    for number in range(passes):
-        volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
-        offers = arcs.join(state.drop("strength"), "b").groupBy("a", "strength", "community").agg(
+    gain = F.round(F.col("pull") / F.col("strength") - others / all_strength, 12)
+    while len(modularities) <= PATIENCE or max(modularities) - max(modularities[:-PATIENCE]) >= tolerance:
+        volumes = states[-1].groupBy("community").agg(F.sum("strength").alias("volume"))
+        offers = arcs.join(states[-1].drop("strength"), "b").groupBy("a", "strength", "community").agg(
             F.sum("weight").alias("pull"), F.max(F.col("a") == F.col("b")).alias("is_own")
         )
         choices = offers.join(volumes, "community").groupBy("a", "strength").agg(
             F.max(F.struct(gain, "is_own", "community"))["community"].alias("best"),
-            F.max(F.when(F.col("is_own"), F.col("community"))).alias("current"),
+            F.max(F.when(F.col("is_own"), F.struct("community", gain.alias("gain")))).alias("current"),
         )
-        sits_out = F.pmod(F.xxhash64("a", F.lit(number)), F.lit(3)) == 0
-        state = materialize(
-            choices.select(
-                F.col("a").alias("b"),
-                F.when(sits_out, F.col("current")).otherwise(F.col("best")).alias("community"),
-                "strength",
-                (F.col("best") != F.col("current")).alias("restless"),
-            )
+        sits_out = F.pmod(F.xxhash64("a", F.lit(len(states))), F.lit(3)) == 0
+        moved = choices.select(
+            F.col("a").alias("b"),
+            F.when(sits_out, F.col("current.community")).otherwise(F.col("best")).alias("community"),
+            "strength",
+            (F.col("best") != F.col("current.community")).alias("restless"),
+            (F.col("current.gain") * F.col("strength") / all_strength).alias("modularity_before"),
         )
-        if state.where("restless").isEmpty():
+        states.append(materialize(moved))
+        restless, modularity = states[-1].agg(F.bool_or("restless"), F.sum("modularity_before")).first()
+        modularities.append(round(modularity or 0.0, 9))
+        if not restless:
             break
-    return state.join(nodes, F.col("a") == F.col("b")).select(F.col("a").alias("node"), "degree", "community")
+    best = states[modularities.index(max(modularities))].join(nodes, F.col("a") == F.col("b"))
+    return best.select(F.col("a").alias("node"), "degree", "community"), max(modularities)
