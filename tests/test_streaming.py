@@ -18,7 +18,7 @@ from tests.support import (
     tuples,
     week,
 )
-from tillsight.streaming import live, results_sql
+from tillsight.streaming import live, results_sql, weekly
 from tillsight.streaming.intake import FactLoad, MissingInvoices, StagingDedup
 from tillsight.streaming.job import ARRIVAL_COLUMNS, SALES, STAGING
 from tillsight.streaming.pairs import BasketPairs
@@ -73,7 +73,7 @@ def pieces(folder, table, shares):
         (WeeklyDemand, "weekly_demand_open_weeks", results_sql.CLOSED_WEEKS),
         (ReorderAlerts, "stock_levels", results_sql.REORDER_ALERTS),
         (ReorderAlerts, "reorder_alerts_open_weeks", results_sql.REORDER_ALERTS),
-        (SmallArrayPairs, "basket_items", results_sql.PAIR_COUNTS),
+        (SmallArrayPairs, "pair_counts", results_sql.PAIR_COUNTS),
     ],
     ids=lambda value: "" if " " in str(value) else value,
 )
@@ -148,14 +148,42 @@ def test_a_closed_week_never_changes_and_a_future_date_closes_nothing(spark, war
     assert tuples(warehouse.table("weekly_demand_late_rows").read(), "quantity") == [(4,), (9,)]
 
 
+@pytest.mark.parametrize("job", [weekly.stream_weekly_demand, weekly.stream_reorder_alerts])
+def test_a_second_run_adds_to_weeks_that_were_open_or_not_yet_begun(spark, warehouse, job):
+    first = [sale(week(0), quantity=1), sale(week(50), load_date=week(0))]
+    sales = [*first, sale(week(0), quantity=2), sale(week(1), quantity=90), sale(week(2), quantity=7)]
+    sales += [sale(week(number), product=2, load_date=week(2)) for number in range(3, 12)]
+    expected = tuples(job(spark, star_of(spark, sales)))
+    assert ReorderAlerts(spark, star_of(spark, sales), warehouse.root).policy.count() == 2
+    job(spark, star_of(spark, first), warehouse.root)
+    assert expected and tuples(job(spark, star_of(spark, sales), warehouse.root)) == expected
+
+
 def test_an_invoice_that_outgrows_arrays_counts_each_pair_once(spark, warehouse, inbox):
     lines = [sale(product=key) for key in range(8)]
     job = SmallArrayPairs(spark, star_of(spark, lines), warehouse.root)
+    job.min_count = 1
     for size in (2, 4, 7, 8):
-        counts = inbox.deliver(SALES, lines[:size]).run(job).result(min_count=1)
+        counts = inbox.deliver(SALES, lines[:size]).run(job).result()
         assert tuples(counts, "co_occurrence_count") == [(1,)] * (size * (size - 1) // 2)
 
 
+def test_the_stored_pairs_are_exact_after_each_batch_and_only_touched_invoices_are_fetched(spark, warehouse, inbox):
+    class Watched(SmallArrayPairs):
+        def store(self, rows, batch):
+            rows.persist()
+            fetched.append(rows.count())
+            super().store(rows, batch)
+
+    usual = [sale(invoice=str(number), product=key) for number in range(10) for key in (1, 2)]
+    batches, fetched = [usual, [sale(invoice="0", product=key) for key in range(3, 9)], usual[:4]], []
+    job = Watched(spark, star_of(spark, sum(batches, [])), warehouse.root)
+    for lines in batches:
+        inbox.deliver(SALES, lines).run(job)
+        assert tuples(warehouse.table("pair_counts").read()) == [("10001 - ARTICLE 1", "10002 - ARTICLE 2", 10)]
+    assert fetched == [10, 1, 2]
+
+
 def test_a_running_query_picks_up_files_as_they_arrive(spark, warehouse, inbox):
     job = DailySales(spark, star_of(spark, [sale()]), warehouse.root)
     query = job.start(str(inbox.folders[SALES]), processingTime="0 seconds")

@@ -27,11 +27,6 @@ class Folder:
         """Sorted names of the entries that match a glob; none if the folder doesn't exist."""
         return [entry.getPath().getName() for entry in self._system.globStatus(self._locate(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others from the JVM."""
-        entries = self._system.globStatus(self._locate(pattern))
-        return entries[-1].getPath().getName() if entries else None
-
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._system.open(self._locate(name))
@@ -51,6 +46,12 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        self._system.mkdirs(self._locate(new_name).getParent())
+        if self.has(new_name) or not self._system.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}")
+
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         self._system.delete(self._locate(), True)

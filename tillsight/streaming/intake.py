@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.operators.staging import LINE_COLUMNS, KeyLookups
 from tillsight.schemas import FACT_SALES, conform
@@ -34,9 +35,12 @@ class FactLoad(StreamJob):
         return self.lookups.resolve(lines).withColumn("reason", reason)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        refused = rows.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "loaded_at", "reason")
-        self.warehouse.table("streamed_quarantine").append(refused, batch)
-        self.table.append(conform(rows.where(F.col("reason").isNull()), FACT_SALES), batch)
+        refused = F.when(F.col("reason").isNotNull(), F.struct(*LINE_COLUMNS, "loaded_at", "reason"))
+        narrow = rows.select(*StructType.fromDDL(FACT_SALES).names, "reason", refused.alias("refused"))
+        with temporary_table(self.spark, narrow) as resolved:
+            quarantined = resolved.where(F.col("reason").isNotNull()).select("refused.*")
+            self.warehouse.table("streamed_quarantine").append(quarantined, batch)
+            self.table.append(conform(resolved.where(F.col("reason").isNull()), FACT_SALES), batch)
 
 
 class StagingDedup(StreamJob):
@@ -110,7 +114,9 @@ class MissingInvoices(StreamJob):
             unseen = changed.where(is_unseen).select("invoice", "staged_on")
             waiting = self.awaited.read_or_empty(unseen.schema).join(changed, "invoice", "left_anti").union(unseen)
             is_due = F.coalesce(deadline < F.lit(today).cast("date"), F.lit(False))
-            raised = self.table.read_or_empty(unseen.schema)
+            # Only an invoice of this batch can have been raised before, and its staging day never moves forward.
+            earliest = unseen.agg(F.min("staged_on")).scalar()
+            raised = self.table.read_or_empty(unseen.schema).where(F.col("staged_on") >= earliest)
             self.table.append(waiting.where(is_due).join(raised, "invoice", "left_anti"), batch)
             self.awaited.replace(waiting.where(~is_due), batch, notes={"today": today})
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextvars import copy_context
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,7 @@ class StreamJob(ABC):
         return (
             self.updates(*feeds)
             .writeStream.outputMode("update")
-            .foreachBatch(self._process)
+            .foreachBatch(partial(copy_context().run, self._process))
             .option("checkpointLocation", self.warehouse.path(f"_checkpoints/{self.name}"))
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -85,7 +86,8 @@ class StreamJob(ABC):
     def replay(self, deliveries: int = 3) -> Self:
         """Feed the job the source's history in arrival order, stopping and resuming it between deliveries.
 
-        A delivery is a folder named after its last day. A later replay goes on from the newest of them.
+        A delivery is a folder named after its last day. A later replay goes on from the newest of them,
+        starting with what that day has brought since.
         """
         folders = [Folder(self.spark, self.warehouse.path(f"feeds/{self.name}/{table}")) for table in self.feeds]
         days = reduce(DataFrame.union, (self.star.table(table).select(_arrival_day(table)) for table in self.feeds))
@@ -98,14 +100,21 @@ class StreamJob(ABC):
         return self
 
     def _deliver(self, table: str, folder: Folder, through: date) -> None:
-        rows = self.star.table(table).where(_arrival_day(table) <= through)
-        if newest := folder.last_name("????-??-??"):
-            if not folder.has(f"{newest}/_SUCCESS"):
-                raise LoadError(f"{folder.path}/{newest} was only partly delivered; remove it to go on")
-            if through <= date.fromisoformat(newest):
+        day, earlier = _arrival_day(table), folder.names("????-??-??*")
+        rows = self.star.table(table).where(day <= through)
+        if earlier:
+            if not folder.has(f"{earlier[-1]}/_SUCCESS"):
+                raise LoadError(f"{folder.path}/{earlier[-1]} was only partly delivered; remove it to go on")
+            last_day = date.fromisoformat(earlier[-1].partition("_")[0])
+            if through < last_day:
                 return
-            rows = rows.where(_arrival_day(table) > date.fromisoformat(newest))
-        rows.write.parquet(f"{folder.path}/{through}")
+            ending_then = [f"{folder.path}/{name}" for name in earlier if name.startswith(str(last_day))]
+            sent = self.spark.read.schema(rows.schema).parquet(*ending_then)
+            stragglers = rows.where(day == last_day).exceptAll(sent.where(day == last_day))
+            rows = rows.where(day > last_day).union(stragglers)
+            if through == last_day and stragglers.isEmpty():
+                return
+        rows.write.parquet(f"{folder.path}/{through}_{len(earlier):06d}")
 
 
 def _arrival_day(table: str) -> Column:

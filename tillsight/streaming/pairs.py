@@ -8,81 +8,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.baskets import MAX_ARRAY_LINES, MIN_SHARED_BASKETS, basket_lines, item_catalogue, label_pairs
-from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
 from tillsight.session import run_together
-from tillsight.sources.scratch import materialize, temporary_table
+from tillsight.sources.scratch import scratch_scope, temporary_table
 from tillsight.sources.star import Source
 from tillsight.streaming.job import StreamJob
 
 
 class BasketPairs(StreamJob):
-    """Adds to ``pair_counts`` the pairs that newly arrived items form with their invoice's other items.
+    """Keeps in ``pair_counts``, after every batch, exactly the item pairs that share ``min_count`` baskets or more.
 
-    An invoice that outgrows ``max_items`` has its pairs taken back and is listed in ``oversized_invoices``.
-    ``result`` accounts for those exactly, by lookup, as the batch jobs do.
+    The state store has each invoice's item ids, so a batch fetches only the invoices that it touches. The pairs that
+    their new items form are added to the job's own ``_pair_tallies``. An invoice that outgrows ``max_items`` moves
+    from the tallies to ``_oversized_baskets``, where it still counts in full, by lookup, as in the batch jobs.
     """
 
     name, output = "basket_pairs", "pair_counts"
-    max_items = MAX_ARRAY_LINES
+    max_items, min_count = MAX_ARRAY_LINES, MIN_SHARED_BASKETS
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
         super().__init__(spark, source, warehouse)
-        self.members = self.warehouse.table("basket_items")
-        self.oversized = self.warehouse.table("oversized_invoices")
+        self.tallies = self.warehouse.table("_pair_tallies")
+        self.oversized = self.warehouse.table("_oversized_baskets")
 
     @cached_property
     def catalogue(self) -> DataFrame:
         return item_catalogue(self.star.products)
 
     def updates(self, sales: DataFrame) -> DataFrame:
-        return basket_lines(sales).join(self.catalogue, "product_key").select("invoice", "item_id")
-
-    def has_stored(self, batch: int) -> bool:
-        return self.members.has_batch(batch)
+        """Each touched invoice with its ``old`` and ``new`` items, told apart by the time stamp of their batch."""
+        this_batch = F.current_timestamp()
+        lines = basket_lines(sales).join(self.catalogue, "product_key").withColumn("batch", this_batch)
+        baskets = lines.groupBy("invoice").agg(F.collect_set(F.struct("item_id", "batch")).alias("seen"))
+        old = F.array_distinct(F.filter("seen", lambda item: item["batch"] != F.col("batch"))["item_id"])
+        split = baskets.withColumn("batch", this_batch).withColumn("old", old)
+        return split.select("invoice", "old", F.array_except("seen.item_id", "old").alias("new"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with temporary_table(self.spark, rows.select("invoice").distinct()) as touched:
-            earlier = restrict_to_keys(self.members.read_or_empty(rows.schema), touched, "invoice")
-            sightings = earlier.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-            items = sightings.groupBy("invoice", "item_id").agg(F.bool_and("is_new").alias("is_new"))
-            with temporary_table(self.spark, items) as members:
-                self._apply(members, batch)
-
-    def _apply(self, members: DataFrame, batch: int) -> None:
-        """Store what the touched invoices' items change. The items go last, since a retry reads them again."""
-        sizes = members.groupBy("invoice").agg(
-            F.count("*").alias("size"), (F.count_if(~F.col("is_new")) <= self.max_items).alias("outgrows")
-        )
-        with temporary_table(self.spark, sizes.where(F.col("size") > self.max_items)) as large:
-            changes = _count_changes(members.join(large, "invoice", "left"))
+        fitted, fits = F.size("old") <= self.max_items, F.size("old") + F.size("new") <= self.max_items
+        with temporary_table(self.spark, rows) as baskets:
+            added = baskets.where(fits).select("new", "old", F.lit(1))
+            moved_out = baskets.where(fitted & ~fits).select("old", F.array(), F.lit(-1))
+            changes = _count_changes(added.union(moved_out).toDF("changing", "steady", "change"))
+            unlisted = F.when(fitted, F.concat("old", "new")).otherwise(F.col("new"))
+            members = baskets.where(~fits).select("invoice", F.explode(unlisted).alias("item_id"))
             run_together(
                 self.spark,
-                lambda: self.table.merge(changes, PAIR, batch, additive=True),
-                lambda: self.oversized.append(large.where("outgrows").select("invoice"), batch),
+                lambda: self.tallies.merge(changes, PAIR, batch, additive=True),
+                lambda: self.oversized.append(members, batch),
             )
-        self.members.append(members.where("is_new").drop("is_new"), batch)
-
-    def result(self, min_count: int = MIN_SHARED_BASKETS) -> DataFrame:
-        invoices, oversized = self.oversized.read(), None
-        if not invoices.isEmpty():
-            oversized = materialize(restrict_to_keys(self.members.read(), invoices, "invoice"))
-        return label_pairs(frequent_pairs(self.table.read(), min_count, oversized), self.catalogue)
-
-
-def _count_changes(members: DataFrame) -> DataFrame:
-    """Plus one for each pair with a new item, and minus one for each old pair of an invoice that outgrows arrays."""
-    is_compact = F.col("outgrows").isNull()
-    changes = F.col("is_new") == is_compact
-    baskets = (
-        members.where(is_compact | (F.col("outgrows") & ~F.col("is_new")))
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, "invoice")
-        .groupBy("invoice", F.when(is_compact, 1).otherwise(-1).alias("change"))
-        .agg(
-            F.collect_list(F.when(changes, F.col("item_id"))).alias("changing"),
-            F.collect_list(F.when(~changes, F.col("item_id"))).alias("steady"),
-        )
-    )
+        oversized = self.oversized.read()
+        with scratch_scope(self.spark):
+            pairs = frequent_pairs(self.tallies.read(), self.min_count, None if oversized.isEmpty() else oversized)
+            self.table.replace(label_pairs(pairs, self.catalogue), batch)
+
+
+def _count_changes(baskets: DataFrame) -> DataFrame:
+    """Each basket's ``change`` for every pair that holds one of its ``changing`` items, summed by pair."""
     partners = F.concat(F.slice("changing", F.col("place") + 2, F.size("changing")), "steady")
     pairs = baskets.select("*", F.posexplode("changing").alias("place", "one")).withColumn("other", F.explode(partners))
     ordered = pairs.select(F.least("one", "other"), F.greatest("one", "other"), "change").toDF(*PAIR, "change")

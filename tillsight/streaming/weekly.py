@@ -46,6 +46,14 @@ class WeekClosingJob(StreamJob):
     def settle(self, weeks: DataFrame, step: int) -> None:
         """Act on closed weeks, writing under the batch number ``step``."""
 
+    @abstractmethod
+    def preview(self, weeks: DataFrame) -> DataFrame:
+        """The rows that settling these weeks would add to the result."""
+
+    def provisional_result(self) -> DataFrame:
+        """The result as if the feed ended now. Nothing is stored, so the open weeks go on taking rows."""
+        return self.result().unionByName(self.preview(self.open_weeks.read()))
+
     def updates(self, sales: DataFrame) -> DataFrame:
         lines = dated(sales.dropna(subset=self.keys), self.star.dates).select(sales.columns)
         return lines.withColumn("week_start", period_start("date_key", "week"))
@@ -70,7 +78,7 @@ class WeekClosingJob(StreamJob):
         self._advance(weeks, today, step)
 
     def close_open_weeks(self) -> Self:
-        """Settle the weeks that are still open because the feed has ended. Further rows for them are late."""
+        """Settle the weeks that are still open because the feed has ended for good. Further rows are late."""
         weeks = self.open_weeks.read()
         closing_days = weeks.select(F.date_add("week_start", WAITING_DAYS + 1).alias("load_date"))
         self._advance(weeks, latest_load_day(closing_days, self.open_weeks), self.open_weeks.last_load.batch | 1)
@@ -92,6 +100,9 @@ class WeeklyDemand(WeekClosingJob):
     def settle(self, weeks: DataFrame, step: int) -> None:
         self.table.append(weeks, step)
 
+    def preview(self, weeks: DataFrame) -> DataFrame:
+        return weeks
+
 
 class ReorderAlerts(WeekClosingJob):
     """Takes closed weeks from ``stock_levels`` and appends to ``reorder_alerts`` whenever a restock is due."""
@@ -108,33 +119,51 @@ class ReorderAlerts(WeekClosingJob):
             table.replace(stocked.select(*self.keys, "opening_week", "opening_stock", "reorder_point", "restock_qty"))
         return table.read()
 
+    @cached_property
+    def levels(self) -> Table:
+        return self.warehouse.table("stock_levels")
+
     def settle(self, weeks: DataFrame, step: int) -> None:
-        levels = self.warehouse.table("stock_levels")
         if self.table.last_load and weeks.isEmpty():
             return
+        with temporary_table(self.spark, self._stock_paths(weeks)) as paths:
+            self.table.append(self._alerts(paths), step)
+            self.levels.merge(paths.select(*self.keys, F.element_at("levels", -1).alias("stock")), self.keys, step)
+
+    def preview(self, weeks: DataFrame) -> DataFrame:
+        return self._alerts(self._stock_paths(weeks))
+
+    def _stock_paths(self, weeks: DataFrame) -> DataFrame:
+        """Per pair, its ``moves`` in these weeks and the stock ``levels`` that they lead through."""
         moves = F.filter("weeks", lambda week: week["week_start"] > F.col("opening_week"))
-        paths = (
+        return (
             histories(weeks, self.keys)
             .join(self.policy, self.keys)
-            .join(levels.read_or_empty("product_key bigint, store_key bigint, stock bigint"), self.keys, "left")
+            .join(self.levels.read_or_empty("product_key bigint, store_key bigint, stock bigint"), self.keys, "left")
             .withColumns({"stock": F.coalesce("stock", "opening_stock"), "moves": moves})
             .withColumn("levels", inventory.stock_levels("stock", F.col("moves.net_units")))
             .select(*self.keys, "moves", "levels", "reorder_point", "restock_qty")
         )
+
+    def _alerts(self, paths: DataFrame) -> DataFrame:
         left = inventory.stock_left(F.col("levels")[F.col("place")], F.col("move.net_units"))
-        with temporary_table(self.spark, paths) as stored:
-            steps = stored.select("*", F.posexplode("moves").alias("place", "move")).select(
-                *self.keys, "move.week_start", left.alias("stock_left"), "reorder_point", "restock_qty"
-            )
-            self.table.append(steps.where(F.col("stock_left") < F.col("reorder_point")), step)
-            levels.merge(stored.select(*self.keys, F.element_at("levels", -1).alias("stock")), self.keys, step)
+        steps = paths.select("*", F.posexplode("moves").alias("place", "move")).select(
+            *self.keys, "move.week_start", left.alias("stock_left"), "reorder_point", "restock_qty"
+        )
+        return steps.where(F.col("stock_left") < F.col("reorder_point"))
 
 
 def stream_weekly_demand(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Replay the sales as a stream into closed weeks of net demand, setting aside rows that come too late."""
-    return WeeklyDemand(spark, source, warehouse).replay().close_open_weeks().result()
+    """Replay the sales as a stream into weeks of net demand, setting aside rows that come too late.
+
+    Weeks that are still open are returned but not stored, so a later run can add to them.
+    """
+    return WeeklyDemand(spark, source, warehouse).replay().provisional_result()
 
 
 def stream_reorder_alerts(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Replay the sales as a stream, raising a restock order whenever stock falls below the reorder point."""
-    return ReorderAlerts(spark, source, warehouse).replay().close_open_weeks().result()
+    """Replay the sales as a stream, raising a restock order whenever stock falls below the reorder point.
+
+    Alerts of weeks that are still open are returned but not stored, so a later run can revise them.
+    """
+    return ReorderAlerts(spark, source, warehouse).replay().provisional_result()
