@@ -11,6 +11,7 @@ from tillsight.operators.staging import parse_export_lines
 from tillsight.plans import incremental, loading, quality, refresh, segments
 from tillsight.schemas import ANALYTICAL_TABLES
 from tillsight.sources.star import MissingInputError
+from tillsight.sources.warehouse import LoadError
 
 HEADING = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 
@@ -55,7 +56,21 @@ def test_a_folder_of_exports_is_ingested_once(spark, warehouse, tmp_path):
     lines = open_star(spark, warehouse.root).staging.drop("loaded_at")
     sold = datetime(2025, 5, 2, 10, 37)
     assert tuples(lines) == [("1", "007", text, 3, sold, Decimal("1.5"), "4.0", "Home") for text in "AAB"]
-    assert tuples(warehouse.table("export_quarantine").read()) == [(4, "week 1+.csv", record(price="x"), "bad_price")]
+    broken = (4, "week 1+.csv", record(price="x"), "bad_price", f"file:{inbox}/week 1+.csv", 1)
+    assert tuples(warehouse.table("export_quarantine").read()) == [broken]
+
+
+def test_a_file_is_known_by_its_path_and_must_not_change(spark, warehouse, tmp_path, caplog):
+    for name, text in [("a/week.csv", "A"), ("b/week.csv", "B"), ("b/UP.CSV", "C"), ("b/notes.txt", "D")]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(record(text=text))
+    for inbox in "ab":
+        loading.export_folder_ingest(spark, str(tmp_path / inbox), warehouse.root)
+    assert "notes.txt" in caplog.text
+    (tmp_path / "a/week.csv").write_text(record(text="E"))
+    with pytest.raises(LoadError, match="a/week.csv has changed"):
+        loading.export_folder_ingest(spark, str(tmp_path / "a"), warehouse.root)
+    assert tuples(open_star(spark, warehouse.root).staging, "description") == [("A",), ("B",), ("C",)]
 
 
 def test_a_built_star_replaces_the_last_and_feeds_other_jobs(spark, small, warehouse):
@@ -108,6 +123,14 @@ def test_lines_are_appended_once_and_held_ones_when_their_product_arrives(spark,
     assert warehouse.table("held_transactions").read().collect() == []
 
 
+def test_a_line_without_a_store_does_not_stand_for_its_twins(spark, warehouse):
+    abroad, at_home = (staged("2", country=country, loaded="2021-01-05 09:00") for country in ("Far", "Land 1"))
+    later = staged("2", sold="2021-01-04 11:00", loaded="2021-01-05 10:00")
+    for lines, stores in [([abroad], [None]), ([abroad, at_home], [None, 1]), ([later], [None, 1, 1])]:
+        incremental.fact_sales_append(spark, star_of(spark, [sale()], staging_transactions=lines), warehouse.root)
+        assert tuples(warehouse.table("fact_sales").read().where("invoice = '2'"), "store_key") == list(zip(stores))
+
+
 def test_held_lines_keep_waiting_after_the_fact_table_has_moved_on(spark, warehouse):
     lines = [staged("2", code="NEW", loaded="2021-01-05"), staged("3", loaded="2021-01-06")]
     facts = warehouse.table("fact_sales").replace(star_of(spark, [sale()]).sales)
@@ -126,6 +149,18 @@ def test_later_loads_restate_the_months_they_touch(spark, warehouse):
         assert tuples(merged) == [(date(2021, 1, 1), 1, 2, 7, 7, "updated"), (date(2021, 5, 1), 1, 1, 7, 7, "inserted")]
 
 
+def test_rows_that_come_later_on_the_last_merged_day_are_not_lost(spark, warehouse):
+    sales = [sale(week(0), quantity=5), sale(week(20), quantity=3, invoice="2"), sale(week(20), customer=2, product=2)]
+    same_day = [sale(week(20), quantity=100, invoice="3"), sale(week(20), quantity=1, invoice="2")]
+    both_days = [sale(week(20), quantity=1000, invoice="4"), sale(week(21), customer=3, quantity=20, invoice="5")]
+    for arrived, units in [([], 3), (same_day, 104), (both_days, 1124)]:
+        sales += arrived
+        merged = incremental.monthly_product_sales_merge(spark, star_of(spark, sales), warehouse.root)
+        assert tuples(merged, "product_key", "units") == sorted([(1, 5), (1, units), (2, 1)])
+        incremental.rfm_upsert(spark, star_of(spark, sales), warehouse.root)
+    assert tuples(warehouse.table("fact_rfm").read()) == tuples(segments.rfm_load(spark, star_of(spark, sales)))
+
+
 @pytest.mark.parametrize("table", ["rfm_base", "fact_rfm"])
 def test_an_interrupted_score_merge_arrives_at_the_full_load(spark, awkward, warehouse, table):
     with stop_before_loading(table, load=2), pytest.raises(Stopped):

@@ -19,6 +19,18 @@ MODIFIER_WORDS = tuple(
 )
 
 
+def with_modifiers(extra: Sequence[str]) -> tuple[str, ...]:
+    """The modifier words and the caller's own, upper-cased. Each must be one word, or it could never match."""
+    if isinstance(extra, str) or not all(isinstance(word, str) and word.replace("_", "").isalnum() for word in extra):
+        raise ValueError(f"Modifiers must be a list of single words, not {extra!r}")
+    return (*MODIFIER_WORDS, *(word.upper() for word in extra))
+
+
+def stripped(text: Column | str) -> Column:
+    """The text without outer Unicode white space."""
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
+
+
 def or_unknown(text: Column | str) -> Column:
     """The text, or ``UNKNOWN`` in place of a null."""
     return F.coalesce(text, F.lit(UNKNOWN))
@@ -26,7 +38,7 @@ def or_unknown(text: Column | str) -> Column:
 
 def clean_item(text: Column | str) -> Column:
     """A code or description without outer Unicode white space, and ``UNKNOWN`` in place of a null."""
-    return or_unknown(F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", ""))
+    return or_unknown(stripped(text))
 
 
 def product_label(code: Column | str, description: Column | str) -> Column:

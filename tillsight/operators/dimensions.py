@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.text import plain_customer_id
+from tillsight.functions.text import plain_customer_id, stripped
 from tillsight.operators.ranking import numbered
 from tillsight.sources.scratch import materialize
 
@@ -28,16 +30,13 @@ def _usual_description(lines: DataFrame, *by: Column | str) -> DataFrame:
     return votes.groupBy(*votes.columns[: len(by)]).agg(F.min(unpopularity)["description"].alias("description"))
 
 
-def dimension_members(delivered: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
-    """The distinct customers, products, stores and days of complete staged lines, by dimension name.
-
-    Redeliveries bring no new member, so only the vote on descriptions needs the ``kept`` lines, which lack them.
-    """
+def dimension_members(lines: DataFrame) -> dict[str, DataFrame]:
+    """The distinct customers, products, stores and days of complete staged lines, by dimension name."""
     return {
-        "dim_customer": staged_customers(delivered),
-        "dim_product": _usual_description(kept, "stock_code"),
-        "dim_store": delivered.select("country").dropna().distinct(),
-        "dim_date": delivered.select(F.to_date("invoice_date").alias("date_key")).distinct(),
+        "dim_customer": staged_customers(lines),
+        "dim_product": _usual_description(lines, "stock_code"),
+        "dim_store": lines.select("country").dropna().distinct(),
+        "dim_date": lines.select(F.to_date("invoice_date").alias("date_key")).distinct(),
     }
 
 
@@ -99,3 +98,15 @@ def description_versions(staging: DataFrame) -> DataFrame:
             F.lead("valid_from").over(timeline).alias("valid_to"),
         )
     )
+
+
+def retired_keys(dimension: DataFrame, natural_key: str, key: str) -> DataFrame:
+    """The keys of members that were entered again, each with its ``survivor``: the member's least key.
+
+    Natural keys are compared without outer white space and with a to z upper-cased. An empty one matches none.
+    """
+    cleaned = F.translate(stripped(natural_key), ascii_lowercase, ascii_uppercase)
+    members = dimension.select(key, cleaned.alias("member")).where(F.col("member") != "")
+    groups = members.groupBy("member").agg(F.min(key).alias("survivor"), F.count("*").alias("keys"))
+    repeated = members.join(materialize(groups.where(F.col("keys") > 1)), "member")
+    return repeated.where(F.col(key) != F.col("survivor")).select(key, "survivor")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.text import staging_customer_id
@@ -15,6 +15,7 @@ from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
 
 LINE_COLUMNS = list(EXPORT_HEADINGS.values())
+REQUIRED_FIELDS = ("stock_code", "quantity", "invoice_date", "price")
 
 # One field and its comma: quoted with inner quotes doubled, or free of quotes. Possessive repeats keep the
 # match linear and off the stack however long a description is.
@@ -58,23 +59,29 @@ def _same_line(other: str) -> list[Column]:
     return [F.col(name).eqNullSafe(F.col(other)[name]) for name in LINE_COLUMNS]
 
 
-def mark_redeliveries(staging: DataFrame) -> DataFrame:
-    """Add ``is_redelivery``: an equal line has an earlier ``loaded_at``. Copies that arrive together both count.
+def mark_redeliveries(staging: DataFrame, arrival: str = "loaded_at") -> DataFrame:
+    """Add ``is_redelivery``: an equal line has an earlier ``arrival``. Copies that arrive together both count.
 
     Only the few lines that came more than once are joined back, and no window has to hold a line's copies.
     """
-    arrivals = staging.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    arrivals = staging.groupBy(*LINE_COLUMNS).agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
     repeated = arrivals.where(F.col("first") < F.col("last")).select(F.struct(*LINE_COLUMNS).alias("line"), "first")
-    late = F.coalesce(F.col("loaded_at") > F.col("first"), F.lit(False))
+    late = F.coalesce(F.col(arrival) > F.col("first"), F.lit(False))
     marked = staging.join(materialize(repeated), _same_line("line"), "left")
     return marked.select(*staging.columns, late.alias("is_redelivery"))
 
 
-def mark_recent_redeliveries(staging: DataFrame, is_recent: Column) -> DataFrame:
+def mark_recent_redeliveries(staging: DataFrame, is_recent: Column, arrival: str = "loaded_at") -> DataFrame:
     """``mark_redeliveries`` for the recent rows only. Older rows are searched for their lines, not grouped."""
     recent_lines = materialize(staging.where(is_recent).select(F.struct(*LINE_COLUMNS).alias("line")).distinct())
     copies = materialize(staging.join(recent_lines, _same_line("line"), "left_semi"))
-    return mark_redeliveries(copies).where(is_recent)
+    return mark_redeliveries(copies, arrival).where(is_recent)
+
+
+def set_aside_reason() -> Column:
+    """Why a marked line can't become a fact row, ``incomplete`` or ``redelivered``; null if it can."""
+    lacks_field = F.greatest(*map(F.isnull, REQUIRED_FIELDS))
+    return F.when(lacks_field, "incomplete").when(F.col("is_redelivery"), "redelivered")
 
 
 def fact_values() -> dict[str, Column]:
@@ -125,9 +132,15 @@ def with_load_status(resolved: DataFrame) -> DataFrame:
 
 
 def copies_missing(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The wanted fact rows beyond those stored. A row stored before its country was known counts as stored."""
+    """The wanted fact rows beyond those stored, copy for copy.
+
+    A row that was stored before its country was known stands for one wanted row that now has a store.
+    """
     recent = stored.where(F.col("load_date") >= wanted.agg(F.min("load_date")).scalar())
-    others = [name for name in stored.columns if name != "store_key"]
-    storeless = recent.where(F.col("store_key").isNull()).select(F.struct(*others).alias("line")).distinct()
-    is_placed_now = (F.struct(*others) == F.col("line")) & F.col("store_key").isNotNull()
-    return wanted.exceptAll(recent).join(storeless, is_placed_now, "left_anti")
+    line = F.struct(*stored.drop("store_key").columns)
+    unmatched = materialize(wanted.exceptAll(recent))
+    stored_storeless, wanted_storeless = (rows.where(F.col("store_key").isNull()) for rows in (recent, wanted))
+    outdated = stored_storeless.exceptAll(wanted_storeless).groupBy(line.alias("line")).count()
+    copy = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("store_key")))
+    stood_for = unmatched.join(outdated, line == F.col("line")).withColumn("copy", copy).where("copy <= count")
+    return unmatched.exceptAll(stood_for.select(unmatched.columns))

@@ -1,21 +1,24 @@
 """Jobs that bring a stored table up to date from the rows loaded since, without starting over.
 
-A merged table remembers the last load day that it holds, as the batch number of its latest write. Rows up to that
-day are ignored when they are offered again, so a merge can be repeated or restarted, and belongs after the day's
-last load. The fact append goes by the stored rows themselves and may run at any time.
+A merged table remembers its place in the feed as the batch number of its latest write: the last load day that it
+holds, and how many rows that day had. Offering the same rows again changes nothing. The last day may not have been
+over, so its share of each figure is kept apart, and is replaced when that day is offered again with more rows. A
+source must therefore have all of a load day's rows so far, or none of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import money_total, total
+from tillsight.functions.dates import period_start
+from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.operators import rfm, staging
 from tillsight.operators.joins import dated, non_returns, purchases, star_inner
-from tillsight.operators.products import MONTH_PRODUCT, monthly_product_sales
+from tillsight.operators.products import MONTH_PRODUCT
 from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, STAGING, conform
 from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
@@ -23,8 +26,14 @@ from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Table, Warehouse
 
 BATCH_DAYS = 28
+PLACES_PER_DAY = 10**15
 ORDER = ["customer_key", "invoice"]
 
+# A merged table's additive figures, each with the aggregate that adds it up.
+Sums = Mapping[str, Callable[[Column | str], Column]]
+MONTHLY_SUMS: Sums = {"line_count": total, "units": total, "revenue": money_total}
+RFM_SUMS: Sums = {"frequency": total, "monetary": money_total}
+
 
 def _latest_load_date(sales: DataFrame) -> date | None:
     return sales.agg(F.max("load_date")).first()[0]
@@ -36,31 +45,67 @@ def _batch_ends(sales: DataFrame, batches: int) -> list[date]:
     return [latest - timedelta(days=BATCH_DAYS * back) for back in range(batches, -1, -1)]
 
 
-def _is_new_to(table: Table, through: date) -> Column:
-    """Whether a row's load day is after the last that the table holds, and no later than ``through``."""
-    load, is_due = table.last_load, F.col("load_date") <= through
-    return is_due if load is None else is_due & (F.col("load_date") > date.fromordinal(load.batch))
+def _place_in_feed(sales: DataFrame, through: date) -> int:
+    """A batch number that rises with the load day, and with the rows that the day has brought."""
+    return through.toordinal() * PLACES_PER_DAY + sales.where(F.col("load_date") == through).count()
+
+
+def _last_day(table: Table) -> Column:
+    """The last load day that a table holds, or null before its first load."""
+    load = table.last_load
+    return F.lit(load and date.fromordinal(load.batch // PLACES_PER_DAY)).cast("date")
+
+
+def _is_due(table: Table, through: date) -> Column:
+    """Whether a row was loaded from the table's last day up to ``through``."""
+    return F.col("load_date").between(F.coalesce(_last_day(table), F.col("load_date")), through)
+
+
+def _fresh_sums(table: Table, through: date, sums: Sums) -> Iterator[Column]:
+    """Aggregates over due rows: each sum, its ``open_`` share from ``through``, and whether it restates a day."""
+    yield F.lit(through).alias("open_day")
+    for name, add_up in sums.items():
+        yield add_up(name).alias(name)
+        yield add_up(F.when(F.col("load_date") == through, F.col(name))).alias(f"open_{name}")
+        yield F.bool_or(F.col(name).isNotNull() & (F.col("load_date") == _last_day(table))).alias(f"restates_{name}")
+
+
+def _merged_sums(table: Table, fresh: DataFrame, sums: Sums) -> Iterator[Column]:
+    """``_fresh_sums`` on top of the stored row ``old``, less that row's share of a day that is restated."""
+    yield F.coalesce("open_day", "old.open_day").alias("open_day")
+    for name in sums:
+        is_restated = F.col(f"restates_{name}") & (F.col("old.open_day") == _last_day(table))
+        terms = (F.col(name), F.col(f"old.{name}"), F.when(is_restated, -F.col(f"old.open_{name}")))
+        yield sum(F.coalesce(term, F.lit(0)) for term in terms).cast(fresh.schema[name].dataType).alias(name)
+        yield F.coalesce(f"open_{name}", f"old.open_{name}").alias(f"open_{name}")
+
+
+def _as_old(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stored.select(*keys, F.struct("*").alias("old"))
 
 
 def merge_monthly_sales(table: Table, sales: DataFrame, dates: DataFrame, through: date) -> None:
-    """Add the sales loaded up to ``through`` to the monthly product table, writing only the rows they touch."""
-    if table.has_batch(through.toordinal()):
-        return
-    batch = monthly_product_sales(dated(non_returns(sales.where(_is_new_to(table, through))), dates))
-    if table.last_load is None:
-        table.merge(batch.withColumn("action", F.lit("unchanged")), MONTH_PRODUCT, through.toordinal())
+    """Add the sales loaded up to ``through`` to the monthly product table, writing only the rows they change."""
+    place = _place_in_feed(sales, through)
+    if table.has_batch(place):
         return
-    batch = materialize(batch)
-    months = F.broadcast(batch.select("year_month").distinct())
-    touched = table.read().join(months, "year_month", "left_semi").join(batch, MONTH_PRODUCT, "left_semi")
-    was_in_first_load = F.bool_or(F.col("action") != "inserted")
-    changes = touched.union(batch.withColumn("action", F.lit("inserted"))).groupBy(*MONTH_PRODUCT).agg(
-        total("line_count").alias("line_count"),
-        total("units").alias("units"),
-        money_total("revenue").alias("revenue"),
-        F.when(was_in_first_load, "updated").otherwise("inserted").alias("action"),
+    figures = {"line_count": F.lit(1), "units": F.col("quantity"), "revenue": line_revenue()}
+    due = sales.where(_is_due(table, through)).dropna(subset="product_key")
+    lines = dated(non_returns(due), dates).withColumns(figures)
+    months = lines.withColumn("year_month", period_start("date_key", "month")).groupBy(*MONTH_PRODUCT)
+    fresh = materialize(months.agg(*_fresh_sums(table, through, MONTHLY_SUMS), F.lit("unchanged").alias("action")))
+
+    touched_months = F.broadcast(fresh.select("year_month").distinct())
+    stored = table.read_or_empty(fresh.schema).join(touched_months, "year_month", "left_semi")
+    action = F.when(F.col("old.action") != "inserted", "updated").otherwise("inserted")
+    merged = fresh.join(_as_old(stored, MONTH_PRODUCT), MONTH_PRODUCT, "left").select(
+        *MONTH_PRODUCT,
+        *_merged_sums(table, fresh, MONTHLY_SUMS),
+        action.alias("action") if table.last_load else "action",
+        F.col("old.line_count").alias("lines_before"),
     )
-    table.merge(changes, MONTH_PRODUCT, through.toordinal())
+    changes = merged.where(~F.col("line_count").eqNullSafe(F.col("lines_before"))).drop("lines_before")
+    table.merge(changes, MONTH_PRODUCT, place)
 
 
 def monthly_product_sales_merge(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -74,27 +119,26 @@ def monthly_product_sales_merge(spark: SparkSession, source: Source, warehouse:
     ends = _batch_ends(star.sales, batches=2)
     for through in [*ends, ends[-1]]:
         merge_monthly_sales(table, star.sales, star.dates, through)
-    return table.read()
+    return table.read().select(*MONTH_PRODUCT, *MONTHLY_SUMS, "action")
 
 
-def _merge_rfm_base(warehouse: Warehouse, star: Star, through: date) -> DataFrame:
+def _merge_rfm_base(warehouse: Warehouse, star: Star, through: date, batch: int) -> DataFrame:
     """Add the new purchases to each customer's stored figures. An invoice counts on the day it was first loaded."""
-    lines, batch = purchases(star.sales, star.dates), through.toordinal()
+    lines = purchases(star.sales, star.dates)
     orders, base = warehouse.table("rfm_orders"), warehouse.table("rfm_base")
 
-    new_orders = lines.where(_is_new_to(orders, through)).dropna(subset="invoice")
+    new_orders = lines.where(_is_due(orders, through)).dropna(subset="invoice")
     new_orders = new_orders.groupBy(*ORDER).agg(F.min("load_date").alias("load_date"))
     orders.append(new_orders.join(orders.read_or_empty(new_orders.schema), ORDER, "left_anti"), batch)
 
-    spend = rfm.rfm_base(lines.where(_is_new_to(base, through))).withColumn("frequency", F.lit(0).cast("long"))
-    counted = orders.read().where(_is_new_to(base, through)).select("customer_key", F.lit(1).alias("frequency"))
-    parts = base.read_or_empty(spend.schema).union(spend).unionByName(counted, allowMissingColumns=True)
-    merged = parts.groupBy("customer_key").agg(
-        F.max("last_purchase_date").alias("last_purchase_date"),
-        total("frequency").alias("frequency"),
-        money_total("monetary").alias("monetary"),
+    counted = orders.read().withColumn("frequency", F.lit(1))
+    due = lines.withColumn("monetary", line_revenue()).unionByName(counted, True).where(_is_due(base, through))
+    latest = "last_purchase_date"
+    fresh = due.groupBy("customer_key").agg(F.max("date_key").alias(latest), *_fresh_sums(base, through, RFM_SUMS))
+    merged = fresh.join(_as_old(base.read_or_empty(fresh.schema), ["customer_key"]), "customer_key", "full").select(
+        "customer_key", F.greatest(latest, f"old.{latest}").alias(latest), *_merged_sums(base, fresh, RFM_SUMS)
     )
-    return base.replace(merged, batch).read()
+    return base.replace(merged, batch).read().select("customer_key", latest, *RFM_SUMS)
 
 
 def merge_rfm(warehouse: Warehouse, star: Star, through: date) -> None:
@@ -103,11 +147,11 @@ def merge_rfm(warehouse: Warehouse, star: Star, through: date) -> None:
     Only new lines are read. All customers are rescored from their stored figures, since new lines move the
     anchor date and the quintile edges for everyone.
     """
-    table, batch = warehouse.table("fact_rfm"), through.toordinal()
+    table, batch = warehouse.table("fact_rfm"), _place_in_feed(star.sales, through)
     if table.has_batch(batch):
         return
     schema = ANALYTICAL_TABLES["fact_rfm"]
-    base = materialize(star_inner(_merge_rfm_base(warehouse, star, through), star.customers))
+    base = materialize(star_inner(_merge_rfm_base(warehouse, star, through, batch), star.customers))
     scored = materialize(conform(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(base))), schema))
     warehouse.table("fact_rfm_changes").replace(rfm.score_changes(table.read_or_empty(schema), scored))
     table.replace(scored, batch)
@@ -126,32 +170,36 @@ def rfm_upsert(spark: SparkSession, source: Source, warehouse: str | None = None
     return store.table("fact_rfm_changes").read()
 
 
-def _placed_lines(star: Star, held_before: DataFrame, is_pending: Column) -> DataFrame:
-    """The pending staged lines, and older ones that are still held, with their fact columns and ``status``."""
+def _placed_lines(star: Star, held_before: DataFrame, is_pending: Column) -> tuple[DataFrame, staging.KeyLookups]:
+    """The pending and the still held lines with their fact columns and ``status``, and the lookups of their keys."""
     pending, lookups = run_together(
         star.staging.sparkSession,
         lambda: staging.mark_recent_redeliveries(star.staging, is_pending),
         lambda: staging.KeyLookups.of(star.customers, star.products, star.stores),
     )
     retried = held_before.where(~is_pending).withColumn("is_redelivery", F.lit(False))
-    return materialize(staging.with_load_status(lookups.resolve(pending.unionByName(retried))))
+    return materialize(staging.with_load_status(lookups.resolve(pending.unionByName(retried)))), lookups
 
 
 def fact_sales_append(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Append the staged lines that arrived after the source's last load to the warehouse's ``fact_sales``.
 
     Returns each such line with its status. Lines whose product, date or customer is unknown wait in
-    ``held_transactions``; a later run appends them once the dimensions have caught up. Every run appends only
-    the copies of a line that the stored table still lacks.
+    ``held_transactions``; a later run appends them once the dimensions have caught up. ``accepted_transactions``
+    has the others as they were staged, so that a line is told from its twin even after it has left staging. Every
+    run appends only the copies that the stored table still lacks.
     """
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
     facts, held, latest = store.table("fact_sales"), store.table("held_transactions"), _latest_load_date(star.sales)
     is_pending = F.lit(True) if latest is None else F.col("loaded_at").cast("date") > latest
     if facts.last_load is None:
         facts.replace(star.sales)
-    lines, stored = _placed_lines(star, held.read_or_empty(STAGING), is_pending), facts.read()
-    placed = conform(lines.where(F.col("status") == "appended"), FACT_SALES)
-    missing = staging.copies_missing(placed, conform(stored, FACT_SALES))
+    (lines, lookups), stored = _placed_lines(star, held.read_or_empty(STAGING), is_pending), facts.read()
+    placed = conform(lines.where(F.col("status") == "appended"), STAGING)
+    accepted = store.table("accepted_transactions")
+    accepted.replace(placed.union(accepted.read_or_empty(STAGING).where(is_pending).exceptAll(placed)))
+    wanted = materialize(conform(lookups.resolve(accepted.read()), FACT_SALES))
+    missing = staging.copies_missing(wanted, conform(stored, FACT_SALES))
     facts.append(stored.limit(0).unionByName(missing, allowMissingColumns=True))
     held.replace(conform(lines.where(F.col("status") == "held"), STAGING))
     return conform(lines.where(is_pending), f"{FACT_SALES}, status string")

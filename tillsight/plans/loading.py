@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,6 @@ from tillsight.sources.scratch import materialize, spread
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse, check_row_count
 
-REQUIRED_FIELDS = ("stock_code", "quantity", "invoice_date", "price")
-
 # The natural and the surrogate key of each dimension that has both.
 DIMENSION_KEYS = {
     "dim_customer": ("customer_id", "customer_key"),
@@ -30,25 +27,44 @@ DIMENSION_KEYS = {
 }
 
 
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    """Append the rows of the files that the table doesn't have yet. An append is whole, so a file is too."""
+def _register_files(table: Table, lines: DataFrame) -> None:
+    """Note a digest of each new file's lines, and fail if a known file no longer has the lines that it had."""
+    digest = F.sum(F.xxhash64("raw_text").cast("decimal(20,0)")).alias("digest")
+    files = materialize(lines.groupBy("file_path").agg(digest))
     if table.last_load:
-        rows = rows.join(table.read().select("file_name").distinct(), "file_name", "left_anti").select(rows.columns)
-    table.append(rows)
+        files = materialize(files.subtract(table.read()))
+        if changed := files.join(table.read(), "file_path", "left_semi").first():
+            raise LoadError(f"{changed.file_path} has changed since it was ingested; deliver new lines in a new file")
+    table.append(files)
+
+
+def _append_new_files(table: Table, rows: DataFrame) -> None:
+    """Append the rows of the files that the table doesn't have yet, numbering them with a rising ``delivery``.
+
+    An append is whole, so a file is too.
+    """
+    if load := table.last_load:
+        rows = rows.join(table.read().select("file_path").distinct(), "file_path", "left_anti").select(rows.columns)
+    table.append(rows.withColumn("delivery", F.lit(load.number + 1 if load else 1)))
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage the good export lines, quarantine the broken ones with the reason, and return every line's status."""
-    parsed = materialize(staging.parse_export_lines(spread(lines)))
+    """Stage the good export lines, quarantine the broken ones with the reason, and return every line's status.
+
+    A file is known by its ``file_path``, or by its name where the lines have no path, and must never change.
+    """
+    located = lines if "file_path" in lines.columns else lines.withColumn("file_path", F.col("file_name"))
+    parsed = materialize(staging.parse_export_lines(spread(located)))
+    _register_files(warehouse.table("export_files"), parsed)
     good = parsed.where(F.col("status") == "ok").withColumn("loaded_at", F.localtimestamp())
     broken = parsed.where(~F.col("status").isin("ok", "header", "blank")).withColumnRenamed("status", "reason")
     tables = {
-        "staging_transactions": good.select(*staging.LINE_COLUMNS, "loaded_at", "file_name"),
-        "export_quarantine": broken.select("line_id", "file_name", "raw_text", "reason"),
+        "staging_transactions": good.select(*staging.LINE_COLUMNS, "loaded_at", "file_name", "file_path"),
+        "export_quarantine": broken.select("line_id", "file_name", "raw_text", "reason", "file_path"),
     }
     appends = (partial(_append_new_files, warehouse.table(name), rows) for name, rows in tables.items())
     run_together(warehouse.spark, *appends)
-    return parsed.drop("file_name", "raw_text")
+    return parsed.drop("file_name", "file_path", "raw_text")
 
 
 def export_files_ingest(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -83,17 +99,17 @@ def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None
     are checked and then replace the warehouse's ``star`` together. That folder can be any job's source.
     """
     staged = open_star(spark, source).staging
-    is_complete = reduce(operator.and_, map(F.isnotnull, REQUIRED_FIELDS))
-    marked = staging.mark_redeliveries(staged.where(is_complete))
-    kept = marked.where(~F.col("is_redelivery"))
+    marked = materialize(staging.mark_redeliveries(staged).withColumn("reason", staging.set_aside_reason()))
+    kept = marked.where(F.col("reason").isNull())
 
-    members = dimensions.dimension_members(staged.where(is_complete), kept)
+    members = dimensions.dimension_members(kept)
     tables = dict(zip(members, run_together(spark, *(partial(_build_dimension, *one) for one in members.items()))))
     lookups = staging.KeyLookups(*(tables[name].select(*keys) for name, keys in DIMENSION_KEYS.items()))
     facts = lookups.resolve(kept.withColumn("customer_id", plain_customer_id("customer_id")))
-    tables |= {"fact_sales": conform(facts, FACT_SALES), "quarantine": staged.where(~is_complete)}
+    incomplete = marked.where(F.col("reason") == "incomplete").select(staged.columns)
+    tables |= {"fact_sales": conform(facts, FACT_SALES), "quarantine": incomplete}
 
-    check = partial(_check_star, staged=staged, redelivered=marked.where("is_redelivery"))
+    check = partial(_check_star, staged=staged, redelivered=marked.where(F.col("reason") == "redelivered"))
     star = Star.of(Warehouse(spark, warehouse).group("star").publish(tables, check).read())
     resolved = attach_country(star.sales, star.stores).join(star.customers, "customer_key", "left")
     identity = ("invoice", "customer_id", "stock_code", "description", "country", "date_key")

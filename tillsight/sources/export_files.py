@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from fnmatch import fnmatchcase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import numbered
+from tillsight.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+CSV_NAMES = "*.[cC][sS][vV]*"
+
+
+def _decoded(field: str) -> Column:
+    return F.url_decode(F.replace(F.col("_metadata")[field], F.lit("+"), F.lit("%2B"))).alias(field)
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, file_name, raw_text)`` for every line of the folder's CSV files.
+    """``(line_id, file_name, raw_text, file_path)`` for every line of the folder's CSV files. Others are reported.
 
     A large file is read in parallel splits. A line's place is its split's offset and its position there.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv*").select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    if others := [name for name in Folder(spark, folder).names("[^._]*") if not fnmatchcase(name, CSV_NAMES)]:
+        log.warning("%s: not read, since they aren't CSV files: %s", folder, ", ".join(others))
+    lines = spark.read.text(folder, pathGlobFilter=CSV_NAMES).select(
+        _decoded("file_name"),
+        _decoded("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_text"),
     )
-    return numbered(lines, [], ["file_name", "split", "position"], "line_id").select("line_id", "file_name", "raw_text")
+    placed = numbered(lines, [], ["file_path", "split", "position"], "line_id")
+    return placed.select("line_id", "file_name", "raw_text", "file_path")
