@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, configured, sale, staged, star_of
-from tillsight.plans import affinity, catalogue, demand, estimates, quality, retention, sales, segments, stock
+from tillsight.plans import affinity, catalogue, demand, estimates, loading, quality, retention, sales, segments, stock
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -56,6 +56,20 @@ def test_the_facts_are_scanned_once_with_no_python_and_no_cross_join(plans_of, j
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plans)
 
 
+def test_the_star_is_built_from_two_scans_of_staging(plans_of):
+    assert len(re.findall(r"FileScan.*staging_transactions\.parquet", plans_of(loading.star_schema_build))) == 2
+
+
+def test_the_cube_scans_the_facts_once_and_multiplies_no_order(plans_of):
+    plans = plans_of(sales.sales_cube_load)
+    assert len(re.findall(r"FileScan.*fact_sales\.parquet", plans)) == 1 and "Expand" not in plans
+
+
+def test_the_audit_reads_whole_rows_once_and_two_single_columns(plans_of):
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*fact_sales\.parquet", plans_of(quality.star_integrity_audit))
+    assert sorted(len(columns.split(",")) for columns in scans) == [1, 1, 9]
+
+
 def test_filters_and_column_lists_reach_the_scan(plans_of):
     scans = re.findall(r"FileScan.*fact_sales\.parquet.*", plans_of(affinity.association_rules))
     assert scans

@@ -10,22 +10,30 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.schemas import MONEY
+from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Table
 
+# The dimensions that stay small however many sales there are.
+FIXED_DIMENSIONS = ("store", "date")
 
-def orphan_counts(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """A row ``orphan_<name>`` per dimension: the fact rows whose key is set but isn't listed there."""
 
-    def orphans(name: str, dimension: DataFrame) -> DataFrame:
-        key = dimension.columns[0]
-        unlisted = sales.dropna(subset=key).groupBy(key).count().join(dimension, key, "left_anti")
-        return unlisted.agg(F.lit(f"orphan_{name}").alias("check_name"), total("count").alias("failed_rows"))
+def _orphans(name: str, dimension: DataFrame, rows: DataFrame, lines: Column) -> DataFrame:
+    key = dimension.columns[0]
+    unlisted = rows.dropna(subset=key).groupBy(key).agg(F.sum(lines).alias("lines")).join(dimension, key, "left_anti")
+    return unlisted.agg(F.lit(f"orphan_{name}").alias("check_name"), total("lines").alias("failed_rows"))
 
-    return reduce(DataFrame.union, (orphans(*entry) for entry in dimensions.items()))
+
+def orphan_counts(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """A row ``orphan_<name>`` per dimension: the fact rows whose key is set but isn't listed there."""
+    return reduce(DataFrame.union, (_orphans(*entry, sales, F.lit(1)) for entry in dimensions.items()))
 
 
 def integrity_checks(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """A row per check with the fact rows that fail it; a row may fail several."""
+    """A row per check with the fact rows that fail it; a row may fail several.
+
+    One pass over whole rows is summed by store and day, and gives all but the orphan customers and products. Those
+    each read their one column.
+    """
     quantity, price, flag = F.col("quantity"), F.col("unit_price"), F.col("is_return")
     rules = {
         **{f"null_{name}": F.col(dimension.columns[0]).isNull() for name, dimension in dimensions.items()},
@@ -35,10 +43,21 @@ def integrity_checks(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
         "null_return_flag": flag.isNull(),
         "return_flag_mismatch": flag != (quantity < 0),
     }
-    broken = sales.agg(*(F.count_if(fails).alias(name) for name, fails in rules.items()))
-    repeats = sales.groupBy(*sales.columns).count().agg(F.lit("repeated_row"), total(F.col("count") - 1))
-    checks = broken.unpivot([], list(rules), "check_name", "failed_rows").union(orphan_counts(sales, dimensions))
-    return checks.union(repeats).withColumn("total_rows", sales.agg(F.count("*")).scalar())
+    copies = F.col("count")
+    failures = {name: F.when(fails, copies) for name, fails in rules.items()} | {"repeated_row": copies - 1}
+    fixed = {name: dimension for name, dimension in dimensions.items() if name in FIXED_DIMENSIONS}
+    growing = {name: dimension for name, dimension in dimensions.items() if name not in fixed}
+    cells = sales.groupBy(*sales.columns).count().groupBy(*(dimension.columns[0] for dimension in fixed.values()))
+    sums = (total(rows).alias(name) for name, rows in failures.items())
+    summary = materialize(cells.agg(total(copies).alias("lines"), *sums))
+
+    broken = summary.agg(*(total(name).alias(name) for name in failures))
+    checks = [
+        broken.unpivot([], list(failures), "check_name", "failed_rows"),
+        *(_orphans(*entry, summary, F.col("lines")) for entry in fixed.items()),
+        orphan_counts(sales, growing),
+    ]
+    return reduce(DataFrame.union, checks).withColumn("total_rows", summary.agg(total("lines")).scalar())
 
 
 def daily_differences(sales: DataFrame, staging: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import total
 from tillsight.functions.text import staging_customer_id
+from tillsight.operators.joins import identified_sales
 from tillsight.schemas import ensure_column
 from tillsight.sources.scratch import materialize
 
@@ -34,17 +35,20 @@ def backfill_invoices(sales: DataFrame, staging: DataFrame, customers: DataFrame
     """Every fact row, with the staged invoice where one is ``matched`` and its own otherwise.
 
     Fact rows look up their ids and codes by unique key. Going the other way would multiply staged lines by all
-    the keys that share an id or a code.
+    the keys that share an id or a code. Anonymous rows can't match, and go around the joins.
     """
     sales = ensure_column(sales, "invoice")
     invoice_map = materialize(staging_invoice_map(staging).withColumn("found", F.lit(True)))
     matched = F.col("found").isNotNull()
+    anonymous = sales.where(F.col("customer_key").isNull()).withColumn("matched", F.lit(False))
     return (
-        sales.join(_staged_ids(customers), "customer_key", "left")
+        identified_sales(sales)
+        .join(_staged_ids(customers), "customer_key", "left")
         .join(products.select("product_key", "stock_code"), "product_key", "left")
         .join(invoice_map, STAGED_SALE, "left")
         .withColumn("invoice", F.when(matched, F.col("staged_invoice")).otherwise(F.col("invoice")))
         .select("invoice", *sales.drop("invoice").columns, matched.alias("matched"))
+        .unionByName(anonymous)
     )
 
 

@@ -194,33 +194,42 @@ def sales_detail(sales: DataFrame, dates: DataFrame, products: DataFrame, stores
     )
 
 
+def _cube_cells(month: Column, country: Column) -> Column:
+    """The eight cells of the cube that a month and country count towards."""
+    periods = [*(F.date_format(month, pattern) for pattern in ("yyyy-MM", "yyyy-'Q'Q", "yyyy")), F.lit("ALL")]
+    cells = (
+        F.struct(period.alias("period_label"), F.lit(overall).alias("all_countries"), place.alias("country"))
+        for period in periods
+        for overall, place in [(False, country), (True, F.lit("ALL"))]
+    )
+    return F.array(*cells)
+
+
+def _distinct_per_cell(orders: DataFrame, column: str, name: str) -> DataFrame:
+    """The exact number of distinct values of a column in each cell of the cube.
+
+    Each value is reduced to its footprint, the months and countries that it occurs in, which the calendar and the
+    stores bound. Nearly all invoices have one of the same few footprints, and only distinct footprints are expanded.
+    """
+    footprint = F.sort_array(F.collect_set(F.struct("month_start", "country"))).alias("footprint")
+    footprints = orders.dropna(subset=column).groupBy(column).agg(footprint).groupBy("footprint").count()
+    cells = F.transform("footprint", lambda seen: _cube_cells(seen["month_start"], seen["country"]))
+    ordered = footprints.select("count", F.sort_array(F.flatten(cells)).alias("cells"))
+    distinct = F.filter("cells", lambda cell, place: ~cell.eqNullSafe(F.get("cells", place - 1)))
+    return ordered.select(F.inline(distinct), F.col("count").alias(name))
+
+
 def sales_cube(dated_sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Totals and exact distinct counts per month, quarter, year and all time, by country and overall.
 
-    Lines are first reduced to orders, so it is those that the grouping sets and distinct counts multiply.
+    Nothing is multiplied by the levels of the cube until it has been summed by month and country, or by footprint.
     """
     month = period_start("date_key", "month").alias("month_start")
-    orders = dated_sales.groupBy(month, "store_key", "invoice", "customer_key").agg(*_line_sums())
-    labelled = attach_country(orders, stores).withColumns({
-        "country": or_unknown("country"),
-        "quarter_start": period_start("month_start", "quarter"),
-        "year_start": period_start("month_start", "year"),
-    })
-    formats = {"month_start": "yyyy-MM", "quarter_start": "yyyy-'Q'Q", "year_start": "yyyy"}
-    periods = [[period] for period in formats] + [[]]
-    levels = [period + place for period in periods for place in (["country"], [])]
-    cube = labelled.groupingSets(levels, *formats, "country").agg(
-        *_rolled_up_sums(),
-        F.count_distinct("invoice").alias("invoices"),
-        F.count_distinct("customer_key").alias("customers"),
-    )
-    label = F.coalesce(*(F.date_format(period, pattern) for period, pattern in formats.items()), F.lit("ALL"))
-    return cube.select(
-        label.alias("period_label"),
-        F.col("country").isNull().alias("all_countries"),
-        F.coalesce("country", F.lit("ALL")).alias("country"),
-        "revenue",
-        "units",
-        "invoices",
-        "customers",
-    )
+    by_order = dated_sales.groupBy(month, "store_key", "invoice", "customer_key").agg(*_line_sums())
+    orders = materialize(attach_country(by_order, stores).withColumn("country", or_unknown("country")))
+    finest = orders.groupBy("month_start", "country").agg(*_rolled_up_sums())
+    parts = finest.select(F.inline(_cube_cells(F.col("month_start"), F.col("country"))), "revenue", "units")
+    for column, name in [("invoice", "invoices"), ("customer_key", "customers")]:
+        parts = parts.unionByName(_distinct_per_cell(orders, column, name), allowMissingColumns=True)
+    counts = (total(name).alias(name) for name in ("invoices", "customers"))
+    return parts.groupBy("period_label", "all_countries", "country").agg(*_rolled_up_sums(), *counts)

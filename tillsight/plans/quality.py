@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import audits, invoices
 from tillsight.sources.star import Source, Star, open_star
@@ -19,8 +20,10 @@ def invoice_backfill(spark: SparkSession, source: Source, warehouse: str | None
 
     The load notes how many rows were matched.
     """
-    table = Warehouse(spark, warehouse).table("fact_sales").replace(repair_invoices(open_star(spark, source)))
-    table.annotate(matched_rows=table.read().where("matched").count())
+    written = Observation()
+    repaired = repair_invoices(open_star(spark, source)).observe(written, F.count_if("matched").alias("matched_rows"))
+    table = Warehouse(spark, warehouse).table("fact_sales").replace(repaired)
+    table.annotate(**written.get)
     return table.read()
 
 
