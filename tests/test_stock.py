@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_table, run_sql, sale, star_of, tuples, week
-from tillsight.operators import inventory
 from tillsight.plans import demand, stock, stock_sql
 
 
@@ -49,7 +48,7 @@ def test_steady_demand_needs_no_safety_stock(spark):
 def test_a_restock_below_the_reorder_point_is_refused(spark):
     star = star_of(spark, weekly([1]))
     with pytest.raises(ValueError, match="reorder point"):
-        inventory.reorder_policy(inventory.pair_histories(star.sales, star.dates), restock_weeks=1)
+        stock.stock_ledger_load(spark, star, restock_weeks=1)
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward", "blank"])

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ from tillsight.sources.scratch import materialize, spread
 RECENT_WEEKS = 13
 
 
+@dataclass(frozen=True)
+class WeeksOfCover:
+    """How many weeks of mean demand make the opening stock, the reorder point and a restock."""
+
+    opening_weeks: int = 6
+    reorder_weeks: int = 2
+    restock_weeks: int = 4
+
+    def __post_init__(self) -> None:
+        if not all(isinstance(weeks, int) and weeks >= 0 for weeks in astuple(self)):
+            raise ValueError(f"Weeks of cover must be whole numbers from 0, not {astuple(self)}")
+        if min(self.opening_weeks, self.restock_weeks) < self.reorder_weeks:
+            raise ValueError("The opening stock and a restock must each cover the reorder point")
+
+
 def pair_histories(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """The weekly history of every product-store pair with a dated line."""
     return histories(weekly_demand(sales, dates, PRODUCT_STORE), PRODUCT_STORE)
@@ -38,15 +55,11 @@ def observed_weeks(history: DataFrame) -> DataFrame:
     return weeks.agg(F.sort_array(F.collect_set("week_start")).alias("calendar"))
 
 
-def reorder_policy(
-    history: DataFrame, opening_weeks: int = 6, reorder_weeks: int = 2, restock_weeks: int = 4
-) -> DataFrame:
+def reorder_policy(history: DataFrame, levels: WeeksOfCover = WeeksOfCover()) -> DataFrame:
     """Add the calendar and, for stocked pairs, the levels: that many weeks of mean demand over the calendar.
 
     ``history`` is read twice and should be stored.
     """
-    if min(opening_weeks, restock_weeks) < reorder_weeks:
-        raise ValueError("The opening stock and a restock must each cover the reorder point")
     is_active, weeks = F.col("total_units") > 0, F.size("calendar")
 
     def cover(count: int) -> Column:
@@ -55,9 +68,9 @@ def reorder_policy(
     return with_summary(spread(history), observed_weeks(history)).withColumns({
         "is_active": is_active,
         "avg_weekly_units": F.when(is_active, ratio("total_units", weeks)),
-        "opening_stock": cover(opening_weeks),
-        "reorder_point": cover(reorder_weeks),
-        "restock_qty": cover(restock_weeks),
+        "opening_stock": cover(levels.opening_weeks),
+        "reorder_point": cover(levels.reorder_weeks),
+        "restock_qty": cover(levels.restock_weeks),
     })
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.text import with_modifiers
 from tillsight.operators import graphs, itemsets
 from tillsight.operators.baskets import (
     BY_CODE_AND_TEXT,
@@ -39,22 +41,34 @@ def _baskets(spark: SparkSession, source: Source) -> Baskets:
     return build_baskets(star.sales, star.products)
 
 
-def basket_pairs(star: Star, min_count: int = MIN_SHARED_BASKETS) -> DataFrame:
+def basket_pairs(star: Star, min_count: int = MIN_SHARED_BASKETS, extra_modifiers: Sequence[str] = ()) -> DataFrame:
     """The labelled and classified item pairs that share at least ``min_count`` baskets."""
+    modifiers = with_modifiers(extra_modifiers)
     baskets = build_baskets(star.sales, star.products, BY_CODE_AND_TEXT)
-    return describe_pairs(pair_metrics(baskets, min_count), baskets.items)
+    return describe_pairs(pair_metrics(baskets, min_count), baskets.items, modifiers)
+
+
+def strongest_first(pairs: DataFrame, pair_type: str) -> DataFrame:
+    """The pairs of one type by falling lift, as they are exported."""
+    return pairs.where(F.col("pair_type") == pair_type).orderBy(F.desc("lift"), "product_a", "product_b")
 
 
 def basket_pairs_export(
-    spark: SparkSession, source: Source, warehouse: str | None = None, min_count: int = MIN_SHARED_BASKETS
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    min_count: int = MIN_SHARED_BASKETS,
+    extra_modifiers: Sequence[str] = (),
 ) -> DataFrame:
-    """Export the pairs bought together as CSV by falling lift, variants apart from cross-category pairs."""
-    store = Warehouse(spark, warehouse)
-    pairs = materialize(basket_pairs(open_star(spark, source), min_count).drop("baskets_a", "baskets_b"))
+    """Export the pairs bought together as CSV by falling lift, variants apart from cross-category pairs.
+
+    ``extra_modifiers`` are further words, like the usual colours and sizes, that only tell variants apart.
+    """
+    star, store = open_star(spark, source), Warehouse(spark, warehouse)
+    pairs = materialize(basket_pairs(star, min_count, extra_modifiers).drop("baskets_a", "baskets_b"))
 
     def export(pair_type: str) -> DataFrame:
-        rows = pairs.where(F.col("pair_type") == pair_type).orderBy(F.desc("lift"), "product_a", "product_b")
-        return store.export(PAIR_EXPORTS[pair_type]).replace(rows).read()
+        return store.export(PAIR_EXPORTS[pair_type]).replace(strongest_first(pairs, pair_type)).read()
 
     variants, others = run_together(spark, *(partial(export, pair_type) for pair_type in PAIR_EXPORTS))
     return variants.union(others)

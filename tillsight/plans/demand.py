@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,19 +86,25 @@ def demand_forecast_export(
     return rows
 
 
-def _fold_errors(series: DataFrame) -> DataFrame:
-    return backtest.fold_errors(backtest.backtest_predictions(backtest.rolling_origin_folds(series)))
+def _fold_errors(series: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    return backtest.fold_errors(backtest.backtest_predictions(backtest.rolling_origin_folds(series, offsets)))
 
 
 def forecast_backtest(
-    spark: SparkSession, source: Source, warehouse: str | None = None, top_n: int = BEST_SELLERS
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    top_n: int = BEST_SELLERS,
+    fold_offsets: Sequence[int] = backtest.FOLD_OFFSETS,
 ) -> DataFrame:
-    """Test the best sellers' forecasts on three rolling holdouts, and export the scores as CSV.
+    """Test the best sellers' forecasts on rolling holdouts, and export the scores as CSV.
 
-    The export notes how many products beat the naive forecast.
+    Each holdout ends ``fold_offsets`` weeks before its series. The export notes how many products beat the naive
+    forecast.
     """
+    backtest.check_fold_offsets(fold_offsets)
     star = open_star(spark, source)
-    scores = backtest.backtest_scores(_fold_errors(_best_seller_series(star, top_n)))
+    scores = backtest.backtest_scores(_fold_errors(_best_seller_series(star, top_n), fold_offsets))
     columns = [*star.products.columns, *scores.drop("product_key").columns]
     labelled = materialize(attach_product_labels(scores, star.products).select(columns))
     summary = backtest.backtest_summary(labelled).first().asDict()
@@ -113,14 +121,17 @@ def catalogue_forecast(
     return Warehouse(spark, warehouse).table("catalogue_forecast").replace(rows).read()
 
 
-def catalogue_backtest(spark: SparkSession, source: Source) -> DataFrame:
+def catalogue_backtest(
+    spark: SparkSession, source: Source, fold_offsets: Sequence[int] = backtest.FOLD_OFFSETS
+) -> DataFrame:
     """Backtest every product fold by fold, with absolute, squared and percentage errors."""
+    backtest.check_fold_offsets(fold_offsets)
     weeks = (
         F.col(f"{name}s")[place].alias(f"{name}_{place + 1}")
         for name in ("actual", "forecast")
         for place in range(backtest.TEST_WEEKS)
     )
-    return _fold_errors(_catalogue_series(open_star(spark, source))).select(
+    return _fold_errors(_catalogue_series(open_star(spark, source)), fold_offsets).select(
         "product_key",
         "fold_offset",
         F.col("history_weeks").alias("train_weeks"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import inventory
 from tillsight.operators.forecasting import demand_forecast
+from tillsight.operators.inventory import WeeksOfCover
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.ranking import ordered_sample
 from tillsight.operators.series import PRODUCT_STORE, product_series
@@ -15,9 +16,9 @@ from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
 
 
-def stock_policy(star: Star) -> DataFrame:
+def stock_policy(star: Star, levels: WeeksOfCover = WeeksOfCover()) -> DataFrame:
     """Every product-store pair with its weekly history, the calendar and its stock levels."""
-    return inventory.reorder_policy(materialize(inventory.pair_histories(star.sales, star.dates)))
+    return inventory.reorder_policy(materialize(inventory.pair_histories(star.sales, star.dates)), levels)
 
 
 def fact_inventory(star: Star) -> DataFrame:
@@ -30,9 +31,16 @@ def reorder_policy(spark: SparkSession, source: Source) -> DataFrame:
     return stock_policy(open_star(spark, source)).drop("weeks", "calendar")
 
 
-def stock_ledger_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+def stock_ledger_load(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    opening_weeks: int = WeeksOfCover.opening_weeks,
+    reorder_weeks: int = WeeksOfCover.reorder_weeks,
+    restock_weeks: int = WeeksOfCover.restock_weeks,
+) -> DataFrame:
     """Derive weekly stock on hand and load ``fact_inventory_v2``. The load notes how many pairs were left out."""
-    policy = stock_policy(open_star(spark, source))
+    policy = stock_policy(open_star(spark, source), WeeksOfCover(opening_weeks, reorder_weeks, restock_weeks))
     excluded = policy.where(~F.col("is_active")).count()
     ledger = inventory.stock_ledger(policy)
     return Warehouse(spark, warehouse).load("fact_inventory_v2", ledger, notes={"pairs_excluded": excluded})
@@ -51,9 +59,16 @@ def stock_timeline_lookup(
     return timeline.select(*PRODUCT_STORE, "week_no", "date_key", "net_units", "stock_on_hand", "reorder_point")
 
 
-def stockout_report(spark: SparkSession, source: Source) -> DataFrame:
+def stockout_report(
+    spark: SparkSession,
+    source: Source,
+    opening_weeks: int = WeeksOfCover.opening_weeks,
+    reorder_weeks: int = WeeksOfCover.reorder_weeks,
+    restock_weeks: int = WeeksOfCover.restock_weeks,
+) -> DataFrame:
     """Assess the reorder rule for every stocked pair: restocks, weeks of unmet demand, lost units and mean stock."""
-    return inventory.stockouts(stock_policy(open_star(spark, source)))
+    policy = stock_policy(open_star(spark, source), WeeksOfCover(opening_weeks, reorder_weeks, restock_weeks))
+    return inventory.stockouts(policy)
 
 
 def safety_stock_levels(spark: SparkSession, source: Source) -> DataFrame:
