@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame
 from tillsight.plans import (
     affinity,
     catalogue,
+    dashboards,
     demand,
     estimates,
     incremental,
     learning,
     loading,
+    migrations,
     publishing,
     quality,
+    recurring,
     refresh,
     retention,
     sales,
     segments,
     stock,
+    tuning,
 )
 from tillsight.session import build_session
 from tillsight.sources.csv_files import write_csv
@@ -31,11 +35,12 @@ from tillsight.sources.database import Database
 from tillsight.sources.scratch import scratch_scope
 from tillsight.streaming import intake, live, pairs, running_totals, weekly
 
-_LOADS = (refresh, loading, incremental, quality, publishing)
-_ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning)
+_LOADS = (recurring, refresh, loading, incremental, migrations, quality, dashboards, publishing)
+_ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning, tuning)
 _STREAMS = (intake, running_totals, weekly, pairs, live)
 
 DATABASE_SOURCE = "database"
+_TYPES = {"int": int, "Sequence[int]": int, "float": float}
 _HELP = {
     "source": f"where to look for tables, in order: folders, catalog:<schema>, or last '{DATABASE_SOURCE}' for JDBC",
     "warehouse": "the folder that holds the stored tables",
@@ -60,8 +65,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         f"--{parameter.name.replace('_', '-')}",
         required=parameter.default is parameter.empty or parameter.name == "warehouse",
         default=argparse.SUPPRESS,
-        type={"int": int, "float": float}.get(parameter.annotation.removesuffix(" | None"), str),
-        nargs="+" if parameter.annotation.startswith(("list", "Source")) else None,
+        type=_TYPES.get(parameter.annotation.removesuffix(" | None"), str),
+        nargs="+" if parameter.annotation.startswith(("list", "Sequence", "Source")) else None,
         help=_HELP.get(parameter.name),
     )
 

@@ -1,5 +1,7 @@
 """The ingest and dimension results in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 LINE = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
 FIRST_DELIVERY = f"loaded_at = min(loaded_at) OVER (PARTITION BY {LINE})"
 
@@ -83,3 +85,19 @@ WITH days AS (
 SELECT stock_code, (row_number() OVER w)::INT AS version_no, description, valid_from,
     lead(valid_from) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY stock_code ORDER BY valid_from)"""
+
+
+def _survivors(dimension: str, natural_key: str, key: str) -> str:
+    stripped = rf"regexp_replace({natural_key}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+    member = f"translate({stripped}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"(SELECT {key}, min({key}) OVER (PARTITION BY {member}) AS survivor FROM {dimension} WHERE {member} <> '')"
+
+
+SALES_UNDER_SURVIVING_KEYS = f"""
+SELECT invoice, coalesce(c.survivor, f.customer_key) AS customer_key,
+    coalesce(p.survivor, f.product_key) AS product_key, store_key, date_key, quantity, unit_price, is_return, load_date,
+    coalesce(p.survivor <> f.product_key, false) AS product_moved,
+    coalesce(c.survivor <> f.customer_key, false) AS customer_moved
+FROM fact_sales f
+LEFT JOIN {_survivors("dim_product", "stock_code", "product_key")} p ON p.product_key = f.product_key
+LEFT JOIN {_survivors("dim_customer", "customer_id", "customer_key")} c ON c.customer_key = f.customer_key"""

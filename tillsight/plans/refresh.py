@@ -21,7 +21,7 @@ INPUTS = ("fact_sales", "staging_transactions", "dim_customer", "dim_product", "
 STEPS = ("fact_sales", *ANALYTICAL_TABLES)
 
 
-def _producers(star: Star, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+def table_producers(star: Star, warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     """What makes the rows of each analytical table."""
     trends = cache(lambda: sales.fact_sales_trends(star))
 
@@ -66,7 +66,7 @@ def refresh(spark: SparkSession, source: Source, warehouse: str, stop_after: str
         facts.replace(quality.repair_invoices(star), notes=notes)
 
     loaded = {}
-    for name, produce in _producers(star.with_sales(facts.read()), store).items():
+    for name, produce in table_producers(star.with_sales(facts.read()), store).items():
         if name in steps:
             store.load(name, produce(), notes)
         loaded[name] = store.table(name)
