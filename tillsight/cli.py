@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,7 @@ from tillsight.streaming import intake, live, pairs, running_totals, weekly
 _LOADS = (recurring, refresh, loading, incremental, migrations, quality, dashboards, publishing)
 _ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning, tuning)
 _STREAMS = (intake, running_totals, weekly, pairs, live)
+MODULES = (*_LOADS, *_ANALYSES, *_STREAMS)
 
 DATABASE_SOURCE = "database"
 _TYPES = {"int": int, "Sequence[int]": int, "float": float}
@@ -47,11 +49,11 @@ _HELP = {
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in (*_LOADS, *_ANALYSES, *_STREAMS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -71,11 +73,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs. Database settings come from the environment, never from arguments."""
     parser = argparse.ArgumentParser(prog="tillsight", description="Retail warehouse analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job).replace("``", ""))
         for parameter in inspect.signature(job).parameters.values():
@@ -90,9 +92,9 @@ def _place(text: str) -> str | Database:
     return Database.from_environment() if text == DATABASE_SOURCE else text
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    """Run one of the modules' jobs and print the start of its result."""
+    options = vars(build_parser(modules).parse_args(arguments))
     name, csv_folder, shown = (options.pop(option) for option in ("job", "csv", "show"))
     if "source" in options:
         options["source"] = [_place(text) for text in options["source"]]
@@ -101,7 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     with scratch_scope(spark):
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
         for table, rows in ({name: result} if isinstance(result, DataFrame) else result).items():
             if csv_folder:
                 write_csv(rows, f"{csv_folder}/{table}")
