@@ -64,6 +64,12 @@ def test_rows_keep_their_columns_and_their_place_however_they_are_partitioned(sp
         assert tuples(assign_shards(rows.coalesce(1), F.col("text"), F.length("text"), 3)) == first
 
 
+def test_rows_may_hold_columns_that_cannot_be_hashed(spark):
+    rows = table(spark, [(1, {"a": 1}), (2, None)], "doc_id long, tags map<string, int>")
+    sharded = assign_shards(rows, F.col("doc_id"), F.col("doc_id"), 2)
+    assert tuples(sharded) == [(1, {"a": 1}, 1, 0), (2, None, 0, 0)]
+
+
 def test_written_shards_hold_their_slots_in_file_order(spark, tmp_path):
     sharded = table(spark, [(n % 2, n // 2) for n in reversed(range(40))], "shard int, slot long")
     write_shards(sharded, str(tmp_path / "out"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,13 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of the struct column ``row``, without the fields that Spark can't hash: maps and variants."""
+    fields = rows.schema["row"].dataType
+    usable = [field.name for field in fields if not re.search("map<|variant", field.dataType.simpleString())]
+    return F.xxhash64(*(F.col("row")[name] for name in usable))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

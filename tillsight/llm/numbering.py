@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.columns import row_hash
 from tillsight.sources.scratch import materialize
 
 CELLS_PER_PARTITION = 16
 
 
-def shuffled_positions(rows: DataFrame, groups: int, draw: Column, restart: bool) -> DataFrame:
-    """Add ``position`` to ``(group, row)``: from 0, by group and within it in the order of the 64-bit hash ``draw``.
+def shuffled_positions(rows: DataFrame, groups: int, restart: bool) -> DataFrame:
+    """Add ``position`` to ``(group, row)``: from 0, by group and within it in the order of a hash of the row.
 
     With ``restart`` each of the about ``groups`` groups counts from 0, else it continues the one before. A group
     is cut into cells by the leading bits of the hash, which needs no sampling pass over the rows. Each cell numbers
@@ -21,7 +22,7 @@ def shuffled_positions(rows: DataFrame, groups: int, draw: Column, restart: bool
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, (CELLS_PER_PARTITION * partitions // groups).bit_length())
     cell = ["group", "cell"]
-    drawn = rows.withColumn("draw", draw).withColumn("cell", F.shiftright("draw", 64 - bits))
+    drawn = rows.withColumn("draw", row_hash(rows)).withColumn("cell", F.shiftright("draw", 64 - bits))
     ranked = materialize(drawn.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))))
 
     cells = Window.partitionBy("group").orderBy("cell") if restart else Window.orderBy(*cell)

@@ -88,7 +88,7 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset", "bucket")
     bucketed = pieces.select(F.bit_count(F.col("length") - 1).alias("group"), F.struct("*").alias("row"))
-    numbered = shuffled_positions(bucketed, MAX_LENGTH.bit_length(), F.xxhash64("row"), restart=False)
+    numbered = shuffled_positions(bucketed, MAX_LENGTH.bit_length(), restart=False)
     place = [F.col("position").alias("sequence_id"), F.lit(0).cast("long").alias("offset")]
     return numbered.select("row.*", *place, F.col("group").alias("bucket"))
 

@@ -82,7 +82,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, shards: int) ->
     taker = F.col("takers")[F.size(F.filter("last_ranks", lambda last: last < F.col("rank")))]
     homes = numbered(groups, ["size"], ["key"], "rank").join(quotas, "size").select("key", taker.alias("group"))
     placed = keyed.join(homes, "key").select("group", "row")
-    slotted = shuffled_positions(placed, shards, F.xxhash64("row"), restart=True)
+    slotted = shuffled_positions(placed, shards, restart=True)
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return slotted.select(*kept, F.col("group").alias("shard"), F.col("position").alias("slot"))
 

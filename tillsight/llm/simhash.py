@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import document_key, keyed_rows, text_or_empty
+from tillsight.llm.columns import document_key, keyed_rows, row_hash, text_or_empty
 from tillsight.llm.pigeonring import connecting_edges
 from tillsight.operators.graphs import connected_components
 from tillsight.operators.ranking import top_per_group
@@ -93,5 +93,6 @@ def drop_near_duplicates(
     It is the row with the least id. Null ids come last, and a tie is settled by a hash of the row.
     """
     leaders = _leaders(_groups(_fingerprinted(docs, shingle_words), max_distance))
-    once = top_per_group(keyed_rows(docs), ["key"], [F.xxhash64(F.to_json("row"))], 1, "copy")
+    rows = keyed_rows(docs)
+    once = top_per_group(rows, ["key"], [row_hash(rows)], 1, "copy")
     return once.join(leaders.select(F.col("leader").alias("key")), "key", "left_semi").select("row.*")
