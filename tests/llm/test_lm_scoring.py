@@ -14,7 +14,7 @@ from tests.llm.support import ODD_ROWS, ascii_lower, corpus, in_order, prose, re
 from tests.support import tuples
 from tillsight.llm import jobs
 from tillsight.llm.lm_scoring import Smoothing, score_documents
-from tillsight.llm.ngram_counts import pack, unpack
+from tillsight.llm.ngram_counts import Shards, pack, unpack
 
 BOUNDARY = ""
 FIGURES = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -83,6 +83,12 @@ def test_held_out_text_is_likelier_than_under_word_counts_alone(spark, small):
     assert scored.where("held_out").agg(F.sum("score") > F.sum("base_score")).first()[0]
 
 
+def test_colliding_addresses_still_give_every_text_a_score(spark, monkeypatch):
+    monkeypatch.setattr(Shards, "width", 50)
+    scored = score_documents(corpus(spark, [(n, prose(n, 100)) for n in range(20)]), F.col("doc_id") > 15)
+    assert all(tokens == 101 and -1000 < score < 0 for tokens, score in tuples(scored, "n_tokens", "score"))
+
+
 def test_word_order_matters(spark):
     rows = [(n, "the kettle is on the stove") for n in range(1, 30)] + [(0, "stove the on is kettle the")]
     shuffled, natural, *_ = tuples(score_documents(corpus(spark, rows), F.col("doc_id") > 1), *FIGURES)

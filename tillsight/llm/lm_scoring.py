@@ -10,7 +10,7 @@ counts of its own n-grams and builds just the states and arcs that its texts can
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -51,9 +51,15 @@ class Smoothing(NamedTuple):
     growth: float = 0.7
     added: float = 0.5
 
-    def prior(self, counts: np.ndarray) -> np.ndarray:
-        """m for histories with these counts."""
-        return self.strength * np.maximum(counts, 1) ** self.growth
+    def left_over(self, history_counts: np.ndarray) -> np.ndarray:
+        """The share of its probability, m / (c(h) + m), that each history passes on to the shorter one."""
+        prior = self.strength * np.maximum(history_counts, 1) ** self.growth
+        return prior / (history_counts + prior)
+
+    def interpolated(self, counts: np.ndarray, history_counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """P(w | h), given c(hw), c(h) and P(w | h')."""
+        passed_on = self.left_over(history_counts)
+        return (1 - passed_on) * counts / np.maximum(history_counts, 1) + passed_on * shorter
 
     def unigram(self, counts: np.ndarray, total: int, distinct: int) -> np.ndarray:
         """The probabilities of words with these counts, after the empty history."""
@@ -104,47 +110,62 @@ class _Model(NamedTuple):
     distinct: int
 
 
+class _Level(NamedTuple):
+    """A block's distinct n-grams of one order, by address. Numbers go on from order to order, after the root's 0.
+
+    For each n-gram there is its last word, and the number of what is left without that word or without its first.
+    """
+
+    numbers: slice
+    words: np.ndarray
+    histories: np.ndarray
+    suffixes: np.ndarray
+
+
+def _levels(block: Block, plan: Sequence[Shards]) -> Iterator[_Level]:
+    ending_at, first = np.full(len(block.tokens), ROOT, np.int32), ROOT + 1
+    for shards in plan:
+        positions, addresses = block.ngrams(shards)
+        ranks = np.unique(addresses, return_inverse=True)[1]
+        seen_at = np.empty(ranks.max(initial=-1) + 1, np.int32)
+        seen_at[ranks] = positions
+        numbers = slice(first, first + len(seen_at))
+        yield _Level(numbers, block.tokens[seen_at].astype(np.int32), ending_at[seen_at - 1], ending_at[seen_at])
+        ending_at[positions], first = first + ranks, numbers.stop
+
+
 def _build(block: Block, answers: pa.Table, model: _Model) -> tuple[Automaton, np.ndarray]:
     """The part of the automaton that a block can reach, and the training count of each of its tokens.
 
-    Each n-gram has a number. It names the arc that reads the n-gram's last word, and the state that has read it.
+    An n-gram's number names both the arc that reads its last word and the state that has read it. An n-gram that is
+    unseen, of the highest order or the end of a text is no state, and its arc leads where that of its suffix does.
     """
+    unigrams, *longer = levels = list(_levels(block, model.plan))
     counts = np.concatenate([[model.total], *(read_counts(answers, shards.order) for shards in model.plan)])
-    sources, labels, targets, failures = np.zeros((4, len(counts)), np.int32)
-    chances = np.ones(len(counts))
-    ending_at = np.full(len(block.tokens), ROOT, np.int32)
-    first = ROOT + 1
-    for shards in model.plan:
-        positions, addresses = block.ngrams(shards)
-        distinct, occurrences = np.unique(addresses, return_inverse=True)
-        new = slice(first, first + len(distinct))
-        seen_at = np.empty(len(distinct), np.int64)
-        seen_at[occurrences] = positions
-        history, shorter = ending_at[seen_at - 1], ending_at[seen_at]
-        sources[new], failures[new], labels[new] = history, shorter, block.tokens[seen_at]
-        ending_at[positions] = first + occurrences
-        if shards.order == 1:
-            token_counts = counts[ending_at]
-            chances[new] = model.smoothing.unigram(counts[new], model.total, model.distinct)
-        else:
-            # No n-gram outnumbers its parts, which undoes most mistaken fingerprints.
-            counts[new] = np.minimum(counts[new], np.minimum(counts[history], counts[shorter]))
-            prior = model.smoothing.prior(counts[history])
-            chances[new] = (counts[new] + prior * chances[shorter]) / (counts[history] + prior)
-        is_state = (counts[new] > 0) & (shards.order < len(model.plan)) & ((labels[new] != END) | (shards.order == 1))
-        targets[new] = np.where(is_state, np.arange(new.start, new.stop), targets[shorter])
-        first = new.stop
-
-    kept = np.flatnonzero((counts > 0) | (sources == ROOT))[1:]
-    arcs = sources[kept].astype(np.int64) * len(block.hashes) + labels[kept]
-    kept = kept[np.argsort(arcs)]
-    arcs.sort()
-    left_over = -np.log10(1 + counts / model.smoothing.prior(counts))
-    return Automaton(len(block.hashes), arcs, targets[kept], np.log10(chances[kept]), failures, left_over), token_counts
+    chances, targets = np.ones(len(counts)), np.full(len(counts), ROOT, np.int32)
+    chances[unigrams.numbers] = model.smoothing.unigram(counts[unigrams.numbers], model.total, model.distinct)
+    for numbers, _, histories, suffixes in longer:
+        # No n-gram outnumbers its parts, which undoes most mistaken fingerprints.
+        counts[numbers] = np.minimum(counts[numbers], np.minimum(counts[histories], counts[suffixes]))
+        chances[numbers] = model.smoothing.interpolated(counts[numbers], counts[histories], chances[suffixes])
+    for numbers, words, histories, suffixes in levels:
+        is_state = (counts[numbers] > 0) & (numbers != levels[-1].numbers) & ((words != END) | (histories == ROOT))
+        targets[numbers] = np.where(is_state, np.arange(numbers.start, numbers.stop), targets[suffixes])
+
+    vocabulary = len(block.hashes)
+    arcs = np.concatenate([[-1], *(level.histories.astype(np.int64) * vocabulary + level.words for level in levels)])
+    kept = np.flatnonzero((counts > 0) | (arcs < vocabulary))[1:]
+    kept = kept[np.argsort(arcs[kept])]
+    failures = np.concatenate([[ROOT], *(level.suffixes for level in levels[:-1])])
+    failure_weights = np.log10(model.smoothing.left_over(counts[: len(failures)]))
+    automaton = Automaton(vocabulary, arcs[kept], targets[kept], np.log10(chances[kept]), failures, failure_weights)
+    word_counts = np.zeros(vocabulary, np.int64)
+    word_counts[unigrams.words] = counts[unigrams.numbers]
+    return automaton, word_counts[block.tokens]
 
 
 def _score_block(stored: pa.Table, answers: pa.Table, model: _Model) -> pa.Table:
-    block = Block.read(stored)
+    block = Block.read(stored).as_addressed(model.plan[0])
     automaton, counts = _build(block, answers, model)
     starts = offsets_of(block.lengths)[:-1]
     unigram = model.smoothing.unigram(counts, model.total, model.distinct)

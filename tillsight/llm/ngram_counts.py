@@ -68,6 +68,10 @@ class Shards(NamedTuple):
         widest = (2**63 - 1) // self.count
         return widest if self.order == 1 else min(widest, 2**FINGERPRINT_BITS)
 
+    def address(self, hashes: np.ndarray) -> np.ndarray:
+        """The addresses of n-grams with these 64-bit hashes."""
+        return (hashes % np.uint64(self.count * self.width)).view(np.int64)
+
 
 class Block(NamedTuple):
     """Documents as one run of tokens, each closed by ``END``. A token is an index into the word ``hashes``."""
@@ -83,6 +87,11 @@ class Block(NamedTuple):
         lengths = np.diff(np.flatnonzero(tokens == END), prepend=-1)
         return cls(tokens, np.frombuffer(stored["hashes"][row].as_py(), "<u8"), lengths)
 
+    def as_addressed(self, words: Shards) -> Block:
+        """The block with any words that share an address read as one, which is how their shard counts them."""
+        _, firsts, ranks = np.unique(words.address(self.hashes), return_index=True, return_inverse=True)
+        return self._replace(tokens=firsts[ranks][self.tokens])
+
     def ngrams(self, shards: Shards) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which an n-gram ends, and its address.
 
@@ -94,7 +103,7 @@ class Block(NamedTuple):
             hashes ^= hashes >> np.uint64(32)
         earlier = np.arange(len(words)) - np.repeat(offsets_of(self.lengths)[:-1], self.lengths)
         positions = np.flatnonzero(earlier >= shards.order - 2)
-        return positions, (hashes[positions] % np.uint64(shards.count * shards.width)).view(np.int64)
+        return positions, shards.address(hashes[positions])
 
 
 def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
