@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.columns import document_key, keyed_rows, row_hash, text_or_empty
 from tillsight.llm.pigeonring import connecting_edges
 from tillsight.operators.graphs import connected_components
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.ranking import top_per_group
 from tillsight.session import ship_with_tasks
 from tillsight.sources.scratch import materialize
@@ -90,9 +91,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It is the row with the least id. Null ids come last, and a tie is settled by a hash of the row.
+    It is the row with the least id. Null ids come last, and a tie is settled by a hash of the row. The texts are
+    shuffled once, or not at all while the list of rows to drop is small.
     """
-    leaders = _leaders(_groups(_fingerprinted(docs, shingle_words), max_distance))
-    rows = keyed_rows(docs)
-    once = top_per_group(rows, ["key"], [row_hash(rows)], 1, "copy")
-    return once.join(leaders.select(F.col("leader").alias("key")), "key", "left_semi").select("row.*")
+    fingerprinted = _fingerprinted(docs, shingle_words)
+    leaders = _leaders(_groups(fingerprinted, max_distance))
+    copies = fingerprinted.groupBy("key").count().join(leaders, F.col("key") == F.col("leader"), "left")
+    leads = F.col("leader").isNotNull()
+    surplus = materialize(copies.where(~leads | (F.col("count") > 1)).select("key", leads.alias("keep_one")))
+
+    rows, repeated = keyed_rows(docs), surplus.where("keep_one")
+    kept = rows.join(broadcast_if_small(surplus), "key", "left_anti")
+    if not repeated.isEmpty():
+        twins = rows.join(broadcast_if_small(repeated), "key", "left_semi")
+        kept = kept.union(top_per_group(twins, ["key"], [row_hash(rows)], 1, "copy").drop("copy"))
+    return kept.select("row.*")
