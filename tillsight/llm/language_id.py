@@ -48,17 +48,17 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def _excerpts(labelled: DataFrame, max_examples: int) -> pa.Table:
     """An excerpt from each of at most ``max_examples`` texts, with the languages as even as their texts allow.
 
-    A text's turn is a hash of it, stretched by the size of its language. Each task keeps only its earliest turns.
+    A text's turn is a hash of it, stretched by the size of its language. Only about ``max_examples`` of each
+    language have a turn early enough to matter, and the others go no further than the scan.
     """
     usable = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string").alias("lang"), "text")
     sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
     digest = F.xxhash64("text")
     start = F.pmod(digest, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    drawn = usable.where(F.col("text").rlike(r"\p{L}")).join(F.broadcast(sizes), "lang").select(
-        (F.abs(digest.cast("double")) * F.col("count")).alias("turn"),
-        "lang",
-        F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARACTERS)).alias("excerpt"),
-    )
+    turn = F.abs(digest / 2.0**63) * F.col("count")
+    early = usable.join(F.broadcast(sizes), "lang").where((turn <= max_examples) & F.col("text").rlike(r"\p{L}"))
+    excerpt = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARACTERS))
+    drawn = early.select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
     return drawn.distinct().orderBy(*drawn.columns).limit(max_examples).toArrow()
 
 
