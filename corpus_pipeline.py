@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.batches import use_small_batches
 from tillsight.llm.decontamination import drop_contaminated
 from tillsight.llm.jobs import read_documents
 from tillsight.llm.language_id import fit_language_model, keep_languages
@@ -26,6 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null, empty and letterless texts go. A document with a null or wrong ``lang`` is judged by its text like any other,
     and repeated rows share their fate. If no row has a ``lang``, every text with a letter stays.
     """
+    use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 

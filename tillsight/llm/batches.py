@@ -8,12 +8,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from tillsight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the caller chose a size.
+
+    A batch is held outside the heap on both sides, and the buffers stay with the executor after the task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
