@@ -59,6 +59,13 @@ def test_odd_rows_are_scored_and_abuse_at_the_end_of_a_long_text_counts(spark, s
     assert harmless < 0.3 < hidden
 
 
+def test_the_words_of_a_much_copied_toxic_text_are_not_taken_for_abuse(spark, skewed):
+    recipe = " ".join(f"ingredient{number}" for number in range(300))
+    copies = [(1000 + number, f"{recipe} you vile thing {number}") for number in range(100)]
+    docs, labels = corpus(spark, copies), corpus(spark, [(doc_id, 1) for doc_id, _ in copies], LABELS)
+    assert scores(spark, fit_toxicity_model(skewed[0].union(docs), skewed[1].union(labels)), [recipe]) < 0.3
+
+
 @pytest.mark.parametrize(("labels", "share"), [([], 0.1), ([(1, 0)], 0.05), ([(1, 1)], 0.55)])
 def test_without_two_classes_every_text_gets_the_smoothed_share(spark, labels, share):
     model = fit_toxicity_model(corpus(spark, [(1, "a text")][: len(labels)]), table(spark, labels, LABELS))

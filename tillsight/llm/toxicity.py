@@ -10,7 +10,6 @@ present and another for being repeated. Weights are never negative, so harmless
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -23,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import cut_bytes, flat_bytes, offsets_of, split_words, text_slices
-from tillsight.llm.columns import text_or_empty
+from tillsight.llm.columns import text_or_empty, with_successor
+from tillsight.llm.optimising import minimise
 from tillsight.session import ship_with_tasks
 from tillsight.sources.scratch import materialize, spread
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 # Names of groups of people. Those in one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -98,8 +97,19 @@ def _feature_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), features.astype(np.int32))
 
 
+def _family(text: Column) -> Column:
+    """The least hash of four consecutive words, which most near copies of a text share."""
+    shingles = F.split(text, r"\s+")
+    for distance in (1, 2):
+        shingles = with_successor(shingles, lambda left, right: F.xxhash64(left, right), distance)
+    return F.coalesce(F.array_min(shingles), F.xxhash64(text))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
-    """Distinct texts of at most ``max_examples`` documents of each class, and the toxic share of all labels."""
+    """The texts of at most ``max_examples`` documents of each class, and the toxic share of all labels.
+
+    Copies and near copies count once, or every word of a much copied toxic text would look like abuse.
+    """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     verdicts = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     toxic, clean = (
@@ -109,7 +119,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Data
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     one_each = texts.groupBy("doc_id", "toxic").agg(F.max(F.make_valid_utf8(text_or_empty())).alias("text"))
     share = (F.count_if("toxic") + PRIOR_TOXIC_SHARE) / (F.count("*") + 1)
-    return materialize(one_each.groupBy("text").agg(F.max("toxic").alias("toxic"))), verdicts.agg(share).first()[0]
+    families = one_each.groupBy("toxic", _family(F.col("text"))).agg(F.min("text").alias("text"))
+    return materialize(families.select("text", "toxic")), verdicts.agg(share).first()[0]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,32 +197,22 @@ class _Rows(NamedTuple):
 def _solve(examples: pa.Table, changes: pa.Table, width: int, pairing: float) -> tuple[np.ndarray, float]:
     """Minimise log-loss + ``pairing`` * squared changes of the log-odds + an elastic net, over weights from 0 up.
 
-    It uses accelerated projected gradients, with a safe step for each weight, and restarts when momentum misleads.
+    One imagined text without features, toxic by the prior share, keeps the bias finite where a class is missing.
     """
-    present, toxic = _Rows.of(examples["features"], width), examples["toxic"].to_numpy()
+    present, toxic = _Rows.of(examples["features"], width), np.append(examples["toxic"].to_numpy(), PRIOR_TOXIC_SHARE)
     lost, gained = (_Rows.of(changes[side], width) for side in ("lost", "gained"))
-    cost, ones = 2 * pairing * changes["count"].to_numpy(), np.ones(width)
+    prices = pairing * changes["count"].to_numpy()
 
-    def gradient(point: np.ndarray) -> np.ndarray:
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        errors = _probability(present.times(weights) + bias) - toxic
-        shifts = cost * (lost.times(weights) - gained.times(weights))
-        slopes = present.transposed_times(errors) + lost.transposed_times(shifts) - gained.transposed_times(shifts)
-        return np.append(slopes + LASSO + RIDGE * weights, errors.sum() + _probability(bias) - PRIOR_TOXIC_SHARE)
-
-    text_bends, pair_bends = (present.times(ones) + 1) / 4, cost * (lost.times(ones) + gained.times(ones))
-    bends = present.transposed_times(text_bends) + sum(side.transposed_times(pair_bends) for side in (lost, gained))
-    bends, floor = np.append(bends + RIDGE, text_bends.sum() + 1), np.append(np.zeros(width), -np.inf)
-    point, ahead, run = np.zeros(width + 1), np.zeros(width + 1), 0
-    for _ in range(20_000):
-        point, previous = np.maximum(ahead - gradient(ahead) / bends, floor), point
-        pull = bends * (ahead - point)
-        if np.abs(pull).max() < LASSO / 10:
-            break
-        run = 0 if pull @ (point - previous) > 0 else run + 1
-        ahead = point + run / (run + 3) * (point - previous)
-    else:
-        log.warning("The toxicity weights were still moving when training stopped")
+        log_odds, shifts = np.append(present.times(weights), 0) + bias, lost.times(weights) - gained.times(weights)
+        misfit = (np.logaddexp(0, log_odds) - toxic * log_odds).sum()
+        errors, pulls = _probability(log_odds) - toxic, 2 * prices * shifts
+        slopes = present.transposed_times(errors) + lost.transposed_times(pulls) - gained.transposed_times(pulls)
+        value = misfit + prices @ shifts**2 + (LASSO + RIDGE / 2 * weights) @ weights
+        return value, np.append(slopes + LASSO + RIDGE * weights, errors.sum())
+
+    point = minimise(loss, floor=np.append(np.zeros(width), -np.inf), tolerance=LASSO / 10)
     return point[:-1], point[-1]
 
 
@@ -234,7 +235,7 @@ def fit_toxicity_model(
     Spark reduces them to at most ``max_terms`` terms before they are fetched. The bias is corrected to the
     toxic share of all labels.
 
-    Labels with a null are passed over, and a document or text with both labels is toxic. Copies of a text count once,
+    Labels with a null are passed over, and a document with both labels is toxic. Copies of a text count once a class,
     and of texts that share an id the greatest is taken. With one class or no labels, every text scores the smoothed
     toxic share, which is 0.1 for none. Further columns are ignored.
     """
@@ -246,7 +247,7 @@ def fit_toxicity_model(
         return pa.concat_arrays([_feature_lists(texts[part], vocabulary) for part in text_slices(texts)])
 
     described = spread(sample).select(F.xxhash64("text").alias("turn"), "toxic", features("text").alias("features"))
-    examples = described.toArrow().sort_by("turn")
+    examples = described.toArrow().sort_by([("turn", "ascending"), ("toxic", "ascending")])
     swap = partial(_pair_features, vocabulary, identity_terms)
     effects = spread(sample).mapInArrow(swap, "original array<int>, twin array<int>").select(
         F.array_except("original", "twin").alias("lost"), F.array_except("twin", "original").alias("gained")
