@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import cut_bytes, offsets_of, text_slices
+from tillsight.llm.batches import cut_bytes, offsets_of, release_memory, text_slices
 from tillsight.llm.columns import text_or_empty
 from tillsight.llm.numbering import shuffled_positions
 from tillsight.llm.tokenizing import ID_TYPE, BatchEncoder
@@ -59,6 +59,8 @@ def _pieces(
                 "ids": cut_bytes(np.insert(ids, offsets[1:], end_id), cuts * ID_TYPE.itemsize).cast(pa.binary()),
             }
         )
+    del encoder
+    release_memory()
 
 
 def decompose(

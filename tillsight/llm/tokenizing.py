@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillsight.llm.batches import cut_bytes, flat_bytes, offsets_of
 from tillsight.session import ship_with_tasks
@@ -53,6 +53,9 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _tokens_end_at_white_space(self._tokenizer)
+        if self._by_word and isinstance(self._tokenizer.model, models.BPE):
+            # The tokenizer's own cache would never see a word twice, and it stays in the worker after each task.
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
