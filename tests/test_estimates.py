@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
@@ -38,6 +38,17 @@ def test_trailing_buyers_are_close_to_exact(spark, folder):
         assert found[2:] == pytest.approx(true[2:], rel=0.03)
 
 
+def test_a_span_holds_exactly_its_days_whatever_the_gaps(spark):
+    draw, spans = random.Random(2), (1, 2, 7, 30)
+    days = [date(1969, 11, 1) + timedelta(number) for number in range(150) if draw.random() < 0.6 and number // 40 != 2]
+    visits = [(1, day, draw.randrange(200)) for day in days for _ in range(3)]
+    purchases = spark.createDataFrame(visits, "store_key long, date_key date, customer_key long")
+    assert tuples(sketches.trailing_buyers(sketches.daily_buyer_sketches(purchases), spans)) == [
+        (1, end, *(len({buyer for _, day, buyer in visits if 0 <= (end - day).days < span}) for span in spans))
+        for end in days
+    ]
+
+
 def test_monthly_overlap_is_exact_while_a_month_fits_its_sketch(spark, folder):
     buyers = dict(rows_of(folder, f"SELECT {MONTH}, list(DISTINCT customer_key) FROM {PURCHASES} GROUP BY 1"))
     assert tuples(estimates.monthly_overlap_approx(spark, folder)) == [

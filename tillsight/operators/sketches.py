@@ -34,11 +34,28 @@ def monthly_buyer_sketches(purchases: DataFrame) -> DataFrame:
 
 
 def trailing_buyers(sketches: DataFrame, spans: Sequence[int] = (7, 28, 365)) -> DataFrame:
-    """Distinct buyers over each span of days ending on a store's trading day, from its daily sketches."""
-    days = Window.partitionBy("store_key").orderBy(F.unix_date("date_key"))
-    merged = {span: F.theta_union_agg("buyers", SKETCH_BITS).over(days.rangeBetween(1 - span, 0)) for span in spans}
-    estimates = (F.theta_sketch_estimate(sketch).alias(f"buyers_{span}d") for span, sketch in merged.items())
-    return sketches.select("store_key", "date_key", *estimates)
+    """Distinct buyers over each span of days ending on a store's trading day, from its daily sketches.
+
+    The calendar is cut into blocks as long as the span. Any span is then the head of one block and the tail of the
+    one before, which is carried over to it. Both are running unions, so a year costs no more merges than a week.
+    """
+    day, span, carried = F.unix_date("date_key"), F.col("span"), F.col("carried")
+    placed = (
+        sketches.withColumn("span", F.explode(F.lit(sorted(set(spans)))))
+        .withColumn("carried", F.explode(F.lit([False, True])))
+        .withColumns({"block": F.floor(day / span) + carried.cast("int"), "offset": F.pmod(day, span)})
+    )
+    so_far = Window.partitionBy("store_key", "span", "block").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running_union(wanted: Column, *order: Column | str) -> Column:
+        return F.theta_union_agg(F.when(wanted, F.col("buyers")), SKETCH_BITS).over(so_far.orderBy(*order))
+
+    head, tail = running_union(~carried, "offset"), running_union(carried, F.desc("offset"), "carried")
+    halves = placed.withColumns({"head": head, "tail": tail}).where(~carried)
+    estimates = halves.withColumn("estimate", F.theta_sketch_estimate(F.theta_union("head", "tail", SKETCH_BITS)))
+    return estimates.groupBy("store_key", "date_key").agg(
+        *(F.max(F.when(span == days, F.col("estimate"))).alias(f"buyers_{days}d") for days in spans)
+    )
 
 
 def monthly_overlap(sketches: DataFrame) -> DataFrame:
