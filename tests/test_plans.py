@@ -45,6 +45,7 @@ def plans_of(spark, small, monkeypatch):
         segments.rfm_load,
         retention.cohort_retention_matrix,
         sales.sales_monthly_load,
+        sales.sales_report_publish,
         catalogue.product_seasonality,
         stock.stock_ledger_load,
         estimates.monthly_overlap_approx,

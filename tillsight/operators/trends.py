@@ -128,24 +128,48 @@ def seasonality_flags(months: DataFrame) -> DataFrame:
     return months.withColumn("seasonality_flag", F.when(place <= 3, PEAK).when(behind < 3, TROUGH).otherwise(REGULAR))
 
 
-def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, units and share per product label. Lines are summed by key before they meet the catalogue."""
-    by_key = materialize(sales.groupBy("product_key").agg(*_line_sums()))
+def _revenue_per_label(by_key: DataFrame, products: DataFrame) -> DataFrame:
     label = product_label("stock_code", "description").alias("product_label")
     labels = attach_product_labels(by_key, products).groupBy(label).agg(*_rolled_up_sums())
     all_revenue = by_key.agg(F.sum("revenue")).scalar()
     return labels.withColumn("revenue_share_pct", percent_of("revenue", all_revenue))
 
 
-def country_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue, units and share per country. Sales without a country have no row but count in the total."""
-    by_store = attach_country(sales.groupBy("store_key").agg(*_line_sums()), stores)
-    countries = materialize(by_store.groupBy("country").agg(*_rolled_up_sums()))
+def _revenue_per_country(by_store: DataFrame, stores: DataFrame) -> DataFrame:
+    countries = materialize(attach_country(by_store, stores).groupBy("country").agg(*_rolled_up_sums()))
     all_revenue = countries.agg(F.sum("revenue")).scalar()
     named = countries.where(F.col("country").isNotNull())
     return named.withColumn("revenue_share_pct", percent_of("revenue", all_revenue))
 
 
+def product_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, units and share per product label. Lines are summed by key before they meet the catalogue."""
+    return _revenue_per_label(materialize(sales.groupBy("product_key").agg(*_line_sums())), products)
+
+
+def country_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, units and share per country. Sales without a country have no row but count in the total."""
+    return _revenue_per_country(sales.groupBy("store_key").agg(*_line_sums()), stores)
+
+
+def sales_breakdowns(
+    sales: DataFrame, dates: DataFrame, products: DataFrame, stores: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of ``daily_sales``, ``product_revenue`` and ``country_revenue``, from one pass over the lines."""
+    keys = ("date_key", "product_key", "store_key")
+    grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grain")
+    groups = sales.groupingSets([[key] for key in keys], *keys)
+    sums = materialize(groups.agg(grain, F.count("*").alias("line_count"), *_line_sums()))
+    by_day, by_product, by_store = (
+        sums.where(F.col("grain") == key).select(key, "line_count", "revenue", "units") for key in keys
+    )
+    return (
+        blank_unlisted_dates(by_day, dates),
+        _revenue_per_label(by_product, products),
+        _revenue_per_country(by_store, stores),
+    )
+
+
 def revenue_leaders(revenue: DataFrame, name: str, n: int = 10) -> DataFrame:
     """The ``n`` products or countries with most revenue; ``name`` is the column that breaks ties."""
     return top_rows(revenue, [F.desc("revenue"), name], n, "revenue_rank").select("revenue_rank", *revenue.columns)

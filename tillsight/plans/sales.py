@@ -69,18 +69,15 @@ def top_countries_by_revenue(spark: SparkSession, source: Source, n: int = 10) -
 def sales_report_publish(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Publish the five tables of the sales report together and return its headline figures."""
     star = open_star(spark, source)
-    daily, products, countries = run_together(
-        spark,
-        lambda: materialize(_daily(star)),
-        lambda: top_products_by_revenue(spark, star),
-        lambda: top_countries_by_revenue(spark, star),
+    daily, products, countries = trends.sales_breakdowns(
+        non_returns(star.sales), star.dates, star.products, star.stores
     )
     tables = {
         "monthly_trend": trends.monthly_growth(trends.monthly_sales(daily)),
         "quarterly_trend": trends.quarterly_growth(trends.quarterly_sales(daily)),
         "seasonality": trends.seasonality(daily),
-        "top_products": products,
-        "top_countries": countries,
+        "top_products": trends.revenue_leaders(products, "product_label"),
+        "top_countries": trends.revenue_leaders(countries, "country"),
     }
     published = Warehouse(spark, warehouse).group("sales_report").publish(tables).read()
     return trends.executive_kpis(trends.sales_totals(daily), published)
