@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import MONDAY, configured, sale, staged, star_of
+from tillsight.operators import inventory
 from tillsight.plans import affinity, catalogue, demand, estimates, loading, quality, retention, sales, segments, stock
 
 AS_IF_LARGE = {
@@ -71,6 +72,11 @@ def test_the_audit_reads_whole_rows_once_and_two_single_columns(plans_of):
     assert sorted(len(columns.split(",")) for columns in scans) == [1, 1, 9]
 
 
+def test_the_ledger_gets_more_tasks_as_the_history_grows(plans_of, monkeypatch):
+    monkeypatch.setattr(inventory, "HISTORY_TASK_BYTES", 100)
+    assert max(map(int, re.findall(r"RoundRobinPartitioning\((\d+)\)", plans_of(stock.stock_ledger_load)))) > 64
+
+
 def test_filters_and_column_lists_reach_the_scan(plans_of):
     scans = re.findall(r"FileScan.*fact_sales\.parquet.*", plans_of(affinity.association_rules))
     assert scans

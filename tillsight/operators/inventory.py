@@ -9,7 +9,6 @@ on the few weeks in which a pair sold; only the ledger's last step expands to th
 from __future__ import annotations
 
 import math
-
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,8 @@ from tillsight.operators.series import PRODUCT_STORE, histories, weekly_demand
 from tillsight.sources.scratch import materialize, spread
 
 RECENT_WEEKS = 13
+# A pair's short history becomes a ledger row for every calendar week, so a task takes far less than a usual split.
+HISTORY_TASK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def reorder_policy(history: DataFrame, levels: WeeksOfCover = WeeksOfCover()) ->
     def cover(count: int) -> Column:
         return F.when(is_active, divide_half_even(F.col("total_units") * count, weeks))
 
-    return with_summary(spread(history), observed_weeks(history)).withColumns({
+    return with_summary(spread(history, HISTORY_TASK_BYTES), observed_weeks(history)).withColumns({
         "is_active": is_active,
         "avg_weekly_units": F.when(is_active, ratio("total_units", weeks)),
         "opening_stock": cover(levels.opening_weeks),

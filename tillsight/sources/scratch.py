@@ -77,10 +77,14 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of stored rows that are few but costly, such as those about to be exploded."""
+def spread(rows: DataFrame, task_bytes: int | None = None) -> DataFrame:
+    """Give every core a share of stored rows that are few but costly, such as those about to be exploded.
+
+    With ``task_bytes`` the shares also stay near that size, however large the table grows.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    tasks = cores if task_bytes is None else max(cores, stored_bytes(rows) // task_bytes)
+    return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
