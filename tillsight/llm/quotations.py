@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.columns import text_or_empty
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, temporary_table
 
 # The verbs of the line that introduces a quote, as in "On Monday, Sam wrote:".
 ATTRIBUTION_VERBS = ("wrote", "writes", "schrieb", "écrit", "escribió")
@@ -22,7 +22,7 @@ TURNS_PER_PART = 256
 def quoted_lines(text: Column) -> Column:
     """The lines of a text as ``(level, words)``, without quote marks and without lines that introduce a quote."""
     marked = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"(?md)(?:^|\G)[ \t]*+>[ \t]*+", ">")
-    attribution = rf"(?md)^(>*+)(?=.*(?:{'|'.join(ATTRIBUTION_VERBS)})).*:[ \t]*+\n(?=(?:>*+\n)?\1>)"
+    attribution = rf"(?md)^(>*+)(?=.*:[ \t]*+\n(?:>*+\n)?\1>)(?=.*(?:{'|'.join(ATTRIBUTION_VERBS)})).*+\n"
 
     def parsed(line: Column) -> Column:
         words = F.ltrim(line, F.lit(">"))
@@ -53,66 +53,77 @@ def _passages(lines: Column, scope: Column) -> Column:
 
 
 def _parse(messages: DataFrame, scope: Column) -> DataFrame:
-    """Each distinct message with its own text and its passages. ``message`` identifies it and sorts by time."""
-    digest = F.xxhash64(F.to_json(F.struct(scope.alias("scope"), "sent", "message_id", "role", "text")))
+    """Each ``row`` with its own text and its passages. Repeated rows share their ``identity``, which sorts by time."""
+    digest = F.xxhash64(F.to_json(F.struct(scope.alias("scope"), "sent", "message_id", "role")), "text")
     split = messages.select(
-        F.struct("sent", "message_id", digest.alias("digest")).alias("message"),
+        F.struct("sent", "message_id", digest.alias("digest")).alias("identity"),
         "role",
         scope.alias("scope"),
         quoted_lines(text_or_empty()).alias("lines"),
     )
     own = F.btrim(F.regexp_replace(_text_at(F.col("lines"), F.lit(0)), r"\n{3,}", "\n\n"), F.lit("\n"))
     passages = _passages(F.col("lines"), F.col("scope"))
-    return materialize(split.select("message", "role", own.alias("text"), passages.alias("passages")).distinct())
+    parsed = split.select("identity", "role", own.alias("text"), passages.alias("passages"))
+    return materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _origins(parsed: DataFrame) -> DataFrame:
+def _timeline(parsed: DataFrame) -> DataFrame:
+    """One ``row`` of each distinct message, with a number ``message`` that rises with time.
+
+    The linking shuffles these numbers alone, however wide the ids and times are, and never a text.
+    """
+    distinct = parsed.groupBy("identity").agg(F.min("row").alias("row")).orderBy("identity")
+    number = F.monotonically_increasing_id().alias("message")
+    return materialize(distinct.select(number, "row", "identity.message_id", "identity.digest"))
+
+
+def _origins(ranged: DataFrame) -> DataFrame:
     """Join each quoted passage to the ``origin``: the latest earlier message that has it in its own words.
 
     A greeting may be written and quoted by a third of all messages, so writers and quoters are never paired. They
-    are sorted together and cut into ranges. A quote takes the last writer before it in its range, or else the last
+    come sorted together and cut into ranges. A quote takes the last writer before it in its range, or else the last
     writer of the ranges before, of which there is one row per shuffle partition.
     """
-    uses = parsed.select("message", F.inline("passages"))
-    ranged = materialize(uses.repartitionByRange("passage", "message").withColumn("range", F.spark_partition_id()))
-    written = F.max(F.when(F.col("level") == 0, F.struct("passage", "message")))
+    writes = F.col("level") == 0
+    last_writers = ranged.groupBy("range").agg(F.max(F.when(writes, F.struct("passage", "message"))).alias("last"))
     earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    last_writers = ranged.groupBy("range").agg(written.alias("last"))
     carried = last_writers.select("range", F.max("last").over(earlier_ranges).alias("carried"))
+    writer_before = F.when(F.col("carried.passage") == F.col("passage"), F.col("carried.message"))
+    uses = ranged.join(F.broadcast(carried), "range").withColumn("carried", writer_before)
 
     in_order = Window.partitionBy("range", "passage").orderBy("message", F.desc("level"))
-    writer = F.coalesce(written.over(in_order.rowsBetween(Window.unboundedPreceding, 0)), "carried")
-    joined = ranged.join(F.broadcast(carried), "range").withColumn("writer", writer)
-    quotes = joined.where((F.col("level") > 0) & (F.col("writer.passage") == F.col("passage")))
-    return quotes.select("message", "level", "weight", F.col("writer.message").alias("origin"))
+    writer = F.max(F.when(writes, F.col("message"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    traced = uses.select("message", "level", "weight", F.coalesce(writer, "carried").alias("origin"))
+    return traced.where(~writes & F.col("origin").isNotNull())
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, timeline: DataFrame) -> DataFrame:
     """Each reply's ``parent``, the ``quote_level`` that shows it, and whether it ``continues`` the parent's chat."""
-    support = _origins(parsed).groupBy("message", "level", "origin").agg(F.sum("weight").alias("weight"))
+    uses = parsed.join(timeline, "row").select("message", F.inline("passages")).orderBy("passage", "message")
     best = F.max(F.struct((-F.col("level")).alias("height"), "weight", "origin"))
-    links = materialize(
-        support.groupBy("message").agg(best["origin"].alias("parent"), (-best["height"]).alias("quote_level"))
-    )
+    with temporary_table(parsed.sparkSession, uses.withColumn("range", F.spark_partition_id())) as ranged:
+        support = _origins(ranged).groupBy("message", "level", "origin").agg(F.sum("weight").alias("weight"))
+        links = materialize(
+            support.groupBy("message").agg(best["origin"].alias("parent"), (-best["height"]).alias("quote_level"))
+        )
     first_replies = links.where(F.col("quote_level") == 1).groupBy("parent").agg(F.min("message").alias("message"))
-    return links.join(first_replies.select("message", F.lit(True).alias("continues")), "message", "left")
+    named = links.join(timeline.select("message", "message_id").toDF("parent", "parent_id"), "parent")
+    return named.join(first_replies.select("message", F.lit(True).alias("continues")), "message", "left")
 
 
 def _follow_links(linked: DataFrame) -> DataFrame:
     """Add each message's thread, depth, conversation and turn by pointer doubling, in log(depth) passes.
 
     A row sums up the path from its message to just below ``ancestor``, and each pass appends the ancestor's own.
-    A parent is always earlier than its reply, so every path ends.
+    A parent is always earlier than its reply, so every path ends. A path that has ended isn't written again.
     """
-    opens = F.col("continues").isNull()
+    opens, ended = F.col("continues").isNull(), F.col("ancestor").isNull()
     paths = linked.select(
-        "message",
-        "parent",
-        "quote_level",
+        *("message", "row", "parent_id", "quote_level"),
         F.col("parent").alias("ancestor"),
-        F.col("message.digest").alias("thread_id"),
+        F.col("digest").alias("thread_id"),
         F.col("parent").isNotNull().cast("long").alias("depth"),
-        F.when(opens, F.col("message.digest")).alias("conversation_id"),
+        F.when(opens, F.col("digest")).alias("conversation_id"),
         (~opens).cast("long").alias("turn"),
     )
     longer = {
@@ -122,11 +133,11 @@ def _follow_links(linked: DataFrame) -> DataFrame:
         "conversation_id": F.coalesce("conversation_id", "above.conversation_id"),
         "turn": F.col("turn") + F.when(F.col("conversation_id").isNull(), F.col("above.turn")).otherwise(0),
     }
-    paths = materialize(paths)
-    while not (unfinished := paths.where(F.col("ancestor").isNotNull())).isEmpty():
+    paths = latest = materialize(paths)
+    while not (unfinished := latest.where(~ended)).isEmpty():
         above = paths.select(F.col("message").alias("ancestor"), F.struct(*longer).alias("above"))
-        extended = unfinished.join(above, "ancestor").withColumns(longer).drop("above")
-        paths = materialize(paths.where(F.col("ancestor").isNull()).unionByName(extended))
+        latest = materialize(unfinished.join(above, "ancestor").withColumns(longer).drop("above"))
+        paths = paths.where(ended).unionByName(latest)
     return paths
 
 
@@ -146,11 +157,11 @@ def link_quotations(messages: DataFrame, scope: Column | None = None) -> DataFra
     rows that only share an id are separate ones. Further columns are ignored, and an empty table gives no rows.
     """
     parsed = _parse(messages, F.lit("") if scope is None else scope)
-    paths = _follow_links(parsed.select("message").join(_parents(parsed), "message", "left"))
-    return parsed.join(paths, "message").select(
-        *("thread_id", "depth", "conversation_id", "turn", "message.message_id"),
-        F.col("parent.message_id").alias("parent_id"),
-        *("quote_level", "role", "text"),
+    timeline = _timeline(parsed)
+    paths = _follow_links(timeline.join(_parents(parsed, timeline), "message", "left"))
+    return parsed.join(paths, "row").select(
+        *("thread_id", "depth", "conversation_id", "turn"),
+        *("identity.message_id", "parent_id", "quote_level", "role", "text"),
     )
 
 
