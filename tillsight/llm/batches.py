@@ -5,13 +5,14 @@ from __future__ import annotations
 import ctypes
 import gc
 import platform
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.session import ship_with_tasks
 
@@ -39,6 +40,17 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def map_batches(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
+    """Apply a function to the Arrow batches of a column, and release its working memory when each task ends."""
+
+    @F.arrow_udf(result_type)
+    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, batches)
+        release_memory()
+
+    return mapped(values)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive items starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

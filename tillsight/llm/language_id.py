@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import flat_bytes, offsets_of, text_slices
+from tillsight.llm.batches import flat_bytes, map_batches, offsets_of, text_slices
 from tillsight.llm.byte_network import FILTERS_PER_WIDTH, REACH, Network, probabilities, random_network, train
 from tillsight.session import ship_with_tasks
 
@@ -115,14 +115,13 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     if not model.languages:
         return unknown
 
-    @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         shares = np.concatenate([_language_shares(model.network, texts[part]) for part in text_slices(texts)])
         lettered = pc.match_substring_regex(texts, r"\pL")
         best = pc.if_else(lettered, pa.array(model.languages).take(shares.argmax(axis=1)), UNDETERMINED)
         return pa.StructArray.from_arrays([best, pc.if_else(lettered, shares.max(axis=1), 0.0)], ["lang_pred", "score"])
 
-    return predict(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return map_batches(predict, F.make_valid_utf8(F.coalesce(text, F.lit(""))), "lang_pred string, score double")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

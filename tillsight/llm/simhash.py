@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.batches import map_batches
 from tillsight.llm.columns import document_key, keyed_rows, row_hash, text_or_empty
 from tillsight.llm.pigeonring import connecting_edges
 from tillsight.operators.graphs import connected_components
@@ -40,11 +41,10 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A text of fewer words than a shingle is one shingle, and a text of none has the fingerprint 0.
     """
 
-    @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return fingerprints(text.cast("binary"))
+    return map_batches(fingerprints, text.cast("binary"), "long")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
