@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 TASK_BYTES = 16 * 2**20
 
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -44,7 +46,9 @@ def _store(rows: DataFrame, spark: SparkSession) -> tuple[str, DataFrame]:
     """Write rows to a new folder; return that folder and the rows as the session reads them from it."""
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return path, spark.read.schema(rows.schema).parquet(path)
+    # On a mounted folder, vectored reads leave an off-heap copy of a row group with each of their threads.
+    options = {VECTORED_READS: False} if urlparse(path).scheme in ("", "file") else {}
+    return path, spark.read.schema(rows.schema).options(**options).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
