@@ -18,6 +18,7 @@ from tillsight.llm.packing import bucket_sequences, decompose, write_buckets
 from tillsight.llm.tokenizing import BatchEncoder
 
 TRICKY = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u0085", "\u3000", "'s", "'", "é", "a", "7", ".", "<|endoftext|>"]
+TRICKY += [",", "?!", "Z", "'ll", "[", "`"]
 
 
 def definition(name="byte_bpe_50k.json"):

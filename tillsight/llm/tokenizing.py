@@ -15,28 +15,35 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 96 * 2**20
 BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 512
+CLOSING_MARKS = b".,;:!?"
 
 
-def _tokens_end_at_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether no token reaches from a visible character into the white space after it, as in byte-level BPE."""
+def _tokens_end_with_words(tokenizer: Tokenizer) -> bool:
+    """Whether no token reaches across a cut of ``_word_offsets``, as in byte-level BPE."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
+    uncut = set(range(0x21, 0x7F)) - set(CLOSING_MARKS)
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(not (token.lstrip or token.rstrip) and all("!" <= c <= "~" for c in token.content) for token in added)
+        and all(not (token.lstrip or token.rstrip) and uncut.issuperset(token.content.encode()) for token in added)
     )
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts between texts, and before each space or line feed that follows what is certainly no white space."""
+    """Cuts between texts, and before each space or line feed that follows what is certainly no white space.
+
+    A closing mark is also cut from the ASCII letter before it, so that a word isn't learned again for every mark.
+    """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    cuts[1:-1] |= letter[:-1] & np.logical_or.reduce([data[1:] == mark for mark in CLOSING_MARKS])
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
@@ -52,7 +59,7 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _tokens_end_at_white_space(self._tokenizer)
+        self._by_word = _tokens_end_with_words(self._tokenizer)
         if self._by_word and isinstance(self._tokenizer.model, models.BPE):
             # The tokenizer's own cache would never see a word twice, and it stays in the worker after each task.
             self._tokenizer.model._resize_cache(0)
@@ -84,11 +91,15 @@ class BatchEncoder:
         return pa.array(list(map(self._known.get, words)), pa.large_binary())
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode words in one call. A byte-level token has a character per byte, which shows where each word ends."""
-        texts = list(map(bytes.decode, words))
+        """Encode words in one call. A byte-level token has a character per byte, which shows where each word ends.
+
+        Each string costs the tokenizer time, so words are run together wherever it will cut them apart anyway.
+        """
+        data, word_offsets = flat_bytes(pa.array(words, pa.large_binary()))
+        seams = np.setdiff1d(word_offsets, _word_offsets(data, word_offsets[:0]), assume_unique=True)
+        texts = cut_bytes(data, seams).view(pa.large_string()).to_pylist()
         (encoding,) = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         id_offsets = offsets_of(self._token_bytes[ids]).searchsorted(word_offsets) * ID_TYPE.itemsize
         self._known.update(zip(words, cut_bytes(ids, id_offsets).to_numpy(zero_copy_only=False)))
         self._known_bytes += BYTES_PER_ENTRY * len(words) + word_offsets[-1] + ids.nbytes
