@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
+import re
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -16,6 +19,24 @@ REMEMBERED_BYTES = 96 * 2**20
 BYTES_PER_ENTRY = 130
 WORDS_PER_CALL = 512
 CLOSING_MARKS = b".,;:!?"
+# A space and Latin-1 letters in UTF-8, which the byte-level splitter always leaves in one piece.
+PLAIN_WORD = re.compile(rb" (?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+
+
+def _byte_characters() -> str:
+    """The character for each byte in a byte-level vocabulary: its own if visible, else the next one from 256 on."""
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    stand_ins = (character for character in alphabet if ord(character) > 0xFF)
+    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
+
+
+def _merges_alone(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The tokenizer without its splitter, if nothing but the merges decides the ids of a plain word."""
+    model = tokenizer.model
+    if not isinstance(model, models.BPE) or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    added = tokenizer.get_added_tokens_decoder().values()
+    return None if model.ignore_merges or any(token.content.isalpha() for token in added) else Tokenizer(model)
 
 
 def _tokens_end_with_words(tokenizer: Tokenizer) -> bool:
@@ -63,6 +84,7 @@ class BatchEncoder:
         if self._by_word and isinstance(self._tokenizer.model, models.BPE):
             # The tokenizer's own cache would never see a word twice, and it stays in the worker after each task.
             self._tokenizer.model._resize_cache(0)
+        self._merger, self._characters = _merges_alone(self._tokenizer), _byte_characters()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -86,10 +108,23 @@ class BatchEncoder:
             self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in words if word not in self._known]
+        plain = list(filter(PLAIN_WORD.fullmatch, new)) if self._merger else []
+        for start in range(0, len(plain), WORDS_PER_CALL):
+            self._learn_plain(plain[start : start + WORDS_PER_CALL])
+        new = [word for word in new if word not in self._known]
         for start in range(0, len(new), WORDS_PER_CALL):
             self._learn(new[start : start + WORDS_PER_CALL])
         return pa.array(list(map(self._known.get, words)), pa.large_binary())
 
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Encode plain words as one string, without the splitter. If a token spans two of them, none is learned."""
+        data, word_offsets = flat_bytes(pa.array(words, pa.large_binary()))
+        text, _ = codecs.charmap_decode(data.tobytes(), "strict", self._characters)
+        (encoding,) = self._merger.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        if np.isin(word_offsets, offsets_of(self._token_bytes[ids])).all():
+            self._remember(words, word_offsets, ids)
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode words in one call. A byte-level token has a character per byte, which shows where each word ends.
 
@@ -99,7 +134,9 @@ class BatchEncoder:
         seams = np.setdiff1d(word_offsets, _word_offsets(data, word_offsets[:0]), assume_unique=True)
         texts = cut_bytes(data, seams).view(pa.large_string()).to_pylist()
         (encoding,) = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
+        self._remember(words, word_offsets, np.array(encoding.ids, ID_TYPE))
+
+    def _remember(self, words: list[bytes], word_offsets: np.ndarray, ids: np.ndarray) -> None:
         id_offsets = offsets_of(self._token_bytes[ids]).searchsorted(word_offsets) * ID_TYPE.itemsize
         self._known.update(zip(words, cut_bytes(ids, id_offsets).to_numpy(zero_copy_only=False)))
         self._known_bytes += BYTES_PER_ENTRY * len(words) + word_offsets[-1] + ids.nbytes
