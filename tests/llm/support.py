@@ -5,6 +5,7 @@ import re
 import zlib
 from string import ascii_lowercase, ascii_uppercase
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ CLASHING_NAMES = (
     *("key", "row", "group", "size", "count", "rank", "cell", "position", "words", "lines", "votes", "score"),
     *("fingerprint", "term", "doc", "start", "length", "ids", "spans", "hints", "certain", "candidates", "block"),
     *("training", "toxic", "turn", "message", "level", "copy", "with.dot"),
+    *("shard", "query_id", "cluster", "distance", "part", "mask", "rows", "digest", "task", "step", "is_first"),
 )
 
 
@@ -83,3 +85,10 @@ def stored_rows(folder, name, *columns):
 def in_order(rows):
     """Tuples sorted as ``tests.support.tuples`` sorts them."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def run_corpus_sql(folder, statement):
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return connection.sql(statement).to_arrow_table()

@@ -1,17 +1,20 @@
-"""The corpus operators as jobs over the ``documents``, ``labels`` and ``benchmark`` tables of a source.
+"""The corpus operators as jobs over the ``documents``, ``labels``, ``benchmark`` and ``embeddings`` of a source.
 
-Each returns a narrow report with a row per document or piece, with checksums in place of texts and token ids.
+Each returns a narrow report, with checksums in place of texts, token ids and centroids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.centroids import assign_to_centroids, cluster_summary, fit_centroids
 from tillsight.llm.columns import in_fold, text_or_empty
 from tillsight.llm.decontamination import contamination_report
+from tillsight.llm.filter_audit import audit_filters
 from tillsight.llm.language_id import fit_language_model, identify_languages
 from tillsight.llm.lm_scoring import score_documents
+from tillsight.llm.maxscore import top_k_search
 from tillsight.llm.packing import bucket_sequences, decompose
 from tillsight.llm.pii import default_span_model, find_personal_data
 from tillsight.llm.pii_candidates import CERTAIN_KINDS, KINDS
@@ -19,6 +22,7 @@ from tillsight.llm.quality import BAD, GOOD, judge_quality
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.simhash import near_duplicate_groups
 from tillsight.llm.toxicity import fit_toxicity_model, score_toxicity
+from tillsight.llm.vectors import quantise
 from tillsight.sources.scratch import materialize, stored_bytes
 from tillsight.sources.star import read_table
 
@@ -125,3 +129,30 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def nearest_vectors(spark: SparkSession, source: str, k: int = 10, query_every: int = 100) -> DataFrame:
+    """Find the embeddings with the highest inner products for each one whose id is a multiple of a hundred."""
+    vectors = materialize(quantise(read_table(spark, source, "embeddings"), scale=1024))
+    return top_k_search(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def vector_clusters(
+    spark: SparkSession, source: str, k: int = 40, passes: int = 5, dimensions: int = 64, seed: int = 2
+) -> DataFrame:
+    """Cluster the embeddings, with each one's distance, its cluster's and the total inertia, and a centroid digest."""
+    vectors = materialize(quantise(read_table(spark, source, "embeddings"), scale=256, dimensions=dimensions))
+    centroids = fit_centroids(vectors, dimensions, k, passes, seed)
+    assigned = materialize(assign_to_centroids(vectors, centroids))
+    k_rows = cluster_summary(assigned, centroids).select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(k_rows), "cluster").select(*assigned.columns, *k_rows.columns[1:])
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """Count, per language, what four text filters and exact deduplication remove in each of their 120 orders."""
+    return audit_filters(read_documents(spark, source), read_table(spark, source, "labels"), part=F.col("lang"))
