@@ -110,7 +110,7 @@ def test_store_fits_follow_from_their_parameters_and_beat_the_grid(spark, reques
 
 def test_fits_come_within_half_a_percent_of_a_dense_search(medium):
     series = list(series_in(medium).values())[::4]
-    for values, fit in zip(series, smoothing.fit_batch(pa.array(series), 52, denoise=False).to_pylist()):
+    for values, fit in zip(series, smoothing.fit_batch(pa.array(series), 52, smoothing.TEXTBOOK).to_pylist()):
         axes = [np.geomspace(0.01, 1, 22), np.linspace(0, 1, 9) ** 2, np.linspace(0.8, 0.98, 5)]
         axes += [np.linspace(0, 1, 6) ** 2] if len(values) >= 104 else []
         assert fit["sse"] <= 1.005 * np.min(smooth(values, *np.meshgrid(*axes))[0]) + 1e-9

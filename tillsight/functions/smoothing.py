@@ -1,12 +1,6 @@
-"""Additive damped-trend exponential smoothing over an array column (Gardner and McKenzie, 1985).
+"""Fitting additive damped-trend exponential smoothing to an array column, and forecasting from the fit.
 
-With the one-step error ``e = value - (level + phi * trend + season)``, each week updates::
-
-    level += phi * trend + alpha * e
-    trend  = phi * trend + alpha * beta * e
-    season += gamma * e
-
-Searching for the parameters runs that recursion once per candidate, which Spark's interpreted array lambdas do
+Searching for the parameters runs the recursion once per candidate, which Spark's interpreted array lambdas do
 too slowly. So the search is an Arrow function that steps all series and candidates of a batch together.
 Forecasting from the fitted state is a plain column expression.
 """
@@ -20,39 +14,51 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.damped_trend import SEASON, Histories, squared_errors
+from tillsight.functions.starting_states import correction_prices, least_errors, least_squares_start, rule_of_thumb
 from tillsight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The ways to start a series:
+# from the mean of its first weeks, or from its first cycle;
+TEXTBOOK = "textbook"
+# the same, but with only as much of a season as its first two cycles agree on;
+AGREED = "agreed"
+# by least squares, held near the agreed start where the series says little, which forecasts best;
+FITTED = "fitted"
+# by least squares alone and together with the parameters, which fits the past best.
+FREE = "free"
+
 # The coarse grid that the search starts from, and the box in which it then refines the best candidates.
 ALPHAS, BETAS, GAMMAS, PHIS = (0.01, 0.05, 0.1, 0.2, 0.4, 0.7), (0.01, 0.1, 0.3, 1), (0.01, 0.1, 0.3), (0.8, 0.9, 0.98)
 LOWEST, HIGHEST = (0.01, 0.0, 0.0, 0.8), (1.0, 1.0, 1.0, 0.98)
 # Refining moves the square roots of the parameters, by these steps at first. It ends when not even a small
 # fraction of a step lowers the error noticeably.
 FIRST_STEPS, SMALLEST_FRACTION, LEAST_GAIN = (0.05, 0.16, 0.1, 0.02), 1 / 16, 1e-5
+# Squared errors that differ by less are rounding noise, as when a few weeks are fitted exactly.
+NOISE = 1e-9
 
-STARTING_WEEKS = 10
 SERIES_PER_CHUNK = 256
-FIELDS = ("alpha", "beta", "gamma", "phi", "sse", "level", "trend")
+FIELDS = ("alpha", "beta", "gamma", "phi", "sse", "level", "trend", "start_level", "start_trend")
+SEASONS = ("season", "start_season")
 
-# Level and trend per series, and the season per week of the cycle and series.
-State = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-
-def fit_smoothing(units: Column | str, period: int | None, denoise: bool = True) -> Column:
-    """Fit a non-empty series for least one-step squared error.
+def fit_smoothing(units: Column | str, period: int | None, start: str = FITTED) -> Column:
+    """Fit a non-empty series for least one-step squared error, from one of the four kinds of ``start``.
 
     A series with two full cycles of ``period`` weeks gets a season; a shorter one, or any without a period,
-    gets the trend only. The season starts as what the first two cycles agree on or, without ``denoise``, as the
-    first cycle itself. The result holds the parameters, ``sse`` and the final ``level``, ``trend`` and
-    ``season``, the last beginning with the week after the series.
+    gets the trend only, and a season of one 0. The result holds the parameters, ``sse``, the final ``level``,
+    ``trend`` and ``season``, the last beginning with the week after the series, and the same three at its start.
     """
-    schema = f"struct<{', '.join(f'{name}: double' for name in FIELDS)}, season: array<double>>"
+    if start not in (TEXTBOOK, AGREED, FITTED, FREE):
+        raise ValueError(f"Unknown start {start!r}")
+    fields = [*(f"{name}: double" for name in FIELDS), *(f"{name}: array<double>" for name in SEASONS)]
 
     def fit(column: pa.Array) -> pa.Array:
-        return fit_batch(column, period, denoise)
+        return fit_batch(column, period, start)
 
-    return F.arrow_udf(fit, schema)(units)
+    return F.arrow_udf(fit, f"struct<{', '.join(fields)}>")(units)
 
 
 def predict(model: Column, weeks_ahead: Column) -> Column:
@@ -62,105 +68,85 @@ def predict(model: Column, weeks_ahead: Column) -> Column:
     return model["level"] + damped_weeks * model["trend"] + season[(weeks_ahead - 1) % F.size(season)]
 
 
-def fit_batch(column: pa.Array, period: int | None, denoise: bool = True) -> pa.StructArray:
+def fit_batch(column: pa.Array, period: int | None, start: str = FITTED) -> pa.StructArray:
     """Fit each series of an Arrow list array. A series' result doesn't depend on the others."""
     lengths = column.value_lengths().to_numpy()
-    values, starts = column.flatten().to_numpy().astype(float), np.cumsum(lengths) - lengths
-    cycles = np.where(lengths >= 2 * period, period, 1) if period else np.ones_like(lengths)
-    figures, seasons = np.empty((len(FIELDS), len(lengths))), np.empty((len(lengths), period or 1))
+    values, firsts = column.flatten().to_numpy().astype(float), np.cumsum(lengths) - lengths
+    cycles = np.where(lengths >= 2 * period, period, 0) if period else np.zeros_like(lengths)
+    figures, seasons = np.empty((len(FIELDS), len(lengths))), np.zeros((len(SEASONS), len(lengths), period or 1))
     longest_first = np.argsort(-lengths)
     for cycle in np.unique(cycles):
         alike = longest_first[cycles[longest_first] == cycle]
         for rows in np.array_split(alike, -(-len(alike) // SERIES_PER_CHUNK)):
             weeks = np.arange(lengths[rows[0]])
-            table = np.where(weeks < lengths[rows, None], values.take(starts[rows, None] + weeks, mode="clip"), 0)
-            start = _seasonal_start(table, cycle, denoise) if cycle > 1 else _level_start(table, lengths[rows])
-            figures[:, rows], seasons[rows, :cycle] = _search(table, lengths[rows], start)
-    offsets = pa.array(np.append(0, np.cumsum(cycles)), pa.int32())
-    season = pa.ListArray.from_arrays(offsets, seasons[np.arange(period or 1) < cycles[:, None]])
-    return pa.StructArray.from_arrays([*figures, season], [*FIELDS, "season"])
-
+            table = np.where(weeks < lengths[rows, None], values.take(firsts[rows, None] + weeks, mode="clip"), 0)
+            figures[:, rows], seasons[:, rows, :cycle] = _fit(Histories(table, lengths[rows]), cycle, start)
+    sizes = np.maximum(cycles, 1)
+    offsets, used = pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), np.arange(period or 1) < sizes[:, None]
+    lists = (pa.ListArray.from_arrays(offsets, season[used]) for season in seasons)
+    return pa.StructArray.from_arrays([*figures, *lists], [*FIELDS, *SEASONS])
 
-def _level_start(table: np.ndarray, lengths: np.ndarray) -> State:
-    level = table[:, :STARTING_WEEKS].sum(axis=1) / np.minimum(lengths, STARTING_WEEKS)
-    return level, np.zeros(len(table)), np.zeros((1, len(table)))
 
+def _fit(series: Histories, cycle: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ``FIELDS`` and the ``SEASONS`` of series that have the same cycle."""
+    start = rule_of_thumb(series, cycle, denoise=kind != TEXTBOOK)
+    grid = np.array(list(product(ALPHAS, BETAS, GAMMAS if cycle else (0.0,), PHIS))).T
+    if kind == FREE:
+        points, start = _search_with_start(series, start, grid)
+    else:
+        points = _search(series, start, grid)
+    if kind == FITTED:
+        start = least_squares_start(series, start, points, correction_prices(cycle))
 
-def _seasonal_start(table: np.ndarray, cycle: int, denoise: bool) -> State:
-    years = np.stack([table[:, :cycle], table[:, cycle : 2 * cycle]])
-    means = years.mean(axis=2)
-    swings = years - means[:, :, None]
-    season = swings[0]
-    if denoise:
-        broad = np.mean([np.roll(swings, shift, axis=2) for shift in range(-(cycle // 12), cycle // 12 + 1)], axis=0)
-        season = _agreed(*broad) + _agreed(*(swings - broad))
-    return means[0], (means[1] - means[0]) / cycle, season.T
+    sse, final = (result[..., 0] for result in squared_errors(series, start, points[..., None]))
+    upcoming = np.take_along_axis(final[SEASON].T, (series.lengths[:, None] + np.arange(cycle)) % max(cycle, 1), axis=1)
+    return np.vstack([points, sse, final[: SEASON.start], start[: SEASON.start]]), np.stack([upcoming, start[SEASON].T])
 
 
-def _agreed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The mean of two cycles, shrunk to the share of its variance that they have in common.
+def _search(series: Histories, start: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """Refine the best grid points and keep the winner, for a given start.
 
-    One bulk order is then not taken for a season, while a pattern that repeats exactly is kept whole.
+    A steady trend and a lively one often lie in separate valleys, so the best point of either kind is refined.
     """
-    mean = (first + second) / 2
-    common, variance = (first * second).sum(axis=1), (mean * mean).sum(axis=1)
-    return mean * np.divide(common, variance, out=np.zeros(len(mean)), where=common > 0)[:, None]
+    each = np.arange(len(series.table))
+    errors = squared_errors(series, start, np.repeat(grid[:, None, :], len(each), axis=1))[0]
+    steady, twice = grid[1] == BETAS[0], np.repeat(each, 2)
+    origins = np.stack([grid[:, kind][:, errors[:, kind].argmin(axis=1)] for kind in (steady, ~steady)], axis=2)
+    refined = _refine(series.only(twice), start[:, twice], origins.reshape(4, -1)).reshape(origins.shape)
+    return refined[:, each, squared_errors(series, start, refined)[0].argmin(axis=1)]
 
 
-def _search(table: np.ndarray, lengths: np.ndarray, start: State) -> tuple[np.ndarray, np.ndarray]:
-    """Refine the best grid points and keep the winner. Arrays are parameter, series, candidate.
+def _search_with_start(series: Histories, guess: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take the grid point that does best from its own best start, then improve start and parameters in turn.
 
-    A steady trend and a lively one often lie in separate valleys, so the best point of either kind is refined.
+    Neither step can raise the error. A series is done when its parameters no longer move.
     """
-    cycle, each = len(start[2]), np.arange(len(table))
-    grid = np.array(list(product(ALPHAS, BETAS, GAMMAS if cycle > 1 else (0.0,), PHIS))).T
-    errors = _smooth(table, lengths, start, np.repeat(grid[:, None, :], len(table), axis=1))[0]
-    steady = grid[1] == BETAS[0]
-    origins = np.stack([grid[:, kind][:, errors[:, kind].argmin(axis=1)] for kind in (steady, ~steady)], axis=2)
-    refined = _refine(table, lengths, start, np.repeat(each, 2), origins.reshape(4, -1)).reshape(origins.shape)
+    errors = least_errors(series, guess, grid)
+    points = grid[:, (errors <= errors.min(axis=1, keepdims=True) * (1 + NOISE) + NOISE).argmax(axis=1)]
+    start, moving = guess.copy(), np.arange(len(series.table))
+    while len(moving):
+        start[:, moving] = least_squares_start(series.only(moving), guess[:, moving], points[:, moving])
+        before = points[:, moving]
+        points[:, moving] = _refine(series.only(moving), start[:, moving], before)
+        moving = moving[(points[:, moving] != before).any(axis=0)]
+    return points, start
 
-    sse, level, trend, season = _smooth(table, lengths, start, refined)
-    best = each, sse.argmin(axis=1)
-    upcoming = (lengths[:, None] + np.arange(cycle)) % cycle
-    figures = np.vstack([refined[:, *best], sse[best], level[best], trend[best]])
-    return figures, season[upcoming, each[:, None], best[1][:, None]]
 
-
-def _refine(table: np.ndarray, lengths: np.ndarray, start: State, series: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Pattern search from each point: take the best move while one helps, and halve the step when none does.
+def _refine(series: Histories, start: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Pattern search from each series' point: take the best move while one helps, and halve the step when none does.
 
     Moves change one parameter, or trade beta against alpha or phi, which is the way the valleys run.
     """
-    axes = np.eye(4)[:, [0, 1, 2, 3] if len(start[2]) > 1 else [0, 1, 3]]
+    axes = np.eye(4)[:, [0, 1, 2, 3] if len(start[SEASON]) else [0, 1, 3]]
     ways = np.column_stack([axes, (-1, 1, 0, 0), (0, 1, 0, -1)]) * np.reshape(FIRST_STEPS, (4, 1))
     moves = np.hstack([np.zeros((4, 1)), ways, -ways])[:, None, :]
     lowest, highest = (np.reshape(bound, (4, 1, 1)) for bound in (LOWEST, HIGHEST))
-    points, fractions = points.copy(), np.ones(len(series))
+    points, fractions = points.copy(), np.ones(points.shape[1])
     while len(active := np.flatnonzero(fractions >= SMALLEST_FRACTION)):
         roots = np.maximum(np.sqrt(points[:, active, None]) + moves * fractions[active, None], 0)
-        candidates, rows = np.clip(roots**2, lowest, highest), series[active]
-        errors = _smooth(table[rows], lengths[rows], tuple(part[..., rows] for part in start), candidates)[0]
-        helps = errors.min(axis=1) < errors[:, 0] * (1 - LEAST_GAIN)
+        candidates = np.clip(roots**2, lowest, highest)
+        errors = squared_errors(series.only(active), start[:, active], candidates)[0]
+        helps = errors.min(axis=1) < errors[:, 0] * (1 - LEAST_GAIN) - NOISE
         points[:, active[helps]] = candidates[:, helps, errors[helps].argmin(axis=1)]
         fractions[active[~helps]] /= 2
     return points
-
-
-def _smooth(table: np.ndarray, lengths: np.ndarray, start: State, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Run the recursion. Series come longest first, so those still running are always the leading rows."""
-    alpha, beta, gamma, phi = candidates
-    level, trend, season = (np.repeat(part[..., None], alpha.shape[1], axis=-1) for part in start)
-    sse, cycle = np.zeros(alpha.shape), len(season)
-    for week in range(table.shape[1]):
-        live = slice(np.count_nonzero(lengths > week))
-        trend[live] *= phi[live]
-        level[live] += trend[live]
-        error = table[live, week, None] - level[live]
-        if cycle > 1:
-            error -= season[week % cycle, live]
-            season[week % cycle, live] += gamma[live] * error
-        sse[live] += error * error
-        error *= alpha[live]
-        level[live] += error
-        trend[live] += beta[live] * error
-    return sse, level, trend, season

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import add_weeks, week_index
 from tillsight.functions.numbers import floor_at_zero, round_even, total
-from tillsight.functions.smoothing import fit_smoothing, predict
+from tillsight.functions.smoothing import FITTED, FREE, TEXTBOOK, fit_smoothing, predict
 from tillsight.operators.joins import star_inner
 from tillsight.operators.ranking import ordered_sample
 from tillsight.operators.series import PRODUCT_STORE
@@ -24,14 +24,14 @@ def top_products_by_units(sales: DataFrame, products: DataFrame, n: int = 20) ->
     return ordered_sample(star_inner(units, products), [F.desc("net_units"), "product_key"], n)
 
 
-def fit_models(series: DataFrame, period: int | None = SEASON_WEEKS, denoise: bool = True) -> DataFrame:
+def fit_models(series: DataFrame, period: int | None = SEASON_WEEKS, start: str = FITTED) -> DataFrame:
     """Add ``model``, ``model_used`` and ``history_weeks`` for the ``units`` of each row.
 
     A series gets the seasonal model from two full cycles on, and the trend-only model before that or when
     ``period`` is None. The series are stored first: they are few bytes for much work, so a shuffle would leave
     them in too few tasks.
     """
-    fitted = spread(materialize(series)).withColumn("model", fit_smoothing("units", period, denoise))
+    fitted = spread(materialize(series)).withColumn("model", fit_smoothing("units", period, start))
     return fitted.withColumns({
         "history_weeks": F.size("units"),
         "model_used": F.when(F.size("model.season") > 1, SEASONAL_MODEL).otherwise(TREND_MODEL),
@@ -66,12 +66,17 @@ def demand_forecast(series: DataFrame, horizon: int = HORIZON, period: int | Non
 
 def seasonal_models(series: DataFrame, period: int = SEASON_WEEKS) -> DataFrame:
     """The textbook seasonal model of every series that is long enough, with all that ``future_weeks`` needs."""
-    return fit_models(series.where(F.size("units") >= 2 * period), period, denoise=False).drop("units")
+    return fit_models(series.where(F.size("units") >= 2 * period), period, TEXTBOOK).drop("units")
 
 
 def trend_models(series: DataFrame) -> DataFrame:
-    """The trend-only model of every series, however long."""
-    return fit_models(series, period=None).drop("units")
+    """The textbook trend-only model of every series, however long."""
+    return fit_models(series, None, TEXTBOOK).drop("units")
+
+
+def calibrated_models(series: DataFrame, period: int = SEASON_WEEKS) -> DataFrame:
+    """Every series' model with its starting level, trend and season fitted freely, together with its parameters."""
+    return fit_models(series, period, FREE).drop("units")
 
 
 def actuals_and_forecast(series: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -152,6 +152,23 @@ def seasonal_model_fit(spark: SparkSession, source: Source, warehouse: str | Non
     return stored.select("product_key", "history_weeks", *figures, next_week)
 
 
+def demand_model_calibration(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """Fit and store every product's model in full, starting states included, and total its next eight weeks.
+
+    This is the closest that the model can come to each history. With only two or three years it also learns their
+    noise, so the forecasting jobs hold the fitted start nearer to the rule of thumb.
+    """
+    models = forecasting.calibrated_models(_catalogue_series(open_star(spark, source)))
+    stored = Warehouse(spark, warehouse).table("calibrated_models").replace(models).read()
+    is_seasonal = F.col("model_used") == forecasting.SEASONAL_MODEL
+    gamma, season = (F.when(is_seasonal, F.col("model")[name]).alias(name) for name in ("gamma", "start_season"))
+    return stored.select(
+        *("product_key", "history_weeks", "model_used", "model.alpha", "model.beta", gamma, "model.phi"),
+        *("model.start_level", "model.start_trend", season, "model.sse"),
+        forecasting.expected_total().alias("forecast_8w"),
+    )
+
+
 def store_trend_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Fit the trend model to every stocked product at every store and total the next eight weeks."""
     star = open_star(spark, source)
