@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.awkward_tables import awkward_tables, blank_tables
-from tests.support import write_tables
+from tests.support import Inbox, write_tables
 from tillsight import Warehouse, build_session
 
 
@@ -28,6 +28,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    return Inbox(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def small():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,9 +1,13 @@
 """Builders for small tables, and comparisons of Spark results with DuckDB's."""
 
+import json
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
+from tempfile import mkdtemp
 from unittest.mock import patch
 
 import duckdb
@@ -16,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillsight import Star
 from tillsight.schemas import INPUT_TABLES
 from tillsight.sources.files import Folder
+from tillsight.streaming.job import SALES, STAGING
 
 MONDAY = date(2021, 1, 4)
 
@@ -144,3 +149,57 @@ def stop_before_loading(table, load=1):
         create_text(folder, name, text)
 
     return patch.object(Folder, "create_text", create_or_stop)
+
+
+class Inbox:
+    """Folders in which the test delivers files to a job."""
+
+    def __init__(self, root):
+        self.folders = {table: root / table for table in (SALES, STAGING)}
+        for folder in self.folders.values():
+            folder.mkdir(parents=True)
+
+    def deliver(self, table, rows):
+        folder = self.folders[table]
+        rows = arrow_table(table, rows) if isinstance(rows, list) else rows
+        pq.write_table(rows, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+        return self
+
+    def run(self, job):
+        job.catch_up(*(str(self.folders[table]) for table in job.feeds))
+        return job
+
+
+def _metric_names(plan):
+    yield from ((metric["accumulatorId"], metric["name"]) for metric in plan["metrics"])
+    for child in plan["children"]:
+        yield from _metric_names(child)
+
+
+@contextmanager
+def measured(spark, parent_folder):
+    """Gives a counter that, after the block, holds the sum of each of Spark's metrics, from an event log of its own."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=parent_folder))
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = ("events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()))
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings, context.hadoopConfiguration())
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    sums, names = Counter(), {}
+    try:
+        yield sums
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if "sparkPlanInfo" in event:
+            names.update(_metric_names(event["sparkPlanInfo"]))
+        for number, value in event.get("accumUpdates", []):
+            sums[names.get(number)] += value
+        if event["Event"] == "SparkListenerTaskEnd":
+            updates = (metric for metric in event["Task Info"]["Accumulables"] if str(metric.get("Update")).isdigit())
+            for metric in updates:
+                sums[metric["Name"]] += int(metric["Update"])

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     Stopped,
-    arrow_table,
     assert_same_table,
     run_sql,
     sale,
@@ -26,31 +25,6 @@ from tillsight.streaming.running_totals import CohortActivity, CustomerMetrics,
 from tillsight.streaming.weekly import ReorderAlerts, WeekClosingJob, WeeklyDemand
 
 
-class Inbox:
-    """Folders in which the test delivers files to a job."""
-
-    def __init__(self, root):
-        self.folders = {table: root / table for table in (SALES, STAGING)}
-        for folder in self.folders.values():
-            folder.mkdir()
-
-    def deliver(self, table, rows):
-        folder = self.folders[table]
-        rows = arrow_table(table, rows) if isinstance(rows, list) else rows
-        pq.write_table(rows, folder / "_arriving")
-        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-        return self
-
-    def run(self, job):
-        job.catch_up(*(str(self.folders[table]) for table in job.feeds))
-        return job
-
-
-@pytest.fixture
-def inbox(tmp_path):
-    return Inbox(tmp_path)
-
-
 class SmallArrayPairs(BasketPairs):
     max_items = 5
 
@@ -168,7 +142,7 @@ def test_an_invoice_that_outgrows_arrays_counts_each_pair_once(spark, warehouse,
         assert tuples(counts, "co_occurrence_count") == [(1,)] * (size * (size - 1) // 2)
 
 
-def test_the_stored_pairs_are_exact_after_each_batch_and_only_touched_invoices_are_fetched(spark, warehouse, inbox):
+def test_the_stored_pairs_are_exact_after_each_batch_and_only_touched_state_is_fetched(spark, warehouse, inbox):
     class Watched(SmallArrayPairs):
         def store(self, rows, batch):
             rows.persist()
@@ -181,7 +155,7 @@ def test_the_stored_pairs_are_exact_after_each_batch_and_only_touched_invoices_a
     for lines in batches:
         inbox.deliver(SALES, lines).run(job)
         assert tuples(warehouse.table("pair_counts").read()) == [("10001 - ARTICLE 1", "10002 - ARTICLE 2", 10)]
-    assert fetched == [10, 1, 2]
+    assert fetched == [1, 1 + 8, 0]
 
 
 def test_a_running_query_picks_up_files_as_they_arrive(spark, warehouse, inbox):

@@ -19,6 +19,15 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The full path with its scheme, which means the same to every process."""
+        return self._system.makeQualified(self._locate()).toString()
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._system.mkdirs(self._locate())
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._locate(name))

@@ -23,6 +23,34 @@ ARRIVAL_COLUMNS = {SALES: "load_date", STAGING: "loaded_at"}
 _LONG_AGO = date(1900, 1, 1)
 
 
+class QueryChain:
+    """Running queries of which each feeds the next, handled like one ``StreamingQuery``."""
+
+    def __init__(self, *queries: StreamingQuery) -> None:
+        self.queries = queries
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has arrived has passed through every query."""
+        for query in self.queries:
+            # A call may be answered by a look at the feed that had already begun. The one after it can't.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait for the last query to end. If any of them fails, stop the others and raise its error."""
+        try:
+            while not self.queries[-1].awaitTermination(1):
+                for error in filter(None, (query.exception() for query in self.queries)):
+                    raise error
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop every query."""
+        for query in self.queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A streaming query that keeps the warehouse's ``output`` table current.
 
@@ -34,12 +62,14 @@ class StreamJob(ABC):
     name: str
     output: str
     feeds: tuple[str, ...] = (SALES,)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
         self.spark = spark
         self.star = open_star(spark, source)
         self.warehouse = Warehouse(spark, warehouse)
         self.table = self.warehouse.table(self.output)
+        self.checkpoint = self.warehouse.path(f"_checkpoints/{self.name}")
 
     @abstractmethod
     def updates(self, *feeds: DataFrame) -> DataFrame:
@@ -57,17 +87,22 @@ class StreamJob(ABC):
         """The job's rows as stored so far."""
         return self.table.read()
 
-    def start(self, *folders: str, **trigger) -> StreamingQuery:
+    def start(self, *folders: str, **trigger) -> StreamingQuery | QueryChain:
         """Start or resume the query on a folder per feed. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        feeds = (
-            self.spark.readStream.schema(INPUT_TABLES[table]).parquet(folder, recursiveFileLookup=True)
-            for table, folder in zip(self.feeds, folders, strict=True)
-        )
+        named = zip(self.feeds, folders, strict=True)
+        return self.follow([self.open_feed(folder, INPUT_TABLES[table]) for table, folder in named], trigger)
+
+    def open_feed(self, folder: str, schema: str) -> DataFrame:
+        """The stream of the Parquet files that arrive anywhere below a folder."""
+        return self.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+    def follow(self, feeds: list[DataFrame], trigger: dict) -> StreamingQuery:
+        """Start or resume the query on feeds that are already open."""
         return (
             self.updates(*feeds)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .foreachBatch(partial(copy_context().run, self._process))
-            .option("checkpointLocation", self.warehouse.path(f"_checkpoints/{self.name}"))
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )

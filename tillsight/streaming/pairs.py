@@ -1,26 +1,88 @@
-"""A stream that keeps co-purchase counts current, even when an invoice's lines come in different loads."""
+"""A stream that keeps co-purchase counts current, even when an invoice's lines come in different loads.
+
+It is two queries in a row, since Spark can't follow a join of streams with a running total in one. The first has a
+state row per item of an invoice, and hands on the baskets that gained an item. The second has a state row per pair,
+and updates those that the new items form. So a batch reads and writes what it changes, however long the history is.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.baskets import MAX_ARRAY_LINES, MIN_SHARED_BASKETS, basket_lines, item_catalogue, label_pairs
+from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
-from tillsight.session import run_together
-from tillsight.sources.scratch import scratch_scope, temporary_table
+from tillsight.sources.files import Folder
+from tillsight.sources.scratch import materialize, scratch_scope, temporary_table
 from tillsight.sources.star import Source
-from tillsight.streaming.job import StreamJob
+from tillsight.streaming.job import QueryChain, StreamJob
+
+# A basket adds ``change`` to each pair that has one of its ``changing`` items. An oversized basket instead sends a row
+# for each item, as that item's pair with itself, and only those rows name their invoice.
+BASKET_CHANGE = "changing array<bigint>, steady array<bigint>, change int, invoice string"
+
+
+class BasketChanges(StreamJob):
+    """Writes a folder per batch with what the batch did to its baskets. Repeated lines do nothing."""
+
+    name, output, output_mode = "basket_changes", "_basket_changes", "append"
+
+    def __init__(self, spark: SparkSession, source: Source, warehouse: str, max_items: int) -> None:
+        super().__init__(spark, source, warehouse)
+        self.max_items = max_items
+        self.folder = Folder(spark, self.table.path)
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        return item_catalogue(self.star.products)
+
+    def updates(self, sales: DataFrame) -> DataFrame:
+        """A row per item of each invoice that has gained one, and whether it ``is_new``.
+
+        A batch is known by its time stamp. Each grown invoice asks once for its items, which the join finds by key.
+        """
+        this_batch = F.current_timestamp()
+        lines = basket_lines(sales).join(self.catalogue, "product_key").select("invoice", "item_id")
+        members = lines.dropDuplicates().withColumn("joined", this_batch)
+        grown = members.select("invoice", F.col("joined").alias("asked")).dropDuplicates()
+        answers = members.join(grown, "invoice").where(F.col("asked") == this_batch)
+        return answers.select("invoice", "item_id", (F.col("joined") == F.col("asked")).alias("is_new"))
+
+    def has_stored(self, batch: int) -> bool:
+        return self.folder.has(f"{batch:010d}")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        draft = f"_draft-{uuid4().hex}"
+        with temporary_table(self.spark, rows) as members:
+            _basket_changes(members, self.max_items).write.parquet(f"{self.folder.path}/{draft}")
+        self.folder.rename(draft, f"{batch:010d}")
+
+
+def _basket_changes(members: DataFrame, max_items: int) -> DataFrame:
+    """Rows of ``BASKET_CHANGE``. A basket that outgrows ``max_items`` takes back its pairs and lists all its items."""
+    is_new, item = F.col("is_new"), F.col("item_id")
+    sizes = members.groupBy("invoice").agg(F.count("*").alias("size"), F.count_if(~is_new).alias("earlier_size"))
+    placed = members.join(sizes.where(F.col("size") > max_items), "invoice", "left")
+    fits, fitted = F.col("size").isNull(), F.col("earlier_size") <= max_items
+    arrays = placed.where(fits | (fitted & ~is_new)).groupBy("invoice").agg(
+        F.collect_list(F.when(is_new | ~fits, item)).alias("changing"),
+        F.collect_list(F.when(~is_new & fits, item)).alias("steady"),
+        F.max(F.when(fits, 1).otherwise(-1)).alias("change"),
+    )
+    listed = placed.where(~fits & (fitted | is_new)).select(F.array(item), F.array(item), F.lit(0), "invoice")
+    return arrays.select("changing", "steady", "change", F.lit(None).cast("string").alias("invoice")).union(listed)
 
 
 class BasketPairs(StreamJob):
     """Keeps in ``pair_counts``, after every batch, exactly the item pairs that share ``min_count`` baskets or more.
 
-    The state store has each invoice's item ids, so a batch fetches only the invoices that it touches. The pairs that
-    their new items form are added to the job's own ``_pair_tallies``. An invoice that outgrows ``max_items`` moves
-    from the tallies to ``_oversized_baskets``, where it still counts in full, by lookup, as in the batch jobs.
+    A pair's state is its tally over the baskets of up to ``max_items`` items. Larger baskets are never paired up. They
+    are listed in ``_oversized_baskets`` and count in full by lookup, as in the batch jobs. Only a batch in which such
+    a basket grows has to search the other tallies, for the pairs that it may lift to ``min_count``.
     """
 
     name, output = "basket_pairs", "pair_counts"
@@ -28,47 +90,62 @@ class BasketPairs(StreamJob):
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
         super().__init__(spark, source, warehouse)
-        self.tallies = self.warehouse.table("_pair_tallies")
+        self.changes = BasketChanges(spark, self.star, self.warehouse.root, self.max_items)
         self.oversized = self.warehouse.table("_oversized_baskets")
 
-    @cached_property
-    def catalogue(self) -> DataFrame:
-        return item_catalogue(self.star.products)
-
-    def updates(self, sales: DataFrame) -> DataFrame:
-        """Each touched invoice with its ``old`` and ``new`` items, told apart by the time stamp of their batch."""
-        this_batch = F.current_timestamp()
-        lines = basket_lines(sales).join(self.catalogue, "product_key").withColumn("batch", this_batch)
-        baskets = lines.groupBy("invoice").agg(F.collect_set(F.struct("item_id", "batch")).alias("seen"))
-        old = F.array_distinct(F.filter("seen", lambda item: item["batch"] != F.col("batch"))["item_id"])
-        split = baskets.withColumn("batch", this_batch).withColumn("old", old)
-        return split.select("invoice", "old", F.array_except("seen.item_id", "old").alias("new"))
+    def start(self, *folders: str, **trigger) -> QueryChain:
+        first = self.changes.start(*folders, **trigger)
+        if trigger.get("availableNow"):
+            first.awaitTermination()
+        self.changes.folder.create()
+        return QueryChain(first, self.follow([self.open_feed(self.changes.folder.path, BASKET_CHANGE)], trigger))
+
+    def updates(self, baskets: DataFrame) -> DataFrame:
+        """The new tallies of the pairs that these changes touch, and the new items of oversized baskets."""
+        partners = F.concat(F.slice("changing", F.col("place") + 2, F.size("changing")), "steady")
+        ones = baskets.select("*", F.posexplode("changing").alias("place", "one"))
+        ends = dict(zip(PAIR, (F.least("one", "other"), F.greatest("one", "other"))))
+        pairs = ones.withColumn("other", F.explode(partners)).withColumns(ends)
+        return pairs.groupBy(*PAIR, "invoice").agg(F.sum("change").alias(COUNT))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        fitted, fits = F.size("old") <= self.max_items, F.size("old") + F.size("new") <= self.max_items
-        with temporary_table(self.spark, rows) as baskets:
-            added = baskets.where(fits).select("new", "old", F.lit(1))
-            moved_out = baskets.where(fitted & ~fits).select("old", F.array(), F.lit(-1))
-            changes = _count_changes(added.union(moved_out).toDF("changing", "steady", "change"))
-            unlisted = F.when(fitted, F.concat("old", "new")).otherwise(F.col("new"))
-            members = baskets.where(~fits).select("invoice", F.explode(unlisted).alias("item_id"))
-            run_together(
-                self.spark,
-                lambda: self.tallies.merge(changes, PAIR, batch, additive=True),
-                lambda: self.oversized.append(members, batch),
-            )
-        oversized = self.oversized.read()
-        with scratch_scope(self.spark):
-            pairs = frequent_pairs(self.tallies.read(), self.min_count, None if oversized.isEmpty() else oversized)
-            self.table.replace(label_pairs(pairs, self.catalogue), batch)
-
-
-def _count_changes(baskets: DataFrame) -> DataFrame:
-    """Each basket's ``change`` for every pair that holds one of its ``changing`` items, summed by pair."""
-    partners = F.concat(F.slice("changing", F.col("place") + 2, F.size("changing")), "steady")
-    pairs = baskets.select("*", F.posexplode("changing").alias("place", "one")).withColumn("other", F.explode(partners))
-    ordered = pairs.select(F.least("one", "other"), F.greatest("one", "other"), "change").toDF(*PAIR, "change")
-    return ordered.groupBy(*PAIR).agg(F.sum("change").alias(COUNT))
+        with temporary_table(self.spark, rows) as touched, scratch_scope(self.spark):
+            listed = touched.dropna(subset="invoice").select("invoice", PAIR[0], F.lit(batch).cast("long"))
+            oversized = self.oversized.append(listed.toDF("invoice", "item_id", "batch"), batch).read()
+            counts = _tallies(touched)
+            if not oversized.isEmpty():
+                counts = _with_oversized(self._candidates(counts, oversized, batch), oversized, batch)
+            frequent = label_pairs(counts.where(F.col(COUNT) >= self.min_count), self.changes.catalogue)
+            self.table.merge(frequent, ["product_a", "product_b"], batch)
+
+    def _candidates(self, changed: DataFrame, oversized: DataFrame, batch: int) -> DataFrame:
+        """The tallies of all pairs whose count may have risen, and whether each ``is_changed`` itself."""
+        sources, fresh = [changed], oversized.where(F.col("batch") == batch)
+        if not fresh.isEmpty():
+            items = materialize(restrict_to_keys(oversized, fresh, "invoice").select("item_id").distinct())
+            if batch:
+                state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch - 1)
+                earlier = _tallies(state.select("key.*", "value.*").toDF(*PAIR, "invoice", COUNT))
+                sources.append(reduce(lambda pairs, end: restrict_to_keys(pairs, items.toDF(end), end), PAIR, earlier))
+            members = materialize(restrict_to_keys(oversized, items, "item_id").drop("batch"))
+            sources.append(frequent_pairs(changed.limit(0), self.min_count, members).withColumn(COUNT, F.lit(0)))
+        ranked = (pairs.withColumn("source", F.lit(number)) for number, pairs in enumerate(sources))
+        first = (F.min_by(COUNT, "source").alias(COUNT), (F.min("source") == 0).alias("is_changed"))
+        return materialize(reduce(DataFrame.unionByName, ranked).groupBy(*PAIR).agg(*first))
+
+
+def _tallies(state_rows: DataFrame) -> DataFrame:
+    return state_rows.where(F.col("invoice").isNull()).drop("invoice")
+
+
+def _with_oversized(candidates: DataFrame, oversized: DataFrame, batch: int) -> DataFrame:
+    """The full counts of the candidates that this batch has changed, in their tally or in an oversized basket."""
+    one, other = (oversized.toDF("invoice", end, f"{end}_batch") for end in PAIR)
+    shared = candidates.join(one, PAIR[0]).join(other, ["invoice", PAIR[1]]).groupBy(*PAIR).agg(
+        F.count("*").alias("shared"), F.max(F.greatest(*(f"{end}_batch" for end in PAIR))).alias("last_shared")
+    )
+    risen = candidates.join(shared, PAIR, "left").where(F.col("is_changed") | (F.col("last_shared") == batch))
+    return risen.select(*PAIR, (F.col(COUNT) + F.coalesce("shared", F.lit(0))).alias(COUNT))
 
 
 def stream_basket_pairs(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
