@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.sources.csv_splits import file_id, split_records
+from tillsight.sources.scratch import stored_bytes
+
+log = logging.getLogger(__name__)
+
+ONE_TASK_BYTES = 128 * 2**20
+
 # Spark's defaults trim values and escape with a backslash; both would alter product descriptions.
 _DIALECT = {
     "header": True,
@@ -19,10 +29,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, emptyValue="").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV files with declared types; empty text reads as null.
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
+    """Read CSV files with declared types; empty text reads as null, and quoted values may hold line breaks.
 
+    A file of over ``one_task_bytes`` is shared among several tasks, unless it has a stray quote, which is reported.
     A missing path, a heading that differs from the schema or a value that doesn't fit its type is an error.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    file_by_file = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if stored_bytes(file_by_file) <= one_task_bytes:
+        return file_by_file
+    is_large = F.col("_metadata.file_size") > one_task_bytes
+    records, left_out = split_records(spark.read.text(path, lineSep="\n").where(is_large))
+    if left_out:
+        log.warning("%s: %d large files have stray quotes, and are each read by one task", path, len(left_out))
+    return file_by_file.where(~is_large | file_id().isin(left_out)).union(_parsed(records, file_by_file.schema))
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    is_expected = F.lower(F.replace("record", F.lit('"'))) == ",".join(schema.names).lower()
+    complaint = F.concat(F.lit(f"CSV header does not conform to the schema {schema.names}: "), "record")
+    is_row = F.when(~F.col("is_heading"), True).when(is_expected, False).otherwise(F.raise_error(complaint))
+    row = F.from_csv("record", schema.toDDL(), _DIALECT | {"header": False, "mode": "FAILFAST"})
+    return records.where(is_row).select(row.alias("row")).select("row.*")
