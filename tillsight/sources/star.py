@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,7 @@ from tillsight.schemas import EXPORT_HEADINGS, INPUT_TABLES
 from tillsight.session import adopt_session
 from tillsight.sources.database import Database
 from tillsight.sources.files import Folder
+from tillsight.sources.monthly import LAYOUTS, MonthlyTable
 from tillsight.sources.warehouse import Table, TableGroup
 
 CATALOG_PREFIX = "catalog:"
@@ -101,14 +103,29 @@ class Star:
 
 Place = str | Database | Star
 Source = Place | list[Place]
+# A first and a last day of sale.
+Days = tuple[date, date]
 
 
-def read_table(spark: SparkSession, place: str | Database, name: str) -> DataFrame:
+def _within(rows: DataFrame, name: str, days: Days | None) -> DataFrame:
+    """Facts or staged lines cut to some days, by comparisons that reach the scan. Other tables stay whole."""
+    if days is None or name not in LAYOUTS:
+        return rows
+    (first, last), day = map(F.lit, days), F.col(LAYOUTS[name].day)
+    return rows.withColumnsRenamed(EXPORT_HEADINGS).where((day >= first) & (day < F.date_add(last, 1)))
+
+
+def read_table(spark: SparkSession, place: str | Database, name: str, days: Days | None = None) -> DataFrame:
     """Read one table from a database, from ``catalog:<schema>`` or from a folder.
 
     In a folder the table is ``<name>.parquet``, or ``<name>`` holding Parquet files or a warehouse table. The folder
-    may also be a group of tables that were published together.
+    may also be a group of tables that were published together. With ``days``, the facts and staging have only the
+    lines sold then, and of a warehouse table only those months are opened.
     """
+    return _within(_open_table(spark, place, name, days), name, days)
+
+
+def _open_table(spark: SparkSession, place: str | Database, name: str, days: Days | None) -> DataFrame:
     if isinstance(place, Database):
         return place.read(spark, name, _SPLIT_COLUMNS)
     if place.startswith(CATALOG_PREFIX):
@@ -118,7 +135,11 @@ def read_table(spark: SparkSession, place: str | Database, name: str) -> DataFra
         return spark.read.parquet(f"{folder.path}/{name}.parquet")
     if folder.has(name):
         table = Table(spark, f"{folder.path}/{name}")
-        return table.read() if table.last_load else spark.read.parquet(table.path)
+        if table.last_load is None:
+            return spark.read.parquet(table.path)
+        if days and name in LAYOUTS:
+            return MonthlyTable(spark, table.path, LAYOUTS[name]).read_around(*days)
+        return table.read()
     group = TableGroup(spark, folder.path)
     if group.last_load and name in group.last_load.schema:
         return group.read()[name]
@@ -132,9 +153,14 @@ def _first_found(stars: list[Star], name: str) -> DataFrame:
     return stars[-1].table(name)
 
 
-def open_star(spark: SparkSession, source: Source) -> Star:
-    """The input tables in a job's ``source``. Given several places, each table comes from the first that has it."""
+def open_star(spark: SparkSession, source: Source, days: Days | None = None) -> Star:
+    """The input tables in a job's ``source``. Given several places, each table comes from the first that has it.
+
+    A star that is opened for some ``days`` is itself a source, with which any job reports on that period alone.
+    """
     adopt_session(spark)
     if isinstance(source, list):
-        return Star(partial(_first_found, [open_star(spark, place) for place in source]))
-    return source if isinstance(source, Star) else Star(partial(read_table, spark, source))
+        return Star(partial(_first_found, [open_star(spark, place, days) for place in source]))
+    if isinstance(source, Star):
+        return Star(lambda name: _within(source.table(name), name, days)) if days else source
+    return Star(partial(read_table, spark, source, days=days))

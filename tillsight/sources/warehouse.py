@@ -24,7 +24,7 @@ from pyspark.ml import Model
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillsight.schemas import ANALYTICAL_TABLES, conform
 from tillsight.session import run_together
@@ -35,6 +35,7 @@ from tillsight.sources.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS = 16
+ADDED = "added_later"
 
 
 class LoadError(RuntimeError):
@@ -47,8 +48,15 @@ def check_row_count(table: str, produced: int, stored: int) -> None:
         raise LoadError(f"{table}: produced {produced} rows but stored {stored}")
 
 
-def _new_folder() -> str:
-    return f"data-{uuid4().hex}"
+def _widened(table: str, stored: StructType, offered: StructType) -> StructType:
+    """The stored columns and then the new ones among those offered, which may lack only columns that were added."""
+    known, given = ({column.name.lower(): column for column in schema} for schema in (stored, offered))
+    for name, column in known.items():
+        same_type = name in given and given[name].dataType.simpleString() == column.dataType.simpleString()
+        if not same_type and (name in given or not column.metadata.get(ADDED)):
+            raise LoadError(f"{table}: can't add rows of another schema, without {column.simpleString()}")
+    added = [StructField(new.name, new.dataType, metadata={ADDED: True}) for n, new in given.items() if n not in known]
+    return StructType([*stored, *added])
 
 
 def _record_name(number: int) -> str:
@@ -100,22 +108,30 @@ class _LoadedFolder:
             else:
                 stride //= 2
         self._newest_seen = number
-        return Load(**json.loads(self._folder.read_text(_record_name(number)))) if number else None
+        return self._load_numbered(number) if number else None
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._require_load().folders]
 
     def superseded_folders(self) -> list[str]:
-        """Data folders of replaced, failed or still running loads."""
-        current = set(self.locations()) if self.last_load else set()
-        return sorted({f"{self.path}/{name}" for name in self._folder.names("data-*")} - current)
+        """Data folders of replaced, failed or still running loads, and the replaced months in the others."""
+        current = set(self._require_load().folders) if self.last_load else set()
+        divided = {folder.partition("/")[0] for folder in current} - current
+        parts = {f"{folder}/{name}" for folder in divided for name in self._folder.names(f"{folder}/[^._]*")}
+        return sorted(f"{self.path}/{name}" for name in {*self._folder.names("data-*"), *parts} - divided - current)
 
     def annotate(self, **notes) -> None:
         """Add figures that are only known once the rows are stored to the notes of the current load."""
         load = self._require_load()
         self._record(dataclasses.replace(load, notes=load.notes | notes), after=load)
 
+    def _new_folder(self) -> str:
+        return f"data-{uuid4().hex}"
+
+    def _load_numbered(self, number: int) -> Load:
+        return Load(**json.loads(self._folder.read_text(_record_name(number))))
+
     def _require_load(self) -> Load:
         load = self.last_load
         if load is None:
@@ -146,6 +162,26 @@ class Table(_LoadedFolder):
         """The current rows."""
         return self._rows_of(self._require_load())
 
+    def read_since(self, number: int) -> DataFrame:
+        """The rows appended after the load of that number, and any older ones that were folded in with them."""
+        load, seen = self._require_load(), set(self._load_numbered(number).folders if number else ())
+        return self._rows_of(dataclasses.replace(load, folders=[name for name in load.folders if name not in seen]))
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns, or none before the first load. No data file is looked at."""
+        load = self.last_load
+        return StructType.fromJson(load.schema).names if load else []
+
+    def add_column(self, name: str, data_type: str) -> Self:
+        """Add a column unless it is there. No file is rewritten: Parquet reads a column that a file lacks as null."""
+        load, column = self._require_load(), StructField(name, StructType.fromDDL(data_type))
+        others = [old for old in StructType.fromJson(load.schema) if old.name.lower() != name.lower()]
+        schema = self._schema_with(load, StructType([*others, column])).jsonValue()
+        if schema != load.schema:
+            self._record(dataclasses.replace(load, schema=schema), after=load)
+        return self
+
     def _rows_of(self, load: Load) -> DataFrame:
         schema = StructType.fromJson(load.schema)
         if not load.keys or len(load.folders) == 1:
@@ -177,7 +213,7 @@ class Table(_LoadedFolder):
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """Create the table if absent and add these rows to it."""
+        """Create the table if absent and add these rows to it. A column that is new is added as by ``add_column``."""
         return self._extend(rows, batch)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None, additive: bool = False) -> Self:
@@ -189,32 +225,39 @@ class Table(_LoadedFolder):
 
     def compact(self) -> Self:
         """Fold the folders that many small writes have left into one, of evenly sized files."""
-        return self.replace(self.read().hint("rebalance", *self.partition_by), notes=self._require_load().notes)
+        return self.replace(self._evenly(self.read()), notes=self._require_load().notes)
+
+    def _evenly(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _schema_with(self, load: Load, offered: StructType) -> StructType:
+        return _widened(self.path, StructType.fromJson(load.schema), offered)
 
     def _extend(self, rows: DataFrame, batch: int | None, **details) -> Self:
         if self.has_batch(batch):
             return self
         previous = self.last_load
-        if previous and StructType.fromJson(previous.schema).simpleString() != rows.schema.simpleString():
-            raise LoadError(f"{self.path}: can't add rows of another schema, {rows.schema.simpleString()}")
-        load = self._write_folder(rows, batch=batch, **details)
+        schema = self._schema_with(previous, rows.schema) if previous else rows.schema
+        load = dataclasses.replace(self._write_folder(rows, batch=batch, **details), schema=schema.jsonValue())
         if previous:
             folders = previous.folders + (load.folders if load.rows else [])
             load = dataclasses.replace(load, folders=folders, sizes=previous.sizes | (load.sizes if load.rows else {}))
-        self._record(self._fold_newest(load) if len(load.folders) > MAX_FOLDERS else load, after=previous)
+        self._record(self._folded(load), after=previous)
         return self
 
-    def _fold_newest(self, load: Load) -> Load:
-        """Fold the newest folders into one. A large old one joins in only once those after it are as large."""
+    def _folded(self, load: Load) -> Load:
+        """Fold the newest of too many folders into one. A large old one joins in once those after it are as large."""
+        if len(load.folders) <= MAX_FOLDERS:
+            return load
         sizes = [load.sizes.get(folder, 0) for folder in load.folders]
         first = next((at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
         newest = self._rows_of(dataclasses.replace(load, folders=load.folders[first:]))
-        folded = self._write_folder(newest.hint("rebalance", *self.partition_by))
+        folded = self._write_folder(self._evenly(newest))
         kept = dict(zip(load.folders[:first], sizes)) | folded.sizes
         return dataclasses.replace(load, folders=list(kept), sizes=kept)
 
     def _write_folder(self, rows: DataFrame, **details) -> Load:
-        folder = _new_folder()
+        folder = self._new_folder()
         produced = counting(rows, lambda counted: self._write(counted, f"{self.path}/{folder}"))
         return Load([folder], rows.schema.jsonValue(), produced, sizes={folder: produced}, **details)
 
@@ -222,6 +265,8 @@ class Table(_LoadedFolder):
         rows.write.partitionBy(self.partition_by).parquet(path)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
         read = self.spark.read.schema(schema).parquet
         rows = reduce(DataFrame.union, map(read, paths)) if self.partition_by else read(*paths)
@@ -229,7 +274,12 @@ class Table(_LoadedFolder):
 
 
 class CsvExport(Table):
-    """A table kept as headed CSV, for hand-offs to other tools."""
+    """A table kept as headed CSV, for hand-offs to other tools. CSV is read by position, so its columns are fixed."""
+
+    def _schema_with(self, load: Load, offered: StructType) -> StructType:
+        if StructType.fromJson(load.schema).simpleString() != offered.simpleString():
+            raise LoadError(f"{self.path}: can't add rows of another schema, {offered.simpleString()}")
+        return offered
 
     def _write(self, rows: DataFrame, path: str) -> None:
         write_csv(rows, path)
@@ -245,7 +295,7 @@ class TableGroup(_LoadedFolder):
         self, tables: Mapping[str, DataFrame], check: Callable[[dict[str, DataFrame]], None] | None = None
     ) -> Self:
         """Write all tables and, unless ``check`` raises on seeing them as stored, make them the current ones."""
-        previous, folder = self.last_load, _new_folder()
+        previous, folder = self.last_load, self._new_folder()
 
         def write(name: str) -> int:
             return counting(tables[name], lambda rows: rows.write.parquet(f"{self.path}/{folder}/{name}"))
@@ -274,7 +324,7 @@ class StoredModel(_LoadedFolder):
 
     def save(self, model: MLWritable) -> Self:
         """Make this the current model."""
-        previous, folder = self.last_load, _new_folder()
+        previous, folder = self.last_load, self._new_folder()
         model.save(f"{self.path}/{folder}")
         self._record(Load([folder]), after=previous)
         return self
