@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tillsight.operators.variants import CROSS_CATEGORY, VARIANT
 from tillsight.plans import affinity, demand
 from tillsight.plans.refresh import table_producers
+from tillsight.schemas import ANALYTICAL_TABLES
 from tillsight.session import run_together
-from tillsight.sources.outlets import publish_csv, publish_view
+from tillsight.sources.outlets import publish_csv, publish_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, open_star
 from tillsight.sources.warehouse import Warehouse
 
 NAMESPACE = "tillsight_dashboards"
+PUBLISHED = "published"
 
 # Each result's control column, whose sum a reader can check their copy against.
 CONTROLS = {
@@ -38,13 +40,39 @@ def _control_row(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"), control.alias("control_total"))
 
 
+def _publish_stored(store: Warehouse, table_folder: str | None, namespace: str, name: str) -> DataFrame:
+    return publish_table(store.table(name), table_folder or store.path(PUBLISHED), namespace, name)
+
+
+def publish_loaded_tables(
+    spark: SparkSession, warehouse: str, table_folder: str | None = None, namespace: str = NAMESPACE
+) -> DataFrame:
+    """Publish the analytical tables that a warehouse holds as they are, with their rows and control totals.
+
+    Each becomes a table of the catalog namespace, and plain Parquet under its name in ``table_folder``, by default the
+    warehouse's ``published``. The path serves every process. So does the name, if the session has a metastore.
+    """
+    store = Warehouse(spark, warehouse)
+    names = [name for name in ANALYTICAL_TABLES if store.table(name).last_load]
+    if not names:
+        raise FileNotFoundError(f"{store.root} has no analytical table yet")
+    published = run_together(spark, *(partial(_publish_stored, store, table_folder, namespace, name) for name in names))
+    return materialize(reduce(DataFrame.union, map(_control_row, names, published)))
+
+
 def publish_results(
-    spark: SparkSession, source: Source, warehouse: str, csv_folder: str, namespace: str = NAMESPACE
+    spark: SparkSession,
+    source: Source,
+    warehouse: str,
+    csv_folder: str,
+    namespace: str = NAMESPACE,
+    table_folder: str | None = None,
 ) -> DataFrame:
-    """Publish the six analytical tables as views in a catalog namespace, and four CSV data sets in a folder.
+    """Load the six analytical tables and publish them, and four CSV data sets, under names that never change.
 
-    Returns each result's rows and control total as a reader now finds them. A result takes the place of its earlier
-    edition only once it is complete, so one that fails stays readable as it was.
+    The tables go where ``publish_loaded_tables`` puts them. Returns each result's rows and control total as a reader
+    now finds them. A result takes the place of its earlier edition only once it is complete, so one that fails stays
+    readable as it was.
     """
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
     producers = table_producers(star, store)
@@ -53,7 +81,7 @@ def publish_results(
         published = {}
         for name in names:
             store.load(name, producers[name]())
-            published[name] = publish_view(store.table(name), namespace, name)
+            published[name] = _publish_stored(store, table_folder, namespace, name)
         return published
 
     def exports(**results: DataFrame) -> dict[str, DataFrame]:
@@ -91,12 +119,12 @@ def dashboard_results_publish(
 ) -> DataFrame:
     """Publish all results as they stood 28 load days ago and then as they stand, with what readers found each time.
 
-    The CSV data sets go to the warehouse's ``published`` folder unless another is named.
+    The tables go to the warehouse's ``published`` folder, and so do the CSV data sets unless another is named.
     """
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
     latest = F.lit(star.sales.agg(F.max("load_date")).first()[0]).cast("date")
     earlier = star.with_sales(star.sales.where(F.col("load_date") <= F.date_sub(latest, days_back)))
-    publish = partial(publish_results, warehouse=store.root, csv_folder=csv_folder or store.path("published"))
+    publish = partial(publish_results, warehouse=store.root, csv_folder=csv_folder or store.path(PUBLISHED))
     first, second = (
         publish(spark, edition, namespace=namespace).select(F.lit(number).alias("edition"), "*")
         for number, edition in enumerate([earlier, star], start=1)

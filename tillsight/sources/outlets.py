@@ -2,43 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from tillsight.sources.catalog import ends_with_the_process, point_table
 from tillsight.sources.csv_files import read_csv, write_csv
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Table, check_row_count, counting
 
-EDITIONS = "_editions"
-
-
-def _quoted(*parts: str) -> str:
-    return ".".join("`{}`".format(part.replace("`", "``")) for part in parts)
-
-
-def publish_view(table: Table, namespace: str, name: str) -> DataFrame:
-    """Point the catalog view ``namespace.name`` at the rows of a table's last ``replace``, and return the view.
+log = logging.getLogger(__name__)
 
-    Replacing a view is one step, so a reader gets the earlier rows or these.
-    """
-    spark, (folder,) = table.spark, table.locations()
-    view = _quoted(*namespace.split("."), name)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(*namespace.split('.'))}")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {_quoted('parquet', folder)}")
-    check_row_count(view, table.last_load.rows, spark.table(view).count())
-    return spark.table(view)
+EDITIONS = "_editions"
 
 
-def publish_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make these rows the headed CSV data set at ``folder/name``, and return them as they are read from there.
+def _publish_edition(
+    rows: DataFrame, folder: str, name: str, write: Callable[[DataFrame, str], None], read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Make these rows the data set at ``folder/name``, and return them as they are read from there.
 
     They are written and checked beside it, and then take its place by two renames. The edition that was there stays
     in ``_editions``, so that it can be brought back.
     """
     outlet, edition = Folder(rows.sparkSession, folder), f"{EDITIONS}/{name}-{uuid4().hex}"
-    produced = counting(rows, lambda counted: write_csv(counted, f"{outlet.path}/{edition}"))
-    check_row_count(name, produced, read_csv(rows.sparkSession, f"{outlet.path}/{edition}", rows.schema).count())
+    produced = counting(rows, lambda counted: write(counted, f"{outlet.path}/{edition}"))
+    check_row_count(name, produced, read(f"{outlet.path}/{edition}").count())
     earlier = f"{edition}-replaced"
     if outlet.has(name):
         outlet.rename(name, earlier)
@@ -47,6 +37,34 @@ def publish_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     finally:
         if outlet.has(earlier) and not outlet.has(name):
             outlet.rename(earlier, name)
-    published = read_csv(rows.sparkSession, f"{outlet.path}/{name}", rows.schema)
+    published = read(f"{outlet.path}/{name}")
     check_row_count(name, produced, published.count())
     return published
+
+
+def publish_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the headed CSV data set at ``folder/name``. If the rows fail to compute, the earlier ones stay."""
+    return _publish_edition(rows, folder, name, write_csv, lambda path: read_csv(rows.sparkSession, path, rows.schema))
+
+
+def publish_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the plain Parquet data set at ``folder/name``. If the rows fail to compute, the earlier ones stay."""
+    spark = rows.sparkSession
+    if Table(spark, f"{folder}/{name}").last_load:
+        raise ValueError(f"{folder}/{name} is a warehouse table; publish to a folder of its own")
+    return _publish_edition(rows, folder, name, lambda counted, path: counted.write.parquet(path), spark.read.parquet)
+
+
+def publish_table(table: Table, folder: str, namespace: str, name: str) -> DataFrame:
+    """Publish and return a table's rows, as Parquet at ``folder/name`` and as the catalog table ``namespace.name``.
+
+    Where the table has its rows in one folder, the catalog points there, as that is never renamed under a reader.
+    """
+    rows, locations = table.read(), table.locations()
+    produced = publish_parquet(rows, folder, name).count()
+    location = locations[0] if len(locations) == 1 and not table.partition_by else f"{folder}/{name}"
+    named = point_table(table.spark, namespace, name, location, rows.schema)
+    check_row_count(f"{namespace}.{name}", produced, named.count())
+    if ends_with_the_process(table.spark, namespace):
+        log.warning("%s.%s is in an in-memory catalog; other processes find it at %s/%s", namespace, name, folder, name)
+    return named
