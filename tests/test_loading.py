@@ -98,7 +98,7 @@ def test_the_backfill_takes_the_greatest_invoice_as_text(spark, warehouse):
     star = star_of(spark, sales, staging_transactions=[staged("999"), staged("1000")])
     repaired = quality.invoice_backfill(spark, star, warehouse.root)
     assert tuples(repaired, "invoice", "matched") == [("5", False), ("6", False), ("999", True), ("999", True)]
-    assert warehouse.table("fact_sales").last_load.notes == {"matched_rows": 2}
+    assert warehouse.table("fact_sales").last_load.notes == {"matched_rows": 2, "rewritten_months": ["2021-01"]}
     assert tuples(quality.invoice_reconciliation(spark, star.with_sales(repaired), ["1"])) == [("1", 1, 2)]
     assert tuples(quality.invoice_backfill(spark, star.with_sales(repaired), warehouse.root)) == tuples(repaired)
 

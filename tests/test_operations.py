@@ -1,14 +1,31 @@
 """Running the warehouse day to day: recurring loads, merging keys, trying settings and publishing results."""
 
 import csv
+import subprocess
+import sys
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.support import Stopped, run_sql, sale, staged, star_of, stop_before_loading, tuples
 from tillsight import Warehouse, cli, open_star
-from tillsight.plans import affinity_sql, dashboards, migrations, recurring, segments_sql, stock_sql, tuning
-from tillsight.sources.outlets import publish_csv
+from tillsight.plans import (
+    affinity_sql,
+    dashboards,
+    incremental,
+    loading,
+    migrations,
+    quality,
+    recurring,
+    refresh,
+    segments,
+    segments_sql,
+    stock_sql,
+    tuning,
+)
+from tillsight.sources.outlets import publish_csv, publish_table
+from tillsight.sources.warehouse import LoadError
 
 
 def test_exports_reach_the_scores_once_over_several_runs_and_a_stop(spark, warehouse, tmp_path):
@@ -39,6 +56,34 @@ def test_exports_reach_the_scores_once_over_several_runs_and_a_stop(spark, wareh
     assert tuples(warehouse.table("export_quarantine").read(), "raw_text") == [("broken",)]
 
 
+@pytest.fixture
+def awaiting_load(spark):
+    """A loaded line, a staged one and an exported one, and the staged one again in the export, which is made up."""
+    exported = [(n, "a.csv", f"{n},10001,ARTICLE 1,1,2021-01-04 10:00:00,1,1.0,Land 1") for n in (2, 3)]
+    lines = [staged(), staged("2", loaded="2999-01-01")]
+    return star_of(spark, [sale()], staging_transactions=lines, export_lines=exported)
+
+
+def test_files_that_were_only_ingested_before_give_the_result_of_a_fresh_run(spark, warehouse, awaiting_load):
+    loading.export_files_ingest(spark, awaiting_load, warehouse.root)
+    recurring.exports_to_star_load(spark, awaiting_load, warehouse.root)
+    stored = open_star(spark, warehouse.root)
+    assert tuples(stored.sales, "invoice") == [("1",), ("2",), ("3",)] and stored.staging.count() == 4
+    assert tuples(warehouse.table("set_aside_lines").read(), "invoice", "file_name") == [("2", "a.csv")]
+    for job in (incremental.fact_sales_append, quality.invoice_backfill, refresh.warehouse_refresh):
+        with pytest.raises(LoadError, match="kept up from export files"):
+            job(spark, awaiting_load, warehouse.root)
+
+
+@pytest.mark.parametrize("job", [incremental.fact_sales_append, refresh.warehouse_refresh, loading.dim_customer_upsert])
+def test_a_warehouse_that_another_job_keeps_is_refused_before_any_write(spark, warehouse, awaiting_load, job):
+    job(spark, awaiting_load, warehouse.root)
+    files = set(Path(warehouse.root).rglob("*"))
+    with pytest.raises(LoadError, match="Other jobs keep"):
+        recurring.exports_to_analytics_load(spark, awaiting_load, warehouse.root)
+    assert set(Path(warehouse.root).rglob("*")) == files
+
+
 def test_sales_move_to_the_least_key_and_merging_again_changes_nothing(spark, warehouse):
     products = [(1, "07a"), (2, "\u00a007A\t"), (3, "7A"), (4, " "), (5, ""), (6, None), (7, "07A")]
     star = star_of(spark, [sale(product=key) for key in (1, 2, 2, 3, 5, 99, None)], dim_product=products)
@@ -97,6 +142,38 @@ def test_readers_find_the_second_edition_under_the_same_names(spark, awkward, wa
     assert (len(counts), sum(counts)) == figures(awkward, others, "count(*)", "sum(co_occurrence_count)::BIGINT")
 
 
+def test_another_process_finds_the_second_load_without_the_library(spark, warehouse, tmp_path, caplog):
+    for quantity in (1, 5):
+        segments.rfm_load(spark, star_of(spark, [sale(quantity=quantity)]), warehouse.root)
+        found = dashboards.publish_loaded_tables(spark, warehouse.root, str(tmp_path / "tables"), "shop_boards")
+        assert tuples(found) == [("fact_rfm", 1, quantity)]
+    assert spark.catalog.getTable("shop_boards.fact_rfm").tableType == "EXTERNAL"
+    assert f"in-memory catalog; other processes find it at {tmp_path}/tables/fact_rfm" in caplog.text
+    reader = "import pyarrow.parquet as pq; print(*pq.read_table('tables/fact_rfm')['monetary'])"
+    assert subprocess.check_output([sys.executable, "-c", reader], cwd=tmp_path, text=True).strip() == "5.00"
+
+
+def test_a_catalog_table_keeps_its_properties_follows_new_columns_and_replaces_a_view(spark, tmp_path):
+    table, folder = Warehouse(spark, str(tmp_path / "it's here")).table("numbers"), str(tmp_path / "out")
+    spark.sql("CREATE NAMESPACE counted")
+    spark.sql("CREATE VIEW counted.numbers AS SELECT 9 AS id")
+    publish_table(table.replace(spark.range(1)), folder, "counted", "numbers")
+    spark.sql("ALTER TABLE counted.numbers SET TBLPROPERTIES (team = 'sales')")
+    assert tuples(publish_table(table.append(spark.range(1, 2)), folder, "counted", "numbers")) == [(0,), (1,)]
+    assert ("team", "sales") in tuples(spark.sql("SHOW TBLPROPERTIES counted.numbers"))
+    assert publish_table(table.add_column("note", "string"), folder, "counted", "numbers").columns == ["id", "note"]
+
+
+def test_publishing_displaces_no_managed_table_and_no_warehouse_table(spark, warehouse, tmp_path):
+    table = warehouse.table("theirs").replace(spark.range(1))
+    spark.range(3).write.saveAsTable("default.theirs")
+    with pytest.raises(LoadError, match="managed table"):
+        publish_table(table, str(tmp_path), "default", "theirs")
+    with pytest.raises(ValueError, match="warehouse table"):
+        publish_table(table, warehouse.root, "elsewhere", "theirs")
+    assert (spark.table("default.theirs").count(), table.read().count()) == (3, 1)
+
+
 def test_empty_results_are_published_too(spark, empty, warehouse, tmp_path):
     found = dashboards.publish_results(spark, empty, warehouse.root, str(tmp_path / "csv"), "blank_boards")
     assert tuples(found) == sorted((name, 0, Decimal(0)) for name in dashboards.CONTROLS)

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -28,15 +29,17 @@ from tillsight.plans import (
     sales,
     segments,
     stock,
+    stored_facts,
     tuning,
 )
 from tillsight.session import build_session
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.database import Database
 from tillsight.sources.scratch import scratch_scope
+from tillsight.sources.star import open_star
 from tillsight.streaming import intake, live, pairs, running_totals, weekly
 
-_LOADS = (recurring, refresh, loading, incremental, migrations, quality, dashboards, publishing)
+_LOADS = (recurring, refresh, loading, incremental, migrations, stored_facts, quality, dashboards, publishing)
 _ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning, tuning)
 _STREAMS = (intake, running_totals, weekly, pairs, live)
 MODULES = (*_LOADS, *_ANALYSES, *_STREAMS)
@@ -83,6 +86,9 @@ def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentPa
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "database"):
                 _add_option(command, parameter)
+        if inspect.getmodule(job) in (*_ANALYSES, quality) and job is not quality.invoice_backfill:
+            period = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+            command.add_argument("--days", help="read only the lines sold from one day to another", **period)
         command.add_argument("--csv", help="a new folder to which the returned rows are also written")
         command.add_argument("--show", type=int, default=20, help="how many of the returned rows to print")
     return parser
@@ -102,6 +108,8 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     logging.getLogger("tillsight").setLevel(logging.INFO)
 
     spark = build_session()
+    if days := options.pop("days", None):
+        options["source"] = open_star(spark, options["source"], tuple(days))
     with scratch_scope(spark):
         result = jobs(modules)[name](spark, **options)
         for table, rows in ({name: result} if isinstance(result, DataFrame) else result).items():

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import total
+from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.functions.text import staging_customer_id
 from tillsight.operators.joins import identified_sales
 from tillsight.schemas import ensure_column
@@ -32,20 +32,24 @@ def staging_invoice_map(staging: DataFrame) -> DataFrame:
 
 
 def backfill_invoices(sales: DataFrame, staging: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every fact row, with the staged invoice where one is ``matched`` and its own otherwise.
+    """Every fact row, with the staged invoice where one is ``matched`` and its own otherwise."""
+    return apply_invoice_map(sales, materialize(staging_invoice_map(staging)), customers, products)
+
+
+def apply_invoice_map(sales: DataFrame, invoice_map: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``backfill_invoices`` from a stored ``staging_invoice_map``.
 
     Fact rows look up their ids and codes by unique key. Going the other way would multiply staged lines by all
     the keys that share an id or a code. Anonymous rows can't match, and go around the joins.
     """
-    sales = ensure_column(sales, "invoice")
-    invoice_map = materialize(staging_invoice_map(staging).withColumn("found", F.lit(True)))
+    sales = ensure_column(sales, "invoice").drop("matched")
     matched = F.col("found").isNotNull()
     anonymous = sales.where(F.col("customer_key").isNull()).withColumn("matched", F.lit(False))
     return (
         identified_sales(sales)
         .join(_staged_ids(customers), "customer_key", "left")
         .join(products.select("product_key", "stock_code"), "product_key", "left")
-        .join(invoice_map, STAGED_SALE, "left")
+        .join(invoice_map.withColumn("found", F.lit(True)), STAGED_SALE, "left")
         .withColumn("invoice", F.when(matched, F.col("staged_invoice")).otherwise(F.col("invoice")))
         .select("invoice", *sales.drop("invoice").columns, matched.alias("matched"))
         .unionByName(anonymous)
@@ -89,3 +93,28 @@ def reconcile_invoices(
     return in_fact.join(staged, staging_customer_id("customer_id") == F.col("staged_id"), "left").select(
         *in_fact.columns, F.coalesce("staged", F.lit(0)).alias("staging_invoice_count")
     )
+
+
+def trace_invoices(sales: DataFrame, staging: DataFrame, products: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Lines, units and money of some invoices per stock code, as they were staged and as they were loaded.
+
+    The numbers reach both scans as literals, so the Bloom filters of tables stored by month skip the other files.
+    """
+    wanted = F.col("invoice").isin(*numbers)
+    sides = {
+        "staged": staging.where(wanted).withColumnRenamed("price", "unit_price"),
+        "fact": sales.where(wanted).join(products, "product_key", "left"),
+    }
+    staged, loaded = (
+        lines.select("invoice", "stock_code", "quantity", line_revenue().alias("amount"), F.lit(side).alias("side"))
+        for side, lines in sides.items()
+    )
+    figures = []
+    for side in sides:
+        is_own = F.col("side") == side
+        figures += [
+            F.count_if(is_own).alias(f"{side}_lines"),
+            total(F.when(is_own, F.col("quantity"))).alias(f"{side}_units"),
+            money_total(F.when(is_own, F.col("amount"))).alias(f"{side}_amount"),
+        ]
+    return staged.union(loaded).groupBy("invoice", "stock_code").agg(*figures)

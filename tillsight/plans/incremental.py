@@ -17,16 +17,20 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import period_start
 from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.operators import rfm, staging
-from tillsight.operators.joins import dated, non_returns, purchases, star_inner
+from tillsight.operators.joins import dated, non_returns, purchases
 from tillsight.operators.products import MONTH_PRODUCT
+from tillsight.plans.loading import standalone_table
 from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, STAGING, conform
 from tillsight.session import run_together
+from tillsight.sources.bucketed import BucketedTable
+from tillsight.sources.monthly import listed_months
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Table, Warehouse
 
 BATCH_DAYS = 28
 PLACES_PER_DAY = 10**15
+CUSTOMER = ["customer_key"]
 ORDER = ["customer_key", "invoice"]
 
 # A merged table's additive figures, each with the aggregate that adds it up.
@@ -123,38 +127,49 @@ def monthly_product_sales_merge(spark: SparkSession, source: Source, warehouse:
 
 
 def _merge_rfm_base(warehouse: Warehouse, star: Star, through: date, batch: int) -> DataFrame:
-    """Add the new purchases to each customer's stored figures. An invoice counts on the day it was first loaded."""
+    """Add the new purchases to each customer's stored figures, and return those of the listed customers.
+
+    An invoice counts on the day it was first loaded.
+    """
     lines = purchases(star.sales, star.dates)
-    orders, base = warehouse.table("rfm_orders"), warehouse.table("rfm_base")
+    orders, base = BucketedTable(warehouse, "rfm_orders", ORDER), BucketedTable(warehouse, "rfm_base", CUSTOMER)
 
     new_orders = lines.where(_is_due(orders, through)).dropna(subset="invoice")
-    new_orders = new_orders.groupBy(*ORDER).agg(F.min("load_date").alias("load_date"))
+    new_orders = orders.aligned(new_orders.groupBy(*ORDER).agg(F.min("load_date").alias("load_date")))
     orders.append(new_orders.join(orders.read_or_empty(new_orders.schema), ORDER, "left_anti"), batch)
 
     counted = orders.read().withColumn("frequency", F.lit(1))
     due = lines.withColumn("monetary", line_revenue()).unionByName(counted, True).where(_is_due(base, through))
     latest = "last_purchase_date"
-    fresh = due.groupBy("customer_key").agg(F.max("date_key").alias(latest), *_fresh_sums(base, through, RFM_SUMS))
-    merged = fresh.join(_as_old(base.read_or_empty(fresh.schema), ["customer_key"]), "customer_key", "full").select(
-        "customer_key", F.greatest(latest, f"old.{latest}").alias(latest), *_merged_sums(base, fresh, RFM_SUMS)
+    figures = (F.max("date_key").alias(latest), *_fresh_sums(base, through, RFM_SUMS))
+    fresh = base.aligned(due.groupBy(*CUSTOMER).agg(*figures))
+    listed = base.aligned(star.customers.select(*CUSTOMER, F.lit(True).alias("is_listed")))
+    stored = base.read_or_empty(fresh.schema).drop("is_listed").join(listed, CUSTOMER, "left")
+    # The result of a full join has no partitioning that Spark could use, so both sides meet the dimension before it.
+    merged = fresh.join(listed, CUSTOMER, "left").join(_as_old(stored, CUSTOMER), CUSTOMER, "full").select(
+        *CUSTOMER,
+        F.greatest(latest, f"old.{latest}").alias(latest),
+        *_merged_sums(base, fresh, RFM_SUMS),
+        F.coalesce("is_listed", "old.is_listed", F.lit(False)).alias("is_listed"),
     )
-    return base.replace(merged, batch).read().select("customer_key", latest, *RFM_SUMS)
+    return base.replace(merged, batch).read().where("is_listed").select(*CUSTOMER, latest, *RFM_SUMS)
 
 
 def merge_rfm(warehouse: Warehouse, star: Star, through: date) -> None:
     """Bring ``fact_rfm`` up to the rows loaded by ``through`` and write ``fact_rfm_changes``.
 
     Only new lines are read. All customers are rescored from their stored figures, since new lines move the
-    anchor date and the quintile edges for everyone.
+    anchor date and the quintile edges for everyone. The stored orders, figures and scores are bucketed, so they are
+    read where they lie and never shuffled. Orders go by customer and invoice, which spreads a wholesale account.
     """
-    table, batch = warehouse.table("fact_rfm"), _place_in_feed(star.sales, through)
+    table, batch = BucketedTable(warehouse, "fact_rfm", CUSTOMER), _place_in_feed(star.sales, through)
     if table.has_batch(batch):
         return
     schema = ANALYTICAL_TABLES["fact_rfm"]
-    base = materialize(star_inner(_merge_rfm_base(warehouse, star, through, batch), star.customers))
-    scored = materialize(conform(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(base))), schema))
+    base = _merge_rfm_base(warehouse, star, through, batch)
+    scored = conform(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(base))), schema)
     warehouse.table("fact_rfm_changes").replace(rfm.score_changes(table.read_or_empty(schema), scored))
-    table.replace(scored, batch)
+    table.replace(table.aligned(scored), batch)
 
 
 def rfm_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -190,15 +205,17 @@ def fact_sales_append(spark: SparkSession, source: Source, warehouse: str | None
     run appends only the copies that the stored table still lacks.
     """
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
-    facts, held, latest = store.table("fact_sales"), store.table("held_transactions"), _latest_load_date(star.sales)
+    facts, held = standalone_table(store, "fact_sales"), store.table("held_transactions")
+    latest = _latest_load_date(star.sales)
     is_pending = F.lit(True) if latest is None else F.col("loaded_at").cast("date") > latest
     if facts.last_load is None:
         facts.replace(star.sales)
-    (lines, lookups), stored = _placed_lines(star, held.read_or_empty(STAGING), is_pending), facts.read()
+    lines, lookups = _placed_lines(star, held.read_or_empty(STAGING), is_pending)
     placed = conform(lines.where(F.col("status") == "appended"), STAGING)
     accepted = store.table("accepted_transactions")
     accepted.replace(placed.union(accepted.read_or_empty(STAGING).where(is_pending).exceptAll(placed)))
     wanted = materialize(conform(lookups.resolve(accepted.read()), FACT_SALES))
+    stored = facts.read_months(listed_months(wanted, facts.month))
     missing = staging.copies_missing(wanted, conform(stored, FACT_SALES))
     facts.append(stored.limit(0).unionByName(missing, allowMissingColumns=True))
     held.replace(conform(lines.where(F.col("status") == "held"), STAGING))

@@ -15,6 +15,7 @@ from tillsight.operators.joins import attach_country, attach_product_labels
 from tillsight.schemas import FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.export_files import read_export_folder
+from tillsight.sources.monthly import MonthlyTable, monthly_table
 from tillsight.sources.scratch import materialize, spread
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse, check_row_count
@@ -38,14 +39,31 @@ def _register_files(table: Table, lines: DataFrame) -> None:
     table.append(files)
 
 
+def _files_in(table: Table) -> DataFrame:
+    """The ``file_path`` of every file with rows in a table, from a list that catches up with its latest loads."""
+    listed, number = Table(table.spark, f"{table.path}/_files"), table.last_load.number
+    if not listed.has_batch(number):
+        recent = table.read_since(listed.last_load.batch if listed.last_load else 0).select("file_path").dropna()
+        listed.append(recent.distinct().subtract(listed.read_or_empty(recent.schema)), number)
+    return listed.read()
+
+
 def _append_new_files(table: Table, rows: DataFrame) -> None:
     """Append the rows of the files that the table doesn't have yet, numbering them with a rising ``delivery``.
 
     An append is whole, so a file is too.
     """
     if load := table.last_load:
-        rows = rows.join(table.read().select("file_path").distinct(), "file_path", "left_anti").select(rows.columns)
-    table.append(rows.withColumn("delivery", F.lit(load.number + 1 if load else 1)))
+        rows = rows.join(_files_in(table), "file_path", "left_anti").select(rows.columns)
+    _files_in(table.append(rows.withColumn("delivery", F.lit(load.number + 1 if load else 1))))
+
+
+def standalone_table(warehouse: Warehouse, name: str) -> MonthlyTable:
+    """The warehouse's facts or staging, for a job that fills it from a source and would wipe out delivered lines."""
+    table = monthly_table(warehouse, name)
+    if "delivery" in table.columns:
+        raise LoadError(f"{table.path} is kept up from export files; give this job another warehouse")
+    return table
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -53,17 +71,19 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     A file is known by its ``file_path``, or by its name where the lines have no path, and must never change.
     """
+    staged, quarantine = monthly_table(warehouse, "staging_transactions"), warehouse.table("export_quarantine")
+    if staged.last_load and "delivery" not in staged.columns:
+        raise LoadError(f"{staged.path} is a copy of a source; give export files another warehouse")
     located = lines if "file_path" in lines.columns else lines.withColumn("file_path", F.col("file_name"))
     parsed = materialize(staging.parse_export_lines(spread(located)))
     _register_files(warehouse.table("export_files"), parsed)
     good = parsed.where(F.col("status") == "ok").withColumn("loaded_at", F.localtimestamp())
     broken = parsed.where(~F.col("status").isin("ok", "header", "blank")).withColumnRenamed("status", "reason")
     tables = {
-        "staging_transactions": good.select(*staging.LINE_COLUMNS, "loaded_at", "file_name", "file_path"),
-        "export_quarantine": broken.select("line_id", "file_name", "raw_text", "reason", "file_path"),
+        staged: good.select(*staging.LINE_COLUMNS, "loaded_at", "file_name", "file_path"),
+        quarantine: broken.select("line_id", "file_name", "raw_text", "reason", "file_path"),
     }
-    appends = (partial(_append_new_files, warehouse.table(name), rows) for name, rows in tables.items())
-    run_together(warehouse.spark, *appends)
+    run_together(warehouse.spark, *(partial(_append_new_files, *entry) for entry in tables.items()))
     return parsed.drop("file_name", "file_path", "raw_text")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import line_revenue, money_total
 from tillsight.operators import audits, invoices
+from tillsight.plans.loading import standalone_table
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
 
@@ -18,13 +20,23 @@ def repair_invoices(star: Star) -> DataFrame:
 def invoice_backfill(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Fill the invoice column from the staged lines and store the result as the warehouse's ``fact_sales``.
 
-    The load notes how many rows were matched.
+    A month that is already stored as it should be keeps its files, so a second run writes no row. The load notes how
+    many rows were matched and which months were written.
     """
-    written = Observation()
-    repaired = repair_invoices(open_star(spark, source)).observe(written, F.count_if("matched").alias("matched_rows"))
-    table = Warehouse(spark, warehouse).table("fact_sales").replace(repaired)
-    table.annotate(**written.get)
-    return table.read()
+    table = standalone_table(Warehouse(spark, warehouse), "fact_sales")
+    written = table.replace_changed(repair_invoices(open_star(spark, source)))
+    stored = table.read()
+    table.annotate(matched_rows=stored.where("matched").count(), rewritten_months=written)
+    return stored
+
+
+def invoice_trace(spark: SparkSession, source: Source, numbers: list[str] | None = None, n: int = 10) -> DataFrame:
+    """Set invoices' staged lines beside their fact rows, code by code: those named, or the ten with most revenue."""
+    star = open_star(spark, source)
+    if numbers is None:
+        revenues = star.sales.dropna(subset="invoice").groupBy("invoice").agg(money_total(line_revenue()).alias("net"))
+        numbers = [row.invoice for row in revenues.orderBy(F.desc("net"), "invoice").take(n)]
+    return invoices.trace_invoices(star.sales, star.staging, star.products, numbers)
 
 
 def invoice_reconciliation(spark: SparkSession, source: Source, customer_ids: list[str] | None = None) -> DataFrame:

@@ -1,25 +1,30 @@
 """The invoice repair and audit results in DuckDB SQL."""
 
-from tillsight.plans.common_sql import REVENUE, UNITS
+from tillsight.plans.common_sql import LINE_REVENUE, REVENUE, UNITS
 
-_SALE = "customer_key, product_key, date_key, is_return"
-_STAGED_SALES = """(
+SALE = "customer_key, product_key, date_key, is_return"
+
+
+def staged_sales(staging: str = "staging_transactions") -> str:
+    """The invoices that some staged lines have for each sale."""
+    return f"""(
     SELECT customer_key, product_key, invoice_date::DATE AS date_key, quantity < 0 AS is_return,
         count(DISTINCT invoice) AS invoice_count, max(invoice) AS kept_invoice
-    FROM staging_transactions
+    FROM {staging}
     JOIN (SELECT customer_key, customer_id || '.0' AS customer_id FROM dim_customer) USING (customer_id)
     JOIN dim_product USING (stock_code)
     GROUP BY ALL
 )"""
 
+
 BACKFILLED_SALES = f"""
 SELECT f.* REPLACE (if(invoice_count IS NULL, invoice, kept_invoice) AS invoice), invoice_count IS NOT NULL AS matched
-FROM fact_sales f LEFT JOIN {_STAGED_SALES} USING ({_SALE})"""
+FROM fact_sales f LEFT JOIN {staged_sales()} USING ({SALE})"""
 
 BACKFILL_COLLISIONS = f"""
-SELECT {_SALE}, invoice_count, kept_invoice, count(load_date) AS fact_rows,
+SELECT {SALE}, invoice_count, kept_invoice, count(load_date) AS fact_rows,
     count(*) FILTER (invoice <> kept_invoice) AS overwritten_rows
-FROM {_STAGED_SALES} LEFT JOIN fact_sales USING ({_SALE})
+FROM {staged_sales()} LEFT JOIN fact_sales USING ({SALE})
 WHERE invoice_count > 1 AND date_key NOT NULL AND is_return NOT NULL GROUP BY ALL"""
 
 INVOICE_COUNTS = """
@@ -63,3 +68,19 @@ SELECT sale_date, coalesce(s.lines, 0) AS staging_lines, coalesce(f.lines, 0) AS
     CASE WHEN fact_lines = 0 THEN 'staging_only' WHEN staging_lines = 0 THEN 'fact_only'
          WHEN (s.lines, s.units, s.amount) = (f.lines, f.units, f.amount) THEN 'equal' ELSE 'different' END AS status
 FROM s FULL JOIN f USING (sale_date) WHERE sale_date IS NOT NULL"""
+
+_SIDE_BY_SIDE = ", ".join(
+    f"""count(*) FILTER (side = '{side}') AS {side}_lines,
+    coalesce(sum(quantity) FILTER (side = '{side}'), 0)::BIGINT AS {side}_units,
+    coalesce(sum({LINE_REVENUE}) FILTER (side = '{side}'), 0)::DECIMAL(28,3) AS {side}_amount"""
+    for side in ("staged", "fact")
+)
+
+LARGEST_INVOICES_TRACED = f"""
+SELECT invoice, stock_code, {_SIDE_BY_SIDE} FROM (
+    SELECT invoice, stock_code, quantity, price AS unit_price, 'staged' AS side FROM staging_transactions
+    UNION ALL
+    SELECT invoice, stock_code, quantity, unit_price, 'fact' FROM fact_sales LEFT JOIN dim_product USING (product_key)
+)
+WHERE invoice IN (SELECT invoice FROM fact_sales WHERE invoice NOT NULL GROUP BY 1 ORDER BY {REVENUE} DESC, 1 LIMIT 10)
+GROUP BY invoice, stock_code"""

@@ -1,7 +1,8 @@
 """The recurring run: new export files through staging, dimensions and facts to the analytical tables.
 
 Every staged line has the number of the ``delivery`` that brought it, and a table's batch number is the last delivery
-that it holds. Each step takes only the later ones, so a run can be repeated or stopped anywhere.
+that it holds. Each step takes only the later ones, so a run can be repeated or stopped anywhere. Up to the fact table,
+a run reads the new lines and the staged months in which they were sold, and nothing else of the history.
 """
 
 from __future__ import annotations
@@ -19,35 +20,71 @@ from tillsight.plans.refresh import table_producers
 from tillsight.schemas import FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.export_files import read_export_folder
+from tillsight.sources.monthly import LAYOUTS, listed_months, monthly_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse, check_row_count
 
 # The deliveries of the rows that a warehouse starts with.
 ALREADY_LOADED, STAGED_ONLY = 0, 1
+STAGING, FACTS, USED_KEYS = "staging_transactions", "fact_sales", "_greatest_fact_keys"
+DIMENSIONS = (*DIMENSION_KEYS, "dim_date")
+
+
+def _table(store: Warehouse, name: str) -> Table:
+    return monthly_table(store, name) if name in LAYOUTS else store.table(name)
+
+
+def _is_foreign(given: Star, store: Warehouse, name: str) -> bool:
+    """Whether another job keeps this table, so that there is no telling which of the lines it has.
+
+    Ingested files are welcome in staging, unless that is the source's own staging and they would count twice.
+    """
+    table = store.table(name)
+    if table.last_load is None:
+        return False
+    if name in LAYOUTS and "delivery" not in table.columns:
+        return True
+    if table.has_batch(ALREADY_LOADED):
+        return False
+    return name != STAGING or not set(given.staging.inputFiles()).isdisjoint(table.read().inputFiles())
+
+
+def _starting_rows(given: Star, name: str) -> DataFrame:
+    if name == STAGING:
+        loaded_through = given.sales.agg(F.max("load_date")).scalar()
+        delivery = F.when(F.to_date("loaded_at") <= loaded_through, ALREADY_LOADED).otherwise(STAGED_ONLY)
+        no_file = dict.fromkeys(["file_name", "file_path"], F.lit(None).cast("string"))
+        return given.staging.withColumns(no_file | {"delivery": delivery})
+    if name == FACTS:
+        return given.sales.withColumn("delivery", F.lit(ALREADY_LOADED))
+    if name == USED_KEYS:
+        return given.sales.agg(*(F.max(key).alias(key) for _, key in DIMENSION_KEYS.values()))
+    return given.table(name)
 
 
 def _take_over(given: Star, store: Warehouse) -> None:
-    """Copy the given tables into a warehouse that doesn't have them yet."""
-    loaded_through = given.sales.agg(F.max("load_date")).scalar()
-    delivery = F.when(F.to_date("loaded_at") <= loaded_through, ALREADY_LOADED).otherwise(STAGED_ONLY)
-    no_file = dict.fromkeys(["file_name", "file_path"], F.lit(None).cast("string"))
-    tables = {
-        **{name: given.table(name) for name in (*DIMENSION_KEYS, "dim_date")},
-        "staging_transactions": given.staging.withColumns(no_file | {"delivery": delivery}),
-        "fact_sales": given.sales.withColumn("delivery", F.lit(ALREADY_LOADED)),
-    }
+    """Add the given tables to the warehouse, once: a table that has them has the batch ``ALREADY_LOADED``."""
+    names = (*DIMENSIONS, STAGING, FACTS, USED_KEYS)
+    if foreign := [name for name in names if _is_foreign(given, store, name)]:
+        raise LoadError(f"Other jobs keep {', '.join(foreign)} in {store.root}; make it a new warehouse's source")
 
     def copy(name: str) -> None:
-        if store.table(name).last_load is None:
-            store.table(name).replace(tables[name], ALREADY_LOADED)
+        table = _table(store, name)
+        if not table.has_batch(ALREADY_LOADED):
+            rows, before = _starting_rows(given, name), table.read().count() if table.last_load else 0
+            check_row_count(name, before + rows.count(), table.append(rows, ALREADY_LOADED).read().count())
 
-    run_together(store.spark, *(partial(copy, name) for name in tables))
+    run_together(store.spark, *(partial(copy, name) for name in names))
 
 
-def _is_new_to(table: Table) -> Column:
+def _last_delivery(table: Table) -> int:
     load = table.last_load
-    return F.col("delivery") > (load.batch if load else ALREADY_LOADED)
+    return load.batch if load else ALREADY_LOADED
+
+
+def _is_new_to(table: Table) -> Column:
+    return F.col("delivery") > _last_delivery(table)
 
 
 def _add_members(store: Warehouse, name: str, members: DataFrame) -> None:
@@ -57,54 +94,68 @@ def _add_members(store: Warehouse, name: str, members: DataFrame) -> None:
     unseen = members.join(known.select(natural_key).distinct(), natural_key, "left_anti")
     if name in DIMENSION_KEYS:
         key = DIMENSION_KEYS[name][1]
-        taken = known.select(key).union(store.table("fact_sales").read().select(key))
+        taken = known.select(key).union(store.table(USED_KEYS).read().select(key))
         unseen = dimensions.with_new_keys(unseen, natural_key, key, taken)
     table.append(unseen)
 
 
-def _load_facts(store: Warehouse) -> None:
-    """Append the new deliveries' lines to the star, and put those that can't go there in ``set_aside_lines``."""
-    staged, facts, set_aside = map(store.table, ("staging_transactions", "fact_sales", "set_aside_lines"))
-    delivery = staged.last_load.number
-    lines = staged.read().withColumn("arrival", F.struct("delivery", "loaded_at", "file_name"))
-    marked = staging.mark_recent_redeliveries(lines, _is_new_to(facts), "arrival")
+def _load_facts(store: Warehouse) -> DataFrame:
+    """Append the new deliveries' lines to the star and return them. Those that can't go there are set aside."""
+    staged, facts, set_aside = (_table(store, name) for name in (STAGING, FACTS, "set_aside_lines"))
+    delivery, is_new = staged.last_load.number, _is_new_to(facts)
+    arrived = staged.read_since(_last_delivery(facts)).where(is_new)
+    arrival = F.struct(F.col("file_name").isNotNull().alias("from_file"), "delivery", "loaded_at", "file_name")
+    lines = staged.read_months(listed_months(arrived, staged.month)).withColumn("arrival", arrival)
+    marked = staging.mark_recent_redeliveries(lines, is_new, "arrival")
     marked = materialize(marked.withColumn("reason", staging.set_aside_reason()).drop("arrival", "is_redelivery"))
-    kept = marked.where(F.col("reason").isNull())
+    kept, refused = marked.where(F.col("reason").isNull()), marked.where(F.col("reason").isNotNull())
     members = dimensions.dimension_members(kept)
     run_together(store.spark, *(partial(_add_members, store, *dimension) for dimension in members.items()))
-    set_aside.append(marked.where(F.col("reason").isNotNull() & _is_new_to(set_aside)), delivery)
+    set_aside.append(refused.where(_is_new_to(set_aside)), delivery)
 
     star = open_star(store.spark, store.root)
     least_keys = (star.table(n).groupBy(text).agg(F.min(key).alias(key)) for n, (text, key) in DIMENSION_KEYS.items())
     resolved = staging.KeyLookups(*least_keys).resolve(kept.withColumn("customer_id", plain_customer_id("customer_id")))
     added = materialize(conform(resolved, f"{FACT_SALES}, delivery int"))
-    arrived, refused = (table.read().where(_is_new_to(facts)).count() for table in (staged, set_aside))
-    check_row_count("fact_sales", arrived - refused, added.count())
+    check_row_count(FACTS, arrived.count() - set_aside.read().where(is_new).count(), added.count())
     if orphans := orphan_counts(added, star.dimensions).agg(F.sum("failed_rows")).first()[0]:
-        raise LoadError(f"fact_sales: {orphans} new keys are missing from their dimensions")
+        raise LoadError(f"{FACTS}: {orphans} new keys are missing from their dimensions")
     facts.append(added, delivery)
+    return added
 
 
-def exports_to_analytics_load(
+def exports_to_star_load(
     spark: SparkSession, source: Source, warehouse: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Take new export files through staging and the star to rebuilt analytical tables; return the customers' scores.
+    """Take new export files through staging into the star, and return the fact rows that this run added.
 
     The files come from ``folder``, or else from the source's ``export_lines``. The first run copies the source's star
     and staging into the warehouse, and later runs build on that. Broken lines go to ``export_quarantine``, and
-    incomplete and redelivered ones to ``set_aside_lines``. Each score comes with the key that the customer has in
-    the source, and the lines added for them since.
+    incomplete and redelivered ones to ``set_aside_lines``. Files that were only ingested into the warehouse before
+    are loaded too. One in which another job keeps facts or dimensions is refused before anything is written.
     """
     given, store = open_star(spark, source), Warehouse(spark, warehouse)
     _take_over(given, store)
     ingest_lines(read_export_folder(spark, folder) if folder else given.table("export_lines"), store)
-    _load_facts(store)
+    return _load_facts(store)
+
+
+def exports_to_analytics_load(
+    spark: SparkSession, source: Source, warehouse: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Take new export files through staging and the star to rebuilt analytical tables; return the customers' scores.
+
+    This is ``exports_to_star_load`` and then the six analytical loads. Each score comes with the key that the customer
+    has in the source, and the lines added for them since.
+    """
+    given, store = open_star(spark, source), Warehouse(spark, warehouse)
+    exports_to_star_load(spark, given, store.root, folder)
 
     star = open_star(spark, store.root)
     producers = table_producers(star, store)
     run_together(spark, *(lambda name=name: store.load(name, producers[name]()) for name in producers))
 
-    added = store.table("fact_sales").read().where(F.col("delivery") > ALREADY_LOADED).groupBy("customer_key").count()
+    added = store.table(FACTS).read().where(F.col("delivery") > ALREADY_LOADED).groupBy("customer_key").count()
     known = given.customers.select("customer_key", F.col("customer_key").alias("previous_key"))
     scores = store.table("fact_rfm").read().join(star.customers, "customer_key")
     return scores.join(known, "customer_key", "left").join(added, "customer_key", "left").select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.audits import load_audit
 from tillsight.plans import demand, quality, retention, sales, segments, stock
+from tillsight.plans.loading import standalone_table
 from tillsight.schemas import ANALYTICAL_TABLES
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -61,9 +62,9 @@ def refresh(spark: SparkSession, source: Source, warehouse: str, stop_after: str
     star, store = open_star(spark, source), Warehouse(spark, warehouse)
     star.require(*INPUTS, optional=("fact_sales.invoice",))
     notes, steps = _progress(store)
-    facts = store.table("fact_sales")
+    facts = standalone_table(store, "fact_sales")
     if "fact_sales" in steps:
-        facts.replace(quality.repair_invoices(star), notes=notes)
+        facts.replace_changed(quality.repair_invoices(star), notes)
 
     loaded = {}
     for name, produce in table_producers(star.with_sales(facts.read()), store).items():
