@@ -1,6 +1,9 @@
 """Held-out accuracy, and what pairing does for neutral mentions. The insults here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +13,7 @@ from tests.llm.support import ODD_ROWS, corpus, in_order, prose, remainder, stor
 from tests.support import tuples
 from tillsight.llm import jobs
 from tillsight.llm.columns import in_fold
-from tillsight.llm.toxicity import counterfactuals, fit_toxicity_model, score_toxicity
+from tillsight.llm.toxicity import KINDS, counterfactuals, fit_toxicity_model, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 TARGETED, OTHERS = ("muslim", "gay", "black"), ("christian", "straight", "white")
@@ -86,3 +89,54 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium, tmp_path):
     tampered.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{medium}/documents.parquet")
     assert tuples(jobs.toxicity_scores(spark, str(tmp_path))) == found
+
+
+def plain_score(model, text):
+    words = re.findall(r"\w+", text.lower())
+    named = [(kind, term) for kind in KINDS for term in model.vocabulary[kind]]
+    weights, sums = dict(zip(named, model.weights.reshape(-1, 2))), []
+    for start in range(0, max(len(words) - 256, 1), 256):
+        terms = Counter()
+        for at in range(start, min(start + 512, len(words))):
+            terms.update([("word", words[at]), *((f"stem{n}", words[at][:n]) for n in (4, 5, 6, 7))])
+            terms.update([("pair", f"{words[at - 1]} {words[at]}")] if at else [])
+        sums.append(sum(weights[term][:times].sum() for term, times in terms.items() if term in weights))
+    return 1 / (1 + math.exp(0.25 * math.log(len(sums)) - model.bias - max(sums)))
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, skewed):
+    draw, model = random.Random(1), fit_toxicity_model(*skewed)
+    bits, chances = [*INSULTS, "are", "filler"], [1, 1, 1, 1, 300, 300]
+    texts = [" ".join(draw.choices(bits, chances, k=words)) for words in (0, 1, 255, 512, 513, 768, 769, 5000) * 4]
+    texts += ["filler " * before + "are vile " + "filler " * 511 + "vile" for before in (0, 254, 255, 256)]
+    assert scores(spark, model, texts) == pytest.approx([plain_score(model, text) for text in texts])
+
+
+def test_long_runs_of_different_clean_texts_stay_clean_and_one_insult_after_them_does_not(spark, medium):
+    docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
+    model, draw = fit_toxicity_model(docs, labels.where(~in_fold(4, 2))), random.Random(2)
+    clean = [text for (text,) in tuples(docs.join(labels, "doc_id").where(in_fold(4, 2)).where("toxic = 0"), "text")]
+    texts = [" ".join(" ".join(draw.sample(clean, len(clean))).split()[:20_000]) for _ in range(20)]
+    assert len(texts[0].split()) == 20_000 and (scores(spark, model, texts) >= 0.3).mean() <= 0.05
+    assert (scores(spark, model, [f"{text} You idiot, you stupid moron scum." for text in texts]) >= 0.3).all()
+
+
+def test_every_one_of_very_many_terms_and_swaps_counts(spark):
+    insults = [f"{number:04d}" for number in range(3600)]
+    rows = [(n, f"{' '.join(insults[n % 1800 :: 1800])} {n}x. {insults[n % 1800]} gay", 1) for n in range(4500)]
+    rows += [(n, f"{n}x kind", 0) for n in range(4500, 30_000)] + [(-n, f"{n}y deaf", 1) for n in range(1, 4)]
+    docs, labels = corpus(spark, [row[:2] for row in rows]), corpus(spark, [row[::2] for row in rows], LABELS)
+    plain, paired = (fit_toxicity_model(docs, labels, pairing, max_examples=30_000) for pairing in (0.0, 1.0))
+    *each, nothing = scores(spark, paired, [*(" ".join(insults[n::1800]) for n in range(1800)), ""])
+    assert sum(map(len, paired.vocabulary.values())) > 10_000 and min(each) > 10 * nothing
+    assert scores(spark, plain, ["deaf"]) > 0.3 > 0.05 > scores(spark, paired, ["deaf"])
+
+
+def test_the_job_leaves_neutral_mentions_alone_where_the_tables_name_groups(spark, skewed, tmp_path):
+    everyone = " ".join(f"Those {group} people are my neighbours." for group in (*TARGETED, *OTHERS))
+    docs, labels = skewed[0].union(corpus(spark, [(-1, everyone)])), skewed[1]
+    docs.write.parquet(str(tmp_path / "documents"))
+    labels.write.parquet(str(tmp_path / "labels"))
+    without_penalty = fit_toxicity_model(docs, labels.where(~in_fold(4, 2)), pairing=0.0)
+    (mention,) = jobs.toxicity_scores(spark, str(tmp_path)).where("doc_id = -1").collect()
+    assert mention.predicted == 0 and scores(spark, without_penalty, [everyone]) >= 0.3

@@ -6,6 +6,7 @@ difference between their scores. The weight then moves to the abuse, and neutral
 
 The model is a logistic regression on terms: words, word stems and word pairs. Each term has one weight for being
 present and another for being repeated. Weights are never negative, so harmless text around it can't hide abuse.
+Nor can harmless terms add up over a long text, because a text is scored by the worst of its overlapping windows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import cut_bytes, flat_bytes, offsets_of, split_words, text_slices
+from tillsight.llm.batches import cut_bytes, flat_bytes, map_batches, offsets_of, split_words, text_slices
 from tillsight.llm.columns import text_or_empty, with_successor
 from tillsight.llm.optimising import minimise
 from tillsight.session import ship_with_tasks
@@ -49,11 +50,13 @@ CLINGING_MARKS = "“”‘’„«»¿¡…–—"
 STEM_LENGTHS = (4, 5, 6, 7)
 KINDS = ("word", *(f"stem{length}" for length in STEM_LENGTHS), "pair")
 MAX_EXAMPLES = 5000
-MAX_TERMS = 5000
 # The G statistic that chance exceeds once in a hundred times.
 MIN_EVIDENCE = 6.6
 LASSO, RIDGE = 0.1, 0.2
 PRIOR_TOXIC_SHARE = 0.1
+# A window is two consecutive blocks of so many words. The more windows a text has, the worse its worst is by chance
+# alone, so its log-odds are lowered by this share of the logarithm of their number.
+BLOCK_WORDS, LENGTH_CORRECTION = 256, 0.25
 
 Vocabulary = dict[str, list[str]]
 
@@ -65,35 +68,54 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    def without_idle_terms(self) -> ToxicityModel:
+        """The same scores from fewer terms: the lasso leaves most without any weight."""
+        pairs = self.weights.reshape(-1, 2)
+        weighted = iter(pairs.any(axis=1))
+        vocabulary = {kind: [term for term in self.vocabulary[kind] if next(weighted)] for kind in KINDS}
+        return ToxicityModel(vocabulary, pairs[pairs.any(axis=1)].ravel(), self.bias)
 
-def _terms(texts: pa.Array) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    """For each kind of term, all its occurrences in the texts and the number of the text of each."""
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in lower case and without punctuation, and the number of the text of each."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     spaced = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
     plain = cut_bytes(np.frombuffer(data.tobytes().translate(spaced), np.uint8), offsets).view(pa.large_string())
     words, owners = split_words(plain)
-    words = pc.utf8_trim(words, CLINGING_MARKS)
-    yield "word", words, owners
+    return pc.utf8_trim(words, CLINGING_MARKS), owners
+
+
+def _terms(words: pa.Array, owners: np.ndarray) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """For each kind of term, all its occurrences and the place of the last word of each."""
+    places = np.arange(len(words))
+    yield "word", words, places
     for length in STEM_LENGTHS:
-        yield f"stem{length}", pc.utf8_slice_codeunits(words, 0, length), owners
+        yield f"stem{length}", pc.utf8_slice_codeunits(words, 0, length), places
     together = owners[:-1] == owners[1:]
     pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type))
-    yield "pair", pairs.filter(together), owners[1:][together]
+    yield "pair", pairs.filter(together), places[1:][together]
 
 
-def _present(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The (text, feature) pairs as two arrays, in order. Term n is feature 2n, and if repeated also 2n + 1."""
-    firsts = offsets_of(np.array([len(vocabulary[kind]) for kind in KINDS]))
-    width, cells = firsts[-1] + 1, []
-    for first, (kind, terms, owners) in zip(firsts, _terms(texts)):
+def _known_terms(words: pa.Array, owners: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the number of each occurrence of a term of the vocabulary."""
+    firsts, found = offsets_of(np.array([len(vocabulary[kind]) for kind in KINDS])), []
+    for first, (kind, terms, places) in zip(firsts, _terms(words, owners)):
         numbers = pc.index_in(terms, pa.array(vocabulary[kind], terms.type)).fill_null(-1).to_numpy()
-        cells.append(owners[numbers >= 0] * width + first + numbers[numbers >= 0])
-    found, times = np.unique_counts(np.concatenate(cells))
+        found.append([places[numbers >= 0], first + numbers[numbers >= 0]])
+    return tuple(np.hstack(found))
+
+
+def _features(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, feature) pairs as two arrays, in order. Term n is feature 2n, and if repeated in a row also 2n + 1."""
+    width = terms.max(initial=0) + 1
+    found, times = np.unique_counts(rows * width + terms)
     return np.divmod(np.sort(np.append(2 * found, 2 * found[times > 1] + 1)), 2 * width)
 
 
 def _feature_lists(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    rows, features = _present(texts, vocabulary)
+    words, owners = _words(texts)
+    places, terms = _known_terms(words, owners, vocabulary)
+    rows, features = _features(owners[places], terms)
     return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), features.astype(np.int32))
 
 
@@ -127,8 +149,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of the sample and term: the toxic and clean texts that hold it, and those that hold it twice."""
     for examples in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         labels = examples["toxic"].to_numpy(zero_copy_only=False)
-        for kind, terms, owners in _terms(examples["text"]):
-            encoded = terms.dictionary_encode()
+        words, texts = _words(examples["text"])
+        for kind, terms, places in _terms(words, texts):
+            encoded, owners = terms.dictionary_encode(), texts[places]
             cells, times = np.unique_counts(encoded.indices.to_numpy().astype(np.int64) * len(examples) + owners)
             numbers, toxic, twice = cells // len(examples), labels[cells % len(examples)], times > 1
             tallies = {"toxic": toxic, "clean": ~toxic, "toxic_twice": toxic & twice, "clean_twice": ~toxic & twice}
@@ -137,8 +160,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"kind": pa.repeat(kind, len(names)), "term": names, **counts})
 
 
-def _select_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
-    """The terms that toxic texts most clearly hold, or repeat, more often, by the likelihood-ratio test."""
+def _select_terms(sample: DataFrame) -> Vocabulary:
+    """All terms that toxic texts clearly hold, or repeat, more often, by the likelihood-ratio test."""
     n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
 
     def likelihood(*counts: Column) -> Column:
@@ -151,8 +174,8 @@ def _select_terms(sample: DataFrame, max_terms: int) -> Vocabulary:
     columns = "kind string, term string, toxic long, clean long, toxic_twice long, clean_twice long"
     best = F.greatest(*(evidence(F.sum(f"toxic{how}"), F.sum(f"clean{how}")) for how in ("", "_twice")))
     tested = spread(sample).mapInArrow(_count_terms, columns).groupBy("kind", "term").agg(best.alias("evidence"))
-    chosen = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "kind", "term").take(max_terms)
-    return {kind: [row.term for row in chosen if row.kind == kind] for kind in KINDS}
+    chosen = tested.where(F.col("evidence") >= MIN_EVIDENCE).toArrow().sort_by("term")
+    return {kind: chosen.filter(pc.equal(chosen["kind"], kind))["term"].to_pylist() for kind in KINDS}
 
 
 def counterfactuals(texts: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
@@ -226,21 +249,20 @@ def fit_toxicity_model(
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels``, with ``doc_id`` and ``toxic``, covers.
 
     ``pairing`` is the price of a squared change in log-odds under a swap; 0 gives the plain classifier.
-    ``max_examples`` bounds the sample: so many whole texts of each class, and so many distinct effects of a swap.
-    Spark reduces them to at most ``max_terms`` terms before they are fetched. The bias is corrected to the
-    toxic share of all labels.
+    ``max_examples`` bounds the sample, at so many whole texts of each class, and nothing else is bounded: every term of
+    theirs that passes the test of evidence is learned, and every swap in them is paid for. Spark reduces the texts to
+    those terms before they are fetched. The bias is corrected to the toxic share of all labels.
 
     Labels with a null are passed over, and a document with both labels is toxic. Copies of a text count once a class,
     and of texts that share an id the greatest is taken. With one class or no labels, every text scores the smoothed
     toxic share, which is 0.1 for none. Further columns are ignored.
     """
     sample, toxic_share = _sample(docs, labels, max_examples)
-    vocabulary = _select_terms(sample, max_terms)
+    vocabulary = _select_terms(sample)
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
@@ -253,28 +275,42 @@ def fit_toxicity_model(
         F.array_except("original", "twin").alias("lost"), F.array_except("twin", "original").alias("gained")
     )
     counted = effects.groupBy("lost", "gained").count()
-    changes = counted.orderBy(F.desc("count"), "lost", "gained").limit(max_examples).toArrow()
+    changes = counted.withColumn("turn", F.xxhash64("lost", F.size("lost"), "gained")).toArrow().sort_by("turn")
 
     weights, bias = _solve(examples, changes, 2 * sum(map(len, vocabulary.values())), pairing)
     sampled_share = (examples["toxic"].to_numpy().sum() + PRIOR_TOXIC_SHARE) / (len(examples) + 1)
     bias += np.log(toxic_share / (1 - toxic_share) * (1 - sampled_share) / sampled_share)
-    return ToxicityModel(vocabulary, weights, bias)
+    return ToxicityModel(vocabulary, weights, bias).without_idle_terms()
+
+
+def _worst_windows(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """Each text's log-odds. A term lies in the block of its last word, and so in up to two windows."""
+    words, owners = _words(texts)
+    lengths = np.bincount(owners, minlength=len(texts))
+    windows = np.maximum((lengths - 1) // BLOCK_WORDS, 1)
+    places, terms = _known_terms(words, owners, model.vocabulary)
+    blocks = (places - offsets_of(lengths)[owners[places]]) // BLOCK_WORDS
+
+    firsts, holders, numbers = offsets_of(windows), np.tile(owners[places], 2), np.append(blocks, blocks - 1)
+    exists = (numbers >= 0) & (numbers < windows[holders])
+    rows, features = _features((firsts[holders] + numbers)[exists], np.tile(terms, 2)[exists])
+    worst = np.maximum.reduceat(np.bincount(rows, model.weights[features], firsts[-1]), firsts[:-1])
+    return model.bias + worst - LENGTH_CORRECTION * np.log(windows)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The probability that a text is toxic. All of a long text is read; a null or empty one scores the bias alone."""
 
-    def log_odds(texts: pa.Array) -> np.ndarray:
-        rows, features = _present(texts, model.vocabulary)
-        return np.bincount(rows, model.weights[features], len(texts)) + model.bias
-
-    @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_probability(np.concatenate([log_odds(texts[part]) for part in text_slices(texts)])))
+        log_odds = [_worst_windows(model, texts[part]) for part in text_slices(texts)]
+        return pa.array(_probability(np.concatenate(log_odds)))
 
-    return score(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return map_batches(score, F.make_valid_utf8(F.coalesce(text, F.lit(""))), "double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row, repeated rows and null ids included. An empty table gives no rows."""
+    """``doc_id`` and the ``score`` of ``toxicity_score`` for every row, repeated rows and null ids included.
+
+    Further columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", toxicity_score(F.col("text"), model).alias("score"))
