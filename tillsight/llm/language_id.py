@@ -1,4 +1,8 @@
-"""Language identification by a byte convolutional network, trained on a bounded sample and applied to whole texts."""
+"""Language identification by a byte convolutional network, trained on a bounded sample and applied to whole texts.
+
+A softmax must give all its probability to the languages that it knows, even for a script that it has never seen. So
+the score is lowered for a text whose letter sequences were rare or absent in training. The prediction stays.
+"""
 
 from __future__ import annotations
 
@@ -21,17 +25,27 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 STRIDE = WINDOW_BYTES - REACH + 1
-EXCERPT_CHARACTERS = 512
+PIECE_CHARACTERS = 512
 MAX_EXAMPLES = 12_000
 WINDOWS_PER_STEP = 64
 MIN_SCORE = 0.5
+TRIGRAM_BITS = 18
+# The rarest trigrams, up to this share of the training text, count as unfamiliar: they are its typos and its junk.
+RARE_SHARE = 0.02
+# A score falls to 0 as a text's familiar share falls from the second to the first of these fractions of the usual one.
+FOREIGN, FAMILIAR = 0.3, 0.7
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages in sorted order, and the network that tells them apart."""
+    """The learned languages in sorted order and the network that tells them apart.
+
+    ``familiar`` has a flag per hashed byte trigram, and ``usual_share`` is how much of a new text they should cover.
+    """
 
     languages: tuple[str, ...]
     network: Network
+    familiar: np.ndarray
+    usual_share: float
 
 
 def _folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,28 +59,52 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return sliding_window_view(data, WINDOW_BYTES)[starts] * (np.arange(WINDOW_BYTES) < (ends - starts)[:, None])
 
 
-def _excerpts(labelled: DataFrame, max_examples: int) -> pa.Table:
-    """An excerpt from each of at most ``max_examples`` texts, with the languages as even as their texts allow.
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data >= ord("a")) & (data <= ord("z")) | (data >= 0x80)
+
+
+def labelled_pieces(labelled: DataFrame, max_examples: int) -> pa.Table:
+    """Cut the whole texts into pieces and draw ``max_examples`` of them, or all, with the languages as even as can be.
 
-    A text's turn is a hash of it, stretched by the size of its language. Only about ``max_examples`` of each
-    language have a turn early enough to matter, and the others go no further than the scan.
+    A piece's turn is a hash of its text and place, stretched by the size of its language. Only about ``max_examples``
+    of each language have a turn early enough to matter, and the others go no further than the scan.
     """
-    usable = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string").alias("lang"), "text")
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples)
-    digest = F.xxhash64("text")
-    start = F.pmod(digest, F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    turn = F.abs(digest / 2.0**63) * F.col("count")
-    early = usable.join(F.broadcast(sizes), "lang").where((turn <= max_examples) & F.col("text").rlike(r"\p{L}"))
-    excerpt = F.make_valid_utf8(F.substring("text", start, EXCERPT_CHARACTERS))
-    drawn = early.select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
-    return drawn.distinct().orderBy(*drawn.columns).limit(max_examples).toArrow()
+    pieces = F.ceil(F.length("text") / PIECE_CHARACTERS).cast("int").alias("pieces")
+    usable = labelled.select(F.col("lang").cast("string"), "text", pieces).where("lang IS NOT NULL AND text != ''")
+    sizes = usable.groupBy("lang").agg(F.sum("pieces").alias("size")).orderBy(F.desc("size"), "lang")
+
+    def turn(place: Column) -> Column:
+        return F.abs(F.xxhash64("digest", place) / 2.0**63) * F.col("size")
+
+    sized = usable.join(F.broadcast(sizes.limit(max_examples)), "lang").withColumn("digest", F.xxhash64("text"))
+    early = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda place: turn(place) <= max_examples)
+    piece = F.make_valid_utf8(F.substring("text", F.col("place") * PIECE_CHARACTERS + 1, PIECE_CHARACTERS))
+    drawn = sized.withColumn("place", F.explode(early)).select(turn(F.col("place")), "lang", piece)
+    lettered = drawn.toDF("turn", "lang", "piece").where(F.col("piece").rlike(r"\p{L}"))
+    return lettered.distinct().orderBy(*lettered.columns).limit(max_examples).toArrow()
+
+
+def _trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, whether it is a letter's, and a hash of it with its neighbours. Other bytes are all alike."""
+    letters = _is_letter(data)
+    plain = np.pad(data * letters, 1).astype(np.uint32)
+    return letters, (plain[:-2] << 16 | plain[1:-1] << 8 | plain[2:]) * np.uint32(0x9E3779B1) >> (32 - TRIGRAM_BITS)
+
+
+def _familiar_trigrams(pieces: pa.Array) -> tuple[np.ndarray, float]:
+    """The flags, and the share of new text that they should cover: that of those seen twice or more (Good, 1953)."""
+    letters, trigrams = _trigrams(_folded_bytes(pieces)[0])
+    counts = np.bincount(trigrams[letters], minlength=2**TRIGRAM_BITS)
+    rising = np.sort(counts)
+    familiar = counts >= max(rising[np.cumsum(rising).searchsorted(RARE_SHARE * counts.sum())], 1)
+    return familiar, counts[familiar & (counts > 1)].sum() / max(counts.sum(), 1)
 
 
 def _training_batches(
-    excerpts: pa.Array, classes: np.ndarray, random: np.random.Generator
+    pieces: pa.Array, classes: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows from random places. A third are cut short, as those of short texts and at the ends of texts are."""
-    data, offsets = _folded_bytes(excerpts)
+    data, offsets = _folded_bytes(pieces)
     while True:
         picked = random.integers(len(classes), size=WINDOWS_PER_STEP)
         lengths = np.minimum(random.integers(4, 3 * WINDOW_BYTES, WINDOWS_PER_STEP), WINDOW_BYTES)
@@ -80,33 +118,47 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Give more steps and filters for dozens of languages.
 
-    ``max_examples`` bounds the sample that is fetched, at 512 characters an example. Rows with a null language or
-    without a letter are passed over, and copies of a text count once. With no usable row the model knows no language.
-    The same rows give the same model, however they are partitioned.
+    An example is a labelled piece of 512 characters, from anywhere in any text. ``max_examples`` bounds how many are
+    fetched, and is the only bound on what is learned from. Rows with a null language or without a letter are passed
+    over, and copies of a text count once. With no usable row the model knows no language. The same rows give the same
+    model, however they are partitioned. Further columns are ignored.
     """
-    sample = _excerpts(labelled, max_examples)
+    sample = labelled_pieces(labelled, max_examples)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    random = np.random.default_rng(0)
+    random, pieces = np.random.default_rng(0), sample["piece"].combine_chunks()
     network = random_network(len(languages), random, filters_per_width)
     if len(languages) > 1:
-        train(network, _training_batches(sample["excerpt"].combine_chunks(), classes, random), steps)
-    return LanguageModel(tuple(languages), network)
+        train(network, _training_batches(pieces, classes, random), steps)
+    return LanguageModel(tuple(languages), network, *_familiar_trigrams(pieces))
 
 
-def _language_shares(network: Network, texts: pa.Array) -> np.ndarray:
+def _language_shares(network: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each text's mean probabilities over windows that cover all of it, weighted by their letters."""
-    data, offsets = _folded_bytes(texts)
     counts = np.maximum(-(-np.diff(offsets) // STRIDE), 1)
     firsts = offsets_of(counts)[:-1]
-    owners = np.repeat(np.arange(len(texts)), counts)
+    owners = np.repeat(np.arange(len(counts)), counts)
     windows = _windows(data, offsets[owners] + STRIDE * (np.arange(len(owners)) - firsts[owners]), offsets[owners + 1])
-    letters = ((windows >= ord("a")) & (windows <= ord("z")) | (windows >= 0x80)).sum(axis=1) + 1e-9
+    letters = _is_letter(windows).sum(axis=1) + 1e-9
     totals = np.add.reduceat(probabilities(network, windows) * letters[:, None], firsts)
     return totals / totals.sum(axis=1, keepdims=True)
 
 
+def _familiarity(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """From 0 for a text that is nothing like the training text to 1. One odd word is too little to go by."""
+    letters, trigrams = _trigrams(data)
+    familiar = letters & model.familiar[trigrams]
+    known, counted = (np.diff(offsets_of(flags)[offsets]) + 2 for flags in (familiar, letters))
+    return np.interp(known / counted / max(model.usual_share, 1e-9), [FOREIGN, FAMILIAR], [0, 1])
+
+
+def _best_languages(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = _folded_bytes(texts)
+    shares = _language_shares(model.network, data, offsets)
+    return shares.argmax(axis=1), shares.max(axis=1) * _familiarity(model, data, offsets)
+
+
 def predicted_language(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred`` and its ``score`` from 0 to 1, which is low for mixed and for ambiguous texts.
+    """A struct of ``lang_pred`` and its ``score`` from 0 to 1, which is low for mixed, ambiguous and unfamiliar texts.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text for a model without
     languages. All of a long text is read. A tie goes to the language that sorts first.
@@ -116,16 +168,20 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
         return unknown
 
     def predict(texts: pa.Array) -> pa.Array:
-        shares = np.concatenate([_language_shares(model.network, texts[part]) for part in text_slices(texts)])
+        parts = (_best_languages(model, texts[part]) for part in text_slices(texts))
+        numbers, scores = map(np.concatenate, zip(*parts))
         lettered = pc.match_substring_regex(texts, r"\pL")
-        best = pc.if_else(lettered, pa.array(model.languages).take(shares.argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(lettered, shares.max(axis=1), 0.0)], ["lang_pred", "score"])
+        best = pc.if_else(lettered, pa.array(model.languages).take(numbers), UNDETERMINED)
+        return pa.StructArray.from_arrays([best, pc.if_else(lettered, scores, 0.0)], ["lang_pred", "score"])
 
     return map_batches(predict, F.make_valid_utf8(F.coalesce(text, F.lit(""))), "lang_pred string, score double")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of ``predicted_language`` for every row, repeated rows and null ids included."""
+    """``doc_id`` and the fields of ``predicted_language`` for every row, repeated rows and null ids included.
+
+    Further columns are ignored, and an empty table gives no rows.
+    """
     predicted = docs.select("doc_id", predicted_language(F.col("text"), model).alias("predicted"))
     return predicted.select("doc_id", "predicted.*")
 
@@ -135,7 +191,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any learned one.
 
-    Texts without a letter always go. A model that learned no language has no ground to reject any other.
+    Texts without a letter always go, and so do noise and scripts that were never learned. A model that learned no
+    language has no ground to reject any but the first. Further columns stay, and an empty table stays empty.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
