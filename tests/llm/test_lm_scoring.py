@@ -14,7 +14,7 @@ from tests.llm.support import ODD_ROWS, ascii_lower, corpus, in_order, prose, re
 from tests.support import tuples
 from tillsight.llm import jobs
 from tillsight.llm.lm_scoring import Smoothing, score_documents
-from tillsight.llm.ngram_counts import Shards, pack, unpack
+from tillsight.llm.ngram_counts import Shards, corpus_counts, pack, token_blocks, unpack
 
 BOUNDARY = ""
 FIGURES = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -99,3 +99,23 @@ def test_no_training_rows_score_zero_and_no_rows_give_none(spark):
     untrained = score_documents(corpus(spark, ODD_ROWS), F.lit(None).cast("boolean"))
     assert tuples(untrained, *FIGURES[2:]) == [(0, 0, 0, 0)] * len(ODD_ROWS)
     assert score_documents(corpus(spark, []), F.lit(True)).collect() == []
+
+
+def test_counts_that_pass_through_several_relays_give_the_same_scores(spark):
+    rows = [(n, prose(n % 25, 150)) for n in range(40)] + ODD_ROWS
+    bounds = {"block_bytes": 2000, "entries_per_shard": 300, "max_fan_out": 3}
+    scored = score_documents(corpus(spark, rows), F.col("doc_id") > 9, fingerprint_bits=None, **bounds)
+    assert_same_scores(scored, brute_force(rows, lambda doc_id: (doc_id or 0) > 9, 3))
+
+
+def test_a_block_sends_no_more_rows_to_a_thousand_times_the_shards(spark):
+    blocks = token_blocks(corpus(spark, [(n, prose(n, 100)) for n in range(3)]), F.lit(True), block_bytes=100)
+    few, many = (corpus_counts(blocks, [Shards(2, count)], 3, max_fan_out=16).toPandas() for count in (16, 16_000))
+    assert many.block.value_counts().max() <= few.block.value_counts().max() == 16
+    assert (many.total.sum(), many.distinct.sum()) == (303, few.distinct.sum())
+
+
+def test_short_fingerprints_confuse_what_whole_hashes_tell_apart(spark):
+    docs, training = corpus(spark, [(n, prose(n, 300)) for n in range(6)]), F.col("doc_id") > 0
+    short, whole = (tuples(score_documents(docs, training, fingerprint_bits=bits), *FIGURES) for bits in (8, None))
+    assert [row[:5] for row in short] == [row[:5] for row in whole] and short[0][5] != pytest.approx(whole[0][5])

@@ -23,6 +23,8 @@ from tillsight.llm.ngram_counts import (
     BLOCK_BYTES,
     END,
     ENTRIES_PER_SHARD,
+    FINGERPRINT_BITS,
+    MAX_FAN_OUT,
     Block,
     Shards,
     corpus_counts,
@@ -187,15 +189,18 @@ def score_documents(
     training: Column,
     order: int = ORDER,
     smoothing: Smoothing = Smoothing(),
+    fingerprint_bits: int | None = FINGERPRINT_BITS,
     block_bytes: int = BLOCK_BYTES,
     entries_per_shard: int = ENTRIES_PER_SHARD,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Score every row under the model of all rows that meet ``training``. No n-gram is pruned.
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, the log10
     probabilities ``base_score`` (the empty history alone) and ``score``, and ``perplexity``. Tokens are the words
     between ASCII white space with A to Z lower-cased, and then one end token. To score one corpus by another, pass
-    their union. The last two parameters bound a task's memory.
+    their union. With None for ``fingerprint_bits`` no hash is cut short. The last three parameters bound the work of
+    a task, and have no other effect.
 
     A null or empty text is the end token alone, and a long one is read whole. Repeated rows are each counted and
     scored, a null id is kept, and a null ``training`` is false. Without training rows every token is the one unknown
@@ -204,12 +209,12 @@ def score_documents(
     if order < 1:
         raise ValueError("The order must be at least 1")
     blocks = token_blocks(docs, training, block_bytes)
-    plan = plan_shards(blocks, order, entries_per_shard)
-    words = materialize(corpus_counts(blocks, plan[:1]))
+    plan, senders = plan_shards(blocks, order, entries_per_shard, fingerprint_bits)
+    words = materialize(corpus_counts(blocks, plan[:1], senders, max_fan_out))
     total, distinct = words.agg(F.sum("total"), F.sum("distinct")).first()
     model = _Model(plan, smoothing, total or 0, distinct or 0)
 
-    answers = words.unionByName(corpus_counts(blocks, plan[1:])).drop("total", "distinct")
+    answers = words.unionByName(corpus_counts(blocks, plan[1:], senders, max_fan_out)).drop("total", "distinct")
     columns = (
         f"doc_id {docs.select('doc_id').dtypes[0][1]}, training boolean, n_tokens long, n_known long,"
         " train_tokens long, base_score double, score double"

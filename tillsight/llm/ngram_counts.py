@@ -6,14 +6,20 @@ documents, and sends the list in parts to the shards that own them. A shard adds
 block with the totals. So however common an n-gram is, its shard sees it once per block, and the number of shards
 grows with the corpus to keep each one small. Lists travel packed, at about four bytes an entry.
 
-A word is known by a 63-bit hash. A longer n-gram is known by its shard and a 40-bit fingerprint, as in randomised
-language models (Talbot and Brants, 2008): at any size of corpus about one in a million is taken for another.
+A list is never cut into more than a few hundred parts. Where there are more shards than that, the parts go to relays,
+which each merge about one block's worth of parts, pass the merged list on in the same way and share out the answers.
+
+A word is known by a 63-bit hash. By default a longer n-gram is known by its shard and a 40-bit fingerprint, as in
+randomised language models (Talbot and Brants, 2008): at any size of corpus about one in a million is taken for
+another. Without ``fingerprint_bits`` it keeps its whole hash like a word, at up to three more bytes an entry.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +41,14 @@ END = 0
 BLOCK_BYTES = 7 * 2**20
 ENTRIES_PER_SHARD = 1_500_000
 FINGERPRINT_BITS = 40
+MAX_FAN_OUT = 256
 # The odd integer nearest to 2^64 over the golden ratio, a common multiplier for mixing hashes.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_PART = "sender long, order long, sector long, gaps binary, counts binary"
+_ANSWER = "sender long, order long, sector long, counts binary, total long, distinct long"
+_RELAY = ("order", "sector", "relay")
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative integers byte plane by byte plane, so that small ones take less than a byte."""
@@ -62,11 +73,11 @@ class Shards(NamedTuple):
 
     order: int
     count: int
+    fingerprint_bits: int | None = None
 
     @property
     def width(self) -> int:
-        widest = (2**63 - 1) // self.count
-        return widest if self.order == 1 else min(widest, 2**FINGERPRINT_BITS)
+        return min((2**63 - 1) // self.count, 2 ** (self.fingerprint_bits or 63))
 
     def address(self, hashes: np.ndarray) -> np.ndarray:
         """The addresses of n-grams with these 64-bit hashes."""
@@ -139,13 +150,47 @@ def token_blocks(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYT
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def plan_shards(blocks: DataFrame, order: int, entries_per_shard: int = ENTRIES_PER_SHARD) -> list[Shards]:
-    """For each order from 1, enough shards that none is sent more than about ``entries_per_shard`` entries."""
-    words, tokens = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-    return [Shards(n, ((tokens if n > 1 else words) or 0) // entries_per_shard + 1) for n in range(1, order + 1)]
+def plan_shards(
+    blocks: DataFrame, order: int, entries_per_shard: int, fingerprint_bits: int | None
+) -> tuple[list[Shards], int]:
+    """For each order from 1, enough shards that none has over about ``entries_per_shard``; and how many blocks send."""
+    words, tokens, senders = blocks.agg(F.sum("n_words"), F.sum("n_tokens"), F.count("*")).fillna(0).first()
+    longer = (Shards(n, tokens // entries_per_shard + 1, fingerprint_bits) for n in range(2, order + 1))
+    return [Shards(1, words // entries_per_shard + 1), *longer], senders
+
+
+class _Hop(NamedTuple):
+    """One step towards the shards, in which a list is cut into at most ``fan_out`` sectors of ``span`` shards each."""
+
+    widths: dict[int, int]
+    fan_out: int
+    span: int
+
+    @classmethod
+    def first(cls, plan: Sequence[Shards], max_fan_out: int) -> _Hop:
+        """The first of as few hops as reach every shard."""
+        shards = max((shards.count for shards in plan), default=1)
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= shards)
+        fan_out = next(parts for parts in count(1) if parts**hops >= shards)
+        return cls({shards.order: shards.width for shards in plan}, fan_out, fan_out ** (hops - 1))
+
+    def parts(self, sender: int, order: int, addresses: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """A list of rising addresses as one row per sector."""
+        sectors, inside = np.divmod(addresses, self.widths[order] * self.span)
+        owners, firsts = np.unique(sectors, return_index=True)
+        parts = [slice(*ends) for ends in zip(firsts, [*firsts[1:], len(addresses)])]
+        return pa.record_batch(
+            {
+                "sender": np.full(len(parts), sender),
+                "order": np.full(len(parts), order),
+                "sector": owners,
+                "gaps": pa.array([pack(np.diff(inside[part], prepend=0)) for part in parts], pa.binary()),
+                "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
+            }
+        )
 
 
-def _list_ngrams(plan: Sequence[Shards], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_ngrams(plan: Sequence[Shards], hop: _Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         block = Block.read(stored)
         training = np.repeat(stored["training"][0].as_py(), block.lengths)
@@ -153,47 +198,82 @@ def _list_ngrams(plan: Sequence[Shards], batches: Iterator[pa.RecordBatch]) -> I
             positions, addresses = block.ngrams(shards)
             distinct, occurrences = np.unique(addresses, return_inverse=True)
             counts = np.bincount(occurrences[training[positions]], minlength=len(distinct))
-            owners, firsts = np.unique(distinct // shards.width, return_index=True)
-            parts = [slice(*ends) for ends in zip(firsts, [*firsts[1:], len(distinct)])]
-            gaps = [pack(np.diff(distinct[part] % shards.width, prepend=0)) for part in parts]
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(stored["block"][0], len(parts)),
-                    "order": np.full(len(parts), shards.order),
-                    "shard": owners,
-                    "gaps": pa.array(gaps, pa.binary()),
-                    "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
-                }
-            )
-
-
-def _add_up(lists: pa.Table) -> pa.Table:
-    fingerprints = [np.cumsum(unpack(gaps.as_py())) for gaps in lists["gaps"]]
-    entries = np.unique(np.concatenate(fingerprints), return_inverse=True)[1]
-    totals = np.bincount(entries, np.concatenate([unpack(counts.as_py()) for counts in lists["counts"]]))
-    answers = np.split(totals[entries], np.cumsum(list(map(len, fingerprints)))[:-1])
-    first = np.arange(len(lists)) == 0
-    return pa.table(
-        {
-            **{name: lists[name] for name in ("block", "order", "shard")},
-            "counts": [pack(answer) for answer in answers],
-            "total": first * int(totals.sum()),
-            "distinct": first * np.count_nonzero(totals),
-        }
-    )
+            yield hop.parts(stored["block"][0].as_py(), shards.order, distinct, counts)
+
+
+class _Merged(NamedTuple):
+    """The parts that one sector was sent: their distinct addresses in it, and where each part's entries are there."""
+
+    parts: pa.Table
+    addresses: np.ndarray
+    entries: list[np.ndarray]
+
+    @classmethod
+    def of(cls, parts: pa.Table) -> _Merged:
+        lists = [np.cumsum(unpack(gaps.as_py())) for gaps in parts["gaps"]]
+        addresses, entries = np.unique(np.concatenate(lists), return_inverse=True)
+        return cls(parts, addresses, np.split(entries, np.cumsum(list(map(len, lists)))[:-1]))
+
+    def sums(self) -> np.ndarray:
+        counts = np.concatenate([unpack(counts.as_py()) for counts in self.parts["counts"]])
+        return np.bincount(np.concatenate(self.entries), counts)
+
+    def answers(self, counts: np.ndarray, total: int, distinct: int) -> pa.Table:
+        """Each part's share of the counts. The sector's own two figures travel with the first."""
+        first = np.arange(len(self.parts)) == 0
+        return pa.table(
+            {
+                **{name: self.parts[name] for name in ("sender", "order", "sector")},
+                "counts": [pack(counts[entries]) for entries in self.entries],
+                "total": first * total,
+                "distinct": first * distinct,
+            }
+        )
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    merged = _Merged.of(parts)
+    counts = merged.sums()
+    return merged.answers(counts, int(counts.sum()), np.count_nonzero(counts))
+
+
+def _pass_on(parts: pa.Table, hop: _Hop, following: _Hop) -> pa.Table:
+    merged, (order, sector, relay) = _Merged.of(parts), (parts[name][0].as_py() for name in _RELAY)
+    addresses = merged.addresses + sector * hop.span * hop.widths[order]
+    return pa.Table.from_batches([following.parts(relay, order, addresses, merged.sums())])
+
+
+def _pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
+    counts = read_counts(answers.rename_columns({"part": "sector"}), parts["order"][0].as_py())
+    return _Merged.of(parts).answers(counts, *(pc.sum(answers[name]).as_py() for name in ("total", "distinct")))
+
+
+def _exchange(parts: DataFrame, hop: _Hop, senders: int) -> DataFrame:
+    """An answer to each part, from its shard or else through a relay."""
+    if hop.span == 1:
+        return parts.groupBy("order", "sector").applyInArrow(_add_up, _ANSWER)
+    following, relays = hop._replace(span=hop.span // hop.fan_out), max(math.ceil(senders / hop.fan_out), 1)
+    held = materialize(parts.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(relays)))).groupBy(*_RELAY)
+    onward = held.applyInArrow(lambda own: _pass_on(own, hop, following), _PART)
+    answers = _exchange(onward, following, relays).withColumnRenamed("sector", "part")
+    by_relay = answers.withColumn("whole", F.expr(f"part div {hop.fan_out}")).groupBy("order", "whole", "sender")
+    return held.cogroup(by_relay).applyInArrow(_pass_back, _ANSWER)
 
 
-def corpus_counts(blocks: DataFrame, plan: Sequence[Shards]) -> DataFrame:
-    """Per ``block``, ``order`` and ``shard``: the packed training ``counts`` of the block's n-grams by address.
+def corpus_counts(blocks: DataFrame, plan: Sequence[Shards], senders: int, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
+    """Per ``block``, ``order`` and ``sector``: the packed training ``counts`` of the block's n-grams by address.
 
-    ``total`` and ``distinct`` add up, over the rows of an order, to its occurrences and its n-grams in training.
+    ``senders`` is the number of blocks. Each has at most ``max_fan_out`` rows of an order, however many shards there
+    are. ``total`` and ``distinct`` add up, over the rows of an order, to its occurrences and its n-grams in training.
     """
-    address = "block long, order long, shard long"
-    lists = blocks.mapInArrow(partial(_list_ngrams, plan), f"{address}, gaps binary, counts binary")
-    return lists.groupBy("order", "shard").applyInArrow(_add_up, f"{address}, counts binary, total long, distinct long")
+    if max_fan_out < 2:
+        raise ValueError("The fan-out must be at least 2")
+    hop = _Hop.first(plan, max_fan_out)
+    parts = blocks.mapInArrow(partial(_list_ngrams, plan, hop), _PART)
+    return _exchange(parts, hop, senders).withColumnRenamed("sender", "block")
 
 
 def read_counts(answers: pa.Table, order: int) -> np.ndarray:
     """One block's counts of one order from its rows of ``corpus_counts``, by rising address."""
-    packed = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
+    packed = answers.filter(pc.equal(answers["order"], order)).sort_by("sector")["counts"]
     return np.concatenate([np.zeros(0, np.int64), *(unpack(counts.as_py()) for counts in packed)])
