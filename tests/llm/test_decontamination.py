@@ -7,8 +7,8 @@ import re
 import pytest
 
 from tests.llm.support import ODD_ROWS, ascii_lower, corpus, in_order, prose, stored_rows
-from tests.support import configured, tuples
-from tillsight.llm import jobs
+from tests.support import configured, measured, tuples
+from tillsight.llm import decontamination, jobs
 from tillsight.llm.decontamination import (
     PositionalIndex,
     benchmark_phrases,
@@ -103,3 +103,15 @@ def test_an_empty_benchmark_hits_nothing_and_an_empty_corpus_gives_no_rows(spark
     docs, benchmark = corpus(spark, [(1, QUESTION)]), corpus(spark, [(7, QUESTION)], ITEMS)
     assert tuples(contamination_report(docs, benchmark.limit(0))) == [(1, 10, 0, [], [])]
     assert contamination_report(docs.limit(0), benchmark).collect() == []
+
+
+def test_a_benchmark_too_large_to_broadcast_still_shuffles_only_sifted_postings(spark, monkeypatch, tmp_path):
+    rows = [(n, prose(n, 1000)) for n in range(100)] + [(100, f"{prose(100, 50)} {QUESTION}")]
+    items = [(7, QUESTION), (8, "the of and to in is never a whole sentence")]
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_TERMS", 0)
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", 10)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark, tmp_path) as work:
+        report = contamination_report(corpus(spark, rows), corpus(spark, items, ITEMS))
+        assert tuples(report.drop("near_items")) == list(brute_force(rows, items))
+    assert work["shuffle records written"] < 100 * 1000 / 5

@@ -24,6 +24,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 SLOP = 2
 CELL_WORDS = 64
+# Postings are sifted by this many bits of their term where the terms themselves are too many to broadcast.
+MAX_BROADCAST_TERMS, SIEVE_BITS = 2**19, 22
 
 
 def _words() -> Column:
@@ -70,8 +72,15 @@ class PositionalIndex:
         return closing.select("doc", "key", F.col("position").cast("long").alias("n_words"))
 
     def postings(self, terms: DataFrame) -> DataFrame:
-        """``(term, doc, position)`` for the values in the ``term`` column of some rows."""
-        return self.rows.select("term", "doc", "position").join(_distinct(terms, "term"), "term", "left_semi")
+        """``(term, doc, position)`` for at least the values in the ``term`` column of some rows, without a shuffle.
+
+        Very many terms are matched by their last bits, which bounds the broadcast. The few other postings that get
+        through fall away in the caller's join on the whole term.
+        """
+        distinct = materialize(terms.select("term").distinct())
+        mark = F.col("term") if distinct.count() <= MAX_BROADCAST_TERMS else F.col("term").bitwiseAND(2**SIEVE_BITS - 1)
+        sieve = F.broadcast(distinct.select(mark.alias("wanted")).distinct())
+        return self.rows.select("term", "doc", "position").join(sieve, mark == F.col("wanted"), "left_semi")
 
 
 def _distinct(rows: DataFrame, column: str) -> DataFrame:
@@ -130,8 +139,8 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = SLOP) -
     steps = F.col("steps")
     rarest, second = steps[0], F.coalesce(F.get(steps, 1), steps[0])
     anchors = plans.select("phrase", rarest["term"].alias("term"), rarest["offset"].alias("at"), second.alias("step"))
-    start = F.col("position") - F.col("at")
-    candidates = index.rows.join(anchors, "term").select("doc", "phrase", start.alias("start"), "step")
+    anchors, start = broadcast_if_small(materialize(anchors)), F.col("position") - F.col("at")
+    candidates = index.postings(anchors).join(anchors, "term").select("doc", "phrase", start.alias("start"), "step")
     paired = _intersect(candidates, index.postings(anchors.select("step.term")), slop, "left_semi")
     survivors = materialize(paired.drop("step"))
 
