@@ -19,6 +19,7 @@ from tillsight.llm import boosting
 from tillsight.llm.columns import let, running, shifted, sigmoid, text_or_empty
 from tillsight.llm.pii_candidates import GENERATORS, features, matches
 from tillsight.llm.pii_examples import made_up_examples
+from tillsight.sources.scratch import materialize
 
 MAX_EXAMPLES = 12_000
 PRECISION = 0.98
@@ -55,9 +56,10 @@ def fit_span_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, preci
     """Learn from rows of ``text`` and ``spans``, an array of the ``start`` and ``end`` of all its personal data.
 
     A candidate is right if at least half of it lies in one span. ``max_examples`` bounds the candidates that are
-    fetched. Those of a quarter of the texts are held out to calibrate the probabilities, and to set each generator's
-    threshold as low as ``precision`` allows, but not below a half. Null spans are none. Without any candidate the
-    model accepts none.
+    fetched. The trees learn from all of them. To calibrate the probabilities, each candidate is also judged by trees
+    that never saw its text or, if there is a column ``wording``, any text with the same. On those judgements each
+    generator's threshold is set as low as ``precision`` allows, but not below a half. Null spans are none. Without any
+    candidate the model accepts none.
     """
     candidate = F.col("candidate")
 
@@ -65,9 +67,11 @@ def fit_span_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, preci
         shared = F.least(span["end"], candidate["end"]) - F.greatest(span["start"], candidate["start"])
         return 2 * shared >= candidate["end"] - candidate["start"]
 
-    texts = _with_matches(annotated.select(text_or_empty().alias("text"), "spans"))
+    fold = F.pmod(F.xxhash64("wording" if "wording" in annotated.columns else "text"), F.lit(CALIBRATION_FOLDS))
+    texts = _with_matches(materialize(annotated.select(text_or_empty().alias("text"), "spans", fold.alias("fold"))))
     described = texts.withColumn("turn", F.xxhash64("text")).withColumn("candidate", F.explode("candidates")).select(
         "turn",
+        "fold",
         "candidate.generator",
         features(candidate).alias("features"),
         F.exists("spans", covers).eqNullSafe(True).alias("right"),
@@ -76,20 +80,20 @@ def fit_span_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES, preci
     if not sample:
         return SpanModel([0.0], 1.0, 0.0, [1.0] * len(GENERATORS))
 
-    turns, generators, described, right = map(np.array, zip(*sample))
-    held_out = turns % CALIBRATION_FOLDS == 0
-    trees = boosting.fit_trees(described[~held_out], right[~held_out])
-    margins = boosting.margins(trees, described)
-    slope, intercept = boosting.calibrate(margins[held_out], right[held_out])
+    _, folds, generators, described, right = map(np.array, zip(*sample))
+    margins = np.zeros(len(sample))
+    for unseen in (folds == fold for fold in np.unique(folds)):
+        margins[unseen] = boosting.margins(boosting.fit_trees(described[~unseen], right[~unseen]), described[unseen])
+    slope, intercept = boosting.calibrate(margins, right)
     chances = boosting.probability(slope * margins + intercept)
-    own_rows = (held_out & (generators == number) for number in range(len(GENERATORS)))
+    own_rows = (generators == number for number in range(len(GENERATORS)))
     thresholds = [boosting.threshold_for_precision(chances[r], right[r], precision, LOWEST_THRESHOLD) for r in own_rows]
-    return SpanModel(trees, slope, intercept, thresholds)
+    return SpanModel(boosting.fit_trees(described, right), slope, intercept, thresholds)
 
 
-def default_span_model(spark: SparkSession) -> SpanModel:
-    """A model learned from made-up sentences with personal values and their harmless look-alikes."""
-    return fit_span_model(made_up_examples(spark, MAX_EXAMPLES * 3 // 4))
+def default_span_model(spark: SparkSession, docs: DataFrame | None = None) -> SpanModel:
+    """A model learned from made-up personal values and harmless look-alikes, planted in the words of ``docs``."""
+    return fit_span_model(made_up_examples(spark, MAX_EXAMPLES * 3 // 4, docs))
 
 
 def _span(match: Column, chance: Column, certain: bool) -> Column:

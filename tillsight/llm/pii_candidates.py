@@ -23,7 +23,9 @@ PERSONAL_CUES = (
     *("passport", "born", "birth", "iban", "account", "card", "address", "device"),
     *("telefon", "geboren", "konto", "téléphone", "compte", "teléfono", "cuenta"),
 )
-SECRET_CUES = ("password", "passwd", "pwd", "secret", "token", "key", "bearer", "passwort", "passe", "contraseña")
+SECRET_CUES = ("password", "passwd", "pwd", "passphrase", "secret", "bearer", "passwort", "passe", "contraseña")
+# Words that name a credential as often as they name something in a program.
+AMBIGUOUS_CUES = ("token", "key", "auth")
 NEUTRAL_CUES = (
     *("order", "invoice", "version", "build", "isbn", "sku", "item", "ticket", "page", "pages", "total", "price"),
     *("commit", "checksum", "sha", "md5", "hash", "published", "updated", "request", "serial", "score"),
@@ -81,13 +83,13 @@ GENERATORS = (
     Generator("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
     Generator(
         "mailbox",
-        r"[\[(]at[\])]| (?:dot|@) ",
+        r"[\[( ](?:at|@)[\]) ]",
         r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at | @ )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
     ),
     Generator("number", "[0-9]", r"(?<!\w)\(?[0-9](?:(?:[ ./-]|\) ?| \()?[0-9]){5,}+"),
     Generator("account", "[0-9]", r"\b[A-Z]{1,2}[0-9]{2}(?: ?[A-Z0-9]{4}){1,7}(?: ?[0-9]{1,3})?\b"),
     Generator("device", "[=:]", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
-    Generator("secret", r"[0-9]|[A-Z][a-z]*+[A-Z]", r"(?<![\w+-])(?=.[a-z_+-]*+[A-Z0-9])[\w+-]{16,}+"),
+    Generator("secret", r"[0-9A-Z](?<=[0-9]|[\w+-][A-Z])", r"(?<![\w+-])(?=.[a-z_+-]*+[A-Z0-9])[\w+-]{16,}+"),
     Generator("secret", "[=:]", r"(?<=[=:] ?[\"']?)[^\s\"'=:,;]{6,}+"),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
@@ -129,13 +131,15 @@ def features(match: Column) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?:\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}*$")
 
     counted = ("[0-9]", "[A-Z]", "[a-z]", "(?i)[aeiou]", r"\.", "-", " ", ":", "/", "_", "[0-9]+", "[!@#$%&*?]")
-    changes = ("[0-9][A-Za-z]|[A-Za-z][0-9]", "[a-z][A-Z]")
+    changes = ("[0-9][A-Za-z]|[A-Za-z][0-9]", "[a-z][A-Z]", "[aeiou][a-z]", r"[(\[{<`]", r"[^\x00-\x7F]")
     shapes = (
         r"^\(",
         "^0",
         "^[0-9a-fA-F:-]+$",
         r"^(?:[0-9]{4}[./-][0-9]{2}[./-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-][0-9]{4})\b",
         f"^(?:{'|'.join(KEY_PREFIXES)})",
+        # A name in a program: words in camel case or joined by underscores, dots or hyphens.
+        r"^[_*]*+(?:(?:[A-Z]{0,4}+[a-z]{2,}+|[A-Z]{2,9}+(?![A-Za-z]))[0-9]{0,3}+[._-]*+){2,}+[()\[\]]*+$",
     )
     form = [
         match["generator"],
@@ -145,7 +149,7 @@ def features(match: Column) -> Column:
         *(value.rlike(shape) for shape in shapes),
     ]
     context = [
-        *map(cue, (PERSONAL_CUES, SECRET_CUES, NEUTRAL_CUES)),
+        *map(cue, (PERSONAL_CUES, SECRET_CUES, AMBIGUOUS_CUES, NEUTRAL_CUES)),
         before.rlike("[=:] ?[\"']?$"),
         before.rlike("[$€£#/] ?$"),
         after.rlike(rf"(?i)^ ?(?:[%€]|(?:{'|'.join(UNITS)})\b)"),

@@ -1,7 +1,8 @@
 """Made-up annotated sentences, from which a span model can be learned where no annotated text is at hand.
 
 In a shape, ``#`` is a digit, ``^`` a capital, ``~`` a small letter, ``%`` a hexadecimal digit, ``&`` a capital or
-digit, and ``*`` any letter or digit. All values are drawn by hashing, so none belongs to anybody.
+digit, ``*`` any letter or digit, and ``+`` and ``|`` a consonant and a vowel. All values are drawn by hashing, so none
+belongs to anybody. The sentences can be planted between words of a corpus, so that the model meets real surroundings.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.ranking import top_rows
+
 ALPHABETS = {
     "#": digits,
     "^": ascii_uppercase,
@@ -19,7 +22,11 @@ ALPHABETS = {
     "%": digits + "abcdef",
     "&": ascii_uppercase + "234567",
     "*": ascii_letters + digits,
+    "+": "bcdfglmnprstv",
+    "|": "aeiou",
 }
+# Words that end or open a stretch of prose, and can't be personal data of any kind that is proposed.
+PLAIN_WORDS = r"(?<!\S)(?:\p{L}\p{Ll}{0,14}+[.,]?\s){6}"
 
 
 class Family(NamedTuple):
@@ -38,6 +45,18 @@ _DIGESTS = ("%" * 16, "%" * 20, "%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%
 _CODES = ("^########", "^^######", "^^##&&&&")
 _SECRET_FRAMES = ("password={}", "the password: {} works", 'token = "{}"', "api_key={}", "secret: '{}'", "pwd={};")
 _SETTING_FRAMES = ("colour={}", 'name = "{}"', "Note: {} is next", "mode: {}", "as follows: {} and so on")
+_CLASSES = ("^|+|^|+|+|+^++|+", "^|++|+^|++^|+|++|+", "^^^^|++|++|+^++|+", "+|+^|++|+^|+^|+|+|", "^|+|##^|++|+^|+|+")
+_NAMES = ("+|++|+|+_|+", "+|+_+|++|+_+|+|+|", "__+|++|+__", "+|++.+|+|_+|+", "+|++|+", "^|+|+|", "+|+_+|+|+#", "^^^_^^")
+_CODE = ("+|++|+(+)", "+|+.+|++()", "^|++|+(+|+)", "+|+[+|+]", "[+|++|+", "<+|++|+>", "{+|+|+}", "(+|+|+)", "“+|+|+”")
+_LONG_CODE = (
+    *("+|+|(+).__+|++__[+|+]", "{+|+.+|+|+|+[+]!+}", "^|++|+^|+|(+|++|+_+|+|)", "+|+|+.^|+|+^|++|+.+|+_+|+|+()"),
+    *("+|++|+_+|+|+_+|+|+|_+|++|+", "//+++.+|++|+.+|+/+|+|/#.#/+|+|+-+|+.++++", "^^^^^^_^^^_^^^^^^^^_^^^^", "-" * 30),
+)
+_CODE_FRAMES = (
+    *("except {}:", 'raises "{}" if', "x = {}", "return {}", "class {}(", "sorted(rows, key={})", "use {}() to"),
+    *("foreign key: {}", "sort key = {}", "next token: {}", "token = {}", "type: {}", "value={},"),
+    *("then call {} again", "the call: {}", "contact: {}", "write {} here", "device={}"),
+)
 
 FAMILIES = (
     Family(True, _PHONES, (*_BARE, "call me on {} today", "Tel: {}", "phone {}", "Telefon {}", "fax {}.")),
@@ -51,20 +70,27 @@ FAMILIES = (
         ("~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~", "~~~~~## at ~~~~ dot ~~~", "~~~~~ @ ~~~~~~.~~~"),
         (*_BARE, "write to {} soon", "email: {}"),
     ),
+    Family(True, ("~~~~~ at ~~~~~~~.~~~", "~~~.~~~~ at ~~~~~.~~"), ("write to {} soon", "email: {}", "contact {}")),
     Family(True, ("AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32), _BARE + _SECRET_FRAMES),
     Family(True, (*_DIGESTS, "*" * 24, "*" * 40), (*_SECRET_FRAMES, "Bearer {}", "the key is {} now")),
-    Family(True, ("*" * 8, "*" * 12, "^~~~~~##!", "~~~~~~#", "~~~~~~~~"), _SECRET_FRAMES),
+    Family(True, ("*" * 8, "*" * 12, "^~~~~~##!"), _SECRET_FRAMES),
+    Family(True, ("~~~~~~#", "~~~~~~~~", "+|++|+#", "^+#|+#+|+"), ("password={}", "my password: {} works", "pwd={};")),
     Family(False, _RUNS + _CODES, (*_BARE, "order {} has shipped", "invoice #{}", "SKU: {}", "{} bytes", "/{}/")),
     Family(False, _PHONES[1:3], ("order {} has shipped", "serial {}", "ticket {}.")),
     Family(False, (*_DATES, "19##-20##", "1#:##:##", "20##-0#-1# 1#:##:##"), (*_BARE, "published {}", "updated: {}")),
     Family(False, ("#####.##", "# ### ###", "#.######", "###.###.###"), (*_BARE, "${}", "{} EUR", "total: {}")),
     Family(False, ("#.##.####", "##.#.###.####", "9##.###.###.9##", "978-#-###-#####-#"), (*_BARE, "version {}")),
     Family(False, ("###-###", "# # # # # # #", "1# 2# 3# 4#", "19## 19## 20##", "#" * 30), (*_BARE, "pages {}")),
+    Family(False, ("0## ####", "0# ## ##", "0#####", "0###-###"), (*_BARE, "pages {}")),
     Family(False, _DIGESTS, (*_BARE, "commit {}", "checksum: {}", "sha={}", "/files/{}.png")),
     Family(False, ("^" * 16, "^" * 20, "^" * 26, "^^" + "~" * 16, "^" * 17 + "!!"), (*_BARE, *_SETTING_FRAMES)),
     Family(False, ("^~~~~^~~~~~^~~~~~~", "^^^_^^^^^^_^^^^^^^", "~~~~~-~~~~~~-20##", "~~~~_~~~~~~_~~~#"), _BARE),
     Family(False, ("~~~~~~", "^~~~~~~~~", "~~~~~~~~~~~~.", "//~~~~~.~~~/~~~~", "~~~~~##", "%%%%%%"), _SETTING_FRAMES),
-    Family(False, ("~~~~ at ~~~~~~.~~~", "~~~~~~~ at #.##", "## @ #.##"), _BARE),
+    Family(False, ("~~~~ at ~~~~~~.~~~", "~~~~~~~ at #.##", "## @ #.##", "~~~~~ at ~~~.~~~~~"), _BARE),
+    Family(False, _CLASSES, (*_BARE, *_CODE_FRAMES)),
+    Family(False, _LONG_CODE, (*_SETTING_FRAMES, *_CODE_FRAMES)),
+    Family(False, _NAMES, (*_SETTING_FRAMES, *_CODE_FRAMES)),
+    Family(False, (*_CODE, "0x%%%%%%%%", "-#.####", "#_###_###", "######", "#.##e-##"), _CODE_FRAMES),
 )
 
 
@@ -72,8 +98,24 @@ def _pick(options: Column, *seeds: Column | str) -> Column:
     return options[F.pmod(F.xxhash64("id", *seeds), F.size(options)).cast("int")]
 
 
-def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
-    """``count`` rows of ``text`` and ``spans``, which holds the ``start`` and ``end`` of its personal value if any."""
+def _surroundings(docs: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` runs of plain words from different texts, each cut into a ``lead`` and a ``trail``."""
+    share = min(1.0, 2 * count / max(docs.count(), 1))
+    drawn = docs.select("text", F.xxhash64("text").alias("id")).where(F.abs(F.col("id") / 2.0**63) <= share)
+    runs = drawn.select("id", F.regexp_extract_all("text", F.lit(PLAIN_WORDS), 0).alias("runs")).where("size(runs) > 0")
+    chosen = runs.select("id", F.split(_pick(F.col("runs")), r"(?<=\s)").alias("words")).distinct()
+    return top_rows(chosen, ["id"], count, "number").select(
+        "number",
+        F.array_join(F.slice("words", 1, 4), "").alias("lead"),
+        F.concat(F.lit(" "), F.array_join(F.slice("words", 5, 2), "")).alias("trail"),
+    )
+
+
+def made_up_examples(spark: SparkSession, count: int, docs: DataFrame | None = None) -> DataFrame:
+    """``count`` rows of ``text``, the ``spans`` of its personal value if it has one, and its frame as ``wording``.
+
+    Given ``docs``, up to half of the sentences are each planted in a run of words from another of its texts.
+    """
     families = F.array(
         *(F.struct(*(F.lit(list(part) if isinstance(part, tuple) else part) for part in family)) for family in FAMILIES)
     ).cast("array<struct<personal: boolean, shapes: array<string>, frames: array<string>>>")
@@ -83,13 +125,18 @@ def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
         return _pick(F.split(F.coalesce(F.try_element_at(alphabets, mark), mark), ""), place)
 
     rows = spark.range(count).select("id", _pick(families).alias("family"))
-    shape = _pick(F.col("family.shapes"), F.lit("shape"))
-    drawn = rows.select(
-        "family.personal",
-        F.split(_pick(F.col("family.frames"), F.lit("frame")), r"\{\}").alias("frame"),
+    if docs is None:
+        rows = rows.withColumns({"lead": F.lit(""), "trail": F.lit("")})
+    else:
+        rows = rows.join(F.broadcast(_surroundings(docs, count // 2)), F.col("id") == F.col("number"), "left")
+    shape, wording = (_pick(F.col(f"family.{part}s"), F.lit(part)) for part in ("shape", "frame"))
+    drawn = rows.withColumn("wording", wording).select(
+        *("family.personal", "wording"),
+        F.concat_ws("", "lead", F.substring_index("wording", "{}", 1)).alias("before"),
         F.array_join(F.transform(F.split(shape, ""), character), "").alias("value"),
+        F.concat_ws("", F.substring_index("wording", "{}", -1), "trail").alias("after"),
     )
-    start = F.length(F.col("frame")[0])
+    start = F.length("before")
     span = F.struct(start.alias("start"), (start + F.length("value")).alias("end"))
-    text = F.concat(F.col("frame")[0], "value", F.col("frame")[1])
-    return drawn.select(text.alias("text"), F.array_compact(F.array(F.when(F.col("personal"), span))).alias("spans"))
+    spans = F.array_compact(F.array(F.when(F.col("personal"), span)))
+    return drawn.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"), "wording")
