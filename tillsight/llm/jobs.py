@@ -15,10 +15,12 @@ from tillsight.llm.filter_audit import audit_filters
 from tillsight.llm.language_id import fit_language_model, identify_languages
 from tillsight.llm.lm_scoring import score_documents
 from tillsight.llm.maxscore import top_k_search
+from tillsight.llm.ngram_counts import FINGERPRINT_BITS
 from tillsight.llm.packing import bucket_sequences, decompose
 from tillsight.llm.pii import default_span_model, find_personal_data
 from tillsight.llm.pii_candidates import CERTAIN_KINDS, KINDS
 from tillsight.llm.quality import BAD, GOOD, judge_quality
+from tillsight.llm.quotations import format_chats, link_quotations
 from tillsight.llm.sharding import assign_shards
 from tillsight.llm.simhash import near_duplicate_groups
 from tillsight.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -68,6 +70,16 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quoted_conversations(
+    spark: SparkSession, source: str, table: str = "messages", scope: str | None = None
+) -> DataFrame:
+    """Rebuild chats from the quotes in a table of ``message_id``, ``sent``, ``role`` and ``text``.
+
+    ``scope`` names a column, such as the mailing list, within whose values quotes are traced.
+    """
+    return format_chats(link_quotations(read_table(spark, source, table), F.col(scope) if scope else None))
+
+
 def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
     """Score every document for toxicity, with the labels of a quarter of the ids held out of training."""
     held_out = in_fold(4, 2)
@@ -97,8 +109,8 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    certain = F.filter("spans", lambda span: span["certain"])
-    return find_personal_data(read_documents(spark, source), default_span_model(spark)).select(
+    certain, docs = F.filter("spans", lambda span: span["certain"]), read_documents(spark, source)
+    return find_personal_data(docs, default_span_model(spark, docs)).select(
         "doc_id",
         *map(count, CERTAIN_KINDS),
         F.sha2(listed(certain), 256).alias("base_sha256"),
@@ -106,9 +118,12 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document under a trigram model of the corpus, with a fifth of the ids held out of training."""
-    scored = score_documents(read_documents(spark, source), training=~in_fold(5, 1))
+def language_model_scores(spark: SparkSession, source: str, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
+    """Score every document under a trigram model of the corpus, with a fifth of the ids held out of training.
+
+    With 0 for ``fingerprint_bits``, n-grams are told apart by their whole hashes.
+    """
+    scored = score_documents(read_documents(spark, source), ~in_fold(5, 1), fingerprint_bits=fingerprint_bits or None)
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
 
 

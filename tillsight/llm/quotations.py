@@ -4,6 +4,8 @@ Mail archives and forums often lose their reply headers, but a reply shows what
 ``>`` marks. Every sentence is normalised and hashed at its quote level, so a quote still matches when it was trimmed,
 wrapped anew or re-cased. Quoted sentences are joined to the messages that wrote them, the links are followed to
 their roots, and the messages come out in reply order with the quotes removed.
+
+As in Markdown, a line is no quote if it lies between two code fences or has a backslash before its first mark.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import text_or_empty
+from tillsight.llm.columns import let, text_or_empty
 from tillsight.sources.scratch import materialize, temporary_table
 
 # The verbs of the line that introduces a quote, as in "On Monday, Sam wrote:".
@@ -19,9 +21,23 @@ ATTRIBUTION_VERBS = ("wrote", "writes", "schrieb", "écrit", "escribió")
 TURNS_PER_PART = 256
 
 
+def escape_marks(text: Column, in_code: bool = True, in_prose: bool = True) -> Column:
+    """Put a backslash before the marks that begin a line, inside code fences or outside them or both."""
+
+    def escaped(parts: Column) -> Column:
+        def one(part: Column, number: Column) -> Column:
+            is_due = F.when((number % 2 == 1) & (number < F.size(parts) - 1), in_code).otherwise(in_prose)
+            return F.when(is_due, F.regexp_replace(part, r"(?md)^([ \t]*+)(?=\\*+>)", r"$1\\")).otherwise(part)
+
+        return F.substr(F.array_join(F.transform(parts, one), "\n```"), F.lit(2))
+
+    return let(F.split(F.concat(F.lit("\n"), F.regexp_replace(text, r"\r\n?", "\n")), "\n```"), escaped)
+
+
 def quoted_lines(text: Column) -> Column:
     """The lines of a text as ``(level, words)``, without quote marks and without lines that introduce a quote."""
-    marked = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"(?md)(?:^|\G)[ \t]*+>[ \t]*+", ">")
+    protected = F.when(text.contains("```") | text.contains("\r"), escape_marks(text, in_prose=False)).otherwise(text)
+    marked = F.regexp_replace(protected, r"(?md)(?:^|\G)[ \t]*+>[ \t]*+", ">")
     attribution = rf"(?md)^(>*+)(?=.*:[ \t]*+\n(?:>*+\n)?\1>)(?=.*(?:{'|'.join(ATTRIBUTION_VERBS)})).*+\n"
 
     def parsed(line: Column) -> Column:
@@ -38,7 +54,10 @@ def _text_at(lines: Column, level: Column) -> Column:
 
 
 def _passages(lines: Column, scope: Column) -> Column:
-    """Each sentence's ``level``, ``passage`` hash and ``weight`` in characters. Only letters and digits count."""
+    """Each sentence's ``level``, ``passage`` hash and ``weight`` in characters.
+
+    Only letters and digits count, unless a level has none, as when a message is one emoji. Then it is one passage.
+    """
 
     def of_level(level: Column) -> Column:
         def described(words: Column) -> Column:
@@ -47,7 +66,9 @@ def _passages(lines: Column, scope: Column) -> Column:
 
         sentences = F.split(F.lower(_text_at(lines, level)), r"[.!?]\s|[。！？]|\n[ \t]*+\n")
         normalised = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))
-        return F.transform(F.array_remove(F.array_distinct(normalised), ""), described)
+        signs = F.array(F.regexp_replace(_text_at(lines, level), r"[\s\\]+", ""))
+        chosen = let(normalised, lambda found: F.when(F.array_max(found) != "", found).otherwise(signs))
+        return F.transform(F.array_remove(F.array_distinct(chosen), ""), described)
 
     return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level))
 
@@ -61,7 +82,8 @@ def _parse(messages: DataFrame, scope: Column) -> DataFrame:
         scope.alias("scope"),
         quoted_lines(text_or_empty()).alias("lines"),
     )
-    own = F.btrim(F.regexp_replace(_text_at(F.col("lines"), F.lit(0)), r"\n{3,}", "\n\n"), F.lit("\n"))
+    unescaped = F.regexp_replace(_text_at(F.col("lines"), F.lit(0)), r"(?md)^([ \t]*+)\\(?=\\*+>)", "$1")
+    own = F.btrim(F.regexp_replace(unescaped, r"\n{3,}", "\n\n"), F.lit("\n"))
     passages = _passages(F.col("lines"), F.col("scope"))
     parsed = split.select("identity", "role", own.alias("text"), passages.alias("passages"))
     return materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
@@ -169,10 +191,12 @@ def format_chats(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """The result of ``link_quotations`` as ``thread_id``, ``conversation_id``, ``part``, ``message_ids``, ``chat``.
 
     ``chat`` is ChatML in reply order, with ``unknown`` for a null role. A long conversation goes on in further
-    parts, so that no row holds an unbounded number of turns and none is lost.
+    parts, so that no row holds an unbounded number of turns and none is lost. A marker such as ``<|im_end|>`` inside
+    a role or a text gets a backslash before each bar, so that no message can end its turn or forge another.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    rendered = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), "text", F.lit("<|im_end|>\n"))
+    named = F.translate(F.coalesce(F.col("role").cast("string"), F.lit("unknown")), "\r\n", "  ")
+    role, text = (F.regexp_replace(value, r"<\|(\w++)\|>", r"<\\|$1\\|>") for value in (named, F.col("text")))
+    rendered = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "message_id", rendered.alias("rendered"))))
     parts = turns.groupBy("thread_id", "conversation_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
     return parts.agg(ordered["message_id"].alias("message_ids"), F.array_join(ordered["rendered"], "").alias("chat"))
