@@ -24,8 +24,9 @@ from tillsight.sources.star import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages which the corpus's own ``lang`` values teach.
 
-    Null, empty and letterless texts go. A document with a null or wrong ``lang`` is judged by its text like any other,
-    and repeated rows share their fate. If no row has a ``lang``, every text with a letter stays.
+    Null, empty and letterless texts go, and so do noise and languages that no ``lang`` teaches. A document with a null
+    or wrong ``lang`` is judged by its text like any other, and repeated rows share their fate. If no row has a
+    ``lang``, every text with a letter stays.
     """
     use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
@@ -46,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and bring ``n_chars`` up to date. Every row stays, a null text as null."""
-    redacted = redact(docs, default_span_model(spark))
+    redacted = redact(docs, default_span_model(spark, docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
