@@ -176,6 +176,16 @@ def test_categories_follow_articles_and_not_materials(spark):
     assert found[36:] == [found[0], "UNCATEGORISED"]
 
 
+def test_likeness_spreads_until_the_movement_levels_off(spark, monkeypatch):
+    movements = iter([1.2, 0.9, 0.7, 0.55, 0.45, 0.38, 0.36, 0.1])
+    monkeypatch.setattr(categories, "_movement", lambda before, after: next(movements))
+    monkeypatch.setattr(categories, "_company", lambda members, popularity, vectors: vectors)
+    monkeypatch.setattr(categories, "_through_words", lambda company, uses: company)
+    star = star_of(spark, [sale()])
+    categories.categorise_products(star.products, star.sales)
+    assert list(movements) == [0.1]
+
+
 def test_categories_account_for_all_products_and_revenue(spark, awkward):
     totals = learning.product_category_discovery(spark, awkward).agg(F.sum("products"), F.sum("revenue")).first()
     expected = f"SELECT (SELECT count(*) FROM dim_product), {REVENUE} FROM fact_sales WHERE NOT is_return"

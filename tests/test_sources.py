@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from tests.support import frame, sale, staged, star_of, tuples
+from tests.support import configured, frame, sale, staged, star_of, tuples
 from tillsight import Database, Star, open_star
 from tillsight.operators.audits import load_audit
 from tillsight.plans import demand, publishing, segments
@@ -19,6 +19,7 @@ from tillsight.session import SCALE_SETTINGS, SETTINGS, run_together
 from tillsight.sources import scratch
 from tillsight.sources import warehouse as storage
 from tillsight.sources.database import URL_VARIABLE
+from tillsight.sources.outlets import publish_table
 from tillsight.sources.star import MissingInputError
 from tillsight.sources.warehouse import LoadError
 
@@ -178,6 +179,18 @@ def test_jobs_read_from_and_publish_to_a_database(spark, small, database, wareho
     assert tuples(database.read(spark, "fact_rfm")) == expected
 
 
+def test_a_catalog_plug_in_is_given_each_edition_to_store(spark, database, warehouse, tmp_path, caplog):
+    plug_in = {
+        "spark.sql.catalog.reports": "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog",
+        "spark.sql.catalog.reports.url": database.url,
+    }
+    with configured(spark, plug_in):
+        for rows in (spark.range(3), spark.range(5, 7)):
+            publish_table(warehouse.table("numbers").replace(rows), str(tmp_path), "reports.BOARDS", "NUMBERS")
+    assert tuples(database.query(spark, "SELECT * FROM boards.numbers")) == [(5,), (6,)]
+    assert "in-memory" not in caplog.text
+
+
 def test_tables_are_found_in_a_catalog_and_in_a_warehouse(spark, warehouse):
     sales = star_of(spark, [sale()]).sales
     spark.sql("CREATE DATABASE shop")

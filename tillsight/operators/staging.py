@@ -74,12 +74,14 @@ def mark_redeliveries(staging: DataFrame, arrival: str = "loaded_at") -> DataFra
 def mark_recent_redeliveries(staging: DataFrame, is_recent: Column, arrival: str = "loaded_at") -> DataFrame:
     """``mark_redeliveries`` for the recent rows only. Older rows are searched for their lines, not grouped.
 
-    Equal lines were sold on the same day, so the rows of all other days go no further than the scan. The calendar
-    bounds the broadcast of those days.
+    Equal lines were sold on the same day, so the rows of all other days go no further than the scan, and files that
+    end before the first such day are skipped. The calendar bounds the broadcast of the days.
     """
     recent_lines = materialize(staging.where(is_recent).select(F.struct(*LINE_COLUMNS).alias("line")).distinct())
     days = F.broadcast(recent_lines.select(F.to_date("line.invoice_date").alias("recent_day")).distinct())
-    same_days = staging.join(days, F.to_date("invoice_date").eqNullSafe(F.col("recent_day")), "left_semi")
+    (first_day,) = recent_lines.agg(F.to_date(F.min("line.invoice_date")).cast("string")).first()
+    since = staging.where(F.col("invoice_date").isNull() | (F.col("invoice_date") >= F.lit(first_day).cast("date")))
+    same_days = since.join(days, F.to_date("invoice_date").eqNullSafe(F.col("recent_day")), "left_semi")
     copies = materialize(same_days.join(recent_lines, _same_line("line"), "left_semi"))
     return mark_redeliveries(copies, arrival).where(is_recent)
 

@@ -33,6 +33,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Ten years of month folders are listed sooner one by one than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs repeat the same few stages, in passes and micro-batches; the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

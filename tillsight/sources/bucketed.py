@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.sources.catalog import quoted, sql_text
+from tillsight.sources.catalog import SESSION_CATALOG, quoted, sql_text
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Table, Warehouse
 
@@ -23,7 +23,7 @@ from tillsight.sources.warehouse import Table, Warehouse
 @contextmanager
 def _passing_entry(spark: SparkSession) -> Iterator[str]:
     """A free name for an external table. Dropping such a table leaves its files alone."""
-    name = f"spark_catalog.default.tillsight_{uuid4().hex}"
+    name = f"{SESSION_CATALOG}.default.tillsight_{uuid4().hex}"
     try:
         yield name
     finally:

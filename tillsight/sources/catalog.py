@@ -1,13 +1,16 @@
-"""External tables in Spark's catalog, through which SQL tools find stored rows by name."""
+"""Tables in Spark's catalogs, through which SQL tools find stored rows by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import LoadError
 
+SESSION_CATALOG = "spark_catalog"
+
 
 def quoted(*parts: str) -> str:
     """A name of one or more parts as an SQL identifier."""
@@ -19,11 +22,26 @@ def sql_text(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
-def ends_with_the_process(spark: SparkSession, namespace: str) -> bool:
-    """Whether a namespace lies in Spark's in-memory catalog, rather than in a metastore or a catalog plug-in."""
-    catalogs = (namespace.partition(".")[0], spark.catalog.currentCatalog())
-    is_plugged_in = any(spark.conf.get(f"spark.sql.catalog.{name}", None) not in (None, "builtin") for name in catalogs)
-    return not is_plugged_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+def is_plugged_in(spark: SparkSession, namespace: str) -> bool:
+    """Whether a namespace is in a catalog plug-in, such as a table format or a database, that stores its own rows."""
+    first, dot, _ = namespace.partition(".")
+    is_catalog = dot and spark.conf.get(f"spark.sql.catalog.{first}", None)
+    return (first if is_catalog or first == SESSION_CATALOG else spark.catalog.currentCatalog()) != SESSION_CATALOG
+
+
+def replace_table(rows: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Create a plug-in's table if absent and make these its only rows, as atomically as the plug-in can."""
+    spark, table = rows.sparkSession, _named(rows.sparkSession, namespace, name)
+    if spark.catalog.tableExists(table) and spark.table(table).columns == rows.columns:
+        rows.writeTo(table).overwrite(F.lit(True))
+    else:
+        rows.writeTo(table).createOrReplace()
+    return spark.table(table)
+
+
+def _named(spark: SparkSession, namespace: str, name: str) -> str:
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(*namespace.split('.'))}")
+    return quoted(*namespace.split("."), name)
 
 
 def point_table(spark: SparkSession, namespace: str, name: str, folder: str, schema: StructType) -> DataFrame:
@@ -33,8 +51,7 @@ def point_table(spark: SparkSession, namespace: str, name: str, folder: str, sch
     on the earlier folder. It is created anew only if its columns differ. A managed table is refused, since the catalog
     would delete its files.
     """
-    table, location = quoted(*namespace.split("."), name), sql_text(Folder(spark, folder).address)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(*namespace.split('.'))}")
+    table, location = _named(spark, namespace, name), sql_text(Folder(spark, folder).address)
     kind = spark.catalog.getTable(table).tableType if spark.catalog.tableExists(table) else None
     if kind == "MANAGED":
         raise LoadError(f"{table} is a managed table with files of its own; publish under another name")

@@ -65,8 +65,8 @@ class MonthlyTable(Table):
 
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The rows of these months, from their own folders alone."""
-        load = self._require_load()
-        folders = [folder for folder in load.folders if _month_of(folder) in (*months, None)]
+        load, wanted = self._require_load(), {*months, None}
+        folders = [folder for folder in load.folders if _month_of(folder) in wanted]
         rows = self._rows_of(dataclasses.replace(load, folders=folders))
         return rows if all(map(_month_of, folders)) else rows.where(self.month.isin(*months))
 

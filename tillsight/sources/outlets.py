@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tillsight.sources.catalog import ends_with_the_process, point_table
+from tillsight.sources.catalog import is_plugged_in, point_table, replace_table
 from tillsight.sources.csv_files import read_csv, write_csv
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Table, check_row_count, counting
@@ -58,13 +58,17 @@ def publish_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def publish_table(table: Table, folder: str, namespace: str, name: str) -> DataFrame:
     """Publish and return a table's rows, as Parquet at ``folder/name`` and as the catalog table ``namespace.name``.
 
-    Where the table has its rows in one folder, the catalog points there, as that is never renamed under a reader.
+    A catalog plug-in is given the rows to store. Spark's own catalog gets an external table, which points at the
+    warehouse's folder if the rows are all in one, as that is never renamed under a reader.
     """
-    rows, locations = table.read(), table.locations()
+    spark, rows, locations = table.spark, table.read(), table.locations()
     produced = publish_parquet(rows, folder, name).count()
-    location = locations[0] if len(locations) == 1 and not table.partition_by else f"{folder}/{name}"
-    named = point_table(table.spark, namespace, name, location, rows.schema)
+    if is_plugged_in(spark, namespace):
+        named = replace_table(rows, namespace, name)
+    else:
+        location = locations[0] if len(locations) == 1 and not table.partition_by else f"{folder}/{name}"
+        named = point_table(spark, namespace, name, location, rows.schema)
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("%s is in an in-memory catalog; other processes find it at %s/%s", name, folder, name)
     check_row_count(f"{namespace}.{name}", produced, named.count())
-    if ends_with_the_process(table.spark, namespace):
-        log.warning("%s.%s is in an in-memory catalog; other processes find it at %s/%s", namespace, name, folder, name)
     return named
