@@ -71,3 +71,9 @@ def test_verdicts_agree_with_labels_that_were_never_read(spark, medium):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(corpus(spark, [])).collect() == []
+
+
+def test_a_quality_that_ties_with_the_threshold_is_kept(spark):
+    docs, undecided = corpus(spark, [(1, prose(1, 60))]), {"silent": F.lit(ABSTAIN)}
+    quality = judge_quality(docs, undecided).first().quality
+    assert [judge_quality(docs, undecided, limit).first().kept for limit in (quality, quality + 1e-9)] == [True, False]
