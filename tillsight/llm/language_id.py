@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import flat_bytes, map_batches, offsets_of, text_slices
 from tillsight.llm.byte_network import FILTERS_PER_WIDTH, REACH, Network, probabilities, random_network, train
+from tillsight.llm.columns import let
 from tillsight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -78,8 +79,9 @@ def labelled_pieces(labelled: DataFrame, max_examples: int) -> pa.Table:
 
     sized = usable.join(F.broadcast(sizes.limit(max_examples)), "lang").withColumn("digest", F.xxhash64("text"))
     early = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda place: turn(place) <= max_examples)
-    piece = F.make_valid_utf8(F.substring("text", F.col("place") * PIECE_CHARACTERS + 1, PIECE_CHARACTERS))
-    drawn = sized.withColumn("place", F.explode(early)).select(turn(F.col("place")), "lang", piece)
+    cut = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{PIECE_CHARACTERS}}}"), 0)
+    chosen = let(cut, lambda parts: F.transform(early, lambda at: F.struct(turn(at), "lang", F.get(parts, at))))
+    drawn = sized.select(F.inline(F.when(F.size(early) > 0, chosen)))
     lettered = drawn.toDF("turn", "lang", "piece").where(F.col("piece").rlike(r"\p{L}"))
     return lettered.distinct().orderBy(*lettered.columns).limit(max_examples).toArrow()
 
