@@ -50,8 +50,9 @@ def test_small_large_and_irregular_files_in_one_folder_give_the_rows_of_plain_re
     (tmp_path / "loose ends.csv").write_text(f'\nN,"text",more\n\n{plain}\n99,"no\nnewline",at the end')
     for strays in (1, 2):
         (tmp_path / f"stray {strays}.csv").write_text("n,text,more\n" + f'5,7" plate,x\n{plain}' * strays)
+    write(tmp_path / "old mac.csv", [(n, "a", "b") for n in range(30)], lineterminator="\r")
     assert tuples(read_in_splits(spark, str(tmp_path))) == tuples(read_csv(spark, str(tmp_path), SCHEMA))
-    assert "2 large files have stray quotes" in caplog.text
+    assert "3 large files have stray quotes" in caplog.text
 
 
 def test_a_record_that_is_too_long_to_join_up_is_still_read(spark, tmp_path, monkeypatch):

@@ -44,7 +44,7 @@ def read_csv(
     is_large = F.col("_metadata.file_size") > one_task_bytes
     records, left_out = split_records(spark.read.text(path, lineSep="\n").where(is_large))
     if left_out:
-        log.warning("%s: %d large files have stray quotes, and are each read by one task", path, len(left_out))
+        log.warning("%s: %d large files have stray quotes or line ends, and get one task each", path, len(left_out))
     return file_by_file.where(~is_large | file_id().isin(left_out)).union(_parsed(records, file_by_file.schema))
 
 

@@ -26,10 +26,12 @@ ship_with_tasks(__name__)
 MAX_RECORD_BYTES = 64 * 2**20
 PLACE = ["split", "chunk"]
 
-# Possessive repeats keep these matches linear and off the stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_WELL_QUOTED = rf"\A(?:{_FIELD}(?:,|\r?\n))*+\z"
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++\r?'
+# Atomic groups keep the match linear and off the stack.
+_RECORD = r'(?>"[^"]*"|[^"\r\n]+)++\r?'
+_CHUNK = (
+    "file long, split long, chunk long, size long, odd_lines long, first_odd_end long, last_odd_start long,"
+    " well_quoted array<boolean>, text binary"
+)
 
 
 def file_id() -> Column:
@@ -37,52 +39,67 @@ def file_id() -> Column:
     return F.xxhash64("_metadata.file_path")
 
 
+def _is_well_quoted(data: np.ndarray, quotes: np.ndarray, starts_inside: int) -> bool:
+    """Whether quotes open and close only at the ends of values or beside each other, and no line ends in CR alone."""
+    opening, closing = quotes[starts_inside::2], quotes[1 - starts_inside :: 2]
+    returns = np.flatnonzero(data == ord("\r"))
+    unquoted = returns[quotes.searchsorted(returns) % 2 == starts_inside]
+    neighbours = [(opening - 1, b',"\n'), (closing + 1, b',"\r\n'), (unquoted + 1, b"\n")]
+    return all(np.isin(data[places], list(allowed)).all() for places, allowed in neighbours)
+
+
+def _described(lines: pa.Array) -> dict:
+    """The text of some lines and what it takes to place them. A line with an odd number of quotes is an odd line."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar(b"\n", lines.type))
+    text, offsets = whole[0].as_py() + b"\n", np.append(0, np.cumsum(pc.binary_length(lines).to_numpy() + 1))
+    data = np.frombuffer(text, np.uint8)
+    quotes = np.flatnonzero(data == ord('"'))
+    odd = np.flatnonzero(np.diff(quotes.searchsorted(offsets)) % 2)
+    return {
+        "size": len(text),
+        "odd_lines": len(odd),
+        "first_odd_end": offsets[odd[0] + 1 if len(odd) else -1],
+        "last_odd_start": offsets[odd[-1] if len(odd) else -1],
+        "well_quoted": [_is_well_quoted(data, quotes, starts_inside) for starts_inside in (0, 1)],
+        "text": text,
+    }
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of lines from one split. An ``odd`` line, by its number of quotes, opens or closes a value."""
+    """One row for each run of lines that are in the same batch and from the same split."""
     numbers = count()
     for batch in filter(len, batches):
         files, splits = batch["file"].to_numpy(), batch["split"].to_numpy()
         changes = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
         for start, stop in pairwise([0, *changes, len(batch)]):
-            lines = batch["line"][start:stop]
-            offsets = np.append(0, np.cumsum(pc.binary_length(lines).to_numpy() + 1))
-            odd = np.flatnonzero(pc.count_substring(lines, '"').to_numpy() % 2)
-            chunk = {
-                "file": files[start],
-                "split": splits[start],
-                "chunk": next(numbers),
-                "size": offsets[-1],
-                "odd_lines": len(odd),
-                "first_odd_end": offsets[odd[0] + 1 if len(odd) else -1],
-                "last_odd_start": offsets[odd[-1] if len(odd) else -1],
-                "text": b"\n".join([*lines.to_numpy(zero_copy_only=False), b""]),
-            }
-            yield pa.RecordBatch.from_pylist([chunk])
+            place = {"file": files[start], "split": splits[start], "chunk": next(numbers)}
+            yield pa.RecordBatch.from_pylist([place | _described(batch["line"][start:stop])])
 
 
 def _cuts(chunks: DataFrame) -> DataFrame:
     """Per chunk: where its whole records ``start`` and ``stop``, and the ``owner`` of the record that it opens in.
 
-    A file that ends inside quotes, or has a longer record than ``MAX_RECORD_BYTES``, is not ``balanced``.
+    A file is ``regular`` if it is well quoted throughout and has no record of over ``MAX_RECORD_BYTES`` to join up.
     """
     whole_file = Window.partitionBy("file")
     earlier = whole_file.orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, -1)
     odd_before = F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0))
     cuts = chunks.drop("text").withColumns({
         "opens_file": F.count("*").over(earlier) == 0,
+        "well_quoted": F.col("well_quoted")[(odd_before % 2).cast("int")],
         "start": F.when(odd_before % 2 == 1, F.col("first_odd_end")).otherwise(0),
         "stop": F.when((odd_before + F.col("odd_lines")) % 2 == 1, F.col("last_odd_start")).otherwise(F.col("size")),
         "owner": F.max(F.when(F.col("odd_lines") > 0, F.struct(*PLACE))).over(earlier),
     })
     sized = cuts.withColumn("overhang", F.sum("start").over(Window.partitionBy("file", "owner")))
     is_closed, longest = F.sum("odd_lines").over(whole_file) % 2 == 0, F.max("overhang").over(whole_file)
-    balanced = (is_closed & (longest <= MAX_RECORD_BYTES)).alias("balanced")
-    return materialize(sized.select("file", *PLACE, "opens_file", "start", "stop", "owner", balanced))
+    regular = (F.bool_and("well_quoted").over(whole_file) & is_closed & (longest <= MAX_RECORD_BYTES)).alias("regular")
+    return materialize(sized.select("file", *PLACE, "opens_file", "start", "stop", "owner", regular))
 
 
 def _runs(chunks: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``file``, ``opens_file`` and ``text`` for runs of whole records that together make up the balanced files."""
-    cut = chunks.join(broadcast_if_small(cuts.where("balanced")), ["file", *PLACE])
+    """``file``, ``opens_file`` and ``text`` for runs of whole records that together make up the regular files."""
+    cut = chunks.join(broadcast_if_small(cuts.where("regular")), ["file", *PLACE])
     start, stop, size, place = F.col("start"), F.col("stop"), F.col("size"), F.struct(*PLACE)
 
     def between(begin: Column, end: Column) -> Column:
@@ -108,13 +125,10 @@ def split_records(lines: DataFrame) -> tuple[DataFrame, list[int]]:
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("line"),
     )
-    figures = ("file", *PLACE, "size", "odd_lines", "first_odd_end", "last_odd_start")
-    chunks = materialize(located.mapInArrow(_chunks, ", ".join([*(f"{name} long" for name in figures), "text binary"])))
+    chunks = materialize(located.mapInArrow(_chunks, _CHUNK))
     cuts = _cuts(chunks)
-    runs = _runs(chunks, cuts)
-    stray = runs.where(~F.col("text").rlike(_WELL_QUOTED)).select("file")
-    (left_out,) = stray.union(cuts.where("NOT balanced").select("file")).agg(F.collect_set("file")).first()
-    records = runs.where(~F.col("file").isin(left_out)).select(
+    (left_out,) = cuts.where("NOT regular").agg(F.collect_set("file")).first()
+    records = _runs(chunks, cuts).select(
         "opens_file", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("number", "record")
     )
     record, is_heading = F.col("record"), F.col("opens_file") & (F.col("number") == 0)
