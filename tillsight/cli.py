@@ -76,6 +76,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _can_take_a_period(job: Callable) -> bool:
+    """Analyses and audits of a source can. A load of the facts would lose the lines of all other days."""
+    is_report = inspect.getmodule(job) in (*_ANALYSES, quality) and job is not quality.invoice_backfill
+    return is_report and "source" in inspect.signature(job).parameters
+
+
 def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs. Database settings come from the environment, never from arguments."""
     parser = argparse.ArgumentParser(prog="tillsight", description="Retail warehouse analytics on Spark.")
@@ -86,7 +92,7 @@ def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentPa
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "database"):
                 _add_option(command, parameter)
-        if inspect.getmodule(job) in (*_ANALYSES, quality) and job is not quality.invoice_backfill:
+        if _can_take_a_period(job):
             period = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
             command.add_argument("--days", help="read only the lines sold from one day to another", **period)
         command.add_argument("--csv", help="a new folder to which the returned rows are also written")

@@ -184,7 +184,7 @@ class Table(_LoadedFolder):
 
     def _rows_of(self, load: Load) -> DataFrame:
         schema = StructType.fromJson(load.schema)
-        if not load.keys or len(load.folders) == 1:
+        if not load.keys or len(load.folders) <= 1:
             return self._scan(load.folders, schema)
 
         def combined(name: str) -> Column:
