@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.support import Inbox, Stopped, measured, sale, star_of, tuples
 from tillsight import Warehouse
@@ -59,6 +60,16 @@ def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_pat
     assert work[1]["shuffle records written"] <= work[0]["shuffle records written"] + 12 < 300
 
 
+def test_late_lines_of_large_baskets_fetch_their_pairs_by_key(spark, warehouse, inbox):
+    history = baskets({1: [1, 9], 2: [1, 9], 3: [8, 9], 4: [8, 9, 2], "large": range(1, 7), "full": [2, 3, 4, 5]})
+    late = baskets({"large": [8, 9], "full": [8]})
+    job = SmallBaskets(spark, star_of(spark, history + late), warehouse.root)
+    assert tuples(inbox.deliver(SALES, history).run(job).result()) == []
+    with patch.object(DataFrameReader, "load", side_effect=AssertionError("the stored tallies were searched")):
+        inbox.deliver(SALES, late).run(job)
+    assert tuples(job.result()) == brute_force(history + late, 3) and job.table.last_load.rows == 3
+
+
 def test_a_stop_between_the_two_queries_loses_and_repeats_nothing(spark, warehouse, inbox):
     def store_and_die(job, rows, batch):
         store(job, rows, batch)

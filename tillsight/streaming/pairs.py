@@ -21,8 +21,9 @@ from tillsight.sources.scratch import materialize, scratch_scope, temporary_tabl
 from tillsight.sources.star import Source
 from tillsight.streaming.job import QueryChain, StreamJob
 
-# A basket adds ``change`` to each pair that has one of its ``changing`` items. An oversized basket instead sends a row
-# for each item, as that item's pair with itself, and only those rows name their invoice.
+# A basket adds ``change`` to each pair that has one of its ``changing`` items; adding 0 looks a pair's tally up. An
+# oversized basket sends a row for each item, as that item's pair with itself. Only those rows name their invoice, and
+# their ``change`` is 1 if the item's pairs are looked up.
 BASKET_CHANGE = "changing array<bigint>, steady array<bigint>, change int, invoice string"
 
 
@@ -63,7 +64,10 @@ class BasketChanges(StreamJob):
 
 
 def _basket_changes(members: DataFrame, max_items: int) -> DataFrame:
-    """Rows of ``BASKET_CHANGE``. A basket that outgrows ``max_items`` takes back its pairs and lists all its items."""
+    """Rows of ``BASKET_CHANGE``. A basket that outgrows ``max_items`` takes back its pairs and lists all its items.
+
+    It looks up the pairs of its new items, provided that they are no more than ``max_items`` squared.
+    """
     is_new, item = F.col("is_new"), F.col("item_id")
     sizes = members.groupBy("invoice").agg(F.count("*").alias("size"), F.count_if(~is_new).alias("earlier_size"))
     placed = members.join(sizes.where(F.col("size") > max_items), "invoice", "left")
@@ -73,16 +77,28 @@ def _basket_changes(members: DataFrame, max_items: int) -> DataFrame:
         F.collect_list(F.when(~is_new & fits, item)).alias("steady"),
         F.max(F.when(fits, 1).otherwise(-1)).alias("change"),
     )
-    listed = placed.where(~fits & (fitted | is_new)).select(F.array(item), F.array(item), F.lit(0), "invoice")
-    return arrays.select("changing", "steady", "change", F.lit(None).cast("string").alias("invoice")).union(listed)
+    looks_up = (F.col("size") - F.col("earlier_size")) * F.col("size") <= max_items**2
+    unlisted = placed.where(~fits & (fitted | is_new))
+    listed = unlisted.select(F.array(item), F.array(item), looks_up.cast("int"), "invoice")
+    changes = arrays.drop("invoice").union(_lookups(placed.where(looks_up), max_items))
+    return changes.withColumn("invoice", F.lit(None).cast("string")).union(listed)
+
+
+def _lookups(members: DataFrame, max_items: int) -> DataFrame:
+    """Changes of 0 between a basket's few new items and its others, which go in pieces of about ``max_items``."""
+    piece = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("size") / max_items))
+    fresh = members.where("is_new").groupBy("invoice").agg(F.collect_list("item_id").alias("changing"))
+    pieces = members.where("NOT is_new").groupBy("invoice", piece).agg(F.collect_list("item_id").alias("steady"))
+    return pieces.join(fresh, "invoice").select("changing", "steady", F.lit(0))
 
 
 class BasketPairs(StreamJob):
     """Keeps in ``pair_counts``, after every batch, exactly the item pairs that share ``min_count`` baskets or more.
 
-    A pair's state is its tally over the baskets of up to ``max_items`` items. Larger baskets are never paired up. They
-    are listed in ``_oversized_baskets`` and count in full by lookup, as in the batch jobs. Only a batch in which such
-    a basket grows has to search the other tallies, for the pairs that it may lift to ``min_count``.
+    A pair's state is its tally over the baskets of up to ``max_items`` items. Larger baskets are listed in
+    ``_oversized_baskets`` and count in full by lookup, as in the batch jobs. Late lines of such a basket fetch their
+    pairs' tallies by key. Only if one basket changes over ``max_items`` squared pairs at once are those pairs not
+    formed; the stored tallies are then searched for the ones that it may lift to ``min_count``.
     """
 
     name, output = "basket_pairs", "pair_counts"
@@ -110,19 +126,24 @@ class BasketPairs(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with temporary_table(self.spark, rows) as touched, scratch_scope(self.spark):
-            listed = touched.dropna(subset="invoice").select("invoice", PAIR[0], F.lit(batch).cast("long"))
+            joined = touched.dropna(subset="invoice")
+            listed = joined.select("invoice", PAIR[0], F.lit(batch).cast("long"))
             oversized = self.oversized.append(listed.toDF("invoice", "item_id", "batch"), batch).read()
             counts = _tallies(touched)
             if not oversized.isEmpty():
-                counts = _with_oversized(self._candidates(counts, oversized, batch), oversized, batch)
+                candidates = self._candidates(counts, oversized, joined.where(F.col(COUNT) == 0), batch)
+                counts = _with_oversized(candidates, oversized, batch)
             frequent = label_pairs(counts.where(F.col(COUNT) >= self.min_count), self.changes.catalogue)
             self.table.merge(frequent, ["product_a", "product_b"], batch)
 
-    def _candidates(self, changed: DataFrame, oversized: DataFrame, batch: int) -> DataFrame:
-        """The tallies of all pairs whose count may have risen, and whether each ``is_changed`` itself."""
-        sources, fresh = [changed], oversized.where(F.col("batch") == batch)
-        if not fresh.isEmpty():
-            items = materialize(restrict_to_keys(oversized, fresh, "invoice").select("item_id").distinct())
+    def _candidates(self, changed: DataFrame, oversized: DataFrame, unpaired: DataFrame, batch: int) -> DataFrame:
+        """The tallies of all pairs whose count may have risen, and whether each ``is_changed`` for certain.
+
+        ``unpaired`` names the invoices that grew without looking up their new pairs.
+        """
+        sources = [changed]
+        if not unpaired.isEmpty():
+            items = materialize(restrict_to_keys(oversized, unpaired, "invoice").select("item_id").distinct())
             if batch:
                 state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch - 1)
                 earlier = _tallies(state.select("key.*", "value.*").toDF(*PAIR, "invoice", COUNT))
@@ -140,7 +161,9 @@ def _tallies(state_rows: DataFrame) -> DataFrame:
 
 def _with_oversized(candidates: DataFrame, oversized: DataFrame, batch: int) -> DataFrame:
     """The full counts of the candidates that this batch has changed, in their tally or in an oversized basket."""
-    one, other = (oversized.toDF("invoice", end, f"{end}_batch") for end in PAIR)
+    items = candidates.select(F.explode(F.array(*PAIR)).alias("item_id"))
+    members = materialize(restrict_to_keys(oversized, items, "item_id").select("invoice", "item_id", "batch"))
+    one, other = (members.toDF("invoice", end, f"{end}_batch") for end in PAIR)
     shared = candidates.join(one, PAIR[0]).join(other, ["invoice", PAIR[1]]).groupBy(*PAIR).agg(
         F.count("*").alias("shared"), F.max(F.greatest(*(f"{end}_batch" for end in PAIR))).alias("last_shared")
     )
