@@ -1,4 +1,4 @@
-"""Jobs on the stored facts where they lie: laying them out by month, and changing only the months that need it."""
+"""Jobs on the stored star where it lies: laying it out by month and by key, and changing only the months in need."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.operators import invoices
-from tillsight.plans.loading import standalone_table
+from tillsight.plans.loading import DIMENSION_KEYS, standalone_table
 from tillsight.session import run_together
+from tillsight.sources.bucketed import BucketedTable
 from tillsight.sources.monthly import LAYOUTS, MONTH, listed_months, monthly_table, sale_month
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
-from tillsight.sources.warehouse import Warehouse
+from tillsight.sources.warehouse import LoadError, Warehouse
+
+GROWING_DIMENSIONS = ("dim_customer", "dim_product")
 
 
 def monthly_layout_build(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -40,6 +43,50 @@ def monthly_layout_build(spark: SparkSession, source: Source, warehouse: str | N
     return reduce(DataFrame.union, run_together(spark, *(partial(lay_out, name) for name in tables)))
 
 
+def _sync_dimension(table: BucketedTable, members: DataFrame) -> DataFrame:
+    """Make a bucketed dimension equal its source, appending if that is enough, and count what differed."""
+    old, new = (
+        rows.select(*table.keys, F.struct(*members.columns).alias(side))
+        for side, rows in [("old", table.read_or_empty(members.schema)), ("new", table.aligned(members))]
+    )
+    compared = new.join(old, table.keys, "full")
+    differences = {
+        "added_rows": F.col("old").isNull(),
+        "changed_rows": F.col("old") != F.col("new"),
+        "removed_rows": F.col("new").isNull(),
+    }
+    counts = materialize(compared.agg(*(F.count_if(differs).alias(name) for name, differs in differences.items())))
+    added, changed, removed = counts.first()
+    if changed or removed or not table.is_laid_out:
+        table.replace(table.aligned(members))
+    elif added:
+        table.append(new.join(old, table.keys, "left_anti").select("new.*"))
+    return counts
+
+
+def dimension_layout_build(
+    spark: SparkSession, source: Source, warehouse: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store customers and products in buckets of their keys, and count each one's stored and newly differing rows.
+
+    Jobs that are then given this warehouse as a source join to these dimensions without shuffling them, once they
+    outgrow a broadcast. ``buckets`` should be those jobs' shuffle partitions, and is at first this session's. A later
+    run appends the new members, and rewrites a dimension only if a member has changed or gone. Dimensions that are kept
+    up from export files are refused before anything is written.
+    """
+    star, store = open_star(spark, source), Warehouse(spark, warehouse)
+    tables = {name: BucketedTable(store, name, [DIMENSION_KEYS[name][1]], buckets) for name in GROWING_DIMENSIONS}
+    if any(table.has_batch(0) for table in tables.values()):
+        raise LoadError(f"{store.root} is kept up from export files; give this job another warehouse")
+
+    def lay_out(name: str) -> DataFrame:
+        counts = _sync_dimension(tables[name], star.table(name))
+        stored = tables[name].read().agg(F.count("*")).scalar()
+        return counts.select(F.lit(name).alias("table_name"), stored.alias("stored_rows"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(lay_out, name) for name in tables)))
+
+
 def stored_invoice_backfill(
     spark: SparkSession, source: Source, warehouse: str, table: str = "fact_sales"
 ) -> DataFrame:

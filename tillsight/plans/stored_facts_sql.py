@@ -16,6 +16,13 @@ STORED_MONTHS = " UNION ALL ".join(
     for table, day in [("fact_sales", "date_key"), ("staging_transactions", "invoice_date")]
 )
 
+STORED_DIMENSIONS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS stored_rows, count(*) AS added_rows, 0::BIGINT AS changed_rows,
+        0::BIGINT AS removed_rows
+    FROM {table}"""
+    for table in ("dim_customer", "dim_product")
+)
+
 _EARLIER_STAGING = """(
     FROM staging_transactions WHERE loaded_at::DATE <= (SELECT max(loaded_at::DATE) - 28 FROM staging_transactions)
 )"""

@@ -6,6 +6,7 @@ external entry is made from that for just as long as it takes to write the folde
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -46,6 +47,12 @@ class BucketedTable(Table):
         stored = max(map(self._buckets_of, load.folders), default=0) if load else 0
         self.buckets = buckets or stored or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
+    @property
+    def is_laid_out(self) -> bool:
+        """Whether the table has been loaded, with all its rows in these buckets."""
+        load = self.last_load
+        return load is not None and all(self._buckets_of(folder) == self.buckets for folder in load.folders)
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled into this table's buckets. Left to itself, Spark might shuffle the table to suit the rows."""
         return rows.repartition(self.buckets, *self.keys)
@@ -77,3 +84,11 @@ class BucketedTable(Table):
                 f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self._buckets_of(folders[0])} BUCKETS"
             )
             return self.spark.table(name).toDF(*schema.names)
+
+
+def stored_table(warehouse: Warehouse, name: str) -> Table:
+    """A warehouse table, with the buckets that it was written in if it has any, so that joins can use them."""
+    table = warehouse.table(name)
+    load = table.last_load
+    mark = load and load.folders and re.search(r"/by-(.+)-into-\d+$", load.folders[0])
+    return BucketedTable(warehouse, name, mark[1].split("-")) if mark else table

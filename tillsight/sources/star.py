@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from tillsight.schemas import EXPORT_HEADINGS, INPUT_TABLES
 from tillsight.session import adopt_session
+from tillsight.sources.bucketed import stored_table
 from tillsight.sources.database import Database
 from tillsight.sources.files import Folder
 from tillsight.sources.monthly import LAYOUTS, MonthlyTable
-from tillsight.sources.warehouse import Table, TableGroup
+from tillsight.sources.warehouse import TableGroup, Warehouse
 
 CATALOG_PREFIX = "catalog:"
 
@@ -120,7 +121,7 @@ def read_table(spark: SparkSession, place: str | Database, name: str, days: Days
 
     In a folder the table is ``<name>.parquet``, or ``<name>`` holding Parquet files or a warehouse table. The folder
     may also be a group of tables that were published together. With ``days``, the facts and staging have only the
-    lines sold then, and of a warehouse table only those months are opened.
+    lines sold then, and of a warehouse table only those months are opened. A bucketed table keeps its buckets.
     """
     return _within(_open_table(spark, place, name, days), name, days)
 
@@ -134,7 +135,7 @@ def _open_table(spark: SparkSession, place: str | Database, name: str, days: Day
     if folder.has(f"{name}.parquet"):
         return spark.read.parquet(f"{folder.path}/{name}.parquet")
     if folder.has(name):
-        table = Table(spark, f"{folder.path}/{name}")
+        table = stored_table(Warehouse(spark, place), name)
         if table.last_load is None:
             return spark.read.parquet(table.path)
         if days and name in LAYOUTS:
