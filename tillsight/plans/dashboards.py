@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.variants import CROSS_CATEGORY, VARIANT
-from tillsight.plans import affinity, demand
+from tillsight.plans import affinity, demand, incremental
 from tillsight.plans.refresh import table_producers
 from tillsight.schemas import ANALYTICAL_TABLES
 from tillsight.session import run_together
-from tillsight.sources.outlets import publish_csv, publish_table
+from tillsight.sources.files import Folder
+from tillsight.sources.outlets import (
+    Outlet,
+    load_table,
+    publish_csv,
+    publish_table,
+    set_standing_outlet,
+    standing_outlet,
+)
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -44,6 +52,20 @@ def _publish_stored(store: Warehouse, table_folder: str | None, namespace: str,
     return publish_table(store.table(name), table_folder or store.path(PUBLISHED), namespace, name)
 
 
+def _loaded_names(store: Warehouse) -> list[str]:
+    return [name for name in ANALYTICAL_TABLES if store.table(name).last_load]
+
+
+def _follow_loads(store: Warehouse, table_folder: str | None, namespace: str | None) -> Outlet:
+    """Set the standing outlet. A folder or namespace that isn't named stays where readers already look."""
+    known = standing_outlet(store) or Outlet(store.path(PUBLISHED), NAMESPACE)
+    outlet = Outlet(Folder(store.spark, table_folder or known.folder).address, namespace or known.namespace)
+    if outlet.folder == Folder(store.spark, store.root).address:
+        raise ValueError(f"{store.root} holds the warehouse tables; publish to a folder of its own")
+    set_standing_outlet(store, outlet)
+    return outlet
+
+
 def publish_loaded_tables(
     spark: SparkSession, warehouse: str, table_folder: str | None = None, namespace: str = NAMESPACE
 ) -> DataFrame:
@@ -53,13 +75,51 @@ def publish_loaded_tables(
     warehouse's ``published``. The path serves every process. So does the name, if the session has a metastore.
     """
     store = Warehouse(spark, warehouse)
-    names = [name for name in ANALYTICAL_TABLES if store.table(name).last_load]
+    names = _loaded_names(store)
     if not names:
         raise FileNotFoundError(f"{store.root} has no analytical table yet")
     published = run_together(spark, *(partial(_publish_stored, store, table_folder, namespace, name) for name in names))
     return materialize(reduce(DataFrame.union, map(_control_row, names, published)))
 
 
+def keep_published(
+    spark: SparkSession, warehouse: str, table_folder: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish a warehouse's analytical tables now, and again whenever any job loads or merges one of them.
+
+    The order is kept in the warehouse, so the loads need no option and dashboards can't fall behind them. They do need
+    the catalog's settings. Returns the rows and control totals of the tables loaded so far, of which there may be none.
+    """
+    store = Warehouse(spark, warehouse)
+    outlet = _follow_loads(store, table_folder, namespace)
+    if _loaded_names(store):
+        return publish_loaded_tables(spark, warehouse, *outlet)
+    return spark.createDataFrame([], "result_name string, row_count long, control_total decimal(28,2)")
+
+
+def stop_publishing(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """End what ``keep_published`` began. Readers keep the editions that they have."""
+    set_standing_outlet(Warehouse(spark, warehouse), None)
+    return {}
+
+
+def published_scores_merge(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    table_folder: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Merge the new loads into a ``fact_rfm`` that is kept published, and return the scores that its readers now find.
+
+    Later loads of the warehouse go to the same folder and namespace, as after ``keep_published``.
+    """
+    store = Warehouse(spark, warehouse)
+    outlet = _follow_loads(store, table_folder, namespace)
+    incremental.rfm_upsert(spark, source, store.root)
+    return spark.read.parquet(f"{outlet.folder}/fact_rfm")
+
+
 def publish_results(
     spark: SparkSession,
     source: Source,
@@ -80,7 +140,7 @@ def publish_results(
     def tables(*names: str) -> dict[str, DataFrame]:
         published = {}
         for name in names:
-            store.load(name, producers[name]())
+            load_table(store, name, producers[name]())
             published[name] = _publish_stored(store, table_folder, namespace, name)
         return published
 

@@ -20,6 +20,7 @@ from tillsight.operators.series import (
 )
 from tillsight.schemas import ANALYTICAL_TABLES, conform
 from tillsight.sources.csv_files import read_csv
+from tillsight.sources.outlets import load_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import CsvExport, Warehouse
@@ -58,7 +59,7 @@ def read_handoff(spark: SparkSession, handoff: str) -> DataFrame:
 
 def forecast_csv_load(spark: SparkSession, handoff: str, warehouse: str | None = None) -> DataFrame:
     """Load a forecast hand-off CSV into ``fact_forecast``. A missing or broken file leaves the table as it was."""
-    return Warehouse(spark, warehouse).load("fact_forecast", read_handoff(spark, handoff))
+    return load_table(Warehouse(spark, warehouse), "fact_forecast", read_handoff(spark, handoff))
 
 
 def top_products_by_units(spark: SparkSession, source: Source, n: int = BEST_SELLERS) -> DataFrame:

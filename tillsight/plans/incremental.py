@@ -24,6 +24,7 @@ from tillsight.schemas import ANALYTICAL_TABLES, FACT_SALES, STAGING, conform
 from tillsight.session import run_together
 from tillsight.sources.bucketed import BucketedTable
 from tillsight.sources.monthly import listed_months
+from tillsight.sources.outlets import publish_if_due
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Table, Warehouse
@@ -160,7 +161,8 @@ def merge_rfm(warehouse: Warehouse, star: Star, through: date) -> None:
 
     Only new lines are read. All customers are rescored from their stored figures, since new lines move the
     anchor date and the quintile edges for everyone. The stored orders, figures and scores are bucketed, so they are
-    read where they lie and never shuffled. Orders go by customer and invoice, which spreads a wholesale account.
+    read where they lie and never shuffled, and neither is a customer dimension that has as many buckets. Orders go by
+    customer and invoice, which spreads a wholesale account.
     """
     table, batch = BucketedTable(warehouse, "fact_rfm", CUSTOMER), _place_in_feed(star.sales, through)
     if table.has_batch(batch):
@@ -182,6 +184,7 @@ def rfm_upsert(spark: SparkSession, source: Source, warehouse: str | None = None
     if store.table("fact_rfm").last_load is None:
         merge_rfm(store, star, earlier)
     merge_rfm(store, star, latest)
+    publish_if_due(store, "fact_rfm")
     return store.table("fact_rfm_changes").read()
 
 

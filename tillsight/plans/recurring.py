@@ -21,6 +21,7 @@ from tillsight.schemas import FACT_SALES, conform
 from tillsight.session import run_together
 from tillsight.sources.export_files import read_export_folder
 from tillsight.sources.monthly import LAYOUTS, listed_months, monthly_table
+from tillsight.sources.outlets import load_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import LoadError, Table, Warehouse, check_row_count
@@ -153,7 +154,7 @@ def exports_to_analytics_load(
 
     star = open_star(spark, store.root)
     producers = table_producers(star, store)
-    run_together(spark, *(lambda name=name: store.load(name, producers[name]()) for name in producers))
+    run_together(spark, *(lambda name=name: load_table(store, name, producers[name]()) for name in producers))
 
     added = store.table(FACTS).read().where(F.col("delivery") > ALREADY_LOADED).groupBy("customer_key").count()
     known = given.customers.select("customer_key", F.col("customer_key").alias("previous_key"))

@@ -15,6 +15,7 @@ from tillsight.operators.audits import load_audit
 from tillsight.plans import demand, quality, retention, sales, segments, stock
 from tillsight.plans.loading import standalone_table
 from tillsight.schemas import ANALYTICAL_TABLES
+from tillsight.sources.outlets import publish_if_due
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
 
@@ -70,6 +71,7 @@ def refresh(spark: SparkSession, source: Source, warehouse: str, stop_after: str
     for name, produce in table_producers(star.with_sales(facts.read()), store).items():
         if name in steps:
             store.load(name, produce(), notes)
+        publish_if_due(store, name)
         loaded[name] = store.table(name)
         if name == stop_after:
             break

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import buying_habits, cohorts
 from tillsight.operators.joins import purchases, star_inner
+from tillsight.sources.outlets import load_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -27,7 +28,8 @@ def fact_cohort_retention(star: Star) -> DataFrame:
 
 def cohort_retention_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Measure how many customers of each cohort buy in each later month and load ``fact_cohort_retention``."""
-    return Warehouse(spark, warehouse).load("fact_cohort_retention", fact_cohort_retention(open_star(spark, source)))
+    rows = fact_cohort_retention(open_star(spark, source))
+    return load_table(Warehouse(spark, warehouse), "fact_cohort_retention", rows)
 
 
 def cohort_retention_matrix(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import trends
 from tillsight.operators.joins import dated, non_returns
 from tillsight.session import run_together
+from tillsight.sources.outlets import load_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -31,7 +32,7 @@ def fact_sales_trends(star: Star) -> dict[str, DataFrame]:
 def load_sales_trends(spark: SparkSession, source: Source, warehouse: str | None = None) -> dict[str, DataFrame]:
     """Load ``fact_sales_monthly`` and ``fact_sales_seasonality`` together and return both by name."""
     store, tables = Warehouse(spark, warehouse), fact_sales_trends(open_star(spark, source))
-    return dict(zip(tables, run_together(spark, *(partial(store.load, *table) for table in tables.items()))))
+    return dict(zip(tables, run_together(spark, *(partial(load_table, store, *table) for table in tables.items()))))
 
 
 def sales_monthly_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import rfm
 from tillsight.operators.joins import attach_country, purchases
+from tillsight.sources.outlets import load_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def _watchlists(customers: DataFrame) -> DataFrame:
 
 def rfm_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Score every customer by exact quintiles, assign one of seven segments and load ``fact_rfm``."""
-    return Warehouse(spark, warehouse).load("fact_rfm", fact_rfm(open_star(spark, source)))
+    return load_table(Warehouse(spark, warehouse), "fact_rfm", fact_rfm(open_star(spark, source)))
 
 
 def rfm_segment_counts(spark: SparkSession, source: Source) -> DataFrame:

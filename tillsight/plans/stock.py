@@ -11,6 +11,7 @@ from tillsight.operators.inventory import WeeksOfCover
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.ranking import ordered_sample
 from tillsight.operators.series import PRODUCT_STORE, product_series
+from tillsight.sources.outlets import load_table
 from tillsight.sources.scratch import materialize
 from tillsight.sources.star import Source, Star, open_star
 from tillsight.sources.warehouse import Warehouse
@@ -43,7 +44,7 @@ def stock_ledger_load(
     policy = stock_policy(open_star(spark, source), WeeksOfCover(opening_weeks, reorder_weeks, restock_weeks))
     excluded = policy.where(~F.col("is_active")).count()
     ledger = inventory.stock_ledger(policy)
-    return Warehouse(spark, warehouse).load("fact_inventory_v2", ledger, notes={"pairs_excluded": excluded})
+    return load_table(Warehouse(spark, warehouse), "fact_inventory_v2", ledger, notes={"pairs_excluded": excluded})
 
 
 def stock_timeline_lookup(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,11 +13,12 @@ from pyspark.sql import DataFrame
 from tillsight.sources.catalog import is_plugged_in, point_table, replace_table
 from tillsight.sources.csv_files import read_csv, write_csv
 from tillsight.sources.files import Folder
-from tillsight.sources.warehouse import Table, check_row_count, counting
+from tillsight.sources.warehouse import Table, Warehouse, check_row_count, counting
 
 log = logging.getLogger(__name__)
 
 EDITIONS = "_editions"
+ORDERS = "_publishing"
 
 
 def _publish_edition(
@@ -72,3 +75,43 @@ def publish_table(table: Table, folder: str, namespace: str, name: str) -> DataF
             log.warning("%s is in an in-memory catalog; other processes find it at %s/%s", name, folder, name)
     check_row_count(f"{namespace}.{name}", produced, named.count())
     return named
+
+
+class Outlet(NamedTuple):
+    """The folder and the catalog namespace in which readers look for a warehouse's analytical tables."""
+
+    folder: str
+    namespace: str
+
+
+def standing_outlet(warehouse: Warehouse) -> Outlet | None:
+    """Where every load of this warehouse is to be published, if anywhere."""
+    orders = Folder(warehouse.spark, warehouse.path(ORDERS))
+    newest = max(orders.names("*.json"), default=None)
+    order = newest and json.loads(orders.read_text(newest))
+    return order and Outlet(**order)
+
+
+def set_standing_outlet(warehouse: Warehouse, outlet: Outlet | None) -> None:
+    """Have all later loads published there, whichever process runs them. ``None`` ends that."""
+    if outlet != standing_outlet(warehouse):
+        orders = Folder(warehouse.spark, warehouse.path(ORDERS))
+        orders.create_text(f"{len(orders.names('*.json')):010d}.json", json.dumps(outlet and outlet._asdict()))
+
+
+def publish_if_due(warehouse: Warehouse, name: str) -> None:
+    """Publish a table to the standing outlet, unless its current load notes that this was done.
+
+    The note comes last, so the next call makes up for a stop between loading and publishing.
+    """
+    outlet, table = standing_outlet(warehouse), warehouse.table(name)
+    if outlet and table.last_load.notes.get("published_to") != list(outlet):
+        publish_table(table, *outlet, name)
+        table.annotate(published_to=outlet)
+
+
+def load_table(warehouse: Warehouse, name: str, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+    """Load an analytical table, pass it on to the standing outlet if there is one, and return it as stored."""
+    stored = warehouse.load(name, rows, notes)
+    publish_if_due(warehouse, name)
+    return stored
