@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import corpus, prose, run_corpus_sql
-from tests.support import assert_same_table, tuples
+from tests.support import assert_same_table, measured, tuples
 from tillsight.llm import jobs, jobs_sql, maxscore
 from tillsight.llm.maxscore import PostingList, search_shard, top_k_search
 from tillsight.llm.vectors import quantise
+from tillsight.sources.scratch import materialize
 
 DENSE, SPARSE = "vec_id long, vector array<long>", "vec_id long, vector map<string, int>"
 
@@ -77,6 +78,29 @@ def test_many_shards_and_blocks_merge_to_the_exact_result_with_a_third_of_the_ro
     assert tuples(found) == list(brute_force(rows, rows[::2], 10))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Broadcast" not in plan and "Cartesian" not in plan
+    assert "hashpartitioning(tile" not in plan
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-2, 2), max_size=3), min_size=1), st.integers(-4, 4), st.integers(0, 20))
+def test_a_shard_returns_just_the_rows_that_beat_the_bar_by_score_or_by_id(vectors, bar_score, bar_id):
+    rows, queries = list(enumerate(vectors)), [(0, [1, -1, 2])]
+    barred = shard_of(queries).append_column("bar", [[{"score": bar_score, "vec_id": bar_id}]])
+    with patch.multiple(maxscore, FIRST_SEGMENT_ROWS=2, SEGMENT_GROWTH=2):
+        found = search_shard(shard_of(rows), barred, 3, skip_own=True)
+    expected = [row[2] for row in brute_force(rows, queries, 3) if (-row[3], row[2]) < (-bar_score, bar_id)]
+    assert found["vec_id"].to_pylist() == expected
+
+
+def test_later_waves_send_on_a_fraction_of_their_shards_best_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    rows = list(enumerate(np.random.default_rng(1).integers(-99, 99, (2000, 4)).tolist()))
+    vectors, queries, shards = materialize(corpus(spark, rows, DENSE)), corpus(spark, rows[:40], DENSE), 48
+    with measured(spark, tmp_path) as work:
+        found = tuples(top_k_search(vectors, queries, postings_per_task=5 * len(rows) // shards + 1))
+    assert found == list(brute_force(rows, rows[:40], 10))
+    merged = work["shuffle records written"] - len(rows) - shards * 40
+    assert merged < shards * len(found) / 3
 
 
 def test_word_counts_are_searched_as_sparse_vectors(spark):

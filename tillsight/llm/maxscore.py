@@ -7,6 +7,10 @@ traversed, and the others are probed for the rows found there, for as long as a
 
 The rows are cut into shards and the queries into blocks, both of bounded size. One task searches one shard for one
 block, and Spark merges the shards' best rows. Nothing is broadcast or fetched.
+
+More shards than the cluster can search at once go in growing waves. A query takes its k-th best row so far into the
+next wave as the bar to beat. Later shards thus prune from their first row on and mostly return nothing, so the rows to
+merge grow with the logarithm of the number of shards.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tillsight.llm.vectors import exact_type, largest_magnitude
@@ -33,6 +37,7 @@ POSTINGS_PER_TASK = 2**22
 # A shard is read in growing segments, so that a threshold is known early and the scores stay in the CPU's cache.
 FIRST_SEGMENT_ROWS, SEGMENT_GROWTH, MAX_SEGMENT_ROWS = 32, 16, 2**14
 MIN_SHARD_ROWS = 4096
+WAVE_GROWTH = 8
 # The share of the threshold that the non-essential bounds may use up. Any share up to 1 is exact, but near 1 every row
 # with a positive partial score has to be probed, and a probe costs several times as much as a step of a traversal.
 NON_ESSENTIAL_SHARE = 0.5
@@ -132,27 +137,38 @@ def _segments(shard: _Vectors, score_type: type) -> Iterator[_Segment]:
         start, rows = start + rows, min(rows * SEGMENT_GROWTH, MAX_SEGMENT_ROWS)
 
 
-def _best_rows(segments: list[_Segment], query: dict, own_id: int | None, k: int) -> tuple[np.ndarray, np.ndarray]:
+class _Bar(NamedTuple):
+    """A query's k-th best row in the shards searched before. Until there is one, any row clears the bar."""
+
+    score: float = -math.inf
+    vec_id: int = 0
+
+
+def _best_rows(
+    segments: list[_Segment], query: dict, own_id: int | None, k: int, bar: _Bar
+) -> tuple[np.ndarray, np.ndarray]:
     """One query's best ids and scores. Ids rise from segment to segment, so a later row must beat a tie."""
     ids = scores = np.zeros(0, np.int64)
     for segment in segments:
-        found_ids, found_scores = segment.above(query, int(scores[-1]) if len(ids) == k else -math.inf)
-        others = found_ids != own_id
-        ids, scores = np.append(ids, found_ids[others]), np.append(scores, found_scores[others])
+        found_ids, found_scores = segment.above(query, int(scores[-1]) if len(ids) == k else bar.score - 1)
+        wanted = (found_ids != own_id) & ((found_scores > bar.score) | (found_ids < bar.vec_id))
+        ids, scores = np.append(ids, found_ids[wanted]), np.append(scores, found_scores[wanted])
         best = np.argsort(-scores, kind="stable")[:k]
         ids, scores = ids[best], scores[best]
     return ids, scores.astype(np.int64)
 
 
 def search_shard(rows: pa.Table, asked: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """The ``k`` best of one shard's rows for each query of a block."""
+    """The ``k`` best of one shard's rows for each query of a block, as far as they beat its ``bar`` if it has one."""
     found = [np.zeros((3, 0), np.int64)]
     if len(rows) and len(asked):
         shard, queries = _Vectors.of(rows), _Vectors.of(asked)
         products = largest_magnitude(shard.weights) * largest_magnitude(queries.weights)
         segments = list(_segments(shard, exact_type(products * int(np.diff(queries.offsets).max()))))
+        bars = dict(zip(asked["vec_id"].to_pylist(), asked["bar"].to_pylist())) if "bar" in asked.column_names else {}
         for number, query_id in enumerate(queries.ids):
-            ids, scores = _best_rows(segments, queries.weights_by_term(number), query_id if skip_own else None, k)
+            own_id, bar = query_id if skip_own else None, _Bar(**bars.get(query_id) or {})
+            ids, scores = _best_rows(segments, queries.weights_by_term(number), own_id, k, bar)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
@@ -166,12 +182,32 @@ def _size(vectors: DataFrame) -> tuple[int, int]:
     return vectors.agg(F.count("*"), F.coalesce(F.sum(F.size("vector") + 1), F.lit(0))).first()
 
 
-def _tiles(vectors: DataFrame, own: str, parts: dict[str, int]) -> DataFrame:
-    """Put each row in one part of its ``own`` kind, and pair that part with every part of the other kind."""
-    (other,) = parts.keys() - {own}
-    placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])).cast("int"))
-    copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
-    return copied.repartition(math.prod(parts.values()), *parts)
+def _waves(shards: int, first: int) -> Iterator[range]:
+    start, stop = 0, first
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
+def _tiles(rows: DataFrame, asked: DataFrame, wave: range, shards: int, blocks: int) -> PandasCogroupedOps:
+    """Each of a wave's shards beside each block of queries. Tiles are numbered, so that no two share a task."""
+    tiles, first_tile = len(wave) * blocks, (_part(shards) - wave.start) * blocks
+
+    def dealt(vectors: DataFrame, numbers: Column) -> GroupedData:
+        return vectors.withColumn("tile", F.explode(numbers)).repartitionById(tiles, F.col("tile")).groupBy("tile")
+
+    searched = rows.where(_part(shards).between(wave.start, wave.stop - 1))
+    by_shard = dealt(searched, F.sequence(first_tile, first_tile + blocks - 1))
+    return by_shard.cogroup(dealt(asked, F.sequence(_part(blocks), F.lit(tiles - 1), F.lit(blocks))))
+
+
+def _with_bars(asked: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    bars = best.where(F.col("rank") == k).select("query_id", F.struct(*_Bar._fields))
+    return asked.join(bars.toDF("vec_id", "bar").hint("merge"), "vec_id", "left")
 
 
 def top_k_search(
@@ -184,8 +220,9 @@ def top_k_search(
     """Each query's ``k`` rows of highest inner product, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``vector``: in both an array of integers, or in both a map from terms to integers.
-    ``vectors`` is read twice. With ``skip_own`` a query doesn't find the rows that have its own id. Ties go to the
-    smaller id. Weights may be negative and of any size, but a score that is returned has to fit in 64 bits.
+    ``vectors`` is read in every wave, so it should be a stored table. With ``skip_own`` a query doesn't find the rows
+    that have its own id. Ties go to the smaller id. Weights may be negative and of any size, but a score that is
+    returned has to fit in 64 bits.
 
     A row with a null id or vector takes no part. A null weight is 0, as is all that lies beyond the end of an array,
     so an empty vector scores 0 with every other. Repeated rows are each a candidate, while of queries that share an id
@@ -196,13 +233,21 @@ def top_k_search(
     rows = _usable(vectors)
     asked = materialize(_usable(queries).groupBy("vec_id").agg(F.max_by("vector", F.to_json("vector")).alias("vector")))
     (count, postings), (_, query_postings) = _size(rows), _size(asked)
-    busy_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, count // MIN_SHARD_ROWS)
-    shards, blocks = (size // postings_per_task + 1 for size in (postings, query_postings))
-    parts = {"shard": max(shards, busy_cores), "block": blocks}
-
-    tiles = _tiles(rows, "shard", parts).groupBy(*parts).cogroup(_tiles(asked, "block", parts).groupBy(*parts))
-    best = tiles.applyInArrow(
-        lambda shard, block: search_shard(shard, block, k, skip_own), "query_id long, vec_id long, score long"
-    )
-    merged = top_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return merged.select("query_id", "rank", "vec_id", "score")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(postings // postings_per_task + 1, min(cores, count // MIN_SHARD_ROWS))
+    blocks = query_postings // postings_per_task + 1
+
+    def search(wave: range, barred: DataFrame) -> DataFrame:
+        return _tiles(rows, barred, wave, shards, blocks).applyInArrow(
+            lambda shard, block: search_shard(shard, block, k, skip_own), "query_id long, vec_id long, score long"
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+    first, *later = _waves(shards, math.ceil(cores / blocks))
+    best = ranked(search(first, asked))
+    for wave in later:
+        best = materialize(best)
+        best = ranked(best.drop("rank").union(search(wave, _with_bars(asked, best, k))))
+    return best.select("query_id", "rank", "vec_id", "score")
