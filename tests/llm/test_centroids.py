@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import corpus, in_order, run_corpus_sql
 from tests.support import assert_same_table, tuples
 from tillsight.llm import jobs, jobs_sql
-from tillsight.llm.centroids import Bisectors, assign_to_centroids, cluster_summary, fit_centroids
+from tillsight.llm.centroids import Bisectors, Tournament, assign_to_centroids, cluster_summary, fit_centroids
 
 VECTORS = "vec_id long, vector array<long>"
 POINTS = st.lists(st.lists(st.integers(-2, 2), min_size=3, max_size=3), min_size=1, max_size=12)
@@ -50,6 +51,24 @@ def test_the_tournament_finds_the_nearest_centroid_and_a_tie_goes_to_the_smaller
     assert winners.tolist() == [nearest(point, centroids)[0] for point in points]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(POINTS, POINTS, st.integers(0, 100), st.sampled_from([1, 2**40]))
+def test_heats_of_any_size_stay_within_their_bound_and_find_the_same_centroid(points, centroids, bound, scale):
+    with patch("tillsight.llm.centroids.MAX_NORMAL_COMPONENTS", bound):
+        tournament = Tournament(scale * np.array(centroids))
+    assert sum(normals.size for _, heat in tournament.heats for normals in heat.normals) <= bound
+    winners = tournament.winners(scale * np.array(points, object))
+    assert winners.tolist() == [nearest(point, centroids)[0] for point in points]
+
+
+def test_vectors_are_assigned_among_more_centroids_than_one_heat_holds(spark):
+    draw = np.random.default_rng(5)
+    centroids, points = draw.integers(-3, 3, (6000, 4)), draw.integers(-4, 4, (40, 4)).tolist()
+    assert len(Tournament(centroids).heats) > 1
+    assigned = assign_to_centroids(corpus(spark, list(enumerate(points)), VECTORS).coalesce(2), centroids)
+    assert tuples(assigned) == [(vec_id, *nearest(point, centroids.tolist())) for vec_id, point in enumerate(points)]
+
+
 def test_passes_equal_brute_force_with_a_third_of_the_rows_alike(spark):
     draw = random.Random(12)
     rows = [(n, [-3] * 5 if n % 3 == 0 else [draw.randint(-20, 9) for _ in range(5)]) for n in range(1800)]
@@ -72,10 +91,10 @@ def test_an_empty_cluster_stays_and_is_listed(spark):
     assert tuples(summary) == [(0, [4, -4], 3, 0), (1, [4, -4], 0, 0)]
 
 
-def test_an_empty_table_gives_no_rows_and_too_many_pairs_are_refused(spark, tmp_path):
+def test_an_empty_table_gives_no_rows_and_too_many_centroids_are_refused(spark, tmp_path):
     corpus(spark, [], "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings"))
     assert jobs.vector_clusters(spark, str(tmp_path)).collect() == []
-    with pytest.raises(ValueError, match="normals"):
+    with pytest.raises(ValueError, match="centroids may have"):
         jobs.vector_clusters(spark, str(tmp_path), k=100_000)
 
 

@@ -8,6 +8,9 @@ The normal on the left and the threshold on the right are integers, worked out o
 Centroid 0 starts as the champion and each later one challenges it, so k - 1 sign tests eliminate all the losers. A
 vector on the plane stays with the champion, which has the smaller number. Only the winner's distance is computed.
 
+Centroids with more pairs than a task can hold play in heats of consecutive numbers. Each heat has its planes worked
+out, and its winner challenges the champion across the one plane between them. That is still k - 1 tests, and exact.
+
 A pass over the vectors shuffles k sums for each task, however large one cluster is. Only the centroids are fetched.
 """
 
@@ -28,8 +31,8 @@ from tillsight.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 VECTORS_AT_ONCE = 512
-# Each task holds the normals of all pairs: k (k - 1) / 2 times the dimensions, at eight bytes each.
-MAX_NORMAL_COMPONENTS = 2**26
+# What each task may hold, at eight bytes a component: the centroids, and the normals of the pairs within heats.
+MAX_CENTROID_COMPONENTS, MAX_NORMAL_COMPONENTS = 2**22, 2**24
 
 
 class Bisectors(NamedTuple):
@@ -55,6 +58,27 @@ class Bisectors(NamedTuple):
         return champions
 
 
+class Tournament:
+    """All centroids, in as few heats as ``MAX_NORMAL_COMPONENTS`` allows."""
+
+    def __init__(self, centroids: np.ndarray) -> None:
+        self.centroids = centroids.astype(_number_type(centroids))
+        self.squares = (self.centroids * self.centroids).sum(axis=1)
+        size = 2 * MAX_NORMAL_COMPONENTS // max(centroids.size, 1) + 1
+        firsts = range(0, len(centroids), size)
+        self.heats = [(first, Bisectors.of(centroids[first : first + size])) for first in firsts]
+
+    def winners(self, points: np.ndarray) -> np.ndarray:
+        """The number of each point's nearest centroid."""
+        champions = self.heats[0][1].winners(points)
+        for first, heat in self.heats[1:]:
+            challengers = first + heat.winners(points)
+            projections = np.einsum("nd,nd->n", points, 2 * (self.centroids[challengers] - self.centroids[champions]))
+            is_beaten = projections > self.squares[challengers] - self.squares[champions]
+            champions = np.where(is_beaten, challengers, champions)
+        return champions
+
+
 def _number_type(*matrices: np.ndarray) -> type:
     """A type that holds every projection and squared distance among the rows of these matrices."""
     return exact_type(4 * matrices[0].shape[1] * max(map(largest_magnitude, matrices)) ** 2)
@@ -64,12 +88,12 @@ def _tournaments(
     centroids: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each batch with its vectors as a matrix, and the cluster of each."""
-    bisectors = Bisectors.of(centroids)
+    tournament = Tournament(centroids)
     for batch in filter(len, batches):
         points = batch["vector"].flatten().to_numpy().reshape(len(batch), centroids.shape[1])
         points = points.astype(_number_type(centroids, points), copy=False)
         runs = (points[start : start + VECTORS_AT_ONCE] for start in range(0, len(points), VECTORS_AT_ONCE))
-        yield batch, points, np.concatenate(list(map(bisectors.winners, runs)))
+        yield batch, points, np.concatenate(list(map(tournament.winners, runs)))
 
 
 def _cluster_sums(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +132,8 @@ def fit_centroids(vectors: DataFrame, dimensions: int, k: int, passes: int, seed
     count. In the starting order null ids come last, and equal ids go by vector. Further columns are ignored, and an
     empty table gives no centroid.
     """
-    if k < 1 or k * (k - 1) // 2 * dimensions > MAX_NORMAL_COMPONENTS:
-        raise ValueError(f"k must be at least 1, and its pairs' normals may have {MAX_NORMAL_COMPONENTS} components")
+    if k < 1 or k * dimensions > MAX_CENTROID_COMPONENTS:
+        raise ValueError(f"k must be at least 1, and the centroids may have {MAX_CENTROID_COMPONENTS} components")
     points = _whole(vectors, dimensions)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = [row.vector for row in points.orderBy(draw.asc_nulls_last(), "vector").take(k)]
