@@ -37,11 +37,11 @@ from tillsight.sources.csv_files import write_csv
 from tillsight.sources.database import Database
 from tillsight.sources.scratch import scratch_scope
 from tillsight.sources.star import open_star
-from tillsight.streaming import intake, live, pairs, running_totals, weekly
+from tillsight.streaming import intake, lift, live, pairs, running_totals, weekly
 
 _LOADS = (recurring, refresh, loading, incremental, migrations, stored_facts, quality, dashboards, publishing)
 _ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning, tuning)
-_STREAMS = (intake, running_totals, weekly, pairs, live)
+_STREAMS = (intake, running_totals, weekly, pairs, lift, live)
 MODULES = (*_LOADS, *_ANALYSES, *_STREAMS)
 
 DATABASE_SOURCE = "database"

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.sources.star import Source
 from tillsight.streaming.intake import FactLoad, MissingInvoices, StagingDedup
+from tillsight.streaming.lift import BasketLift
 from tillsight.streaming.pairs import BasketPairs
 from tillsight.streaming.running_totals import CohortActivity, CustomerMetrics, DailySales
 from tillsight.streaming.weekly import ReorderAlerts, WeeklyDemand
 
 _ON_RAW_LINES = (FactLoad, StagingDedup, MissingInvoices)
-_ON_SALES = (DailySales, CustomerMetrics, CohortActivity, WeeklyDemand, ReorderAlerts, BasketPairs)
+_ON_SALES = (DailySales, CustomerMetrics, CohortActivity, WeeklyDemand, ReorderAlerts, BasketPairs, BasketLift)
 STREAMS = {job.name: job for job in (*_ON_RAW_LINES, *_ON_SALES)}
 
 

@@ -13,7 +13,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.baskets import MAX_ARRAY_LINES, MIN_SHARED_BASKETS, basket_lines, item_catalogue, label_pairs
+from tillsight.operators.baskets import (
+    BY_LABEL,
+    MAX_ARRAY_LINES,
+    MIN_SHARED_BASKETS,
+    basket_lines,
+    item_catalogue,
+    label_pairs,
+)
 from tillsight.operators.joins import restrict_to_keys
 from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
 from tillsight.sources.files import Folder
@@ -24,13 +31,14 @@ from tillsight.streaming.job import QueryChain, StreamJob
 # A basket adds ``change`` to each pair that has one of its ``changing`` items; adding 0 looks a pair's tally up. An
 # oversized basket sends a row for each item, as that item's pair with itself. Only those rows name their invoice, and
 # their ``change`` is 1 if the item's pairs are looked up.
-BASKET_CHANGE = "changing array<bigint>, steady array<bigint>, change int, invoice string"
+BASKET_CHANGE = "changing array<bigint>, steady array<bigint>, change bigint, invoice string"
 
 
 class BasketChanges(StreamJob):
     """Writes a folder per batch with what the batch did to its baskets. Repeated lines do nothing."""
 
     name, output, output_mode = "basket_changes", "_basket_changes", "append"
+    identity = BY_LABEL
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str, max_items: int) -> None:
         super().__init__(spark, source, warehouse)
@@ -39,7 +47,7 @@ class BasketChanges(StreamJob):
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        return item_catalogue(self.star.products)
+        return item_catalogue(self.star.products, self.identity)
 
     def updates(self, sales: DataFrame) -> DataFrame:
         """A row per item of each invoice that has gained one, and whether it ``is_new``.
@@ -53,13 +61,17 @@ class BasketChanges(StreamJob):
         answers = members.join(grown, "invoice").where(F.col("asked") == this_batch)
         return answers.select("invoice", "item_id", (F.col("joined") == F.col("asked")).alias("is_new"))
 
+    def changes_of(self, members: DataFrame) -> DataFrame:
+        """The rows of ``BASKET_CHANGE`` that one batch of ``updates`` hands on."""
+        return _basket_changes(members, self.max_items)
+
     def has_stored(self, batch: int) -> bool:
         return self.folder.has(f"{batch:010d}")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         draft = f"_draft-{uuid4().hex}"
         with temporary_table(self.spark, rows) as members:
-            _basket_changes(members, self.max_items).write.parquet(f"{self.folder.path}/{draft}")
+            self.changes_of(members).write.parquet(f"{self.folder.path}/{draft}")
         self.folder.rename(draft, f"{batch:010d}")
 
 
@@ -103,11 +115,12 @@ class BasketPairs(StreamJob):
 
     name, output = "basket_pairs", "pair_counts"
     max_items, min_count = MAX_ARRAY_LINES, MIN_SHARED_BASKETS
+    first_query, oversized_list = BasketChanges, "_oversized_baskets"
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
         super().__init__(spark, source, warehouse)
-        self.changes = BasketChanges(spark, self.star, self.warehouse.root, self.max_items)
-        self.oversized = self.warehouse.table("_oversized_baskets")
+        self.changes = self.first_query(spark, self.star, self.warehouse.root, self.max_items)
+        self.oversized = self.warehouse.table(self.oversized_list)
 
     def start(self, *folders: str, **trigger) -> QueryChain:
         first = self.changes.start(*folders, **trigger)
@@ -133,8 +146,11 @@ class BasketPairs(StreamJob):
             if not oversized.isEmpty():
                 candidates = self._candidates(counts, oversized, joined.where(F.col(COUNT) == 0), batch)
                 counts = _with_oversized(candidates, oversized, batch)
-            frequent = label_pairs(counts.where(F.col(COUNT) >= self.min_count), self.changes.catalogue)
-            self.table.merge(frequent, ["product_a", "product_b"], batch)
+            self.keep(counts.where(F.col(COUNT) >= self.min_count), touched, batch)
+
+    def keep(self, frequent: DataFrame, touched: DataFrame, batch: int) -> None:
+        """Merge the ``frequent`` pairs that a batch has changed. ``touched`` has all the state rows that it updated."""
+        self.table.merge(label_pairs(frequent, self.changes.catalogue), ["product_a", "product_b"], batch)
 
     def _candidates(self, changed: DataFrame, oversized: DataFrame, unpaired: DataFrame, batch: int) -> DataFrame:
         """The tallies of all pairs whose count may have risen, and whether each ``is_changed`` for certain.
@@ -156,7 +172,8 @@ class BasketPairs(StreamJob):
 
 
 def _tallies(state_rows: DataFrame) -> DataFrame:
-    return state_rows.where(F.col("invoice").isNull()).drop("invoice")
+    """The state rows that count two different items."""
+    return state_rows.where(F.col(PAIR[0]) < F.col(PAIR[1])).drop("invoice")
 
 
 def _with_oversized(candidates: DataFrame, oversized: DataFrame, batch: int) -> DataFrame:
