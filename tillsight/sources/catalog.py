@@ -44,6 +44,20 @@ def _named(spark: SparkSession, namespace: str, name: str) -> str:
     return quoted(*namespace.split("."), name)
 
 
+def attach_script(namespace: str, name: str, address: str) -> str:
+    """SQL, a statement to a line, that gives a Parquet folder this name in any Spark session.
+
+    It lists no columns, so it holds for every later edition. A session that already has the table only forgets the
+    files that it saw there before.
+    """
+    schema, table = quoted(*namespace.split(".")), quoted(*namespace.split("."), name)
+    return (
+        f"CREATE NAMESPACE IF NOT EXISTS {schema};\n"
+        f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {sql_text(address)};\n"
+        f"REFRESH TABLE {table};\n"
+    )
+
+
 def point_table(spark: SparkSession, namespace: str, name: str, folder: str, schema: StructType) -> DataFrame:
     """Make ``namespace.name`` an external Parquet table on a folder, and return its rows.
 

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tillsight.sources.catalog import is_plugged_in, point_table, replace_table
+from tillsight.sources.catalog import attach_script, is_plugged_in, point_table, replace_table
 from tillsight.sources.csv_files import read_csv, write_csv
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Table, Warehouse, check_row_count, counting
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 EDITIONS = "_editions"
 ORDERS = "_publishing"
+SCRIPTS = "_catalog"
 
 
 def _publish_edition(
@@ -58,11 +59,19 @@ def publish_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return _publish_edition(rows, folder, name, lambda counted, path: counted.write.parquet(path), spark.read.parquet)
 
 
+def _leave_attach_script(outlet: Folder, namespace: str, name: str) -> str:
+    script = f"{SCRIPTS}/{namespace}.{name}.sql"
+    if not outlet.has(script):
+        outlet.create_text(script, attach_script(namespace, name, f"{outlet.address}/{name}"))
+    return f"{outlet.path}/{script}"
+
+
 def publish_table(table: Table, folder: str, namespace: str, name: str) -> DataFrame:
     """Publish and return a table's rows, as Parquet at ``folder/name`` and as the catalog table ``namespace.name``.
 
     A catalog plug-in is given the rows to store. Spark's own catalog gets an external table, which points at the
-    warehouse's folder if the rows are all in one, as that is never renamed under a reader.
+    warehouse's folder if the rows are all in one, as that is never renamed under a reader. Sessions that don't share
+    this catalog get the same name by running the table's script in ``folder/_catalog``.
     """
     spark, rows, locations = table.spark, table.read(), table.locations()
     produced = publish_parquet(rows, folder, name).count()
@@ -71,8 +80,10 @@ def publish_table(table: Table, folder: str, namespace: str, name: str) -> DataF
     else:
         location = locations[0] if len(locations) == 1 and not table.partition_by else f"{folder}/{name}"
         named = point_table(spark, namespace, name, location, rows.schema)
+        script = _leave_attach_script(Folder(spark, folder), namespace, name)
         if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            log.warning("%s is in an in-memory catalog; other processes find it at %s/%s", name, folder, name)
+            found = f"at {folder}/{name}, or by name after running {script}"
+            log.warning("%s is in an in-memory catalog; other processes find it %s", name, found)
     check_row_count(f"{namespace}.{name}", produced, named.count())
     return named
 
