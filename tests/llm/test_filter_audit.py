@@ -12,7 +12,7 @@ from tests.llm.support import ODD_ROWS, corpus, prose, run_corpus_sql, words_of
 from tests.support import assert_same_table, tuples
 from tillsight.llm import jobs, jobs_sql, text_tries
 from tillsight.llm.filter_audit import audit_filters
-from tillsight.llm.text_tries import PrefixRanges, RadixTrie, first_copies, plan_ranges
+from tillsight.llm.text_tries import PrefixRanges, RadixTrie, first_copies, first_copy_digests, plan_ranges
 
 DOCUMENTS, LABELS = "doc_id long, text string, lang string", "doc_id long, quality int, toxic int"
 
@@ -90,6 +90,8 @@ def test_small_tries_and_many_ranges_find_every_first_copy(spark):
     rows += [(1000, long), (1001, long + "!"), (1002, long[:-1]), (999, long), *ODD_ROWS]
     found = first_copies(corpus(spark, rows), trie_bytes=60_000)
     assert tuples(found, "text", "doc_id") == sorted(least_ids(rows).items())
+    digests = first_copy_digests(corpus(spark, rows), trie_bytes=60_000)
+    assert tuples(digests) == tuples(found, "doc_id", F.xxhash64("text"))
 
 
 def test_the_audit_equals_brute_force_at_each_limit_and_on_odd_rows(spark):

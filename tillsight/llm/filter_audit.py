@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.columns import text_or_empty
-from tillsight.llm.text_tries import TRIE_BYTES, first_copies
+from tillsight.llm.text_tries import TRIE_BYTES, first_copy_digests
 
 DUPLICATE = "E"
 MAX_FILTERS = 7
@@ -47,7 +47,7 @@ def failure_masks(
     identity = [F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("digest")]
     judged = docs.select(*identity, part.alias("part"), sum(bits, F.lit(0)).alias("mask"))
     counted = judged.groupBy(*judged.columns).agg(F.count("*").alias("rows"))
-    originals = first_copies(docs, trie_bytes).select(*identity, F.lit(True).alias("is_first"))
+    originals = first_copy_digests(docs, trie_bytes).withColumn("is_first", F.lit(True))
     is_duplicate = F.col("doc_id").isNotNull() & F.col("is_first").isNull()
     mask = F.col("mask") + F.when(is_duplicate, 1 << len(filters)).otherwise(0)
     return counted.join(originals, ["doc_id", "digest"], "left").select("doc_id", "part", mask.alias("mask"), "rows")

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ TRIE_BYTES = 48 * 2**20
 NODE_BYTES = 300
 # These bound the sample that is fetched, at 32 MiB, and the bounds that tasks are sent, at 256 KiB.
 SAMPLES_PER_RANGE, MAX_RANGES, MAX_PREFIX_BYTES = 128, 1024, 256
+# The seed of Spark's ``xxhash64``.
+HASH_SEED = 42
 
 
 class _Node:
@@ -169,6 +172,21 @@ def _collapse_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     return _as_batches(_through_tries(batches, np.inf), ["text", "doc_id"])
 
 
+def _digest_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashed = ((doc_id, xxhash.xxh64_intdigest(text, HASH_SEED)) for text, doc_id in _through_tries(batches, np.inf))
+    firsts = np.fromiter(hashed, [("doc_id", np.int64), ("digest", np.uint64)])
+    release_memory()
+    yield pa.record_batch({name: firsts[name].astype(np.int64) for name in firsts.dtype.names})
+
+
+def _in_ranges(docs: DataFrame, trie_bytes: int) -> DataFrame:
+    """Binary texts and their ids, with all that is left of a text's copies in one partition."""
+    texts = docs.select(text_or_empty().cast("binary").alias("text"), F.col("doc_id").cast("long")).dropna()
+    ranges = plan_ranges(texts, trie_bytes)
+    routed = texts.mapInArrow(partial(_collapse_and_route, ranges, trie_bytes), "text binary, doc_id long, task long")
+    return routed.repartitionById(ranges.tasks, F.col("task").cast("int"))
+
+
 def first_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """Every distinct ``text`` with the least ``doc_id`` that has it. All other ids of that text are duplicates.
 
@@ -176,8 +194,10 @@ def first_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     whole. Rows with a null id are passed over, and repeated rows count once. Further columns are ignored, and an empty
     table gives no rows.
     """
-    texts = docs.select(text_or_empty().cast("binary").alias("text"), F.col("doc_id").cast("long")).dropna()
-    ranges = plan_ranges(texts, trie_bytes)
-    routed = texts.mapInArrow(partial(_collapse_and_route, ranges, trie_bytes), "text binary, doc_id long, task long")
-    ranged = routed.repartitionById(ranges.tasks, F.col("task").cast("int"))
-    return ranged.mapInArrow(_collapse_range, "text binary, doc_id long").select("doc_id", F.col("text").cast("string"))
+    firsts = _in_ranges(docs, trie_bytes).mapInArrow(_collapse_range, "text binary, doc_id long")
+    return firsts.select("doc_id", F.col("text").cast("string"))
+
+
+def first_copy_digests(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
+    """``first_copies`` with each text's ``xxhash64`` as ``digest`` in its place, so that no text leaves the tries."""
+    return _in_ranges(docs, trie_bytes).mapInArrow(_digest_range, "doc_id long, digest long")
