@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tillsight.plans import (
     affinity,
     catalogue,
+    catch_up,
     dashboards,
     demand,
     estimates,
@@ -39,7 +40,7 @@ from tillsight.sources.scratch import scratch_scope
 from tillsight.sources.star import open_star
 from tillsight.streaming import intake, lift, live, pairs, running_totals, weekly
 
-_LOADS = (recurring, refresh, loading, incremental, migrations, stored_facts, quality, dashboards, publishing)
+_LOADS = (recurring, refresh, loading, incremental, migrations, stored_facts, catch_up, quality, dashboards, publishing)
 _ANALYSES = (segments, retention, sales, catalogue, affinity, demand, stock, estimates, learning, tuning)
 _STREAMS = (intake, running_totals, weekly, pairs, lift, live)
 MODULES = (*_LOADS, *_ANALYSES, *_STREAMS)

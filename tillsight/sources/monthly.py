@@ -63,6 +63,15 @@ class MonthlyTable(Table):
         """The months that have a folder."""
         return sorted(set(map(_month_of, self._require_load().folders)) - {None})
 
+    def months_written_since(self, number: int) -> list[str]:
+        """The months that have gained or lost a folder after the load of that number, or all months after load 0.
+
+        The load records tell, so no row is read. But a folder without this layout puts every month in doubt.
+        """
+        differing = {*self._require_load().folders} ^ {*(self._load_numbered(number).folders if number else ())}
+        months = set(map(_month_of, differing))
+        return listed_months(self.read(), self.month) if None in months else sorted(months)
+
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The rows of these months, from their own folders alone."""
         load, wanted = self._require_load(), {*months, None}
