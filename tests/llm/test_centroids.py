@@ -12,7 +12,14 @@ from hypothesis import strategies as st
 from tests.llm.support import corpus, in_order, run_corpus_sql
 from tests.support import assert_same_table, tuples
 from tillsight.llm import jobs, jobs_sql
-from tillsight.llm.centroids import Bisectors, Tournament, assign_to_centroids, cluster_summary, fit_centroids
+from tillsight.llm.centroids import (
+    Bisectors,
+    Tournament,
+    assign_to_centroids,
+    cluster_summary,
+    fit_centroids,
+    refine_centroids,
+)
 
 VECTORS = "vec_id long, vector array<long>"
 POINTS = st.lists(st.lists(st.integers(-2, 2), min_size=3, max_size=3), min_size=1, max_size=12)
@@ -100,3 +107,11 @@ def test_an_empty_table_gives_no_rows_and_too_many_centroids_are_refused(spark,
 
 def test_the_job_equals_its_sql(spark, medium):
     assert_same_table(jobs.vector_clusters(spark, medium).toArrow(), run_corpus_sql(medium, jobs_sql.VECTOR_CLUSTERS))
+
+
+def test_refining_goes_on_from_given_centroids_and_ends_when_they_stand_still(spark):
+    vectors = spark.createDataFrame([(n, [n]) for n in (0, 2, 4, 10, 13)], "vec_id long, vector array<long>")
+    start = np.array([[2], [0], [99]])
+    assert refine_centroids(vectors, start, 1).tolist() == [[7], [0], [99]]
+    assert refine_centroids(vectors, start, 10**6).tolist() == [[11], [2], [99]]
+    assert refine_centroids(vectors.limit(0), start, 10**6).tolist() == start.tolist() == [[2], [0], [99]]

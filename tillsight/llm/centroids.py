@@ -137,15 +137,26 @@ def fit_centroids(vectors: DataFrame, dimensions: int, k: int, passes: int, seed
     points = _whole(vectors, dimensions)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = [row.vector for row in points.orderBy(draw.asc_nulls_last(), "vector").take(k)]
-    centroids = np.array(first, np.int64).reshape(len(first), dimensions)
+    return refine_centroids(points, np.array(first, np.int64).reshape(len(first), dimensions), passes)
 
+
+def refine_centroids(vectors: DataFrame, centroids: np.ndarray, passes: int) -> np.ndarray:
+    """The given centroids after ``passes`` more, so that clusters keep their numbers when a corpus has grown.
+
+    Once a pass moves no centroid, no later one would, and they are left out. Odd rows and empty tables are treated as
+    in ``fit_centroids``; without any vector the centroids stay where they are.
+    """
+    points = _whole(vectors, centroids.shape[1]).select("vector")
     columns = "cluster long, dimension long, members long, total decimal(38,0)"
-    for _ in range(passes if first else 0):
-        sums = points.select("vector").mapInArrow(partial(_cluster_sums, centroids), columns)
+    for _ in range(passes if len(centroids) else 0):
+        sums = points.mapInArrow(partial(_cluster_sums, centroids), columns)
         cells = sums.groupBy("cluster", "dimension").agg(F.sum("members"), F.sum("total")).toArrow()
-        centroids = centroids.copy()
+        moved = centroids.copy()
         for cluster, dimension, members, total in zip(*cells.to_pydict().values()):
-            centroids[cluster, dimension] = int(total) // members
+            moved[cluster, dimension] = int(total) // members
+        if np.array_equal(moved, centroids):
+            break
+        centroids = moved
     return centroids
 
 
