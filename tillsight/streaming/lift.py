@@ -36,12 +36,19 @@ class SupportChanges(BasketChanges):
 
     def changes_of(self, members: DataFrame) -> DataFrame:
         """An invoice becomes a basket with its second item, and only then does its first one count."""
-        size, earlier = F.count("*").alias("size"), F.count_if(~F.col("is_new"))
-        baskets = members.groupBy("invoice").agg(size, (earlier < 2).alias("is_opened")).where(F.col("size") > 1)
-        gained = members.join(baskets, "invoice").where(F.col("is_new") | F.col("is_opened")).select("item_id")
-        opened = baskets.where("is_opened").select(F.lit(None))
-        itself = F.array("item_id")
-        gains = gained.union(opened).groupBy("item_id").count().select(itself, itself, "count", F.lit(None))
+        size, earlier = F.count("*").alias("size"), F.count_if(~F.col("is_new")).alias("earlier")
+        first = F.min_by("item_id", "is_new").alias("first")
+        invoices = materialize(members.groupBy("invoice").agg(size, earlier, first).where(F.col("earlier") < 2))
+        opened = invoices.where(F.col("size") > 1)
+        # Every new item counts, and the invoices correct that for their first one, so no line is joined.
+        steps = (
+            members.where("is_new").select("item_id", F.lit(1).alias("step"))
+            .union(invoices.where((F.col("size") == 1) & (F.col("earlier") == 0)).select("first", F.lit(-1)))
+            .union(opened.where(F.col("earlier") == 1).select("first", F.lit(1)))
+            .union(opened.select(F.lit(None), F.lit(1)))
+        )
+        itself, gained = F.array("item_id"), steps.groupBy("item_id").agg(F.sum("step").alias("gain"))
+        gains = gained.where(F.col("gain") > 0).select(itself, itself, "gain", F.lit(None))
         return super().changes_of(members).union(gains)
 
 

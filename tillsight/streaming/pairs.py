@@ -1,8 +1,9 @@
 """A stream that keeps co-purchase counts current, even when an invoice's lines come in different loads.
 
-It is two queries in a row, since Spark can't follow a join of streams with a running total in one. The first has a
-state row per item of an invoice, and hands on the baskets that gained an item. The second has a state row per pair,
-and updates those that the new items form. So a batch reads and writes what it changes, however long the history is.
+It is two queries in a row, since Spark can't follow one running aggregate with another. The first remembers the
+distinct items of each invoice, and hands on the baskets that gained one. The second keeps the tallies of all pairs in
+shards, and updates those that the new items form. So a batch fetches only the baskets and shards that it changes, and
+no earlier basket is paired up again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tillsight.sources.files import Folder
 from tillsight.sources.scratch import materialize, scratch_scope, temporary_table
 from tillsight.sources.star import Source
 from tillsight.streaming.job import QueryChain, StreamJob
+from tillsight.streaming.tallies import SHARDS, TALLY, running_tallies, stored_tallies, tally_rows
 
 # A basket adds ``change`` to each pair that has one of its ``changing`` items; adding 0 looks a pair's tally up. An
 # oversized basket sends a row for each item, as that item's pair with itself. Only those rows name their invoice, and
@@ -37,7 +39,7 @@ BASKET_CHANGE = "changing array<bigint>, steady array<bigint>, change bigint, in
 class BasketChanges(StreamJob):
     """Writes a folder per batch with what the batch did to its baskets. Repeated lines do nothing."""
 
-    name, output, output_mode = "basket_changes", "_basket_changes", "append"
+    name, output = "basket_changes", "_basket_changes"
     identity = BY_LABEL
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str, max_items: int) -> None:
@@ -52,14 +54,14 @@ class BasketChanges(StreamJob):
     def updates(self, sales: DataFrame) -> DataFrame:
         """A row per item of each invoice that has gained one, and whether it ``is_new``.
 
-        A batch is known by its time stamp. Each grown invoice asks once for its items, which the join finds by key.
+        A batch is known by its time stamp. Repeats are dropped first, so the catalogue bounds an invoice's state.
         """
         this_batch = F.current_timestamp()
         lines = basket_lines(sales).join(self.catalogue, "product_key").select("invoice", "item_id")
         members = lines.dropDuplicates().withColumn("joined", this_batch)
-        grown = members.select("invoice", F.col("joined").alias("asked")).dropDuplicates()
-        answers = members.join(grown, "invoice").where(F.col("asked") == this_batch)
-        return answers.select("invoice", "item_id", (F.col("joined") == F.col("asked")).alias("is_new"))
+        grown = members.groupBy("invoice").agg(F.collect_list(F.struct("item_id", "joined")).alias("members"))
+        items = grown.select("invoice", F.inline("members"))
+        return items.select("invoice", "item_id", (F.col("joined") == this_batch).alias("is_new"))
 
     def changes_of(self, members: DataFrame) -> DataFrame:
         """The rows of ``BASKET_CHANGE`` that one batch of ``updates`` hands on."""
@@ -70,7 +72,7 @@ class BasketChanges(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         draft = f"_draft-{uuid4().hex}"
-        with temporary_table(self.spark, rows) as members:
+        with temporary_table(self.spark, rows) as members, scratch_scope(self.spark):
             self.changes_of(members).write.parquet(f"{self.folder.path}/{draft}")
         self.folder.rename(draft, f"{batch:010d}")
 
@@ -82,7 +84,7 @@ def _basket_changes(members: DataFrame, max_items: int) -> DataFrame:
     """
     is_new, item = F.col("is_new"), F.col("item_id")
     sizes = members.groupBy("invoice").agg(F.count("*").alias("size"), F.count_if(~is_new).alias("earlier_size"))
-    placed = members.join(sizes.where(F.col("size") > max_items), "invoice", "left")
+    placed = members.join(materialize(sizes.where(F.col("size") > max_items)), "invoice", "left")
     fits, fitted = F.col("size").isNull(), F.col("earlier_size") <= max_items
     arrays = placed.where(fits | (fitted & ~is_new)).groupBy("invoice").agg(
         F.collect_list(F.when(is_new | ~fits, item)).alias("changing"),
@@ -114,7 +116,7 @@ class BasketPairs(StreamJob):
     """
 
     name, output = "basket_pairs", "pair_counts"
-    max_items, min_count = MAX_ARRAY_LINES, MIN_SHARED_BASKETS
+    max_items, min_count, shards = MAX_ARRAY_LINES, MIN_SHARED_BASKETS, SHARDS
     first_query, oversized_list = BasketChanges, "_oversized_baskets"
 
     def __init__(self, spark: SparkSession, source: Source, warehouse: str | None = None) -> None:
@@ -131,14 +133,19 @@ class BasketPairs(StreamJob):
 
     def updates(self, baskets: DataFrame) -> DataFrame:
         """The new tallies of the pairs that these changes touch, and the new items of oversized baskets."""
-        partners = F.concat(F.slice("changing", F.col("place") + 2, F.size("changing")), "steady")
-        ones = baskets.select("*", F.posexplode("changing").alias("place", "one"))
-        ends = dict(zip(PAIR, (F.least("one", "other"), F.greatest("one", "other"))))
-        pairs = ones.withColumn("other", F.explode(partners)).withColumns(ends)
-        return pairs.groupBy(*PAIR, "invoice").agg(F.sum("change").alias(COUNT))
+        bounded = baskets.where(F.col("invoice").isNull()).withColumn("changing", F.sort_array("changing"))
+        ones = bounded.select("*", F.posexplode(F.concat("changing", "steady")).alias("place", PAIR[0]))
+        one, place, changing = F.col(PAIR[0]), F.col("place"), F.size("changing")
+        steady = F.filter("steady", lambda other: (other > one) | other.eqNullSafe(one))
+        of_changing = F.concat(F.slice("changing", place + 2, changing), steady)
+        partners = F.when(place < changing, of_changing).otherwise(F.filter("changing", lambda other: other > one))
+        tallies = running_tallies(ones.select(one, partners.alias("partners"), "change"), self.shards)
+        listed = baskets.dropna(subset="invoice").select("changing", "steady", F.array("change"), "invoice")
+        return tallies.unionByName(listed.toDF(*TALLY, "invoice"), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with temporary_table(self.spark, rows) as touched, scratch_scope(self.spark):
+        with temporary_table(self.spark, rows) as arrays, scratch_scope(self.spark):
+            touched = tally_rows(arrays)
             joined = touched.dropna(subset="invoice")
             listed = joined.select("invoice", PAIR[0], F.lit(batch).cast("long"))
             oversized = self.oversized.append(listed.toDF("invoice", "item_id", "batch"), batch).read()
@@ -149,21 +156,21 @@ class BasketPairs(StreamJob):
             self.keep(counts.where(F.col(COUNT) >= self.min_count), touched, batch)
 
     def keep(self, frequent: DataFrame, touched: DataFrame, batch: int) -> None:
-        """Merge the ``frequent`` pairs that a batch has changed. ``touched`` has all the state rows that it updated."""
+        """Merge the ``frequent`` pairs that a batch has changed. ``touched`` has all the tallies that it updated."""
         self.table.merge(label_pairs(frequent, self.changes.catalogue), ["product_a", "product_b"], batch)
 
     def _candidates(self, changed: DataFrame, oversized: DataFrame, unpaired: DataFrame, batch: int) -> DataFrame:
-        """The tallies of all pairs whose count may have risen, and whether each ``is_changed`` for certain.
+        """The tallies of all pairs that may be frequent and have risen, and whether each ``is_changed`` for certain.
 
         ``unpaired`` names the invoices that grew without looking up their new pairs.
         """
-        sources = [changed]
+        is_frequent, liftable = F.col(COUNT) >= self.min_count, materialize(oversized.select("item_id").distinct())
+        sources = [changed.where(is_frequent).unionByName(_among(changed.where(~is_frequent), liftable))]
         if not unpaired.isEmpty():
             items = materialize(restrict_to_keys(oversized, unpaired, "invoice").select("item_id").distinct())
             if batch:
                 state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch - 1)
-                earlier = _tallies(state.select("key.*", "value.*").toDF(*PAIR, "invoice", COUNT))
-                sources.append(reduce(lambda pairs, end: restrict_to_keys(pairs, items.toDF(end), end), PAIR, earlier))
+                sources.append(_among(_tallies(stored_tallies(state)), items))
             members = materialize(restrict_to_keys(oversized, items, "item_id").drop("batch"))
             sources.append(frequent_pairs(changed.limit(0), self.min_count, members).withColumn(COUNT, F.lit(0)))
         ranked = (pairs.withColumn("source", F.lit(number)) for number, pairs in enumerate(sources))
@@ -171,9 +178,14 @@ class BasketPairs(StreamJob):
         return materialize(reduce(DataFrame.unionByName, ranked).groupBy(*PAIR).agg(*first))
 
 
-def _tallies(state_rows: DataFrame) -> DataFrame:
-    """The state rows that count two different items."""
-    return state_rows.where(F.col(PAIR[0]) < F.col(PAIR[1])).drop("invoice")
+def _tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies that count two different items."""
+    return tallies.where(F.col(PAIR[0]) < F.col(PAIR[1])).drop("invoice")
+
+
+def _among(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs that have both ends among the items."""
+    return reduce(lambda kept, end: restrict_to_keys(kept, items.toDF(end), end), PAIR, pairs)
 
 
 def _with_oversized(candidates: DataFrame, oversized: DataFrame, batch: int) -> DataFrame:
