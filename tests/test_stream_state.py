@@ -1,9 +1,11 @@
 """The basket streams keep a state row per shard of pairs, not per pair."""
 
-from tests.support import measured, star_of, tuples
-from tests.test_pair_stream import baskets
+from tests.support import measured, sale, star_of, tuples
+from tests.test_pair_stream import baskets, brute_force
+from tillsight.streaming import tallies
 from tillsight.streaming.job import SALES
 from tillsight.streaming.lift import BasketLift
+from tillsight.streaming.pairs import BasketPairs
 
 LINES = baskets({"wide": range(120), **{number: [0, 1] for number in range(9)}})
 
@@ -14,3 +16,15 @@ def test_the_lift_stream_updates_state_in_proportion_to_lines(spark, warehouse,
         inbox.deliver(SALES, LINES).run(job)
     assert tuples(job.result(), "co_occurrence_count", "support_a", "support_ab", "lift") == [(10, 1, 1, 1)]
     assert 0 < work["number of updated state rows"] < 3 * len(LINES)
+
+
+def test_the_pair_stream_counts_extreme_keys_exactly_in_one_shard(spark, warehouse, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(tallies, "PAIRS_PER_FOLD", 10)
+    first = baskets({"wide": [*range(40), -(2**63), 2**63 - 1], "narrow": [2**63 - 2, 2**63 - 1]})
+    late = [sale(invoice="wide", product=2**63 - 2), sale(invoice="narrow", product=0), first[0]]
+    job = BasketPairs(spark, star_of(spark, first), warehouse.root)
+    job.min_count, job.shards = 2, 1
+    with measured(spark, tmp_path) as work:
+        inbox.deliver(SALES, first).run(job)
+    assert 0 < work["number of updated state rows"] < 2 * len(first)
+    assert tuples(inbox.deliver(SALES, late).run(job).result()) == brute_force(first + late, 2) != []
