@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from tillsight.models.customer_outlook import with_cutoff
 from tillsight.operators.baskets import build_baskets, directed_rules, pair_metrics
 from tillsight.operators.joins import star_inner
+from tillsight.operators.links import OWNED, strongest_links
 from tillsight.operators.pairing import COUNT
 from tillsight.operators.ranking import numbered, top_per_group
 from tillsight.sources.scratch import materialize
 
 LIST_LENGTH = 10
-DEEPENING = 4
 BEST_SELLERS = 100
 MOMENTUM_DAYS = 120
 
-OWNED = ["customer_key", "product_key"]
-
 
 def purchase_history(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Each listed customer and product with their ``first_bought`` and latest ``date_key``, and the ``cutoff``."""
@@ -69,36 +67,13 @@ def product_companions(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_links(owned: DataFrame, links: DataFrame, n: int) -> DataFrame:
-    """Each customer's ``n`` unowned products with the highest ``score`` on a link from an owned one.
-
-    The result is that of trying every link, which would nearly pair all customers with all products. Instead each
-    owned product's links are read best first, in ever longer stretches, and only for as long as the last one read
-    still beats the customer's n-th best (the threshold algorithm of Fagin, Lotem and Naor, 2003).
-    """
-    ranked = materialize(numbered(links, ["product_key"], [F.desc("score"), "companion"], "place"))
-    best_first = [F.desc("score"), "product_key"]
-    reading, best, first, last = owned.select(*OWNED), None, 1, n
-    while best is None or not reading.isEmpty():
-        stretch = reading.join(ranked.where(F.col("place").between(first, last)), "product_key")
-        offers = stretch.select("customer_key", F.col("companion").alias("product_key"), "score")
-        scored = (offers if best is None else offers.union(best)).groupBy(*OWNED).agg(F.max("score").alias("score"))
-        unowned = scored.join(owned, OWNED, "left_anti")
-        best = materialize(top_per_group(unowned, ["customer_key"], best_first, n, "place").drop("place"))
-        bars = best.groupBy("customer_key").agg(F.when(F.count("*") == n, F.min("score")).alias("bar"))
-        ends = reading.join(ranked.where(F.col("place") == last), "product_key").join(bars, "customer_key", "left")
-        reading = materialize(ends.where(F.col("bar").isNull() | (F.col("score") >= F.col("bar"))).select(*OWNED))
-        first, last = last + 1, last * DEEPENING
-    return best
-
-
 def recommend(owned: DataFrame, companions: DataFrame, popular: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Each customer's ``n`` best unowned products, with ``list_rank``."""
     momentum = owned.groupBy(F.col("product_key").alias("companion")).agg(F.count_if("lately").alias("new_buyers"))
     score = (F.col("affinity") * (F.col("new_buyers") + 0.5)).alias("score")
-    links = materialize(companions.join(momentum, "companion").select("product_key", "companion", score))
+    links = companions.join(materialize(momentum), "companion").select("product_key", "companion", score)
     candidates = (
-        _strongest_links(owned, links, n)
+        strongest_links(owned, links, n)
         .unionByName(popular, allowMissingColumns=True)
         .groupBy(*OWNED)
         .agg(F.max("score").alias("score"), F.min("list_rank").alias("popular_rank"))

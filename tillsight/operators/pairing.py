@@ -1,6 +1,7 @@
 """Exact counts of items that occur together, without ever pairing up a huge basket.
 
-A basket of bounded size is an array, and its pairs are counted on the map side. Larger baskets stay one row
+A basket of bounded size is an array. Each of its items is sent on with the list of those after it, so pairs are
+formed, counted and mostly dropped in the task that receives their first item. Larger baskets stay one row
 per item. Those that matter most for cost, each item's largest, are never expanded: they are only looked up for
 pairs that other baskets have already put forward.
 """
@@ -19,13 +20,20 @@ PAIR = ["item_id_a", "item_id_b"]
 COUNT = "co_occurrence_count"
 TILE_SIDE = 256
 MAX_SET_ASIDE = 32
+# What a task holds in memory: a counter for each pair that it counts, and a number for each that it lists.
+PAIRS_COUNTED_PER_TASK, PAIRS_LISTED_PER_TASK = 2_000_000, 16_000_000
 
 
-def array_pairs(baskets: DataFrame) -> DataFrame:
-    """A row per two items of each sorted, bounded ``items`` array, the smaller id first."""
+def _partner_lists(baskets: DataFrame) -> DataFrame:
+    """Each item of the sorted ``items`` arrays, as ``item_id_a``, with the ``partners`` that follow it."""
     firsts = baskets.select("items", F.posexplode("items").alias("place", "item_id_a"))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return firsts.select("item_id_a", F.explode(later).alias("item_id_b"))
+    return firsts.where(F.col("place") + 1 < F.size("items")).select("item_id_a", later.alias("partners"))
+
+
+def array_pairs(baskets: DataFrame) -> DataFrame:
+    """A row per two items of each sorted, bounded ``items`` array, the smaller id first."""
+    return _partner_lists(baskets).select("item_id_a", F.explode("partners").alias("item_id_b"))
 
 
 def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, side: int = TILE_SIDE) -> DataFrame:
@@ -75,17 +83,52 @@ def frequent_pairs(tallies: DataFrame, min_count: int, oversized: DataFrame | No
     Chaudhuri, Ganti and Kaushik, 2006).
     """
     if oversized is not None:
-        sizes = materialize(oversized.groupBy("invoice").agg(F.count("*").alias("size")))
-        largest_first, how_many = [F.desc("size"), "invoice"], min(min_count - 1, MAX_SET_ASIDE)
-        aside = top_per_group(oversized.join(sizes, "invoice"), ["item_id"], largest_first, how_many, "place")
-        aside = materialize(aside.select("invoice", "item_id"))
-        rest = materialize(oversized.join(aside, ["invoice", "item_id"], "left_anti"))
+        aside, rest = _set_aside(oversized, min_count)
         if not rest.isEmpty():
             tallies = tallies.unionByName(counted_once(tiled_pairs(rest, ["invoice"], "item_id")))
         tallies = _with_baskets_set_aside(_summed(tallies), aside, rest, min_count)
     return _summed(tallies).where(F.col(COUNT) >= min_count)
 
 
+def frequent_basket_pairs(baskets: DataFrame, min_count: int, oversized: DataFrame | None = None) -> DataFrame:
+    """``frequent_pairs`` from stored, sorted ``items`` arrays, whose pairs are never shuffled one by one."""
+    if oversized is None:
+        return _counted_by_item(baskets).where(F.col(COUNT) >= min_count)
+    aside, rest = _set_aside(oversized, min_count)
+    tiled = None if rest.isEmpty() else materialize(_summed(counted_once(tiled_pairs(rest, ["invoice"], "item_id"))))
+    tallies = _with_baskets_set_aside(_counted_by_item(baskets, tiled), aside, rest, min_count)
+    return _summed(tallies).where(F.col(COUNT) >= min_count)
+
+
+def _counted_by_item(baskets: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """The count of every pair in the baskets and any further ``tallies``, in as many tasks as that many pairs need.
+
+    In a large catalogue few pairs recur within a task, so counting them before the shuffle would only spill.
+    """
+    size = F.size("items").cast("long")
+    extent = baskets.agg(F.sum(size * (size - 1)), F.min(F.array_min("items")), F.max(F.array_max("items")))
+    both_ways, least, greatest = (value or 0 for value in extent.first())
+    pairs, cores = both_ways // 2, baskets.sparkSession.sparkContext.defaultParallelism
+    narrowest = "array<int>" if -(2**31) <= least and greatest < 2**31 else "array<bigint>"
+    shares = baskets.select(F.col("items").cast(narrowest)).repartition(max(cores, pairs // PAIRS_LISTED_PER_TASK))
+    lists, count = _partner_lists(shares).withColumn("item_id_a", F.col("item_id_a").cast("long")), F.lit(1)
+    partners = F.col("partners").cast("array<bigint>")
+    if tallies is not None:
+        lists, pairs = lists.unionByName(tallies, allowMissingColumns=True), pairs + tallies.count()
+        partners, count = F.coalesce(partners, F.array("item_id_b")), F.coalesce(COUNT, count)
+    gathered = lists.repartition(max(cores, pairs // PAIRS_COUNTED_PER_TASK), "item_id_a")
+    return _summed(gathered.select("item_id_a", F.explode(partners).alias("item_id_b"), count.alias(COUNT)))
+
+
+def _set_aside(oversized: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of each item's few largest baskets, and all the other rows."""
+    sizes = materialize(oversized.groupBy("invoice").agg(F.count("*").alias("size")))
+    largest_first, how_many = [F.desc("size"), "invoice"], min(min_count - 1, MAX_SET_ASIDE)
+    aside = top_per_group(oversized.join(sizes, "invoice"), ["item_id"], largest_first, how_many, "place")
+    aside = materialize(aside.select("invoice", "item_id"))
+    return aside, materialize(oversized.join(aside, ["invoice", "item_id"], "left_anti"))
+
+
 def _with_baskets_set_aside(counts: DataFrame, aside: DataFrame, rest: DataFrame, min_count: int) -> DataFrame:
     """Complete tallies for the pairs that the baskets set aside could lift to the threshold.
 
