@@ -16,6 +16,7 @@ from tillsight.sources.scratch import materialize
 
 LINE_COLUMNS = list(EXPORT_HEADINGS.values())
 REQUIRED_FIELDS = ("stock_code", "quantity", "invoice_date", "price")
+SIEVE_CELLS = 2**23
 
 # One field and its comma: quoted with inner quotes doubled, or free of quotes. Possessive repeats keep the
 # match linear and off the stack however long a description is.
@@ -71,6 +72,21 @@ def mark_redeliveries(staging: DataFrame, arrival: str = "loaded_at") -> DataFra
     return marked.select(*staging.columns, late.alias("is_redelivery"))
 
 
+def store_marked_redeliveries(staging: DataFrame, arrival: str = "loaded_at") -> DataFrame:
+    """``mark_redeliveries`` as a stored table, shuffling only the lines that could have come more than once.
+
+    Equal lines share their invoice and time of sale, and so the cell that those hash to. A cell whose lines all arrived
+    together holds no redelivery. The other cells, of which there is a bounded number, are broadcast, and their lines
+    are compared in full.
+    """
+    cell = F.pmod(F.xxhash64("invoice", "invoice_date"), F.lit(SIEVE_CELLS))
+    cells = staging.groupBy(cell.alias("cell")).agg((F.min(arrival) < F.max(arrival)).alias("is_mixed"))
+    sieved = staging.join(F.broadcast(cells.where("is_mixed").select("cell")), cell == F.col("cell"), "left")
+    sieved = materialize(sieved.select(*staging.columns, F.col("cell").isNotNull().alias("is_doubtful")))
+    compared = materialize(mark_redeliveries(sieved.where("is_doubtful").drop("is_doubtful"), arrival))
+    return compared.union(sieved.where(~F.col("is_doubtful")).select(*staging.columns, F.lit(False)))
+
+
 def mark_recent_redeliveries(staging: DataFrame, is_recent: Column, arrival: str = "loaded_at") -> DataFrame:
     """``mark_redeliveries`` for the recent rows only. Older rows are searched for their lines, not grouped.
 
@@ -122,12 +138,15 @@ class KeyLookups:
         return cls(*run_together(customers.sparkSession, *(partial(materialize, lookup) for lookup in lookups)))
 
     def resolve(self, lines: DataFrame) -> DataFrame:
-        """Staged lines, batch or streaming, with the fact columns added. A key without a match is null."""
+        """Staged lines, batch or streaming, with the fact columns added. A key without a match is null.
+
+        Customers come before products, since an invoice's lines compress well for as long as they stay together.
+        """
         return (
-            lines.join(broadcast_if_small(self.stores), "country", "left")
-            .join(self.products, "stock_code", "left")
+            lines.withColumns(fact_values())
+            .join(broadcast_if_small(self.stores), "country", "left")
             .join(self.customers, "customer_id", "left")
-            .withColumns(fact_values())
+            .join(self.products, "stock_code", "left")
         )
 
 

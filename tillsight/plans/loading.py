@@ -119,7 +119,7 @@ def star_schema_build(spark: SparkSession, source: Source, warehouse: str | None
     are checked and then replace the warehouse's ``star`` together. That folder can be any job's source.
     """
     staged = open_star(spark, source).staging
-    marked = materialize(staging.mark_redeliveries(staged).withColumn("reason", staging.set_aside_reason()))
+    marked = staging.store_marked_redeliveries(staged).withColumn("reason", staging.set_aside_reason())
     kept = marked.where(F.col("reason").isNull())
 
     members = dimensions.dimension_members(kept)
