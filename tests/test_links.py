@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, measured, tuples
 from tillsight.models import recommendations
+from tillsight.operators.baskets import best_offers
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -18,3 +19,15 @@ def test_links_below_a_full_list_are_not_shuffled(spark, tmp_path):
         lists = recommendations.recommend(owned, companions, no_best_sellers, n)
     assert tuples(lists) == [(customer, place, place) for customer in range(customers) for place in range(1, n + 1)]
     assert 0 < work["shuffle records written"] < 4 * customers * n
+
+
+def test_weak_rules_are_not_sent_to_every_owner_and_ties_go_by_label(spark, tmp_path):
+    customers = 500
+    owned = spark.range(customers).selectExpr("id AS customer_key", "0L AS item_id")
+    rules = spark.range(1, 21).selectExpr("0L AS item_id_a", "id AS item_id_b", "1 / ceil(id / 2) AS confidence")
+    items = spark.range(21).selectExpr("id AS item_id", "string(99 - id) AS item")
+    with configured(spark, WITHOUT_BROADCASTS), measured(spark, tmp_path) as work:
+        offers = tuples(best_offers(owned, rules, items, offers=3))
+    best = [(1, "97", 1.0), (2, "98", 1.0), (3, "95", 0.5)]
+    assert offers == [(customer, *offer) for customer in range(customers) for offer in best]
+    assert work["shuffle records written"] < 24 * customers
