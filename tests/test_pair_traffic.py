@@ -7,7 +7,7 @@ import pytest
 from tests.support import measured, star_of, tuples
 from tests.test_baskets import baskets_of, sales_of, subset_counts
 from tillsight.operators import baskets, pairing
-from tillsight.plans import affinity
+from tillsight.plans import affinity, tuning
 
 LINES = sales_of([range(400), *[[0, 1]] * 9, *[[2, 3]] * 9, *[[4, 5]] * 9])
 
@@ -30,3 +30,9 @@ def test_counts_are_exact_in_many_tasks_and_beyond_32_bit_keys(spark, monkeypatc
     contents = [[1, 2, extreme], [2, extreme], [0, 1, 2, 3, extreme]]
     counts = baskets.pair_counts(baskets_of(spark, contents, max_lines=10), min_count=1)
     assert {(a, b): count for a, b, count in tuples(counts)} == subset_counts(contents)
+
+
+def test_both_runs_of_a_settings_trial_shuffle_few_rows(spark, tmp_path):
+    with few_rows_shuffled(spark, tmp_path):
+        report = tuning.settings_impact_report(spark, star_of(spark, LINES)).where("metric LIKE '%pairs'")
+        assert tuples(report.groupBy().sum("default_value", "tuned_value")) == [(3, 3)]
