@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.functions.text import staging_customer_id
-from tillsight.operators.joins import identified_sales
+from tillsight.operators.joins import broadcast_if_small, identified_sales
 from tillsight.schemas import ensure_column
+from tillsight.session import run_together
 from tillsight.sources.scratch import materialize
 
 STAGED_SALE = ["customer_id", "stock_code", "date_key", "is_return"]
 KEYED_SALE = ["customer_key", "product_key", "date_key", "is_return"]
+LINES_PER_LANE = 500
+
+_VISIT = ["leading_customer", "date_key", "is_return", "visit_lane"]
 
 
 def _staged_ids(customers: DataFrame) -> DataFrame:
@@ -26,9 +31,13 @@ def _staged_sales(staging: DataFrame) -> DataFrame:
     return sales.select(*STAGED_SALE, "invoice").dropna(subset=STAGED_SALE)
 
 
+def _greatest_invoices(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*sales.drop("invoice").columns).agg(F.max("invoice").alias("staged_invoice"))
+
+
 def staging_invoice_map(staging: DataFrame) -> DataFrame:
     """The greatest invoice, in text order, per staged customer id, stock code, day and return flag."""
-    return _staged_sales(staging).groupBy(*STAGED_SALE).agg(F.max("invoice").alias("staged_invoice"))
+    return _greatest_invoices(_staged_sales(staging))
 
 
 def backfill_invoices(sales: DataFrame, staging: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -56,6 +65,81 @@ def apply_invoice_map(sales: DataFrame, invoice_map: DataFrame, customers: DataF
     )
 
 
+def _leaders(dimension: DataFrame, natural_key: str, key: str, leader: str) -> tuple[DataFrame, DataFrame]:
+    """The least key of each natural key, as its ``leader``, and the other keys with their leaders."""
+    leaders = materialize(dimension.groupBy(natural_key).agg(F.min(key).alias(leader)))
+    followers = dimension.join(leaders, natural_key).where(F.col(key) != F.col(leader))
+    return leaders, materialize(followers.select(key, leader))
+
+
+def _in_lanes(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the ``visit_lane``, which divides a customer's crowded day by product and is 0 on any other."""
+    lane = F.pmod(F.xxhash64("leading_product"), F.coalesce("visit_lanes", F.lit(1)))
+    laned = rows.join(broadcast_if_small(crowded), ["leading_customer", "date_key"], "left")
+    return laned.withColumn("visit_lane", lane)
+
+
+@dataclass(frozen=True)
+class KeyedInvoiceMap:
+    """``staging_invoice_map`` stored by dimension keys, for facts that are matched more than once.
+
+    Fact rows then need one shuffle instead of three, and it keeps a customer's day together, which compresses well.
+    ``visits`` has a row per customer, day, return flag and lane, with its products and their invoices, or the one
+    invoice that they share. Keys with the same id or code go by the least of them, so no staged line is multiplied.
+    ``days`` has the ``date_key`` of every staged sale, whether or not the dimensions know it.
+    """
+
+    days: DataFrame
+    visits: DataFrame
+    crowded: DataFrame
+    following_customers: DataFrame
+    following_products: DataFrame
+
+    @classmethod
+    def of(cls, staging: DataFrame, customers: DataFrame, products: DataFrame) -> KeyedInvoiceMap:
+        """Build and store the map."""
+        sales = _staged_sales(staging)
+        (ids, following_customers), (codes, following_products), days = run_together(
+            staging.sparkSession,
+            lambda: _leaders(_staged_ids(customers), "customer_id", "customer_key", "leading_customer"),
+            lambda: _leaders(products, "stock_code", "product_key", "leading_product"),
+            lambda: materialize(sales.groupBy("customer_id", "date_key").count()),
+        )
+        lanes = F.ceil(F.col("count") / LINES_PER_LANE).alias("visit_lanes")
+        crowded = days.where(F.col("count") > LINES_PER_LANE).join(ids, "customer_id")
+        crowded = materialize(crowded.select("leading_customer", "date_key", lanes))
+        keyed = sales.join(codes, "stock_code").drop("stock_code").join(ids, "customer_id")
+        entries = _in_lanes(_greatest_invoices(keyed), crowded)
+        # The join has left the rows in partitions of the id, so grouping by it as well saves a shuffle.
+        visits = entries.groupBy("customer_id", *_VISIT).agg(
+            F.collect_list(F.struct("leading_product", "staged_invoice")).alias("entries")
+        )
+        each, distinct = F.col("entries.staged_invoice"), F.array_distinct("entries.staged_invoice")
+        numbers = F.when(F.size(distinct) == 1, distinct).otherwise(each)
+        visits = visits.select(*_VISIT, "entries.leading_product", numbers)
+        visits = materialize(visits.toDF(*_VISIT, "staged_products", "staged_invoices"))
+        return cls(days, visits, crowded, following_customers, following_products)
+
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """The rows that ``backfill_invoices`` gives for these facts."""
+        sales = ensure_column(sales, "invoice").drop("matched")
+        anonymous = sales.where(F.col("customer_key").isNull()).withColumn("matched", F.lit(False))
+        led = identified_sales(sales)
+        for followers in (self.following_customers, self.following_products):
+            key, leader = followers.columns
+            led = led.join(broadcast_if_small(followers), key, "left").withColumn(leader, F.coalesce(leader, key))
+        place = F.array_position("staged_products", F.col("leading_product")).cast("int")
+        matched = F.coalesce(place > 0, F.lit(False))
+        staged_invoice = F.get("staged_invoices", F.least(place, F.size("staged_invoices")) - 1)
+        return (
+            _in_lanes(led, self.crowded)
+            .join(self.visits, _VISIT, "left")
+            .withColumn("invoice", F.when(matched, staged_invoice).otherwise(F.col("invoice")))
+            .select("invoice", *sales.drop("invoice").columns, matched.alias("matched"))
+            .unionByName(anonymous)
+        )
+
+
 def backfill_collisions(sales: DataFrame, staging: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The sales for which staging has several invoices, and the fact rows that the backfill would overwrite."""
     collisions = (

@@ -98,17 +98,15 @@ def stored_invoice_backfill(
     the matched rows and the months written.
     """
     star, facts = open_star(spark, source), monthly_table(Warehouse(spark, warehouse), table, like="fact_sales")
-    invoice_map = materialize(invoices.staging_invoice_map(star.staging))
+    invoice_map = invoices.KeyedInvoiceMap.of(star.staging, star.customers, star.products)
     facts.add_column("invoice", "string")
 
-    def filled(rows: DataFrame) -> DataFrame:
-        return invoices.apply_invoice_map(rows, invoice_map, star.customers, star.products)
-
-    staged = facts.read_months(listed_months(invoice_map, facts.month)).withColumn("old_invoice", F.col("invoice"))
+    staged = facts.read_months(listed_months(invoice_map.days, facts.month))
+    filled = invoice_map.apply(staged.withColumn("old_invoice", F.col("invoice")))
     changes = F.count_if(~F.col("invoice").eqNullSafe(F.col("old_invoice"))).alias("changed_rows")
-    report = materialize(filled(staged).groupBy(facts.month).agg(F.count_if("matched").alias("matched_rows"), changes))
+    report = materialize(filled.groupBy(facts.month).agg(F.count_if("matched").alias("matched_rows"), changes))
     due = listed_months(report.where(F.col("changed_rows") > 0))
-    written = facts.replace_months(filled(facts.read_months(due)).select(facts.columns), due)
+    written = facts.replace_months(invoice_map.apply(facts.read_months(due)).select(facts.columns), due)
     facts.annotate(matched_rows=report.agg(total("matched_rows")).first()[0], rewritten_months=written)
     return report.withColumn("rewritten", F.col(MONTH).isin(written))
 
