@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, measured, sale, staged, star_of, tuples
 from tillsight.operators import invoices
-from tillsight.plans import quality, stored_facts
+from tillsight.plans import catch_up, quality, stored_facts
 from tillsight.sources.monthly import monthly_table
 
 COPIES = 5000
@@ -45,3 +45,12 @@ def test_stored_facts_move_once_to_be_compared_and_twice_to_be_rewritten(spark,
         report = stored_facts.stored_invoice_backfill(spark, star, warehouse.root)
     assert tuples(report) == [("2021-01", COPIES, COPIES, True)]
     assert work["shuffle records written"] < 3.1 * COPIES
+
+
+def test_catching_up_moves_the_facts_no_more_often(spark, warehouse, tmp_path):
+    star = many_copies(warehouse)
+    monthly_table(warehouse, catch_up.STAGING).append(star.staging)
+    with configured(spark, WITHOUT_BROADCASTS), measured(spark, tmp_path) as work:
+        report = catch_up.invoice_backfill_catch_up(spark, star, warehouse.root)
+    assert tuples(report) == [("2021-01", COPIES, COPIES, True)]
+    assert work["shuffle records written"] < 3.1 * COPIES
