@@ -36,3 +36,9 @@ def test_both_runs_of_a_settings_trial_shuffle_few_rows(spark, tmp_path):
     with few_rows_shuffled(spark, tmp_path):
         report = tuning.settings_impact_report(spark, star_of(spark, LINES)).where("metric LIKE '%pairs'")
         assert tuples(report.groupBy().sum("default_value", "tuned_value")) == [(3, 3)]
+
+
+def test_centrality_shuffles_few_rows(spark, tmp_path):
+    with few_rows_shuffled(spark, tmp_path):
+        scores = [row.score for row in affinity.product_centrality(spark, star_of(spark, LINES)).collect()]
+    assert scores == pytest.approx([1 / 6] * 6)
