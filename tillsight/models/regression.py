@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.scratch import cached
+from tillsight.sources.scratch import temporary_table
 from tillsight.sources.warehouse import StoredModel
 
 log = logging.getLogger(__name__)
@@ -28,14 +28,16 @@ def fit_and_predict(
     """Train on ``label``, store the model, and add the stored model's ``prediction`` to the scoring rows.
 
     Labels that never vary leave nothing to learn. The stored model then predicts that label, or null without any.
+    The passes read plain columns from Parquet, a split to a task. Cached vectors would be several times as large.
     """
-    with cached(with_features(training, features).select("features", "label")) as examples:
+    with temporary_table(training.sparkSession, training.select(*features, "label")) as examples:
         least, greatest = examples.agg(F.min("label"), F.max("label")).first()
         if least == greatest:
             log.warning("%s: nothing to learn from, so the model always predicts %s", store.path, least)
             constant = "NULL" if least is None else least
             model = SQLTransformer(statement=f"SELECT *, double({constant}) AS prediction FROM __THIS__")
         else:
-            model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-4).fit(examples)
+            regression = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-4)
+            model = regression.fit(with_features(examples, features))
     stored = store.save(PipelineModel([model])).load(PipelineModel)
     return stored.transform(with_features(scoring, features)).drop("features")
