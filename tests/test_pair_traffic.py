@@ -42,3 +42,9 @@ def test_centrality_shuffles_few_rows(spark, tmp_path):
     with few_rows_shuffled(spark, tmp_path):
         scores = [row.score for row in affinity.product_centrality(spark, star_of(spark, LINES)).collect()]
     assert scores == pytest.approx([1 / 6] * 6)
+
+
+def test_communities_shuffle_few_rows(spark, tmp_path):
+    with few_rows_shuffled(spark, tmp_path):
+        ranges = tuples(affinity.product_communities(spark, star_of(spark, LINES)), "item", "links")
+    assert ranges == [(f"1000{key} - ARTICLE {key}", 1) for key in range(6)]
