@@ -28,3 +28,19 @@ def test_the_pair_stream_counts_extreme_keys_exactly_in_one_shard(spark, warehou
         inbox.deliver(SALES, first).run(job)
     assert 0 < work["number of updated state rows"] < 2 * len(first)
     assert tuples(inbox.deliver(SALES, late).run(job).result()) == brute_force(first + late, 2) != []
+
+
+def test_state_rows_follow_neither_lines_nor_pairs_and_rare_pairs_stay_in_the_state(spark, warehouse, inbox, tmp_path):
+    class Watched(BasketPairs):
+        shards = 4
+
+        def keep(self, frequent, touched, batch):
+            handed_on.append(touched.count())
+            super().keep(frequent, touched, batch)
+
+    job, handed_on = Watched(spark, star_of(spark, LINES), warehouse.root), []
+    with measured(spark, tmp_path) as work:
+        inbox.deliver(SALES, LINES).run(job)
+    assert tuples(job.result()) == brute_force(LINES, 10) and handed_on == [1]
+    ten_invoices_and_four_shards = 14
+    assert 0 < work["number of updated state rows"] <= ten_invoices_and_four_shards

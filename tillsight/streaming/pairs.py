@@ -1,9 +1,9 @@
 """A stream that keeps co-purchase counts current, even when an invoice's lines come in different loads.
 
 It is two queries in a row, since Spark can't follow one running aggregate with another. The first remembers the
-distinct items of each invoice, and hands on the baskets that gained one. The second keeps the tallies of all pairs in
-shards, and updates those that the new items form. So a batch fetches only the baskets and shards that it changes, and
-no earlier basket is paired up again.
+distinct items of each invoice, and hands on the baskets that gained one. The second keeps the tallies of all pairs, and
+updates those that the new items form. Both keep their state in shards, of which a batch fetches only those that it
+touches, and no earlier basket is paired up again.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from tillsight.operators.pairing import COUNT, PAIR, frequent_pairs
 from tillsight.sources.files import Folder
 from tillsight.sources.scratch import materialize, scratch_scope, temporary_table
 from tillsight.sources.star import Source
+from tillsight.streaming.basket_items import grown_baskets
 from tillsight.streaming.job import QueryChain, StreamJob
 from tillsight.streaming.tallies import SHARDS, TALLY, running_tallies, stored_tallies, tally_rows
 
@@ -52,16 +53,8 @@ class BasketChanges(StreamJob):
         return item_catalogue(self.star.products, self.identity)
 
     def updates(self, sales: DataFrame) -> DataFrame:
-        """A row per item of each invoice that has gained one, and whether it ``is_new``.
-
-        A batch is known by its time stamp. Repeats are dropped first, so the catalogue bounds an invoice's state.
-        """
-        this_batch = F.current_timestamp()
-        lines = basket_lines(sales).join(self.catalogue, "product_key").select("invoice", "item_id")
-        members = lines.dropDuplicates().withColumn("joined", this_batch)
-        grown = members.groupBy("invoice").agg(F.collect_list(F.struct("item_id", "joined")).alias("members"))
-        items = grown.select("invoice", F.inline("members"))
-        return items.select("invoice", "item_id", (F.col("joined") == this_batch).alias("is_new"))
+        """A row per item of each invoice that has gained one, and whether it ``is_new``."""
+        return grown_baskets(basket_lines(sales).join(self.catalogue, "product_key"))
 
     def changes_of(self, members: DataFrame) -> DataFrame:
         """The rows of ``BASKET_CHANGE`` that one batch of ``updates`` hands on."""
@@ -132,15 +125,17 @@ class BasketPairs(StreamJob):
         return QueryChain(first, self.follow([self.open_feed(self.changes.folder.path, BASKET_CHANGE)], trigger))
 
     def updates(self, baskets: DataFrame) -> DataFrame:
-        """The new tallies of the pairs that these changes touch, and the new items of oversized baskets."""
+        """The new tallies of the touched pairs that can be frequent, and the new items of oversized baskets."""
         bounded = baskets.where(F.col("invoice").isNull()).withColumn("changing", F.sort_array("changing"))
         ones = bounded.select("*", F.posexplode(F.concat("changing", "steady")).alias("place", PAIR[0]))
         one, place, changing = F.col(PAIR[0]), F.col("place"), F.size("changing")
         steady = F.filter("steady", lambda other: (other > one) | other.eqNullSafe(one))
         of_changing = F.concat(F.slice("changing", place + 2, changing), steady)
         partners = F.when(place < changing, of_changing).otherwise(F.filter("changing", lambda other: other > one))
-        tallies = running_tallies(ones.select(one, partners.alias("partners"), "change"), self.shards)
+        lists = ones.select(one, partners.alias("partners"), "change")
         listed = baskets.dropna(subset="invoice").select("changing", "steady", F.array("change"), "invoice")
+        liftable = listed.select(F.explode("changing").alias(PAIR[0]))
+        tallies = running_tallies(lists, self.min_count, liftable, self.shards)
         return tallies.unionByName(listed.toDF(*TALLY, "invoice"), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:

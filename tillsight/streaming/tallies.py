@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillsight.functions.pair_arrays import folded_into, packed, unpacked
 from tillsight.operators.pairing import COUNT, PAIR
 from tillsight.session import ship_with_tasks
 
@@ -29,57 +30,47 @@ PAIRS_PER_ROW = 128
 PAIRS_PER_FOLD = 1_000_000
 
 
-def _packed(tallies: np.ndarray) -> tuple[int, bytes]:
-    return tallies.nbytes, pa.compress(tallies.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(size: int, packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, size, "zstd"), np.int64).reshape(len(TALLY), -1)
+def _update_shard(shard: int, lists: Iterator[pd.DataFrame], state: GroupState, floor: int) -> Iterator[pd.DataFrame]:
+    """Add a batch's changes to a shard. A fourth row marks the pairs that they touch."""
+    stored = unpacked(*state.get[:2]) if state.exists else np.empty((len(TALLY), 0), np.int64)
+    watched = [np.frombuffer(state.get[2] if state.exists else b"", np.int64)]
 
+    def changed_pairs(rows: pd.DataFrame) -> np.ndarray:
+        items, changes, lengths = (rows[name].to_numpy() for name in (PAIR[0], "change", "length"))
+        watched.append(items[lengths == 0])
+        partners = np.concatenate(rows["partners"].to_numpy())
+        return np.stack([items.repeat(lengths), partners, changes.repeat(lengths), np.ones_like(partners)])
 
-def _folded(pieces: list[np.ndarray]) -> np.ndarray:
-    """A column per pair, in order. The first two rows name the pair, and the others are summed."""
-    columns = np.hstack(pieces)
-    columns = columns.take(np.lexsort((columns[1], columns[0])), axis=1)
-    starts = np.flatnonzero(np.append(True, (columns[:2, 1:] != columns[:2, :-1]).any(axis=0)))
-    return np.vstack([columns[:2].take(starts, axis=1), np.add.reduceat(columns[2:], starts, axis=1)])
+    tallies = folded_into(np.vstack([stored, np.zeros_like(stored[0])]), map(changed_pairs, lists), PAIRS_PER_FOLD)
+    (ones, others, counts, touches), watched = tallies, np.unique(np.concatenate(watched))
+    state.update((*packed(tallies[:-1]), watched.tobytes()))
+    wanted = tallies[:-1].compress((touches > 0) & ((counts >= floor) | (ones == others) | np.isin(ones, watched)), 1)
+    if starts := range(0, wanted.shape[1], PAIRS_PER_ROW):
+        yield pd.DataFrame([(shard, *wanted[:, at : at + PAIRS_PER_ROW]) for at in starts], columns=["shard", *TALLY])
 
 
-def _update_shard(key: tuple, lists: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's changes to a shard. A fourth row marks the pairs that they touch."""
-    stored = _unpacked(*state.get) if state.exists else np.empty((len(TALLY), 0), np.int64)
-    pieces, waiting = [np.vstack([stored, np.zeros_like(stored[0])])], 0
-    for rows in lists:
-        partners, lengths = np.concatenate(rows["partners"].to_numpy()), rows["length"].to_numpy()
-        items, changes = (rows[name].to_numpy().repeat(lengths) for name in (PAIR[0], "change"))
-        pieces.append(np.stack([items, partners, changes, np.ones_like(partners)]))
-        waiting += len(partners)
-        if waiting > max(PAIRS_PER_FOLD, pieces[0].shape[1]):
-            pieces, waiting = [_folded(pieces)], 0
-    tallies = _folded(pieces)
-    state.update(_packed(tallies[:-1]))
-    touched = tallies[:-1].compress(tallies[-1] > 0, axis=1)
-    starts = range(0, touched.shape[1], PAIRS_PER_ROW)
-    yield pd.DataFrame([(*key, *touched[:, at : at + PAIRS_PER_ROW]) for at in starts], columns=["shard", *TALLY])
-
-
-def running_tallies(lists: DataFrame, shards: int = SHARDS) -> DataFrame:
+def running_tallies(lists: DataFrame, floor: int, watched: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add each streamed ``change`` to the pairs of ``item_id_a`` with its ``partners``, none of which is smaller.
 
-    A batch gives the new tallies of the pairs that it touches, as arrays for ``tally_rows``. ``shards`` must stay the
-    same for as long as a checkpoint is used.
+    Every pair is counted, but of those that it touches a batch gives only the tallies that can matter, as arrays for
+    ``tally_rows``: those from ``floor`` up, an item's with itself, and all of an ``item_id_a`` that the ``watched``
+    stream has named so far. ``shards`` must stay the same for as long as a checkpoint is used.
     """
     item = F.col(PAIR[0])
-    sharded = lists.where(F.size("partners") > 0).select(
+    without_partners = watched.select(item, F.array().alias("partners"), F.lit(0).alias("change"))
+    sharded = lists.where(F.size("partners") > 0).unionByName(without_partners).select(
         F.when(item.isNull(), NO_ITEM).otherwise(F.pmod(F.xxhash64(item), F.lit(shards))).alias("shard"),
         F.coalesce(item, F.lit(0)).alias(PAIR[0]),
         F.when(item.isNull(), F.array(F.lit(0))).otherwise(F.col("partners")).alias("partners"),
         F.size("partners").alias("length"),
         "change",
     )
-    output = ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in TALLY)])
     return sharded.groupBy("shard").applyInPandasWithState(
-        _update_shard, output, "size bigint, packed binary", "update", GroupStateTimeout.NoTimeout
+        lambda key, rows, state: _update_shard(*key, rows, state, floor),
+        ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in TALLY)]),
+        "size bigint, packed binary, watched binary",
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
 
 
@@ -95,8 +86,8 @@ def stored_tallies(state: DataFrame) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, packed in zip(*batch.columns):
-                yield pa.record_batch(list(_unpacked(size.as_py(), packed.as_py())), names=TALLY)
+            for size, data in zip(*batch.columns):
+                yield pa.record_batch(list(unpacked(size.as_py(), data.as_py())), names=TALLY)
 
-    shards = state.where(F.col("key.shard") != NO_ITEM).select("value.groupState.*")
+    shards = state.where(F.col("key.shard") != NO_ITEM).select("value.groupState.*").drop("watched")
     return shards.mapInArrow(unpack, ", ".join(f"{name} bigint" for name in TALLY))
