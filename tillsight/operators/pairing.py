@@ -1,9 +1,8 @@
 """Exact counts of items that occur together, without ever pairing up a huge basket.
 
-A basket of bounded size is an array. Each of its items is sent on with the list of those after it, so pairs are
-formed, counted and mostly dropped in the task that receives their first item. Larger baskets stay one row
-per item. Those that matter most for cost, each item's largest, are never expanded: they are only looked up for
-pairs that other baskets have already put forward.
+A basket of bounded size is an array, whose pairs are counted in compressed blocks. Larger baskets stay one row per
+item. Those that matter most for cost, each item's largest, are never expanded: they are only looked up for pairs that
+other baskets have already put forward.
 """
 
 from __future__ import annotations
@@ -13,15 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.pair_blocks import count_in_blocks
 from tillsight.operators.ranking import top_per_group
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, spread
 
 PAIR = ["item_id_a", "item_id_b"]
 COUNT = "co_occurrence_count"
 TILE_SIDE = 256
 MAX_SET_ASIDE = 32
-# What a task holds in memory: a counter for each pair that it counts, and a number for each that it lists.
-PAIRS_COUNTED_PER_TASK, PAIRS_LISTED_PER_TASK = 2_000_000, 16_000_000
+# A task holds three numbers for each pair that it counts.
+PAIRS_COUNTED_PER_TASK = 2_000_000
 
 
 def _partner_lists(baskets: DataFrame) -> DataFrame:
@@ -93,31 +93,23 @@ def frequent_pairs(tallies: DataFrame, min_count: int, oversized: DataFrame | No
 def frequent_basket_pairs(baskets: DataFrame, min_count: int, oversized: DataFrame | None = None) -> DataFrame:
     """``frequent_pairs`` from stored, sorted ``items`` arrays, whose pairs are never shuffled one by one."""
     if oversized is None:
-        return _counted_by_item(baskets).where(F.col(COUNT) >= min_count)
+        return _counted_by_item(baskets, min_count)
     aside, rest = _set_aside(oversized, min_count)
-    tiled = None if rest.isEmpty() else materialize(_summed(counted_once(tiled_pairs(rest, ["invoice"], "item_id"))))
-    tallies = _with_baskets_set_aside(_counted_by_item(baskets, tiled), aside, rest, min_count)
-    return _summed(tallies).where(F.col(COUNT) >= min_count)
-
+    further = aside.groupBy("item_id").count().select("item_id", "item_id", "count").toDF(*PAIR, COUNT)
+    if not rest.isEmpty():
+        further = further.union(_summed(counted_once(tiled_pairs(rest, ["invoice"], "item_id"))))
+    hopeful = _counted_by_item(baskets, min_count, materialize(further))
+    return _summed(_with_baskets_set_aside(hopeful, aside, rest, min_count)).where(F.col(COUNT) >= min_count)
 
-def _counted_by_item(baskets: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
-    """The count of every pair in the baskets and any further ``tallies``, in as many tasks as that many pairs need.
 
-    In a large catalogue few pairs recur within a task, so counting them before the shuffle would only spill.
-    """
+def _counted_by_item(baskets: DataFrame, min_count: int, tallies: DataFrame | None = None) -> DataFrame:
+    """``count_in_blocks`` in as many tasks as the pairs in the baskets and any further ``tallies`` need."""
     size = F.size("items").cast("long")
-    extent = baskets.agg(F.sum(size * (size - 1)), F.min(F.array_min("items")), F.max(F.array_max("items")))
-    both_ways, least, greatest = (value or 0 for value in extent.first())
-    pairs, cores = both_ways // 2, baskets.sparkSession.sparkContext.defaultParallelism
-    narrowest = "array<int>" if -(2**31) <= least and greatest < 2**31 else "array<bigint>"
-    shares = baskets.select(F.col("items").cast(narrowest)).repartition(max(cores, pairs // PAIRS_LISTED_PER_TASK))
-    lists, count = _partner_lists(shares).withColumn("item_id_a", F.col("item_id_a").cast("long")), F.lit(1)
-    partners = F.col("partners").cast("array<bigint>")
-    if tallies is not None:
-        lists, pairs = lists.unionByName(tallies, allowMissingColumns=True), pairs + tallies.count()
-        partners, count = F.coalesce(partners, F.array("item_id_b")), F.coalesce(COUNT, count)
-    gathered = lists.repartition(max(cores, pairs // PAIRS_COUNTED_PER_TASK), "item_id_a")
-    return _summed(gathered.select("item_id_a", F.explode(partners).alias("item_id_b"), count.alias(COUNT)))
+    pairs = (baskets.agg(F.sum(size * (size - 1))).first()[0] or 0) // 2 + (0 if tallies is None else tallies.count())
+    shards = pairs // PAIRS_COUNTED_PER_TASK + 1
+    if shards > 1:
+        baskets, shards = spread(baskets), max(shards, baskets.sparkSession.sparkContext.defaultParallelism)
+    return count_in_blocks(baskets, min_count, shards, tallies).toDF(*PAIR, COUNT)
 
 
 def _set_aside(oversized: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
