@@ -54,3 +54,16 @@ def test_catching_up_moves_the_facts_no_more_often(spark, warehouse, tmp_path):
         report = catch_up.invoice_backfill_catch_up(spark, star, warehouse.root)
     assert tuples(report) == [("2021-01", COPIES, COPIES, True)]
     assert work["shuffle records written"] < 3.1 * COPIES
+
+
+def test_facts_that_keep_their_invoice_are_not_matched_a_second_time(spark, warehouse, tmp_path):
+    sales = [sale(invoice="7"), sale(invoice=None), sale(invoice="8"), sale(invoice=None, product=2)]
+    star = star_of(spark, sales, staging_transactions=[staged("7")])
+    copies = F.sequence(F.lit(1), F.when(F.col("invoice") == "7", COPIES).otherwise(1))
+    facts = monthly_table(warehouse, "fact_sales").replace(star.sales.withColumn("quantity", F.explode(copies)))
+    monthly_table(warehouse, catch_up.STAGING).append(star.staging)
+    with configured(spark, WITHOUT_BROADCASTS), measured(spark, tmp_path) as work:
+        report = catch_up.invoice_backfill_catch_up(spark, star, warehouse.root)
+    assert tuples(report) == [("2021-01", COPIES + 2, 2, True)]
+    assert tuples(facts.read().groupBy("invoice").count()) == [(None, 1), ("7", COPIES + 2)]
+    assert work["shuffle records written"] < 2.1 * COPIES

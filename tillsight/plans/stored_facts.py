@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import line_revenue, money_total, total
 from tillsight.operators import invoices
+from tillsight.operators.sieves import Sieve
 from tillsight.plans.loading import DIMENSION_KEYS, standalone_table
 from tillsight.session import run_together
 from tillsight.sources.bucketed import BucketedTable
@@ -96,6 +97,8 @@ def stored_invoice_backfill(
     are read, and all other columns stay as they are. The new months become current together or not at all. Returns the
     ``matched_rows`` and ``changed_rows`` of each month that was read, and whether it was ``rewritten``; the load notes
     the matched rows and the months written.
+
+    Comparing notes the rows that change in a sieve. When their months are written, the others aren't matched again.
     """
     star, facts = open_star(spark, source), monthly_table(Warehouse(spark, warehouse), table, like="fact_sales")
     invoice_map = invoices.KeyedInvoiceMap.of(star.staging, star.customers, star.products)
@@ -103,10 +106,16 @@ def stored_invoice_backfill(
 
     staged = facts.read_months(listed_months(invoice_map.days, facts.month))
     filled = invoice_map.apply(staged.withColumn("old_invoice", F.col("invoice")))
-    changes = F.count_if(~F.col("invoice").eqNullSafe(F.col("old_invoice"))).alias("changed_rows")
-    report = materialize(filled.groupBy(facts.month).agg(F.count_if("matched").alias("matched_rows"), changes))
+    differs = ~F.col("invoice").eqNullSafe(F.col("old_invoice"))
+    sieve = Sieve("customer_key", "date_key", "old_invoice")
+    counts = {"matched_rows": F.count_if("matched"), "changed_rows": F.count_if(differs)}
+    noted = filled.groupBy(facts.month, sieve.word_where(differs))
+    noted = materialize(noted.agg(*(count.alias(name) for name, count in counts.items()), sieve.bits))
+    report = materialize(noted.groupBy(MONTH).agg(*(total(name).alias(name) for name in counts)))
     due = listed_months(report.where(F.col("changed_rows") > 0))
-    written = facts.replace_months(invoice_map.apply(facts.read_months(due)).select(facts.columns), due)
+    doubtful, settled = sieve.split(facts.read_months(due).withColumn("old_invoice", F.col("invoice")), noted)
+    rows = invoice_map.apply(doubtful).select(facts.columns).union(settled.select(facts.columns))
+    written = facts.replace_months(rows, due)
     facts.annotate(matched_rows=report.agg(total("matched_rows")).first()[0], rewritten_months=written)
     return report.withColumn("rewritten", F.col(MONTH).isin(written))
 
