@@ -1,19 +1,23 @@
 """Components, centrality and communities of undirected graphs given as edge tables ``(a, b[, weight])``.
 
 Each step is a join followed by an aggregate that combines on the map side, so a hub's edges never have to meet
-in one task. Steps are stored in the shared scratch folder, which keeps plans short and survives lost executors.
+in one task. Steps are stored in the shared scratch folder, which keeps plans short and survives lost executors. Edges
+that many steps read are partitioned once and stay where they are.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import cached, materialize
 
 EDGES_PER_SALT = 200_000
+MIN_ARCS_PER_TASK, MAX_ARCS_PER_TASK = 50_000, 2_000_000
 STEPS_PER_CHECKPOINT = 6
 PATIENCE = 3
 
@@ -35,6 +39,27 @@ def _arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return _both_ways(edges.select("a", "b", "weight")).join(nodes, "a").unionByName(loops)
 
 
+@contextmanager
+def _held_by(arcs: DataFrame, end: str) -> Iterator[DataFrame]:
+    """The arcs, kept partitioned and sorted for repeated joins on one ``end`` and its ``salt``.
+
+    There are no more partitions than their number calls for, as each sends its own sum to every node that it reaches.
+    """
+    arcs = materialize(arcs)
+    size, cores = arcs.count(), arcs.sparkSession.sparkContext.defaultParallelism
+    # A join would shuffle a single partition again.
+    tasks = max(2, min(cores, size // MIN_ARCS_PER_TASK), size // MAX_ARCS_PER_TASK)
+    with cached(arcs.repartition(tasks, end, "salt").sortWithinPartitions(end, "salt")) as held:
+        # The planner only knows the partitioning of a cache that is filled.
+        held.count()
+        yield held
+
+
+def _salts() -> Column:
+    """Into how many parts a node's edges are divided."""
+    return F.ceil(F.col("degree") / EDGES_PER_SALT).alias("salts")
+
+
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their names from ``(node, name)``, the smaller first."""
     named = edges.join(names.toDF("a", "name_a"), "a").join(names.toDF("b", "name_b"), "b")
@@ -77,10 +102,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     A random walk on an undirected graph has real eigenvalues, so Chebyshev acceleration applies (Golub and
     Varga, 1961). It needs under a third of the steps of power iteration, and their number is known up front.
     """
-    nodes = _nodes(edges)
-    salts = F.ceil(F.col("degree") / EDGES_PER_SALT).alias("salts")
+    nodes, salts = _nodes(edges), _salts()
     share = (F.col("weight") / F.col("strength")).alias("share")
-    arcs = materialize(_arcs(edges, nodes).select("a", F.pmod(F.xxhash64("b"), salts).alias("salt"), "b", share))
+    arcs = _arcs(edges, nodes).select("a", F.pmod(F.xxhash64("b"), salts).alias("salt"), "b", share)
 
     rate = damping / (1 + math.sqrt(1 - damping**2))
     steps = math.ceil(math.log(tolerance / 2) / math.log(rate))
@@ -102,10 +126,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # Scores average 1 until the end. The boost travels as data so that all steps share their generated code.
     start = {"score": F.lit(1.0), "previous": F.lit(1.0), "boost": F.lit(None).cast("double")}
     state = nodes.select("a", salts).withColumns(start)
-    for step in range(1, steps + 1):
-        state = state.select("*", each_salt).join(arcs, ["a", "salt"]).groupBy("b").agg(*heard).select(*advanced)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            state = materialize(state)
+    with _held_by(arcs, "a") as held:
+        for step in range(1, steps + 1):
+            state = state.select("*", each_salt).join(held, ["a", "salt"]).groupBy("b").agg(*heard).select(*advanced)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                state = materialize(state)
     score = F.col("score") / nodes.agg(F.count("*")).scalar()
     return state.join(nodes, "a").select(F.col("a").alias("node"), "degree", score.alias("score"))
 
