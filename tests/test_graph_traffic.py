@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import configured, measured
+from tests.support import configured, measured, tuples
 from tests.test_graphs import EDGES
 from tillsight.operators import graphs
 
@@ -17,3 +17,15 @@ def test_page_rank_leaves_the_edges_where_they_are(spark, tmp_path):
         scores = [row.score for row in graphs.page_rank(spark.createDataFrame(edges, EDGES)).collect()]
     assert scores == pytest.approx([1 / 200] * 200)
     assert 0 < work["shuffle records written"] < 7 * len(edges)
+
+
+def test_a_pass_of_moves_shuffles_only_the_offers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_SALT", 40)
+    monkeypatch.setattr(graphs, "PATIENCE", 1)
+    edges = [(a, b, 1.0) for start in (0, 100) for a, b in combinations(range(start, start + 100), 2)]
+    with configured(spark, WITHOUT_BROADCASTS), measured(spark, tmp_path) as work:
+        found = tuples(graphs.communities(spark.createDataFrame(edges, EDGES), tolerance=1))
+    assert [row[:2] for row in found] == [(node, 99) for node in range(200)]
+    assert all(node // 100 == community // 100 for node, _, community in found)
+    assert len({community for *_, community in found}) < 100
+    assert 0 < work["shuffle records written"] < 10 * len(edges)

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillsight.sources.scratch import cached, materialize
@@ -159,34 +159,46 @@ def _local_moves(edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
     be unlucky, so the gain is judged over the last few, and the best pass is the one that counts.
     """
     nodes = _nodes(edges)
-    arcs = materialize(_arcs(edges.where(F.col("a") != F.col("b")), nodes).drop("degree"))
+    arcs = _arcs(edges.where(F.col("a") != F.col("b")), nodes).join(nodes.select("a", _salts()).toDF("b", "salts"), "b")
     all_strength = F.lit(nodes.agg(F.sum("strength")).first()[0])
-    states = [nodes.select(F.col("a").alias("b"), F.col("a").alias("community"), "strength")]
+    states = [nodes.select(F.col("a").alias("b"), F.col("a").alias("community"), "degree", "strength")]
     modularities: list[float] = []
 
+    with _held_by(arcs.withColumn("salt", F.pmod(F.xxhash64("a"), "salts")).drop("salts"), "b") as held:
+        while len(modularities) <= PATIENCE or max(modularities) - max(modularities[:-PATIENCE]) >= tolerance:
+            outcome, moved = Observation(), _moved(states[-1], held, all_strength, len(states))
+            totals = [F.bool_or("restless").alias("restless"), F.sum("modularity_before").alias("modularity")]
+            states.append(materialize(moved.observe(outcome, *totals).select(states[0].columns)))
+            modularities.append(round(outcome.get["modularity"] or 0.0, 9))
+            if not outcome.get["restless"]:
+                break
+    best = states[modularities.index(max(modularities))]
+    return best.select(F.col("b").alias("node"), "degree", "community"), max(modularities)
+
+
+def _moved(state: DataFrame, arcs: DataFrame, all_strength: Column, turn: int) -> DataFrame:
+    """The nodes after one pass, with whether each is ``restless`` and its part of the ``modularity_before``.
+
+    The communities' volumes are joined to the nodes, which are far fewer than the offers that they make.
+    """
+    volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
+    each_salt = F.explode(F.sequence(F.lit(0), _salts() - 1)).alias("salt")
+    neighbours = state.join(volumes, "community").select("b", each_salt, "community", "volume")
+    offers = arcs.join(neighbours, ["b", "salt"]).groupBy("a", "degree", "strength", "community").agg(
+        F.sum("weight").alias("pull"), F.max(F.col("a") == F.col("b")).alias("is_own"), F.max("volume").alias("volume")
+    )
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.round(F.col("pull") / F.col("strength") - others / all_strength, 12)
-    while len(modularities) <= PATIENCE or max(modularities) - max(modularities[:-PATIENCE]) >= tolerance:
-        volumes = states[-1].groupBy("community").agg(F.sum("strength").alias("volume"))
-        offers = arcs.join(states[-1].drop("strength"), "b").groupBy("a", "strength", "community").agg(
-            F.sum("weight").alias("pull"), F.max(F.col("a") == F.col("b")).alias("is_own")
-        )
-        choices = offers.join(volumes, "community").groupBy("a", "strength").agg(
-            F.max(F.struct(gain, "is_own", "community"))["community"].alias("best"),
-            F.max(F.when(F.col("is_own"), F.struct("community", gain.alias("gain")))).alias("current"),
-        )
-        sits_out = F.pmod(F.xxhash64("a", F.lit(len(states))), F.lit(3)) == 0
-        moved = choices.select(
-            F.col("a").alias("b"),
-            F.when(sits_out, F.col("current.community")).otherwise(F.col("best")).alias("community"),
-            "strength",
-            (F.col("best") != F.col("current.community")).alias("restless"),
-            (F.col("current.gain") * F.col("strength") / all_strength).alias("modularity_before"),
-        )
-        states.append(materialize(moved))
-        restless, modularity = states[-1].agg(F.bool_or("restless"), F.sum("modularity_before")).first()
-        modularities.append(round(modularity or 0.0, 9))
-        if not restless:
-            break
-    best = states[modularities.index(max(modularities))].join(nodes, F.col("a") == F.col("b"))
-    return best.select(F.col("a").alias("node"), "degree", "community"), max(modularities)
+    choices = offers.groupBy("a", "degree", "strength").agg(
+        F.max(F.struct(gain, "is_own", "community"))["community"].alias("best"),
+        F.max(F.when(F.col("is_own"), F.struct("community", gain.alias("gain")))).alias("current"),
+    )
+    sits_out = F.pmod(F.xxhash64("a", F.lit(turn)), F.lit(3)) == 0
+    return choices.select(
+        F.col("a").alias("b"),
+        F.when(sits_out, F.col("current.community")).otherwise(F.col("best")).alias("community"),
+        "degree",
+        "strength",
+        (F.col("best") != F.col("current.community")).alias("restless"),
+        (F.col("current.gain") * F.col("strength") / all_strength).alias("modularity_before"),
+    )
