@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import period_start
 from tillsight.sources.warehouse import MAX_FOLDERS, Load, Table, Warehouse, check_row_count
 
 MONTH, UNDATED = "sale_month", "undated"
@@ -38,7 +39,11 @@ LAYOUTS = {
 
 def sale_month(day: Column | str) -> Column:
     """The month of a date or time, as in ``2024-03``, or ``undated``."""
-    return F.coalesce(F.date_format(F.to_date(day), "yyyy-MM"), F.lit(UNDATED)).alias(MONTH)
+    day = F.to_date(day)
+    # The formatter takes every row through a time zone, so it gets only the years that need padding or a sign.
+    plain = F.concat(F.year(day).cast("string"), F.lit("-"), F.lpad(F.month(day).cast("string"), 2, "0"))
+    month = F.when(F.year(day).between(1000, 9999), plain).otherwise(F.date_format(day, "yyyy-MM"))
+    return F.coalesce(month, F.lit(UNDATED)).alias(MONTH)
 
 
 def listed_months(rows: DataFrame, month: Column | str = MONTH) -> list[str]:
@@ -129,7 +134,8 @@ class MonthlyTable(Table):
 
     def _write_folder(self, rows: DataFrame, **details) -> Load:
         # Rebalancing gives each month few files, yet splits a month that is too large for one task.
-        load = super()._write_folder(rows.select("*", self.month).hint("rebalance", MONTH).drop(MONTH), **details)
+        first_day = period_start(self.layout.day, "month").alias(MONTH)
+        load = super()._write_folder(rows.select("*", first_day).hint("rebalance", MONTH).drop(MONTH), **details)
         (folder,) = load.folders
         months = [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{MONTH}=*")]
         return dataclasses.replace(load, folders=months, sizes={})
